@@ -1,0 +1,43 @@
+"""A large table of which each micro-batch changes a few keys.
+
+Rewriting it for every batch would cost as much as the whole table. So a batch appends the new rows
+of its keys, readers take each key's newest rows, and now and then the superseded rows are dropped.
+"""
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.schemas import Table
+from tillhouse.sources.warehouse import Change, Snapshot, empty_table
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A key may have several rows; they are always replaced together."""
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...]
+    compact_after: int = 32
+
+    def read(self, tables: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows of all keys, or of the non-null keys in ``keys``."""
+        if self.name not in tables:
+            return empty_table(tables.spark, self.columns)
+        rows = tables[self.name]
+        if keys is not None:
+            rows = rows.join(keys, list(self.key), "left_semi")
+        if len(tables.paths(self.name)) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
+            rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
+        return rows.select(*self.columns)
+
+    def put(self, change: Change, rows: DataFrame) -> None:
+        """Make ``rows`` the current rows of their keys."""
+        layout, version = Table({**self.columns, "version": "bigint"}), F.lit(change.version)
+        change.append(self.name, rows.withColumn("version", version), layout)
+        if len(change.paths(self.name)) > self.compact_after:
+            change.replace(self.name, self.read(change).withColumn("version", version), layout)
