@@ -11,7 +11,10 @@ from tillhouse.scratch import materialize
 
 
 def affinity_groups(
-    fact: DataFrame, products: DataFrame, min_orders: int = 2, min_share: Fraction = Fraction("0.05")
+    fact: DataFrame,
+    products: DataFrame,
+    min_orders: int = 2,
+    min_share: Fraction = Fraction("0.05"),
 ) -> DataFrame:
     """Each sold product with the group that chains of links join it to.
 

@@ -58,8 +58,9 @@ def association_rules(fact: DataFrame, products: DataFrame, min_orders: int = 3)
     """Pairs of products in at least ``min_orders`` orders, with both confidences and their lift."""
     items = order_items(fact, products)
     all_orders = items.agg(F.count_distinct("order_id")).scalar()
-    support = product_support(items, products).select("product_sk", F.struct("product_id", "orders"))
-    support = materialize(support.toDF("product_sk", "product"))
+    support = materialize(product_support(items, products)).select(
+        "product_sk", F.struct("product_id", "orders")
+    )
     pairs = (
         shared_orders(items, min_orders)
         .join(support.toDF("a", "x"), "a")
@@ -67,6 +68,7 @@ def association_rules(fact: DataFrame, products: DataFrame, min_orders: int = 3)
     )
     first, second = F.least("x", "y"), F.greatest("x", "y")
     together = F.col("shared_orders").cast("double")
+    by_chance = first["orders"].cast("double") * second["orders"]
     return pairs.select(
         first["product_id"].alias("product_a"),
         second["product_id"].alias("product_b"),
@@ -75,7 +77,7 @@ def association_rules(fact: DataFrame, products: DataFrame, min_orders: int = 3)
         second["orders"].alias("orders_b"),
         ratio(together, first["orders"]).alias("confidence_a"),
         ratio(together, second["orders"]).alias("confidence_b"),
-        ratio(together * all_orders, first["orders"].cast("double") * second["orders"]).alias("lift"),
+        ratio(together * all_orders, by_chance).alias("lift"),
     )
 
 
@@ -86,7 +88,8 @@ def _counted(meetings: DataFrame) -> DataFrame:
 def _pairs_in_small_orders(items: DataFrame) -> DataFrame:
     baskets = items.groupBy("order_id").agg(F.sort_array(F.collect_list("product_sk")).alias("all"))
     firsts = baskets.select("all", F.posexplode("all").alias("index", "a"))
-    return firsts.select("a", F.explode(F.slice("all", F.col("index") + 2, F.size("all"))).alias("b"))
+    later = F.slice("all", F.col("index") + 2, F.size("all"))
+    return firsts.select("a", F.explode(later).alias("b"))
 
 
 def _pairs_by_tiles(items: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ FROM (FROM sets_of_2 UNION ALL FROM sets_of_3 UNION ALL FROM sets_of_4) GROUP BY
 
 AFFINITY_GROUPS = f"""
 WITH RECURSIVE {_BASKETS}, links AS MATERIALIZED (
-    FROM pairs WHERE shared_orders >= 2 AND 20 * shared_orders >= orders_a + orders_b - shared_orders
+    FROM pairs
+    WHERE shared_orders >= 2 AND 20 * shared_orders >= orders_a + orders_b - shared_orders
 ), reached AS (
     SELECT product_id, product_id AS origin FROM support
     UNION SELECT product_b, origin FROM reached JOIN links ON product_a = product_id

@@ -26,7 +26,7 @@ def as_date(text: str) -> str:
 def as_number(text: str) -> str:
     number = f"TRY_CAST(trim({text}) AS DOUBLE)"
     shape = r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') AND isfinite({number}) THEN {number} END"
+    return f"if(regexp_full_match({text}, '{shape}') AND isfinite({number}), {number}, NULL)"
 
 
 def as_quantity(text: str) -> str:

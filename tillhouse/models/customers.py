@@ -34,7 +34,7 @@ def segments(fact: DataFrame, customers: DataFrame, count: int = 5, seed: int =
         cells, occupied = materialize_counted(profiles.groupBy(cell.alias("cell")).count())
         if occupied >= 10 * count:
             break
-    if not occupied:
+    if occupied < 2:
         return profiles.withColumn("segment", F.lit(0))
 
     # The starting centres are drawn per partition, so the layout is fixed by the cells alone.

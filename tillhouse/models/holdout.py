@@ -5,6 +5,6 @@ from pyspark.sql import functions as F
 
 
 def with_age(rows: DataFrame, day: str = "order_date") -> DataFrame:
-    """Add ``age``: days before the latest ``day`` of the rows. The last n days have ages below n."""
+    """Add ``age``: days before the latest ``day`` of the rows, so under n in the last n days."""
     latest = rows.agg(F.max(F.unix_date(day))).first()[0]
     return rows.withColumn("age", (latest or 0) - F.unix_date(day))

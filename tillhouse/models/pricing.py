@@ -107,8 +107,8 @@ def _cost_history(lines: DataFrame, products: DataFrame) -> tuple[DataFrame, flo
     observed = lines.groupBy("product_sk").agg(
         money_total("observed").alias("total"), F.count("observed").alias("lines")
     )
-    family = F.struct("category", "sub_category").alias("family")
-    history = materialize(products.select("product_sk", family).join(observed, "product_sk", "left"))
+    families = products.select("product_sk", F.struct("category", "sub_category").alias("family"))
+    history = materialize(families.join(observed, "product_sk", "left"))
     total, line_count = money_total("total"), F.zeroifnull(F.sum("lines"))
     overall = history.agg(F.try_divide(total, line_count)).first()[0] or 1.0
     prior = _shrunk_mean(total, line_count, F.lit(overall)).alias("prior")

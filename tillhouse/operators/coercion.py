@@ -10,7 +10,6 @@ from tillhouse.errors import MissingColumnsError
 from tillhouse.functions import parsing
 from tillhouse.schemas import ORDER_COLUMNS
 
-TEXT_COLUMNS = tuple(name for name, kind in ORDER_COLUMNS.items() if kind == "string")
 DATE_COLUMNS = ("order_date", "ship_date")
 NUMBER_COLUMNS = ("sales", "quantity", "discount", "profit")
 

@@ -31,8 +31,8 @@ def upsert(
     incoming = materialize(incoming)
 
     updates = incoming.select(*match_on, F.struct(*values).alias("update"))
-    matched = F.isnotnull("update")
-    merged = {name: F.when(matched, F.col("update")[name]).otherwise(F.col(name)) for name in values}
+    update, matched = F.col("update"), F.isnotnull("update")
+    merged = {name: F.when(matched, update[name]).otherwise(F.col(name)) for name in values}
     merged["action"] = F.when(matched, "updated").otherwise("kept")
     existing = stored.join(updates, match_on, "left").withColumns(merged)
 

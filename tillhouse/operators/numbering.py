@@ -12,7 +12,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_with
+
+Number = int | Decimal
 
 SLICE = "_slice"
 _POSITION = "_position"
@@ -24,60 +26,35 @@ def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Slices are of similar size, however skewed the leading columns, if ``order`` as a whole is
     unique. Their bounds come from a sample, so the result is stored to keep them fixed.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(places))
+    return materialize(_sliced(rows, order))
 
 
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
 ) -> DataFrame:
     """Add the column ``name``, counting from ``after + 1`` without gaps in a unique ``order``."""
-    sliced = slice_in_order(rows, order)
-    slices = sliced.groupBy(SLICE).agg(F.count("*"), F.min(_POSITION)).collect()
-    shifts = _totals_before({index: size for index, size, _ in slices}, after + 1)
-    for index, _, first_position in slices:
-        shifts[index] -= first_position
-    number = F.col(_POSITION) + _of_slice(shifts, "bigint")
+    sliced, before = _slice_and_sum(rows, order, {"rows": F.lit(1)})
+    # A monotonically increasing id has the row's place within its partition in the low 33 bits.
+    in_slice = F.col(_POSITION).bitwiseAND(2**33 - 1)
+    number = in_slice + _of_slice(before["rows"], "bigint") + (after + 1)
     return sliced.withColumn(name, number).drop(SLICE, _POSITION)
 
 
 def running_totals(
     rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
-) -> tuple[DataFrame, dict[str, int | Decimal]]:
+) -> tuple[DataFrame, dict[str, Number]]:
     """Add a column for each of ``amounts``: its sum through the row in a unique ``order``.
 
     The amounts are integers or decimals without nulls. Their grand totals are returned too.
     """
-    sliced = slice_in_order(rows.withColumns(dict(amounts)), order)
-    sums = sliced.groupBy(SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    slices, types = sums.collect(), dict(sums.dtypes)
+    named = {name: F.col(name) for name in amounts}
+    sliced, before = _slice_and_sum(rows.withColumns(dict(amounts)), order, named)
     so_far = Window.partitionBy(SLICE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
-    running, grand = {}, {}
-    for name in amounts:
-        before = _totals_before({row[SLICE]: row[name] for row in slices}, 0)
-        running[name] = F.sum(name).over(so_far) + _of_slice(before, types[name])
-        grand[name] = before[-1]
-    return sliced.withColumns(running).drop(SLICE, _POSITION), grand
-
-
-def number_runs(
-    rows: DataFrame, run: Sequence[str], position: str, name: str, restart_by: Sequence[str] = ()
-) -> DataFrame:
-    """Number stored rows from 1 that are already in order within runs, such as file splits.
-
-    The ``run`` columns order the runs, and ``position`` counts up by one inside each. Only a table
-    of one row per run is sorted. Numbering starts again for each value of ``restart_by``.
-    """
-    runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.min(position).alias("first"))
-    if restart_by:
-        through = F.sum("size").over(Window.partitionBy(*restart_by).orderBy(*run))
-        runs = runs.withColumn("through", through)
-    else:
-        runs, _ = running_totals(runs, run, {"through": F.col("size")})
-    shift = F.col("through") - F.col("size") - F.col("first") + 1
-    shifts = materialize(runs.select(*run, shift.alias(name)))
-    return rows.join(shifts, list(run)).withColumn(name, F.col(position) + F.col(name))
+    in_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
+    types = dict(in_slice.dtypes)
+    running = {name: named[name] + _of_slice(before[name], types[name]) for name in amounts}
+    grand = {name: totals[-1] for name, totals in before.items()}
+    return in_slice.withColumns(running).drop(SLICE, _POSITION), grand
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -85,13 +62,32 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return rows.agg(F.max(key)).first()[0] or 0
 
 
-def _totals_before(amounts: Mapping[int, int | Decimal], start: int) -> list[int | Decimal]:
-    """For each slice the total of the earlier ones, followed by the total of all."""
-    in_order = (amounts.get(index, 0) for index in range(max(amounts, default=-1) + 1))
-    return list(accumulate(in_order, initial=start))
+def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumns(
+        {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    )
+
+
+def _slice_and_sum(
+    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> tuple[DataFrame, dict[str, list[Number]]]:
+    """The stored slices, and each amount's total before every slice and after the last."""
+    sums = {name: F.zeroifnull(F.sum(amount)) for name, amount in amounts.items()}
+    sliced, whole = materialize_with(_sliced(rows, order), last_slice=F.max(SLICE), **sums)
+    slices = range((whole["last_slice"] or 0) + 1)
+    if len(slices) == 1:
+        by_slice = {0: whole}
+    else:
+        summed = sliced.groupBy(SLICE).agg(*(total.alias(name) for name, total in sums.items()))
+        by_slice = {row[SLICE]: row for row in summed.collect()}
+    in_order = [by_slice.get(index, dict.fromkeys(amounts, 0)) for index in slices]
+    return sliced, {
+        name: list(accumulate((totals[name] for totals in in_order), initial=0)) for name in amounts
+    }
 
 
-def _of_slice(values: Sequence[int | Decimal], data_type: str) -> Column:
+def _of_slice(values: Sequence[Number], data_type: str) -> Column:
     """The value for a row's slice. Passed as one text, which folds into one array literal."""
     listed = F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{data_type}>")
     return F.get(listed, F.col(SLICE))

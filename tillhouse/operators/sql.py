@@ -15,7 +15,9 @@ from tillhouse.schemas import ORDER_COLUMNS
 _READERS = {"string": present, "date": as_date, "double": as_number, "int": as_quantity}
 
 ORDER_COLUMN_LIST = ", ".join(ORDER_COLUMNS)
-TYPED_COLUMNS = ", ".join(f"{_READERS[kind](name)} AS {name}" for name, kind in ORDER_COLUMNS.items())
+TYPED_COLUMNS = ", ".join(
+    f"{_READERS[kind](name)} AS {name}" for name, kind in ORDER_COLUMNS.items()
+)
 IS_SOUND = """(order_date IS NOT NULL AND ship_date IS NOT NULL AND sales IS NOT NULL
     AND quantity IS NOT NULL AND profit IS NOT NULL)"""
 IS_LOADABLE = "(order_id IS NOT NULL AND product_id IS NOT NULL AND region IS NOT NULL)"
@@ -82,7 +84,8 @@ def stored_keys(lines: str) -> str:
     """``row_id`` and the four keys that the stored dimensions have for each of ``lines``."""
     return f"""
     SELECT row_id,
-        (SELECT max(customer_sk) FROM dim_customer WHERE customer_id = l.customer_id) AS customer_sk,
+        (SELECT max(customer_sk) FROM dim_customer
+         WHERE customer_id = l.customer_id) AS customer_sk,
         (SELECT max(product_sk) FROM dim_product WHERE product_id = l.product_id) AS product_sk,
         (SELECT max(region_sk) FROM dim_region
          WHERE region = l.region AND state IS NOT DISTINCT FROM l.state) AS region_sk,
@@ -166,7 +169,8 @@ CALENDAR_ATTRIBUTES = f"SELECT full_date, {_CALENDAR} FROM {days_of('stg_sales')
 STAR_LINES = f"SELECT sale_sk, order_date, region, category, product_id, sales FROM {STAR}"
 
 CUSTOMER_LINES = """
-SELECT sale_sk, order_id, customer_id, sales FROM fact_sales JOIN dim_customer USING (customer_sk)"""
+SELECT sale_sk, order_id, customer_id, sales
+FROM fact_sales JOIN dim_customer USING (customer_sk)"""
 
 ORDER_MARGINS = f"""
 SELECT order_id, {_SUMMED_MARGIN} AS profit_margin, {_MEAN_DISCOUNT} AS avg_discount

@@ -3,8 +3,9 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import audit_time, utc_now
@@ -15,16 +16,16 @@ from tillhouse.operators.coercion import (
     coerce,
     readable_lines,
 )
-from tillhouse.operators.numbering import number_runs
-from tillhouse.schemas import ORDER_COLUMNS
+from tillhouse.operators.numbering import running_totals
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
-from tillhouse.sources.csv_files import SPLIT, Delivery, number_records
+from tillhouse.sources.csv_files import SPLIT, Delivery, index_splits, number_records
 from tillhouse.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
 
 _FILES_NAMED_IN_LOG = 100
+_SOUND = "bad_columns = ''"
 
 
 @dataclass(frozen=True)
@@ -71,24 +72,17 @@ def stage_files(
     with scratch_scope(spark):
         headers = materialize(delivery.headers())
         lines = materialize(_typed_lines(delivery.fields(headers.where("schema_ok")), rules))
-        records = number_records(lines)
-        rejected_files = change.replace("rejected_files", _rejected_files(headers, records))
-
-        def accepted(rows: DataFrame) -> DataFrame:
-            return rows.join(change["rejected_files"], "file_path", "left_anti")
-
-        def stage() -> int:
-            sound = accepted(lines.where("bad_columns = ''"))
-            return stage_lines(change, load_time, number_runs(sound, SPLIT, "place", "row_id"))
-
-        def quarantine() -> int:
-            corrupt = accepted(records.where("bad_columns <> ''"))
-            return change.replace(
-                "corrupt_records", corrupt.select("file_path", "record_no", "bad_columns", "text")
-            )
-
-        report = IngestReport(*in_parallel(spark, [stage, quarantine]), rejected_files)
-    if rejected_files:
+        splits = _index_staged(lines)
+        accepted = lines.join(splits.where(F.isnull("over_long_record")), list(SPLIT))
+        sound = accepted.where(_SOUND).withColumn("row_id", F.col("place") + F.col("row_shift"))
+        corrupt = number_records(accepted.where(f"NOT {_SOUND}"))
+        writes = [
+            partial(stage_lines, change, load_time, sound),
+            partial(change.replace, "corrupt_records", corrupt),
+            partial(change.replace, "rejected_files", _rejected_files(headers, splits)),
+        ]
+        report = IngestReport(*in_parallel(spark, writes))
+    if report.rejected_files:
         for file in change["rejected_files"].orderBy("file_path").take(_FILES_NAMED_IN_LOG):
             log.warning("Rejected %s: %s", file.file_path, file.reason)
     log.info("Ingested %s: %s", folder, report)
@@ -114,7 +108,7 @@ def _typed_lines(fields: DataFrame, rules: TextRules) -> DataFrame:
     A header never counts as sound, since a column's name is not a date.
     """
     typed = coerce(fields, rules=rules).withColumn("bad_columns", bad_columns())
-    corrupt = F.col("bad_columns") != ""
+    corrupt = ~F.expr(_SOUND)
     return (
         typed.withColumn("text", F.when(corrupt, F.col("text")))
         .sortWithinPartitions(*SPLIT, corrupt, "position")
@@ -122,9 +116,26 @@ def _typed_lines(fields: DataFrame, rules: TextRules) -> DataFrame:
     )
 
 
-def _rejected_files(headers: DataFrame, records: DataFrame) -> DataFrame:
+def _index_staged(lines: DataFrame) -> DataFrame:
+    """Per split, its file's first ``over_long_record`` and the shift from ``place`` to row id."""
+    splits = index_splits(
+        lines,
+        F.count_if(F.expr(_SOUND)).alias("sound"),
+        F.min("place").alias("first_place"),
+        F.min(F.when(F.col("over_long"), F.col("position"))).alias("first_long"),
+    )
+    first_long = F.min(F.col("first_long") + F.col("record_shift"))
+    splits = splits.withColumn("over_long_record", first_long.over(Window.partitionBy("file_path")))
+    staged = F.when(F.isnull("over_long_record"), F.col("sound")).otherwise(0)
+    splits, _ = running_totals(splits, SPLIT, {"through": staged})
+    return splits.withColumn("row_shift", F.col("through") - staged - F.col("first_place") + 1)
+
+
+def _rejected_files(headers: DataFrame, splits: DataFrame) -> DataFrame:
     incomplete = headers.where(~F.col("schema_ok")).select(
         "file_path", F.format_string("missing columns %s", "missing_columns").alias("reason")
     )
-    first_long = F.format_string("record %d has more fields than the header", F.min("record_no"))
-    return incomplete.union(records.where("over_long").groupBy("file_path").agg(first_long))
+    over_long = splits.where(F.isnotnull("over_long_record")).select(
+        "file_path", F.format_string("record %d is longer than the header", "over_long_record")
+    )
+    return incomplete.union(over_long.distinct())

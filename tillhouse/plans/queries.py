@@ -141,7 +141,7 @@ def database_roundtrip(
 ) -> DataFrame:
     """Staging as a database returns it after two loads in a row into ``trial_stg_sales``.
 
-    The second load shows that a load replaces the rows. Without ``database``, the session's is used.
+    The second load must replace the rows of the first. ``database`` defaults to the session's.
     """
     database = database or jdbc.session_database(spark)
     staged = read_table(spark, location, "stg_sales").select("row_id", *ORDER_COLUMNS)
@@ -162,7 +162,9 @@ def fact_roundtrip(
     return jdbc.read_table(spark, database, "trial_fact_sales", "sale_sk")
 
 
-def _extended(spark: SparkSession, location: str, dimension: Dimension | DateDimension) -> DataFrame:
+def _extended(
+    spark: SparkSession, location: str, dimension: Dimension | DateDimension
+) -> DataFrame:
     """A dimension after its load, with ``is_new`` on the rows that the load wrote."""
     change = trial_warehouse(spark, location, "stg_sales", dimension.table).begin()
     load.extend_dimension(change, dimension, loadable_lines(change["stg_sales"]), utc_now())

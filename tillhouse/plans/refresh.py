@@ -14,7 +14,7 @@ from functools import partial
 from typing import Any
 from uuid import uuid4
 
-from tillhouse.errors import DataError
+from tillhouse.errors import DataError, QualityGateError
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules
 from tillhouse.plans.ingest import stage_files
@@ -101,7 +101,13 @@ def _run_once(warehouse: Warehouse, run_id: str, name: str, step: Callable[[Chan
         log.info("Run %s has already finished its %s stage", run_id, name)
         return done[name]
     log.info("Run %s starts its %s stage", run_id, name)
-    outcome = step(change)
+    try:
+        outcome = step(change)
+    except QualityGateError:
+        # The delivery has to be repaired, so the next start must stage it afresh.
+        change.note("stg_sales", run_id=None)
+        change.publish()
+        raise
     change.note("stg_sales", run_id=run_id, **{name: outcome})
     change.publish()
     return outcome
@@ -114,6 +120,6 @@ def _with_retries(name: str, attempt: Callable[[], Any], options: RefreshOptions
         except DataError:
             raise
         except Exception:
-            log.exception("The %s stage failed; next try in %g s", name, options.retry_delay_seconds)
+            log.exception("Stage %s failed; next try in %g s", name, options.retry_delay_seconds)
             time.sleep(options.retry_delay_seconds)
     return attempt()

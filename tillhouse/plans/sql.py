@@ -41,7 +41,8 @@ _BAD_COLUMNS = ", ".join(
 )
 
 QUARANTINED_RECORDS = f"""
-SELECT record_id, delivery_date, bad_columns, order_id, order_date, ship_date, sales, quantity, profit
+SELECT record_id, delivery_date, bad_columns, order_id,
+    order_date, ship_date, sales, quantity, profit
 FROM order_feed JOIN (
     SELECT record_id, concat_ws(',', {_BAD_COLUMNS}) AS bad_columns
     FROM {TYPED_FEED} WHERE NOT {IS_SOUND}
@@ -83,7 +84,8 @@ WITH dim_customer AS (FROM dim_customer LIMIT 0), dim_product AS (FROM dim_produ
 
 MERGED_FACT = f"""
 WITH staged AS ({LOADED_FACT})
-SELECT s.* REPLACE (f.sale_sk AS sale_sk) FROM staged s JOIN fact_sales f USING (order_id, product_sk)
+SELECT s.* REPLACE (f.sale_sk AS sale_sk)
+FROM staged s JOIN fact_sales f USING (order_id, product_sk)
 UNION ALL SELECT * EXCLUDE (loaded_at), {LINE_MARGIN}, {ORDER_PERIOD}
 FROM fact_sales ANTI JOIN staged USING (order_id, product_sk)
 UNION ALL SELECT s.* REPLACE ({_next_key("sale_sk", "fact_sales", "s.sale_sk")} AS sale_sk)

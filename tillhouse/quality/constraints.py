@@ -5,7 +5,7 @@ tables have the same shape, so they are all counted in a single shuffle.
 """
 
 from collections.abc import Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,6 +96,12 @@ def require_constraints(rows: DataFrame, table_name: str, constraints: Constrain
 
 
 def _claims(rows: DataFrame, table_name: str, constraints: Constraints, tag: Column) -> DataFrame:
+    made = rows.select(F.lit(table_name).alias("table_name"), tag, F.inline(_per_row(constraints)))
+    return made.where(F.isnotnull("claimed"))
+
+
+@cache
+def _per_row(constraints: Constraints) -> Column:
     """One row may claim a value of a unique key, and none may claim a forbidden null."""
 
     def claim(name: str, claimed: Column, allowed: int) -> Column:
@@ -114,9 +120,8 @@ def _claims(rows: DataFrame, table_name: str, constraints: Constraints, tag: Col
             key = F.when(reduce(lambda a, b: a & b, map(F.isnotnull, rule.columns)), key)
         claims.append(claim(rule.name, key, 1))
     if not claims:
-        raise ValueError(f"No constraints are given for {table_name}")
-    made = rows.select(F.lit(table_name).alias("table_name"), tag, F.inline(F.array(*claims)))
-    return made.where(F.isnotnull("claimed"))
+        raise ValueError("There is no constraint to check")
+    return F.array(*claims)
 
 
 def _key_values(rows: DataFrame, keys: list[str], *kept: str) -> DataFrame:

@@ -111,12 +111,10 @@ def results_table(
         )
 
     limit, wanted = rules.max_null_fraction, len(ORDER_COLUMNS)
+    fractions = [f"null_pct_{name}" for name in rules.critical_columns]
     checks = [
         check("row_count", f"at least {rules.min_rows} rows", F.col("row_count_ok")),
-        *(
-            check(f"null_pct_{name}", f"at most {limit:.1%} null", F.col(f"null_pct_{name}") <= limit)
-            for name in rules.critical_columns
-        ),
+        *(check(name, f"at most {limit:.1%} null", F.col(name) <= limit) for name in fractions),
         check("duplicate_groups", "no order line twice", F.col("duplicates_ok"), "WARN"),
         check("negative_sales", "no sales below 0", F.col("sales_ok")),
         check("schema_match", f"all {wanted} order columns", F.col("schema_match") == wanted),

@@ -170,7 +170,8 @@ SELECT later AS delivery_date, order_id, product_id,
     was.sales AS old_sales, now.sales AS new_sales
 FROM (FROM lines JOIN steps ON delivery_date = earlier) was
 FULL JOIN (FROM lines JOIN steps ON delivery_date = later) now USING (later, order_id, product_id)
-WHERE (was.sales, was.profit, was.quantity) IS DISTINCT FROM (now.sales, now.profit, now.quantity)"""
+WHERE (was.sales, was.profit, was.quantity)
+    IS DISTINCT FROM (now.sales, now.profit, now.quantity)"""
 
 LATE_ARRIVALS = f"""
 SELECT load_date, count(*) AS row_count, count(*) FILTER (delay > 7) AS late_rows,
@@ -208,7 +209,8 @@ def _column_profile(name: str, kind: str) -> str:
     value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if kind == "double" else name
     length = "max(length(value))" if kind == "string" else "NULL"
     return f"""
-    SELECT '{name}' AS column_name, coalesce(sum(seen) FILTER (value IS NULL), 0)::BIGINT AS null_rows,
+    SELECT '{name}' AS column_name,
+        coalesce(sum(seen) FILTER (value IS NULL), 0)::BIGINT AS null_rows,
         count(value) AS distinct_values,
         coalesce(max(seen) FILTER (value IS NOT NULL), 0) AS top_value_rows,
         {length}::INTEGER AS max_length

@@ -110,7 +110,8 @@ def revenue_by_purchase_type(fact: DataFrame, customers: DataFrame) -> DataFrame
     )
     totals = (
         lines.join(known, "customer_sk", "left")
-        .groupBy(month_index("order_date").alias("order_month"), purchase_type.alias("purchase_type"))
+        .withColumns({"order_month": month_index("order_date"), "purchase_type": purchase_type})
+        .groupBy("order_month", "purchase_type")
         .agg(
             money_total("sales").alias("revenue"),
             F.count_distinct("order_id").alias("orders"),
@@ -174,7 +175,9 @@ def running_spend(fact: DataFrame, recent_days: int = 90) -> DataFrame:
         ["customer_sk", "order_date", "sale_sk"],
     )
     piece = ["customer_sk", "order_date", SLICE]
-    pieces = lines.groupBy(*piece).agg(F.count("*").alias("lines"), money_sum("sales").alias("spend"))
+    pieces = lines.groupBy(*piece).agg(
+        F.count("*").alias("lines"), money_sum("sales").alias("spend")
+    )
 
     customer = Window.partitionBy("customer_sk")
     earlier = customer.orderBy("order_date", SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -73,7 +73,8 @@ def subtotals(fact: DataFrame, regions: DataFrame, products: DataFrame) -> DataF
     reduced to one row per finest cell first, and these rows are then copied 8 times.
     """
     axes = ("order_year", "region", "category")
-    lines = star_join(fact, regions, products, "left").withColumn("order_year", F.year("order_date"))
+    lines = star_join(fact, regions, products, "left")
+    lines = lines.withColumn("order_year", F.year("order_date"))
     members = lines.groupingSets(
         [[*axes, "order_id"], [*axes, "customer_sk"]], *axes, "order_id", "customer_sk"
     ).agg(

@@ -31,7 +31,8 @@ DAILY_REVENUE_BY_REGION = f"""
 SELECT agg_date, region, total_sales, total_profit FROM {FACT_CELLS} ORDER BY agg_date"""
 
 DAILY_TREND = f"""
-SELECT agg_date, {total("total_sales")} AS revenue FROM {FACT_CELLS} GROUP BY ALL ORDER BY agg_date"""
+SELECT agg_date, {total("total_sales")} AS revenue FROM {FACT_CELLS}
+GROUP BY ALL ORDER BY agg_date"""
 
 TOP_CATEGORIES = f"""
 SELECT category, {total("total_sales")} AS revenue FROM {FACT_CELLS}
@@ -118,7 +119,8 @@ FROM (SELECT *, (ship_date - order_date)::INTEGER AS delay FROM {_REGION_LINES})
 WHERE delay IS NOT NULL GROUP BY region, order_month"""
 
 SALES_CUBE = f"""
-SELECT grouping(order_year, region, category)::INTEGER AS rollup_level, order_year, region, category,
+SELECT grouping(order_year, region, category)::INTEGER AS rollup_level,
+    order_year, region, category,
     {_REVENUE}, {_PROFIT}, {_ORDERS}, count(DISTINCT customer_sk) AS customers
 FROM (SELECT *, year(order_date)::INTEGER AS order_year FROM {OUTER_STAR})
 GROUP BY CUBE (order_year, region, category) HAVING count(*) > 0"""
@@ -132,8 +134,8 @@ FROM {_PRODUCT_LINES} GROUP BY category, discount_band"""
 
 TOP_PRODUCTS_BY_REGION = f"""
 SELECT region, order_month,
-    (row_number() OVER (PARTITION BY region, order_month ORDER BY revenue DESC, product_id))::INTEGER
-        AS product_rank,
+    (row_number() OVER (PARTITION BY region, order_month
+                        ORDER BY revenue DESC, product_id))::INTEGER AS product_rank,
     product_id, revenue
 FROM (SELECT region, {_MONTH} AS order_month, product_id, {_REVENUE}
       FROM {STAR} WHERE order_date IS NOT NULL GROUP BY ALL)
@@ -164,7 +166,8 @@ SELECT *, {_score("recency_days DESC")} AS recency_score, {_score("orders")} AS
 FROM ({CUSTOMER_PROFILES})"""
 
 _WITH_FIRST_DATE = f"""
-(SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_date FROM {DATED_CUSTOMER_LINES})"""
+(SELECT *, min(order_date) OVER (PARTITION BY customer_id) AS first_date
+ FROM {DATED_CUSTOMER_LINES})"""
 
 COHORT_RETENTION = f"""
 WITH cells AS (
@@ -189,7 +192,8 @@ PURCHASE_INTERVALS = f"""
 SELECT customer_id, count(*) AS purchase_days, min(order_date) AS first_date,
     max(order_date) AS last_date, sum(gap)::DOUBLE / count(gap) AS mean_gap_days,
     median(gap)::DOUBLE AS median_gap_days, max(gap)::INTEGER AS max_gap_days
-FROM (SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+FROM (SELECT *,
+          order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
       FROM (SELECT DISTINCT customer_id, order_date FROM {DATED_CUSTOMER_LINES}))
 GROUP BY customer_id"""
 

@@ -160,6 +160,11 @@ WAREHOUSE_TABLES = {
 
 TABLES = {
     **WAREHOUSE_TABLES,
+    # What the last ingest left out.
+    "rejected_files": Table({"file_path": "string", "reason": "string"}),
+    "corrupt_records": Table(
+        {"file_path": "string", "record_no": "bigint", "bad_columns": "string", "text": "string"}
+    ),
     # Cleaned lines that the star schema cannot hold.
     "rejected_lines": Table({"row_id": "bigint", **ORDER_COLUMNS, "reject_reason": "string"}),
     # Daily deliveries that are already split into text fields.

@@ -11,9 +11,11 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.sources import files
 
@@ -61,12 +63,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and return it as a stored table."""
-    return materialize_counted(frame)[0]
+    return materialize_with(frame)[0]
 
 
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, with the number of rows, which the write counts on its way."""
+    """Like ``materialize``, with the number of rows."""
+    stored, observed = materialize_with(frame, rows=F.count("*"))
+    return stored, observed["rows"]
+
+
+def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like ``materialize``, with ``aggregates`` of the rows, which cost no job of their own."""
     spark = frame.sparkSession
     folder = f"{_scope.get() or new_folder(spark, 'scratch')}/{uuid4().hex}"
-    rows = files.write_parquet(frame, folder)
-    return spark.read.schema(frame.schema).parquet(folder), rows
+    observed = files.write_parquet(frame, folder, **aggregates)
+    return spark.read.schema(frame.schema).parquet(folder), observed

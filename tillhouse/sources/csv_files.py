@@ -9,12 +9,11 @@ plain text. Empty lines are skipped, and a file's first other line is its header
 Spark, files of no bytes and names that start with ``_`` or ``.`` are not part of the folder.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingColumnsError
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules, blank_missing
-from tillhouse.operators.numbering import number_runs
 from tillhouse.schemas import ORDER_COLUMNS
 from tillhouse.scratch import materialize
 from tillhouse.sources import files
@@ -80,14 +79,29 @@ def scan_csv(
     """
     delivery = Delivery(spark, folder, multi_line)
     lines = materialize(delivery.fields(materialize(delivery.headers())))
-    records = blank_missing(number_records(lines), ORDER_COLUMNS, rules)
-    return records.select("file_path", "record_no", *ORDER_COLUMNS, "over_long")
+    records = number_records(lines.join(materialize(index_splits(lines)), list(SPLIT)))
+    return blank_missing(records, ORDER_COLUMNS, rules).select(
+        "file_path", "record_no", *ORDER_COLUMNS, "over_long"
+    )
+
+
+def index_splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per split of materialised ``Delivery.fields``, with ``aggregates`` of its lines.
+
+    Adding ``record_shift`` to a line's ``position`` gives its number in its file, the header's
+    being 0. So records are numbered where they lie, and only this small table is sorted.
+    """
+    splits = lines.groupBy(*SPLIT).agg(
+        F.count("*").alias("lines"), F.min("position").alias("first_position"), *aggregates
+    )
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    return splits.withColumn("record_shift", through - F.col("lines") - F.col("first_position"))
 
 
-def number_records(lines: DataFrame) -> DataFrame:
-    """Drop the headers from materialised ``Delivery.fields`` and add ``record_no`` from 1."""
-    numbered = number_runs(lines, SPLIT, "position", "record_no", restart_by=["file_path"])
-    return numbered.withColumn("record_no", F.col("record_no") - 1).where("record_no > 0")
+def number_records(indexed_lines: DataFrame) -> DataFrame:
+    """On lines joined to ``index_splits``, drop the headers and add ``record_no``."""
+    record_no = F.col("position") + F.col("record_shift")
+    return indexed_lines.withColumn("record_no", record_no).where("record_no > 0")
 
 
 class Delivery:

@@ -1,11 +1,11 @@
 """File operations on any file system that Spark can reach (local, HDFS, object stores)."""
 
 from collections.abc import Sequence
+from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
@@ -57,9 +57,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
-def write_parquet(frame: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> int:
-    """Write ``frame`` to a folder that does not exist yet and return its number of rows."""
+def write_parquet(
+    frame: DataFrame, folder: str, partition_by: Sequence[str] = (), **aggregates: Column
+) -> dict[str, Any]:
+    """Write ``frame`` to a new folder and return ``aggregates`` of it, computed on the way."""
     written = Observation()
-    counted = frame.observe(written, F.count("*").alias("rows"))
-    counted.write.partitionBy(*partition_by).parquet(folder)
-    return written.get["rows"]
+    if aggregates:
+        frame = frame.observe(written, *(value.alias(name) for name, value in aggregates.items()))
+    frame.write.partitionBy(*partition_by).parquet(folder)
+    return written.get if aggregates else {}

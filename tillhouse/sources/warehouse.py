@@ -16,6 +16,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES, Table, ddl
 from tillhouse.sources import files
@@ -76,10 +77,14 @@ class Snapshot:
         parts = [self.spark.read.schema(schema).parquet(path) for path in stored.adopted]
         if stored.writes:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            parts.append(reader.parquet(*(self._folder(name, write) for write in stored.writes)))
+            folders = (self._folder(name, write) for write in stored.writes)
+            parts.append(reader.parquet(*folders).drop("write"))
         if not parts:
             return empty_table(self.spark, stored.columns)
-        return reduce(DataFrame.union, (part.select(*stored.columns) for part in parts))
+        # Spark puts partition columns last.
+        columns = list(stored.columns)
+        in_order = (part if part.columns == columns else part.select(*columns) for part in parts)
+        return reduce(DataFrame.union, in_order)
 
 
 class Change(Snapshot):
@@ -141,7 +146,8 @@ class Change(Snapshot):
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         write = f"write=v{self.version}-{uuid4().hex[:16]}"
-        count = files.write_parquet(rows, self._folder(name, write), layout.partition_by)
+        folder = self._folder(name, write)
+        count = files.write_parquet(rows, folder, layout.partition_by, rows=F.count("*"))["rows"]
         stored = onto or Stored(layout.columns)
         self.tables[name] = replace(stored, writes=[*stored.writes, write]) if count else stored
         self._own_writes.add(write)

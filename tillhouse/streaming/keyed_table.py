@@ -30,7 +30,7 @@ class KeyedTable:
         rows = tables[self.name]
         if keys is not None:
             rows = rows.join(keys, list(self.key), "left_semi")
-        if len(tables.paths(self.name)) > 1:
+        if self._batches(tables) > 1:
             newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
             rows = rows.withColumn("age", F.rank().over(newest_first)).where("age = 1")
         return rows.select(*self.columns)
@@ -39,5 +39,12 @@ class KeyedTable:
         """Make ``rows`` the current rows of their keys."""
         layout, version = Table({**self.columns, "version": "bigint"}), F.lit(change.version)
         change.append(self.name, rows.withColumn("version", version), layout)
-        if len(change.paths(self.name)) > self.compact_after:
+        batches = self._batches(change) + 1
+        change.note(self.name, batches=batches)
+        if batches > self.compact_after:
             change.replace(self.name, self.read(change).withColumn("version", version), layout)
+            change.note(self.name, batches=1)
+
+    def _batches(self, tables: Snapshot) -> int:
+        """How many batches lie on top of each other, and so the most versions that a key has."""
+        return tables.notes(self.name).get("batches", 0)

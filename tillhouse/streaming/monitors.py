@@ -84,7 +84,9 @@ def start_buying_spells(
         BUYING_SPELLS.put(change, merge_spells(stored.unionByName(days), quiet_days))
 
     purchases = staged.dropna(subset=["customer_id", "order_date", "sales"])
-    return publish_batches(purchases, warehouse, BUYING_SPELLS.name, extend_spells, "append", interval)
+    return publish_batches(
+        purchases, warehouse, BUYING_SPELLS.name, extend_spells, "append", interval
+    )
 
 
 def merge_spells(spells: DataFrame, quiet_days: int) -> DataFrame:

@@ -19,15 +19,14 @@ from tillhouse.schemas import CELL_KEY, LINE_KEY, ddl
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables, read_table
 from tillhouse.streaming import monitors, staging, star
-from tillhouse.streaming.runner import table_stream
+from tillhouse.streaming.runner import await_all, table_stream
 
 
 def stream_ingest(spark: SparkSession, location: str) -> DataFrame:
     """The typed rows that the feed leaves in the staging folder."""
     feed = table_stream(open_tables(spark, location), "order_feed")
     folder = new_folder(spark, "feed")
-    for query in staging.start_ingest(feed, f"{folder}/staging", f"{folder}/quarantine"):
-        query.awaitTermination()
+    await_all(staging.start_ingest(feed, f"{folder}/staging", f"{folder}/quarantine"))
     return spark.read.schema(ddl(staging.STAGED_FEED)).parquet(f"{folder}/staging")
 
 

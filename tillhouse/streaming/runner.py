@@ -6,7 +6,7 @@ tables that they belong to.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +23,7 @@ def file_stream(spark: SparkSession, path: str, table: str, **options: object) -
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
     """
+    files.require(spark, path)
     file_system, located = files.locate(spark, path)
     if file_system.isFile(located):
         # The file source refuses the name of a single file, but takes a pattern that matches it.
@@ -74,6 +75,16 @@ def publish_batches(
     return _start(writer, f"{warehouse.root}/_checkpoints/{table}", interval)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for queries that belong together. If one fails, the others are stopped too."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def _start(writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

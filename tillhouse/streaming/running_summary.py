@@ -33,10 +33,11 @@ def reset_totals(change: Change) -> None:
 def add_lines(change: Change, fact: DataFrame, load_time: datetime) -> None:
     """Count new ``fact`` rows in, and upsert the cells that they touch into the summary."""
     lines = summary.cell_lines(fact, change["dim_region"], change["dim_product"])
+    amounts = (money_sum(name).alias(name) for name in summary.AMOUNTS)
     orders = materialize(
         lines.withColumn("month", month_index("agg_date"))
         .groupBy(*SUMMARY_ORDERS.columns)
-        .agg(*(money_sum(name).alias(name) for name in summary.AMOUNTS), F.count("*").alias("lines"))
+        .agg(*amounts, F.count("*").alias("lines"))
     )
     change.append("summary_orders", _uncounted(orders, change["summary_orders"]), SUMMARY_ORDERS)
 

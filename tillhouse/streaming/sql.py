@@ -25,7 +25,8 @@ WINDOW line AS (PARTITION BY order_id, product_id) QUALIFY row_id = min(row_id)
 
 DELIVERY_VERDICTS = f"""
 SELECT delivery_date, count(*) AS raw_rows, count(*) FILTER (sound) AS total_rows,
-    count(*) FILTER (sound AND customer_id IS NULL) / greatest(total_rows, 1) AS null_pct_customer_id,
+    count(*) FILTER (sound AND customer_id IS NULL) / greatest(total_rows, 1)
+        AS null_pct_customer_id,
     count(*) FILTER (sound AND sales < 0) AS negative_sales,
     total_rows >= 100 AND null_pct_customer_id <= 0.05 AND negative_sales = 0 AS overall_pass
 FROM (SELECT *, {IS_SOUND} AS sound FROM {TYPED_FEED}) GROUP BY delivery_date"""
@@ -39,12 +40,14 @@ WHERE order_date IS NOT NULL AND sales IS NOT NULL GROUP BY ALL"""
 
 BUYING_SPELLS = f"""
 WITH purchases AS (
-    SELECT *, order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
+    SELECT *,
+        order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap
     FROM stg_sales WHERE customer_id IS NOT NULL AND order_date IS NOT NULL AND sales IS NOT NULL
 )
 SELECT customer_id, min(order_date) AS first_date, max(order_date) AS last_date,
     count(*) AS row_count, {total("sales")} AS revenue
-FROM (SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell
+FROM (SELECT *,
+          count(*) FILTER (gap > 30) OVER (PARTITION BY customer_id ORDER BY order_date) AS spell
       FROM purchases)
 GROUP BY customer_id, spell"""
 
