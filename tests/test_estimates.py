@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparison import connect
 from tests.rows import values
+from tillhouse.plans.queries import approx_distinct_rollup
 from tillhouse.quality.queries import approx_heavy_keys
 from tillhouse.quality.staging import heavy_keys
 from tillhouse.reports import orders, queries
@@ -24,7 +25,7 @@ def test_merged_daily_sketches_are_within_five_percent(spark, location):
         FROM (SELECT *, unnest([left(order_date::TEXT, 7), left(order_date::TEXT, 4), 'all']) period
               FROM {DATED_REGION_LINES})
         GROUP BY ALL ORDER BY ALL""")
-    estimated = values(queries.approx_distinct_rollup(spark, location))
+    estimated = values(approx_distinct_rollup(spark, location))
     for got, wanted in zip(estimated, exact.fetchall(), strict=True):
         assert got[:3] == wanted[:3]
         assert got[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)

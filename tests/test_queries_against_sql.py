@@ -22,7 +22,7 @@ from tillhouse.streaming import queries as streams
 from tillhouse.streaming import sql as streams_sql
 
 EXPECTED = {
-    jobs.staging_load: steps_sql.FEED_AS_STAGING,
+    jobs.staging_load: jobs_sql.REPLACED_STAGING,
     jobs.corrupt_row_quarantine: jobs_sql.QUARANTINED_RECORDS,
     jobs.warehouse_job: jobs_sql.LOADED_FACT,
     jobs.first_load: jobs_sql.FIRST_LOADED_FACT,

@@ -16,11 +16,10 @@ from tillhouse.operators.sql import REJECTED_LINES
 from tillhouse.plans.admin import adopt_tables, compact
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.sql import LOADED_FACT, QUARANTINED_RECORDS
-from tillhouse.schemas import LINE_KEY
+from tillhouse.schemas import LINE_KEY, Table
 from tillhouse.sources.warehouse import Change, open_tables
 from tillhouse.streaming import monitors, sql, staging, star
-from tillhouse.streaming.keyed_table import KeyedTable
-from tillhouse.streaming.runner import await_all, file_stream
+from tillhouse.streaming.runner import await_all, file_stream, supersede
 
 
 class Inbox:
@@ -29,7 +28,7 @@ class Inbox:
     def __init__(self, spark, folder, table):
         self.folder, self.table = folder / "inbox", table
         self.folder.mkdir()
-        self.stream = file_stream(spark, str(self.folder), table, maxFilesPerTrigger=1)
+        self.stream = file_stream(spark, str(self.folder), table, batch_bytes=1)
 
     def deliver(self, rows):
         name = f"{len(list(self.folder.iterdir()))}.parquet"
@@ -127,20 +126,21 @@ def test_the_lowest_row_wins_even_if_it_arrives_last(run_with_crashes, awkward,
     run_with_crashes(staging.start_dedup, "stg_sales")
     columns = (*LINE_KEY, "row_id", "order_date", "customer_id", *NUMBER_COLUMNS, "copies")
     for _ in ("before compaction", "after compaction"):
-        lines = staging.FIRST_LINES.read(warehouse.snapshot())
+        lines = warehouse.snapshot()["first_lines"]
         assert_matches_sql(lines.select(*columns), awkward, sql.FIRST_LINES)
         compact(warehouse, "first_lines")
 
 
 def test_a_keyed_table_drops_superseded_rows_now_and_then(spark, warehouse):
-    table = KeyedTable("keyed", {"key": "int", "value": "int"}, ("key",), compact_after=2)
+    layout = Table({"key": "int", "value": "int"}, newest_by=("key",))
     stored = []
     for rows in ("(1, 1), (1, 2), (2, 1), (NULL, 1)", "(1, 3)", "(NULL, 4), (3, 4)"):
         change = warehouse.begin()
-        table.put(change, spark.sql(f"VALUES {rows} t(key, value)"))
-        stored.append(change.publish()["keyed"].count())
+        batch = spark.sql(f"VALUES {rows} t(key, value)")
+        supersede(change, "keyed", batch, layout, compact_after=2)
+        stored.append(spark.read.parquet(*change.publish().paths("keyed")).count())
     assert stored == [4, 5, 4]
-    assert values(table.read(warehouse.snapshot())) == [(None, 4), (1, 3), (2, 1), (3, 4)]
+    assert values(warehouse.snapshot()["keyed"]) == [(None, 4), (1, 3), (2, 1), (3, 4)]
 
 
 def test_verdicts_follow_the_records(run_with_crashes, awkward):
@@ -157,8 +157,7 @@ def test_weekly_revenue_drops_nothing_for_being_late(run_with_crashes, awkward):
 
 def test_spells_do_not_depend_on_the_order_of_arrival(run_with_crashes, awkward):
     _, tables = run_with_crashes(monitors.start_buying_spells, "stg_sales")
-    spells = monitors.BUYING_SPELLS.read(tables)
-    shown = spells.withColumn("revenue", F.col("revenue").cast("double"))
+    shown = tables["buying_spells"].withColumn("revenue", F.col("revenue").cast("double"))
     assert_matches_sql(shown, awkward, sql.BUYING_SPELLS)
 
 
@@ -169,7 +168,7 @@ def test_a_late_purchase_joins_two_spells_while_the_job_runs(spark, warehouse, t
         for numbers in ([0, 60, 91], [30]):
             inbox.deliver([staged_row(number, order_date=day(number)) for number in numbers])
             job.processAllAvailable()
-            spells = monitors.BUYING_SPELLS.read(warehouse.snapshot())
+            spells = warehouse.snapshot()["buying_spells"]
             seen.append(values(spells, "first_date", "row_count"))
     finally:
         job.stop()

@@ -29,7 +29,7 @@ def frequent_sets(
 
     places = [f"product_{place}" for place in range(1, max_size + 1)]
     levels = [pairs]
-    holders = items.toDF("order_id", places[0])
+    holders = items.withColumnRenamed("product_sk", places[0])
     for size in range(3, max_size + 1):
         candidates = materialize(_candidates(levels[-1], pairs, places[:size]))
         holders = materialize(_holders(candidates, holders, items))
@@ -76,5 +76,6 @@ def _holders(candidates: DataFrame, prefix_holders: DataFrame, items: DataFrame)
     prefix = [name for name in candidates.columns if name in prefix_holders.columns]
     holders = prefix_holders.join(candidates, prefix)
     for place in candidates.columns[len(prefix) :]:
-        holders = holders.join(items.toDF("order_id", place), ["order_id", place], "left_semi")
+        holding = items.withColumnRenamed("product_sk", place)
+        holders = holders.join(holding, ["order_id", place], "left_semi")
     return holders

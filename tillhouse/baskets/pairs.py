@@ -22,8 +22,9 @@ _ITEM = ["order_id", "product_sk"]
 
 def order_items(fact: DataFrame, products: DataFrame) -> DataFrame:
     """The stored, distinct ``order_id`` and ``product_sk`` of the lines with a known product."""
-    known = fact.join(products, "product_sk", "left_semi")
-    return materialize(known.select(*_ITEM).distinct())
+    # The join comes last: Spark does not split a hot product if a grouping relies on the join's
+    # partitioning.
+    return materialize(fact.select(*_ITEM).distinct().join(products, "product_sk", "left_semi"))
 
 
 def product_support(items: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.session import build_session
 from tillhouse.sources import csv_files, files, jdbc
 from tillhouse.sources.warehouse import Warehouse, open_tables, read_table
 from tillhouse.streaming import monitors, staging, star
-from tillhouse.streaming.runner import await_all, file_stream
+from tillhouse.streaming.runner import BATCH_BYTES, await_all, file_stream
 
 log = logging.getLogger(__name__)
 
@@ -89,9 +89,9 @@ def run_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_summarize(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rebuild the summary from the stored fact."""
+    """Rebuild the summary from the stored fact, or merge the fact's cells into it."""
     change = _existing(spark, args).begin()
-    rows = load.rebuild_summary(change, utc_now())
+    rows = (load.upsert_summary if args.merge else load.rebuild_summary)(change, utc_now())
     change.publish()
     _report({"summary_rows": rows})
 
@@ -104,17 +104,29 @@ def run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_refresh_feed(spark: SparkSession, args: argparse.Namespace) -> None:
     """The daily run for each new delivery of a Parquet feed."""
-    files.require(spark, args.input)
-    feed = spark.read.schema(TABLES["order_feed"].ddl).parquet(args.input)
+    feed = _feed(spark, args)
     runs = history.load_deliveries(Warehouse(spark, args.warehouse), feed, _refresh_options(args))
     _deliver(runs.orderBy("delivery_date"), args)
 
 
+def run_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the corrupt records of a Parquet feed to the quarantine table."""
+    change = Warehouse(spark, args.warehouse).begin()
+    rows = ingest.quarantine_records(change, _feed(spark, args), _text_rules(args))
+    change.publish()
+    _report({"quarantine": rows})
+
+
 def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the wide extract for dashboards and the datasets of the sales report."""
+    """Write the wide extract, the datasets of the sales report and the daily sketches."""
     warehouse = _existing(spark, args)
-    extract_rows = exports.publish_extract(warehouse)
-    _report({"star_extract": extract_rows, "report_datasets": exports.publish_report(warehouse)})
+    _report(
+        {
+            "star_extract": exports.publish_extract(warehouse),
+            "report_datasets": exports.publish_report(warehouse),
+            "daily_sketches": exports.publish_sketches(warehouse),
+        }
+    )
 
 
 def run_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,20 +139,20 @@ def run_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     start, table = _STREAMS[args.job]
-    arrivals = file_stream(spark, args.input, table, maxBytesPerTrigger=args.batch_bytes)
+    arrivals = file_stream(spark, args.input, table, args.batch_bytes)
     start(arrivals, Warehouse(spark, args.warehouse), args.interval).awaitTermination()
 
 
 def run_stream_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving feed records to a staging folder, and corrupt ones to a quarantine."""
-    feed = file_stream(spark, args.input, "order_feed", maxBytesPerTrigger=args.batch_bytes)
+    feed = file_stream(spark, args.input, "order_feed", args.batch_bytes)
     rules = _text_rules(args)
     await_all(staging.start_ingest(feed, args.target, args.quarantine, rules, args.interval))
 
 
 def run_stream_keys(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append arriving staged lines, with their dimension keys, to a folder."""
-    staged = file_stream(spark, args.input, "stg_sales", maxBytesPerTrigger=args.batch_bytes)
+    staged = file_stream(spark, args.input, "stg_sales", args.batch_bytes)
     dimensions = open_tables(spark, args.location)
     staging.start_key_lookup(staged, dimensions, args.target, args.interval).awaitTermination()
 
@@ -182,12 +194,12 @@ _ARGUMENTS = {
     "--missing-text": {"help": "stage this text, not null, for missing ids and names"},
     "--min-rows": {"type": int, "default": gate.DEFAULT_GATE.min_rows},
     "--max-null-fraction": {"type": float, "default": gate.DEFAULT_GATE.max_null_fraction},
-    "--merge": {"action": "store_true", "help": "merge into the fact instead of replacing it"},
+    "--merge": {"action": "store_true", "help": "merge into the table instead of replacing it"},
     "--run-id": {"help": "give the same id again to resume a run that stopped"},
     "--retries": {"type": int, "default": refresh.DEFAULT_OPTIONS.retries},
     "--retry-seconds": {"type": float, "default": refresh.DEFAULT_OPTIONS.retry_delay_seconds},
     "--interval": {"help": "keep running and look for files this often, such as '1 minute'"},
-    "--batch-bytes": {"type": int, "default": 64 * 2**30, "help": "most input bytes per batch"},
+    "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "most input bytes per batch"},
     "--keep-versions": {"type": int, "default": 30},
     "--output": {"help": "write all rows to this new folder instead of showing the first ones"},
     "--format": {"default": "parquet", "choices": ("parquet", "csv", "json")},
@@ -206,9 +218,10 @@ _COMMANDS = {
     "ingest": (run_ingest, f"warehouse input --multi-line {_TEXT}"),
     "gate": (run_gate, f"location {_GATE}"),
     "load": (run_load, "warehouse --merge"),
-    "summarize": (run_summarize, "warehouse"),
+    "summarize": (run_summarize, "warehouse --merge"),
     "refresh": (run_refresh, f"warehouse input --run-id --multi-line {_RUN}"),
     "refresh-feed": (run_refresh_feed, f"warehouse input {_RUN} {_RESULT}"),
+    "quarantine": (run_quarantine, f"warehouse input {_TEXT}"),
     "publish": (run_publish, "warehouse"),
     "to-database": (run_to_database, "location url"),
     "stream": (run_stream, f"job warehouse input {_TRIGGER}"),
@@ -250,6 +263,11 @@ def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse)
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files.require(spark, args.input)
+    return spark.read.schema(TABLES["order_feed"].ddl).parquet(args.input)
+
+
 def _text_rules(args: argparse.Namespace) -> TextRules:
     formats = tuple(args.date_format or DEFAULT_RULES.date_formats)
     return TextRules(date_formats=formats, missing_text=args.missing_text)

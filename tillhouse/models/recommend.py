@@ -18,13 +18,15 @@ _DOUBT = 3
 # Confidences are held in millionths, so that their sums do not depend on the order of the rows.
 _MILLION = 1_000_000
 _PLACES_PER_ROW = 10_000
+_PURCHASE = ["customer_sk", "product_sk"]
 
 
 def backtest_recommendations(
     fact: DataFrame, customers: DataFrame, products: DataFrame, held_out_days: int = 90
 ) -> DataFrame:
     """What ``recommend`` would have offered each customer before the last ``held_out_days``."""
-    lines = with_age(with_product(with_customer(dated(fact), customers), products))
+    known = with_product(with_customer(dated(fact), customers), products)
+    lines = with_age(materialize(known.select("order_id", "order_date", *_PURCHASE)))
     offers = recommend(lines.where(F.col("age") >= held_out_days))
     return with_product(with_customer(offers, customers), products).select(
         "customer_id", "recommendation_rank", "product_id"
@@ -41,7 +43,7 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     bought, (items, purchases) = in_parallel(
         lines.sparkSession,
         [
-            lambda: materialize(lines.groupBy("customer_sk", "product_sk").count()),
+            lambda: materialize(lines.groupBy(*_PURCHASE).count()),
             lambda: materialize_counted(lines.select("order_id", "product_sk").distinct()),
         ],
     )
@@ -63,11 +65,11 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
     )
     by_popularity = _chart_places(habits, count).join(charts, "place")
     candidates = (
-        by_popularity.select("customer_sk", "product_sk", F.lit(0).alias("pull"))
+        by_popularity.select(*_PURCHASE, F.lit(0).alias("pull"))
         .union(by_taste)
-        .groupBy("customer_sk", "product_sk")
+        .groupBy(*_PURCHASE)
         .agg(F.sum("pull").alias("pull"))
-        .join(bought, ["customer_sk", "product_sk"], "left_anti")
+        .join(bought, _PURCHASE, "left_anti")
     )
     taste = F.col("pull") / _MILLION / (F.col("lines") + _DOUBT)
     score = F.col("orders") / max(purchases, 1) + _TASTE_WEIGHT * taste

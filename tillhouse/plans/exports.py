@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from tillhouse.operators.dimensions import DIMENSION_TABLES
 from tillhouse.operators.star import wide_lines
 from tillhouse.reports.dashboard import chart_datasets
+from tillhouse.reports.orders import daily_sketches
 from tillhouse.schemas import TABLES, Table
 from tillhouse.scratch import scratch_scope
 from tillhouse.sources import jdbc
@@ -34,6 +35,15 @@ def publish_report(warehouse: Warehouse) -> int:
     return rows
 
 
+def publish_sketches(warehouse: Warehouse) -> int:
+    """Replace the table ``daily_sketches``, from which any period's distinct counts follow."""
+    change = warehouse.begin()
+    sketches = daily_sketches(change["fact_sales"], change["dim_region"])
+    rows = change.replace("daily_sketches", sketches)
+    change.publish()
+    return rows
+
+
 def copy_to_database(
     tables: Snapshot, database: jdbc.Database, names: Iterable[str]
 ) -> dict[str, int]:

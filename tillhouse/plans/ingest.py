@@ -14,6 +14,7 @@ from tillhouse.operators.coercion import (
     TextRules,
     bad_columns,
     coerce,
+    corrupt_records,
     readable_lines,
 )
 from tillhouse.operators.numbering import running_totals
@@ -97,6 +98,11 @@ def stage_records(
     return stage_lines(change, load_time, lines)
 
 
+def quarantine_records(change: Change, records: DataFrame, rules: TextRules = DEFAULT_RULES) -> int:
+    """Replace the table ``quarantine`` with the records that ``stage_records`` drops, and why."""
+    return change.replace("quarantine", corrupt_records(records, rules))
+
+
 def stage_lines(change: Change, load_time: datetime, lines: DataFrame) -> int:
     """Replace staging with typed ``lines``, all stamped alike, and return their number."""
     return change.replace("stg_sales", lines.withColumn("ingested_at", audit_time(load_time)))

@@ -119,6 +119,16 @@ def rebuild_summary(change: Change, load_time: datetime) -> int:
     return rows
 
 
+def upsert_summary(change: Change, load_time: datetime) -> int:
+    """Merge the present fact's cells into the summary and return its number of rows.
+
+    Unlike a rebuild, this keeps the cells of days that the fact no longer holds.
+    """
+    cells = summary.summarize(change["fact_sales"], change["dim_region"], change["dim_product"])
+    merged = summary.upsert_cells(change["agg_sales_summary"], cells, load_time)
+    return change.replace("agg_sales_summary", merged)
+
+
 def check_keys(change: Change, tables: Sequence[str]) -> None:
     """Raise if a row that this change wrote lacks a required value or repeats a key."""
     constraints.require_none(

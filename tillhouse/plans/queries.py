@@ -7,16 +7,18 @@ job published, read back from storage. The tables at the location are only read.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_now
-from tillhouse.operators import coercion, dimensions, summary
+from tillhouse.functions.dates import audit_time, utc_now
+from tillhouse.operators import coercion, dimensions
 from tillhouse.operators.cleaning import loadable_lines
 from tillhouse.operators.dimensions import DIMENSION_TABLES, DateDimension, Dimension
 from tillhouse.operators.merge import upsert
+from tillhouse.operators.numbering import highest_key
 from tillhouse.operators.star import with_product
 from tillhouse.plans import exports, history, ingest, load
 from tillhouse.plans.admin import trial_warehouse
 from tillhouse.plans.refresh import RefreshOptions
-from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS, Table
+from tillhouse.reports.orders import roll_up_sketches
+from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS
 from tillhouse.sources import jdbc
 from tillhouse.sources.warehouse import read_table
 
@@ -36,7 +38,7 @@ def staging_load(spark: SparkSession, location: str) -> DataFrame:
 def corrupt_row_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """Write the feed's corrupt records, whole, to a quarantine table, and show what is wrong."""
     change = trial_warehouse(spark, location, "order_feed").begin()
-    change.replace("quarantine", coercion.corrupt_records(change["order_feed"]))
+    ingest.quarantine_records(change, change["order_feed"])
     return change.publish()["quarantine"].select(
         "record_id", "delivery_date", "bad_columns", "order_id", *coercion.ESSENTIAL_COLUMNS
     )
@@ -100,10 +102,15 @@ def sales_summary(spark: SparkSession, location: str) -> DataFrame:
 def summary_upsert(spark: SparkSession, location: str) -> DataFrame:
     """An earlier summary after the fact's cells were merged into it, with each row's ``action``."""
     change = trial_warehouse(spark, location, "prior_summary", *_SUMMARY_INPUTS).begin()
-    cells = summary.summarize(*(change[name] for name in _SUMMARY_INPUTS))
-    merged = summary.upsert_cells(change["prior_summary"], cells, utc_now())
-    change.replace("agg_sales_summary", merged, Table(dict(merged.dtypes)))
-    return change.publish()["agg_sales_summary"].drop("refreshed_at")
+    change.adopt("agg_sales_summary", *change.paths("prior_summary"))
+    load_time = utc_now()
+    load.upsert_summary(change, load_time)
+    action = (
+        F.when(F.col("refreshed_at") != audit_time(load_time), "kept")
+        .when(F.col("agg_sk") > highest_key(change["prior_summary"], "agg_sk"), "inserted")
+        .otherwise("updated")
+    )
+    return change.publish()["agg_sales_summary"].withColumn("action", action).drop("refreshed_at")
 
 
 def fact_merge(spark: SparkSession, location: str) -> DataFrame:
@@ -136,6 +143,13 @@ def report_datasets(spark: SparkSession, location: str) -> DataFrame:
     return warehouse.snapshot()["report_datasets"]
 
 
+def approx_distinct_rollup(spark: SparkSession, location: str) -> DataFrame:
+    """Estimated orders and customers of every period, from the published daily sketches."""
+    warehouse = trial_warehouse(spark, location, "fact_sales", "dim_region")
+    exports.publish_sketches(warehouse)
+    return roll_up_sketches(warehouse.snapshot()["daily_sketches"])
+
+
 def database_roundtrip(
     spark: SparkSession, location: str, database: jdbc.Database | None = None
 ) -> DataFrame:

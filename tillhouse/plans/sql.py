@@ -35,6 +35,8 @@ def summary_after_load(loadable: str) -> str:
     SELECT * FROM {cells_of(lines)}"""
 
 
+REPLACED_STAGING = f"SELECT record_id AS row_id, {ORDER_COLUMN_LIST} FROM {STAGED_FEED}"
+
 _BAD_COLUMNS = ", ".join(
     f"if({name} IS NULL, '{name}', NULL)"
     for name in ("order_date", "ship_date", "sales", "quantity", "profit")

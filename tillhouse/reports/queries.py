@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.summary import summarize
 from tillhouse.reports import customers, dashboard, orders, products, regions, trends
-from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import open_tables, read_table, read_tables
 
 _WITH_CUSTOMERS = ("fact_sales", "dim_customer")
@@ -166,12 +165,6 @@ def approx_order_percentiles(spark: SparkSession, location: str) -> DataFrame:
     return orders.order_value_percentiles(*read_tables(spark, location, *_WITH_REGIONS))
 
 
-def approx_distinct_rollup(spark: SparkSession, location: str) -> DataFrame:
-    """Estimated orders and customers of every period, from a written table of daily sketches."""
-    sketches = materialize(orders.daily_sketches(*read_tables(spark, location, *_WITH_REGIONS)))
-    return orders.roll_up_sketches(sketches)
-
-
 def _summary(spark: SparkSession, location: str) -> DataFrame:
     """The stored summary or, where the location has none, the cells of its fact."""
     tables = open_tables(spark, location)

@@ -24,12 +24,17 @@ class Constraints:
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their Spark SQL types, its rules, and how its files are laid out."""
+    """A table's columns with their Spark SQL types, its rules, and how its files are laid out.
+
+    With ``newest_by``, appended rows supersede all earlier rows that agree in those columns. That
+    lets a stream change a few keys of a large table without rewriting it.
+    """
 
     columns: Mapping[str, str]
     constraints: Constraints = Constraints()
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    newest_by: tuple[str, ...] = ()
 
     @property
     def ddl(self) -> str:

@@ -15,7 +15,7 @@ from functools import reduce
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES, Table, ddl
@@ -33,6 +33,7 @@ class Stored:
     columns: Mapping[str, str]
     writes: Sequence[str] = ()
     adopted: Sequence[str] = ()
+    newest_by: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
@@ -77,8 +78,11 @@ class Snapshot:
         parts = [self.spark.read.schema(schema).parquet(path) for path in stored.adopted]
         if stored.writes:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
-            folders = (self._folder(name, write) for write in stored.writes)
-            parts.append(reader.parquet(*folders).drop("write"))
+            rows = reader.parquet(*(self._folder(name, write) for write in stored.writes))
+            if stored.newest_by and len(stored.writes) > 1:
+                newest_first = Window.partitionBy(*stored.newest_by).orderBy(F.desc("write"))
+                rows = rows.withColumn("write", F.rank().over(newest_first)).where("write = 1")
+            parts.append(rows.drop("write"))
         if not parts:
             return empty_table(self.spark, stored.columns)
         # Spark puts partition columns last.
@@ -145,10 +149,10 @@ class Change(Snapshot):
         )
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        write = f"write=v{self.version}-{uuid4().hex[:16]}"
+        stored = replace(onto or Stored(layout.columns), newest_by=layout.newest_by)
+        write = f"write=v{self.version:010d}-{len(stored.writes):06d}-{uuid4().hex[:12]}"
         folder = self._folder(name, write)
         count = files.write_parquet(rows, folder, layout.partition_by, rows=F.count("*"))["rows"]
-        stored = onto or Stored(layout.columns)
         self.tables[name] = replace(stored, writes=[*stored.writes, write]) if count else stored
         self._own_writes.add(write)
         return count

@@ -9,13 +9,12 @@ from tillhouse.functions.money import MONEY, money_sum, money_total
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules, bad_columns, coerce
 from tillhouse.quality import gate
 from tillhouse.quality.staging import LATE_AFTER_DAYS, arrival_delay
+from tillhouse.schemas import Table
 from tillhouse.scratch import materialize
 from tillhouse.sources.warehouse import Change, Warehouse
-from tillhouse.streaming.keyed_table import KeyedTable
-from tillhouse.streaming.runner import publish_batches
+from tillhouse.streaming.runner import publish_batches, supersede
 
-BUYING_SPELLS = KeyedTable(
-    "buying_spells",
+BUYING_SPELLS = Table(
     {
         "customer_id": "string",
         "first_date": "date",
@@ -23,7 +22,7 @@ BUYING_SPELLS = KeyedTable(
         "row_count": "bigint",
         "revenue": MONEY,
     },
-    ("customer_id",),
+    newest_by=("customer_id",),
 )
 
 
@@ -66,7 +65,7 @@ def start_weekly_revenue(
 def start_buying_spells(
     staged: DataFrame, warehouse: Warehouse, interval: str | None = None, quiet_days: int = 30
 ) -> StreamingQuery:
-    """Keep ``BUYING_SPELLS``: each customer's runs of purchases at most ``quiet_days`` apart.
+    """Keep the table ``buying_spells``: a customer's purchases at most ``quiet_days`` apart.
 
     A batch is reduced to one spell per customer and day, and these are merged with the stored
     spells of the same customers. A late row can so extend a spell or join two. Session windows
@@ -80,13 +79,12 @@ def start_buying_spells(
             money_sum("sales").alias("revenue"),
         )
         days = materialize(days)
-        stored = BUYING_SPELLS.read(change, keys=days)
-        BUYING_SPELLS.put(change, merge_spells(stored.unionByName(days), quiet_days))
+        if "buying_spells" in change:
+            days = days.unionByName(change["buying_spells"].join(days, "customer_id", "left_semi"))
+        supersede(change, "buying_spells", merge_spells(days, quiet_days), BUYING_SPELLS)
 
-    purchases = staged.dropna(subset=["customer_id", "order_date", "sales"])
-    return publish_batches(
-        purchases, warehouse, BUYING_SPELLS.name, extend_spells, "append", interval
-    )
+    purchases = staged.select("customer_id", "order_date", "sales").dropna()
+    return publish_batches(purchases, warehouse, "buying_spells", extend_spells, "append", interval)
 
 
 def merge_spells(spells: DataFrame, quiet_days: int) -> DataFrame:

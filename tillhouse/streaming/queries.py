@@ -40,7 +40,7 @@ def stream_key_lookup(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, location: str) -> DataFrame:
     """The first valid version of every staged order line."""
-    lines = staging.FIRST_LINES.read(_caught_up(spark, location, staging.start_dedup, "stg_sales"))
+    lines = _caught_up(spark, location, staging.start_dedup, "stg_sales")["first_lines"]
     return lines.select(*LINE_KEY, "row_id", "order_date", "customer_id", *NUMBER_COLUMNS, "copies")
 
 
@@ -59,8 +59,7 @@ def stream_weekly_revenue(spark: SparkSession, location: str) -> DataFrame:
 def stream_buying_spells(spark: SparkSession, location: str) -> DataFrame:
     """Each staged customer's spells of activity, which end after 30 quiet days."""
     tables = _caught_up(spark, location, monitors.start_buying_spells, "stg_sales")
-    spells = monitors.BUYING_SPELLS.read(tables)
-    return spells.withColumn("revenue", F.col("revenue").cast("double"))
+    return tables["buying_spells"].withColumn("revenue", F.col("revenue").cast("double"))
 
 
 def stream_customer_dimension(spark: SparkSession, location: str) -> DataFrame:
@@ -80,8 +79,11 @@ def stream_summary_upsert(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
     """The summary after all staged rows were loaded on top of the stored dimensions."""
-    tables = _caught_up(spark, location, star.start_warehouse_load, "stg_sales", *DIMENSION_TABLES)
-    return tables["agg_sales_summary"].select(*CELL_KEY, *MEASURES)
+    warehouse = trial_warehouse(spark, location, *DIMENSION_TABLES)
+    # The ages of a stored table's files say nothing about row_id order, so they form one batch.
+    staged = table_stream(open_tables(spark, location), "stg_sales", batch_bytes=None)
+    star.start_warehouse_load(staged, warehouse).awaitTermination()
+    return warehouse.snapshot()["agg_sales_summary"].select(*CELL_KEY, *MEASURES)
 
 
 def _caught_up(

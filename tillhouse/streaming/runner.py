@@ -12,30 +12,35 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillhouse.schemas import TABLES
+from tillhouse.schemas import TABLES, Table
 from tillhouse.scratch import new_folder, scratch_scope
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 
+BATCH_BYTES = 64 * 2**30
 
-def file_stream(spark: SparkSession, path: str, table: str, **options: object) -> DataFrame:
+
+def file_stream(
+    spark: SparkSession, path: str, table: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """Parquet files as they appear at ``path``, with the declared schema of ``table``.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
+    Files are taken oldest first, up to ``batch_bytes`` a batch; with None, all that are there.
     """
     files.require(spark, path)
     file_system, located = files.locate(spark, path)
     if file_system.isFile(located):
         # The file source refuses the name of a single file, but takes a pattern that matches it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", str(path))
-    return spark.readStream.schema(TABLES[table].ddl).options(**options).parquet(str(path))
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.schema(TABLES[table].ddl).options(**limit).parquet(str(path))
 
 
-def table_stream(tables: Snapshot, name: str) -> DataFrame:
+def table_stream(tables: Snapshot, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
     """All rows of a stored table as a stream."""
     paths = tables.paths(name) or [new_folder(tables.spark, "empty")]
-    parts = (file_stream(tables.spark, path, name).select(*TABLES[name].columns) for path in paths)
-    return reduce(DataFrame.union, parts)
+    parts = (file_stream(tables.spark, path, name, batch_bytes) for path in paths)
+    return reduce(DataFrame.union, (part.select(*TABLES[name].columns) for part in parts))
 
 
 def append_to_folder(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -75,6 +80,18 @@ def publish_batches(
     return _start(writer, f"{warehouse.root}/_checkpoints/{table}", interval)
 
 
+def supersede(
+    change: Change, name: str, rows: DataFrame, layout: Table, compact_after: int = 32
+) -> None:
+    """Make ``rows`` the current rows of their keys in a table with ``newest_by``.
+
+    Superseded rows are dropped now and then, which bounds how many a reader has to pass over.
+    """
+    change.append(name, rows, layout)
+    if len(change.paths(name)) > compact_after:
+        change.replace(name, change[name], layout)
+
+
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait for queries that belong together. If one fails, the others are stopped too."""
     try:

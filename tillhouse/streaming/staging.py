@@ -6,16 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators import cleaning
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules, corrupt_records, readable_lines
 from tillhouse.operators.dimensions import with_dimension_keys
-from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS
-from tillhouse.sources.warehouse import Snapshot, Warehouse
-from tillhouse.streaming.keyed_table import KeyedTable
-from tillhouse.streaming.runner import append_to_folder, publish_batches
+from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS, Table
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
+from tillhouse.streaming.runner import append_to_folder, publish_batches, supersede
 
 STAGED_FEED = {"record_id": "bigint", "delivery_date": "date", **ORDER_COLUMNS}
 
-FIRST_LINES = KeyedTable(
-    "first_lines", {"row_id": "bigint", **ORDER_COLUMNS, "copies": "bigint"}, LINE_KEY
-)
+FIRST_LINES = Table({"row_id": "bigint", **ORDER_COLUMNS, "copies": "bigint"}, newest_by=LINE_KEY)
 
 
 def start_ingest(
@@ -36,14 +33,18 @@ def start_ingest(
 def start_dedup(
     staged: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``FIRST_LINES``: each order line's valid row of lowest ``row_id``, and its ``copies``.
+    """Keep the table ``first_lines``: each order line's first valid row and its ``copies``.
 
     ``dropDuplicates`` would keep the row that arrives first. An aggregate lets a lower ``row_id``
     take its place however late it comes.
     """
+
+    def update(change: Change, batch: DataFrame) -> None:
+        supersede(change, "first_lines", batch, FIRST_LINES)
+
     lines = cleaning.drop_null_measures(staged.select("row_id", *ORDER_COLUMNS))
     firsts = cleaning.keep_first(cleaning.default_discount(lines), count_as="copies")
-    return publish_batches(firsts, warehouse, FIRST_LINES.name, FIRST_LINES.put, "update", interval)
+    return publish_batches(firsts, warehouse, "first_lines", update, "update", interval)
 
 
 def start_key_lookup(
