@@ -85,6 +85,7 @@ EXPECTED = {
     quality.duplicate_groups: quality_sql.DUPLICATE_GROUPS,
     quality.order_conflicts: quality_sql.ORDER_CONFLICTS,
     quality.product_attribute_drift: quality_sql.ATTRIBUTE_DRIFT,
+    quality.product_category_history: quality_sql.CATEGORY_HISTORY,
     quality.staging_profile: quality_sql.STAGING_PROFILE,
     reports.daily_revenue_by_region: reports_sql.DAILY_REVENUE_BY_REGION,
     reports.daily_trend: reports_sql.DAILY_TREND,
@@ -103,6 +104,7 @@ EXPECTED = {
     reports.weekday_profile: reports_sql.WEEKDAY_PROFILE,
     reports.state_performance: reports_sql.STATE_PERFORMANCE,
     reports.shipping_delay: reports_sql.SHIPPING_DELAY,
+    reports.shipping_backlog: reports_sql.SHIPPING_BACKLOG,
     reports.sales_cube: reports_sql.SALES_CUBE,
     reports.discount_profitability: reports_sql.DISCOUNT_PROFITABILITY,
     reports.top_products_by_region: reports_sql.TOP_PRODUCTS_BY_REGION,

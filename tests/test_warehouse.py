@@ -91,8 +91,8 @@ def test_compaction_keeps_the_rows_and_lets_old_folders_expire(spark, warehouse)
     warehouse.begin().append("dim_region", regions(spark, 3))
     assert len(warehouse.snapshot().paths("dim_region")) == 1
     assert region_keys(warehouse.snapshot()["dim_region"]) == [1, 2]
-    assert admin.expired_folders(warehouse, keep_versions=2) == []
-    assert admin.expired_folders(warehouse, keep_versions=1) == scattered
+    assert warehouse.expired_folders(keep_versions=2) == []
+    assert warehouse.expired_folders(keep_versions=1) == scattered
 
 
 def test_the_fact_is_pruned_by_year_across_appends(spark, warehouse, configure):

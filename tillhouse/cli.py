@@ -53,7 +53,7 @@ def named_queries() -> dict[str, Query]:
 
 def run_create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set up or reset a warehouse as seven empty tables."""
-    _report(list(admin.reset_tables(Warehouse(spark, args.warehouse)).tables))
+    _report(list(admin.reset_tables(Warehouse(spark, args.warehouse))))
 
 
 def run_adopt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -175,7 +175,7 @@ def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the data folders that only old versions read."""
-    _report(admin.expired_folders(_existing(spark, args), args.keep_versions))
+    _report(_existing(spark, args).expired_folders(args.keep_versions))
 
 
 _ARGUMENTS = {

@@ -8,6 +8,10 @@ class DataError(Exception):
     """The input breaks a rule of the warehouse."""
 
 
+class MissingTableError(FileNotFoundError, KeyError):
+    """A location does not hold the table that was asked for."""
+
+
 class MissingColumnsError(DataError):
     """A file or frame lacks some of the order columns."""
 

@@ -33,6 +33,7 @@ MISSING_TOKENS = (
 DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "M/d/yyyy")
 
 _ISO_DATE = "yyyy-MM-dd"
+_PLAIN_NUMBER = r"^-?\d{1,18}+\.?+\d{0,18}+\z"
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
@@ -48,8 +49,10 @@ def read_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
 
 def read_number(text: Column) -> Column:
     """A finite decimal number. A bare cast would also take ``12d``, ``inf`` and ``NaN``."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    number = text.try_cast("double")
+    finite = F.abs(number) < float("inf")
+    # Nearly all numbers are plain. These cannot overflow, which saves converting them twice.
+    return F.when(text.rlike(_PLAIN_NUMBER) | (text.rlike(_NUMBER) & finite), number)
 
 
 def read_quantity(text: Column) -> Column:

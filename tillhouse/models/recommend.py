@@ -15,8 +15,8 @@ _TASTE_WEIGHT = 0.3
 _COMPANIONS = 10
 # Added to a product's orders and to a customer's lines, so that thin evidence counts for less.
 _DOUBT = 3
-# Confidences are held in millionths, so that their sums do not depend on the order of the rows.
-_MILLION = 1_000_000
+# Tastes are summed as whole billionths, so that they do not depend on the order of the rows.
+_WHOLE = 10**9
 _PLACES_PER_ROW = 10_000
 _PURCHASE = ["customer_sk", "product_sk"]
 
@@ -60,24 +60,23 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         ],
     )
 
-    by_taste = bought.join(materialize(_companions(pairs, charts)), "product_sk").select(
-        "customer_sk", "companion", F.col("count") * F.col("confidence")
+    by_taste = bought.join(habits, "customer_sk").join(
+        materialize(_companions(pairs, charts)), "product_sk"
     )
+    pull = F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + _DOUBT) * _WHOLE)
     by_popularity = _chart_places(habits, count).join(charts, "place")
-    candidates = (
-        by_popularity.select(*_PURCHASE, F.lit(0).alias("pull"))
-        .union(by_taste)
-        .groupBy(*_PURCHASE)
-        .agg(F.sum("pull").alias("pull"))
-        .join(bought, _PURCHASE, "left_anti")
+    # What a customer owns goes through the same grouping, as a veto, in place of an anti join.
+    evidence = (
+        by_taste.select("customer_sk", "companion", "orders", pull, F.lit(False))
+        .union(by_popularity.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
+        .union(bought.select(*_PURCHASE, F.lit(0), F.lit(0), F.lit(True)))
+        .toDF(*_PURCHASE, "orders", "pull", "owned")
     )
-    taste = F.col("pull") / _MILLION / (F.col("lines") + _DOUBT)
-    score = F.col("orders") / max(purchases, 1) + _TASTE_WEIGHT * taste
-    best_first = Window.partitionBy("customer_sk").orderBy(score.desc(), "product_sk")
-    ranked = (
-        candidates.join(charts, "product_sk")
-        .join(habits, "customer_sk")
-        .withColumn("recommendation_rank", F.row_number().over(best_first))
+    score = F.max("orders") / max(purchases, 1) + _TASTE_WEIGHT * F.sum("pull") / _WHOLE
+    scored = evidence.groupBy(*_PURCHASE).agg(score.alias("score"), F.max("owned").alias("owned"))
+    best_first = Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_sk")
+    ranked = scored.where("NOT owned").withColumn(
+        "recommendation_rank", F.row_number().over(best_first)
     )
     return ranked.where(F.col("recommendation_rank") <= count).select(
         "customer_sk", "recommendation_rank", "product_sk"
@@ -85,7 +84,7 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
-    """The nearest neighbours of each product, with the share of its orders that they are in."""
+    """Each product's nearest neighbours, their ``orders``, and the share of its own they are in."""
     closest_first = Window.partitionBy("node").orderBy(F.desc("shared_orders"), "other")
     closest = (
         both_ways(pairs)
@@ -93,9 +92,11 @@ def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
         .where(F.col("closeness") <= _COMPANIONS)
         .withColumnsRenamed({"node": "product_sk", "other": "companion"})
     )
-    confidence = F.floor(F.col("shared_orders") * _MILLION / (F.col("orders") + _DOUBT))
-    return closest.join(charts, "product_sk").select(
-        "product_sk", "companion", confidence.alias("confidence")
+    confidence = F.col("shared_orders") / (F.col("orders") + _DOUBT)
+    return (
+        closest.join(charts, "product_sk")
+        .select("product_sk", "companion", confidence.alias("confidence"))
+        .join(charts.select(F.col("product_sk").alias("companion"), "orders"), "companion")
     )
 
 

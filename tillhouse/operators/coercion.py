@@ -53,15 +53,20 @@ def blank_missing(
 
 def typed_value(name: str, rules: TextRules = DEFAULT_RULES) -> Column:
     """An order column read from its text, null where that is missing or unreadable."""
-    text = parsing.without_missing(F.col(name), rules.missing_tokens)
+    text = F.col(name)
     match ORDER_COLUMNS[name]:
         case "date":
-            return parsing.read_date(text, rules.date_formats)
+            value = parsing.read_date(text, rules.date_formats)
         case "double":
-            return parsing.read_number(text)
+            value = parsing.read_number(text)
         case "int":
-            return parsing.read_quantity(text)
-    return text if rules.missing_text is None else F.coalesce(text, F.lit(rules.missing_text))
+            value = parsing.read_quantity(text)
+        case _:
+            present = parsing.without_missing(text, rules.missing_tokens)
+            return F.coalesce(present, F.lit(rules.missing_text))
+    # None of the usual marks is readable, but a source's own, such as -999, may be.
+    own_marks = [token for token in rules.missing_tokens if token not in parsing.MISSING_TOKENS]
+    return F.when(~text.isin(own_marks), value) if own_marks else value
 
 
 def coerce(

@@ -59,7 +59,8 @@ def running_totals(
 
 def highest_key(rows: DataFrame, key: str) -> int:
     """The largest stored surrogate key, or 0 in an empty table."""
-    return rows.agg(F.max(key)).first()[0] or 0
+    highest = rows.select(key).orderBy(F.desc(key)).first()
+    return highest[key] if highest else 0
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

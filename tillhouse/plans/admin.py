@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillhouse.quality.integrity import row_counts
 from tillhouse.schemas import WAREHOUSE_TABLES
 from tillhouse.scratch import new_folder
-from tillhouse.sources import files
 from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables
 
 
@@ -43,7 +42,7 @@ def trial_warehouse(spark: SparkSession, location: str, *names: str) -> Warehous
 
 def describe_tables(tables: Snapshot) -> DataFrame:
     """One row per table and column, with its place, its type and the table's number of rows."""
-    frames = {name: tables[name] for name in tables.tables}
+    frames = dict(tables)
     columns = [
         F.struct(
             F.lit(name).alias("table_name"),
@@ -65,24 +64,3 @@ def compact(warehouse: Warehouse, name: str) -> int:
     change.note(name, **notes)
     change.publish()
     return rows
-
-
-def expired_folders(warehouse: Warehouse, keep_versions: int) -> list[str]:
-    """The data folders that none of the last ``keep_versions`` versions reads.
-
-    The warehouse never removes data; this list is for whoever applies the retention policy. Folders
-    of a load that may still be running are not in it.
-    """
-    if keep_versions < 1:
-        raise ValueError("At least the newest version must be kept")
-    spark, root, latest = warehouse.spark, warehouse.root, warehouse.latest_version()
-    kept = (warehouse.snapshot(version) for version in range(1, latest + 1)[-keep_versions:])
-    in_use = {path for tables in kept for name in tables.tables for path in tables.paths(name)}
-    finished = (
-        f"{root}/{table}/{write}"
-        for table in files.list_names(spark, root)
-        if not table.startswith("_")
-        for write in files.list_names(spark, f"{root}/{table}")
-        if write.startswith("write=v") and int(write[len("write=v") :].split("-")[0]) <= latest
-    )
-    return [folder for folder in finished if folder not in in_use]

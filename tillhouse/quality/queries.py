@@ -121,6 +121,11 @@ def product_attribute_drift(spark: SparkSession, location: str) -> DataFrame:
     return staging.attribute_drift(*read_tables(spark, location, "stg_sales", "dim_product"))
 
 
+def product_category_history(spark: SparkSession, location: str) -> DataFrame:
+    """When each staged product moved from one category or sub-category to another."""
+    return staging.category_history(read_table(spark, location, "stg_sales"))
+
+
 def staging_profile(spark: SparkSession, location: str) -> DataFrame:
     """Nulls, distinct values, skew and length of every staged column."""
     return staging.profile_columns(read_table(spark, location, "stg_sales"))

@@ -204,6 +204,24 @@ WHERE s.category IS NOT NULL AND s.sub_category IS NOT NULL
     AND (s.category IS DISTINCT FROM p.category OR s.sub_category IS DISTINCT FROM p.sub_category)
 GROUP BY ALL"""
 
+CATEGORY_HISTORY = """
+WITH days AS (
+    SELECT product_id, order_date, category, sub_category FROM stg_sales
+    WHERE product_id IS NOT NULL AND order_date IS NOT NULL
+        AND category IS NOT NULL AND sub_category IS NOT NULL
+    GROUP BY product_id, order_date, category, sub_category
+    QUALIFY row_number() OVER (PARTITION BY product_id, order_date
+                               ORDER BY count(*) DESC, min(row_id)) = 1
+), islands AS (
+    SELECT *, lead(order_date) OVER by_day AS next_day, row_number() OVER by_day
+        - row_number() OVER (PARTITION BY product_id, category, sub_category ORDER BY order_date)
+        AS island
+    FROM days WINDOW by_day AS (PARTITION BY product_id ORDER BY order_date)
+)
+SELECT product_id, category, sub_category, min(order_date) AS valid_from,
+    last(next_day ORDER BY order_date) AS valid_until
+FROM islands GROUP BY product_id, category, sub_category, island"""
+
 
 def _column_profile(name: str, kind: str) -> str:
     value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if kind == "double" else name

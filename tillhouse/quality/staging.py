@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, money_sum, money_total
 from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS, Constraints, Unique
+from tillhouse.scratch import materialize
 
 LATE_AFTER_DAYS = 7
 
@@ -56,19 +57,19 @@ def repeated_lines(staged: DataFrame) -> DataFrame:
 
 
 def conflicting_orders(staged: DataFrame) -> DataFrame:
-    """The orders whose lines name several customers, dates or regions. Nulls never conflict."""
-    heads = (
-        staged.where(F.isnotnull("order_id"))
-        .groupBy("order_id", "customer_id", "order_date", "region")
-        .count()
-    )
-    orders = heads.groupBy("order_id").agg(
-        F.sum("count").alias("row_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("order_date").alias("order_dates"),
-        F.count_distinct("region").alias("regions"),
+    """The orders whose lines name several customers, dates or regions. Nulls never conflict.
+
+    Comparing each order's lowest and highest values finds the few that conflict, and only their
+    lines go through the three distinct counts.
+    """
+    counted = {"customers": "customer_id", "order_dates": "order_date", "regions": "region"}
+    disagree = F.expr(" OR ".join(f"min({name}) < max({name})" for name in counted.values()))
+    judged = staged.groupBy("order_id").agg(disagree.alias("conflicts"))
+    lines = staged.join(materialize(judged.where("conflicts")), "order_id", "left_semi")
+    return lines.groupBy("order_id").agg(
+        F.count("*").alias("row_count"),
+        *(F.count_distinct(column).alias(name) for name, column in counted.items()),
     )
-    return orders.where(F.greatest("customers", "order_dates", "regions") > 1)
 
 
 def attribute_drift(staged: DataFrame, products: DataFrame) -> DataFrame:
@@ -96,6 +97,31 @@ def attribute_drift(staged: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def category_history(staged: DataFrame) -> DataFrame:
+    """The periods in which each product was sold under one category and sub-category.
+
+    This is the history that the product dimension does not keep. A day counts for the filing that
+    most of its rows name, the earlier row breaking ties, so a stray row on a busy day opens no
+    period. A period ends before ``valid_until``, which is null for the current one.
+    """
+    filing = ["category", "sub_category"]
+    day = ["product_id", "order_date"]
+    votes = (
+        staged.dropna(subset=day + filing)
+        .groupBy(*day, *filing)
+        .agg(F.struct(-F.count("*"), F.min("row_id")).alias("precedence"))
+    )
+    days = votes.groupBy(*day).agg(F.min_by(F.struct(*filing), "precedence").alias("filing"))
+    by_day = Window.partitionBy("product_id").orderBy("order_date")
+    changes = days.withColumn("before", F.lag("filing").over(by_day)).where("NOT filing <=> before")
+    return changes.select(
+        "product_id",
+        "filing.*",
+        F.col("order_date").alias("valid_from"),
+        F.lead("order_date").over(by_day).alias("valid_until"),
+    )
+
+
 def profile_columns(staged: DataFrame) -> DataFrame:
     """Per order column: nulls, exact distinct values, the commonest one's rows, longest text."""
 

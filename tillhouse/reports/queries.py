@@ -97,6 +97,11 @@ def shipping_delay(spark: SparkSession, location: str) -> DataFrame:
     return regions.days_to_ship(*read_tables(spark, location, *_WITH_REGIONS))
 
 
+def shipping_backlog(spark: SparkSession, location: str) -> DataFrame:
+    """The lines and revenue that each region has yet to ship, day by day."""
+    return regions.backlog(*read_tables(spark, location, *_WITH_REGIONS))
+
+
 def sales_cube(spark: SparkSession, location: str) -> DataFrame:
     """Every subtotal over year, region and category."""
     return regions.subtotals(*read_tables(spark, location, *_WITH_REGIONS_AND_PRODUCTS))

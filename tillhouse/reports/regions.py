@@ -63,6 +63,28 @@ def days_to_ship(fact: DataFrame, regions: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("month", "order_month")
 
 
+def backlog(fact: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per region and day with an order or shipment, what is still unshipped at the end of it.
+
+    A line adds itself on its order date and takes itself off on its ship date, so the work does not
+    grow with how long it waits. Lines that lack a date or ship before their order are left out.
+    """
+    lines = with_region(fact.where("ship_date >= order_date"), regions)
+    moves = lines.unpivot(["region", "sales"], ["order_date", "ship_date"], "event", "backlog_date")
+    ordered = F.col("event") == "order_date"
+    days = moves.groupBy("region", "backlog_date").agg(
+        F.count_if(ordered).alias("ordered_lines"),
+        F.count_if(~ordered).alias("shipped_lines"),
+        money_sum(F.when(ordered, F.col("sales")).otherwise(-F.col("sales"))).alias("change"),
+    )
+    so_far = Window.partitionBy("region").orderBy("backlog_date")
+    still_open = {
+        "open_lines": F.sum(F.col("ordered_lines") - F.col("shipped_lines")).over(so_far),
+        "open_revenue": F.sum("change").over(so_far).cast("double"),
+    }
+    return days.withColumns(still_open).drop("change")
+
+
 def subtotals(fact: DataFrame, regions: DataFrame, products: DataFrame) -> DataFrame:
     """Every subtotal over year, region and category, with exact order and customer counts.
 

@@ -118,6 +118,16 @@ SELECT region, {_MONTH} AS order_month, count(*) AS line_count,
 FROM (SELECT *, (ship_date - order_date)::INTEGER AS delay FROM {_REGION_LINES})
 WHERE delay IS NOT NULL GROUP BY region, order_month"""
 
+SHIPPING_BACKLOG = f"""
+WITH lines AS (FROM {_REGION_LINES} WHERE ship_date >= order_date)
+SELECT days.region, backlog_date, count(*) FILTER (order_date = backlog_date) AS ordered_lines,
+    count(*) FILTER (ship_date = backlog_date) AS shipped_lines,
+    count(*) FILTER (ship_date > backlog_date) AS open_lines,
+    {total("sales", "ship_date > backlog_date")} AS open_revenue
+FROM (SELECT DISTINCT region, unnest([order_date, ship_date]) AS backlog_date FROM lines) days
+JOIN lines ON lines.region = days.region AND backlog_date BETWEEN order_date AND ship_date
+GROUP BY ALL"""
+
 SALES_CUBE = f"""
 SELECT grouping(order_year, region, category)::INTEGER AS rollup_level,
     order_year, region, category,

@@ -20,6 +20,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, and parsing with many date formats would make one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default cache holds, so each would compile anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression quadruples the time to build a plan.

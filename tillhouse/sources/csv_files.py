@@ -192,7 +192,8 @@ def _split_fields(line: Column) -> Column:
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = field.startswith('"') & field.endswith('"')
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:

@@ -9,7 +9,7 @@ second one fails when it publishes.
 
 import json
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import Any
@@ -18,6 +18,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.errors import MissingTableError
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES, Table, ddl
 from tillhouse.sources import files
 
@@ -37,7 +38,7 @@ class Stored:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
-class Snapshot:
+class Snapshot(Mapping[str, DataFrame]):
     """The tables as of one version. ``snapshot["fact_sales"]`` is a DataFrame."""
 
     def __init__(self, spark: SparkSession, root: str, version: int, tables: Mapping[str, Stored]):
@@ -46,13 +47,20 @@ class Snapshot:
         self.version = version
         self.tables = dict(tables)
 
-    def __contains__(self, name: str) -> bool:
+    def __contains__(self, name: object) -> bool:
         return name in self.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
+    def __len__(self) -> int:
+        return len(self.tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._read(name, self._stored(name))
 
     def notes(self, name: str) -> Mapping[str, Any]:
+        """What jobs have noted about a table's present rows."""
         return self.tables[name].notes if name in self else {}
 
     def paths(self, name: str) -> list[str]:
@@ -62,12 +70,12 @@ class Snapshot:
 
     def register_views(self) -> None:
         """Make every table available to ``spark.sql`` under its name."""
-        for name in self.tables:
-            self[name].createOrReplaceTempView(name)
+        for name, rows in self.items():
+            rows.createOrReplaceTempView(name)
 
     def _stored(self, name: str) -> Stored:
         if name not in self:
-            raise FileNotFoundError(f"There is no table {name} in {self.root}")
+            raise MissingTableError(f"There is no table {name} in {self.root}")
         return self.tables[name]
 
     def _folder(self, name: str, write: str) -> str:
@@ -114,7 +122,10 @@ class Change(Snapshot):
         self.tables[name] = Stored((layout or TABLES[name]).columns)
 
     def adopt(self, name: str, *paths: str) -> None:
-        """Make existing Parquet data a declared table, without copying or ever changing it."""
+        """Make existing Parquet data a declared table, without copying or ever changing it.
+
+        Declared columns that the files lack are read as null.
+        """
         qualified = [files.locate(self.spark, path)[1].toString() for path in paths]
         self.tables[name] = Stored(TABLES[name].columns, adopted=qualified)
 
@@ -150,7 +161,7 @@ class Change(Snapshot):
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
         stored = replace(onto or Stored(layout.columns), newest_by=layout.newest_by)
-        write = f"write=v{self.version:010d}-{len(stored.writes):06d}-{uuid4().hex[:12]}"
+        write = f"{_write_prefix(self.version)}-{len(stored.writes):06d}-{uuid4().hex[:12]}"
         folder = self._folder(name, write)
         count = files.write_parquet(rows, folder, layout.partition_by, rows=F.count("*"))["rows"]
         self.tables[name] = replace(stored, writes=[*stored.writes, write]) if count else stored
@@ -176,6 +187,7 @@ class Warehouse:
         return Snapshot(self.spark, self.root, version, tables)
 
     def begin(self) -> Change:
+        """Start a change on top of the newest version."""
         return Change(self.snapshot())
 
     def latest_version(self) -> int:
@@ -189,6 +201,26 @@ class Warehouse:
             bound *= 2
         return bisect_left(range(bound), True, lo=bound // 2 + 1, key=unpublished) - 1
 
+    def expired_folders(self, keep_versions: int) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions reads.
+
+        This list is for whoever applies the retention policy. Folders of a load that may still be
+        running are not in it.
+        """
+        if keep_versions < 1:
+            raise ValueError("At least the newest version must be kept")
+        latest = self.latest_version()
+        kept = (self.snapshot(version) for version in range(1, latest + 1)[-keep_versions:])
+        in_use = {path for tables in kept for name in tables for path in tables.paths(name)}
+        finished = (
+            f"{self.root}/{table}/{write}"
+            for table in files.list_names(self.spark, self.root)
+            if not table.startswith("_")
+            for write in files.list_names(self.spark, f"{self.root}/{table}")
+            if _write_prefix(0) < write < _write_prefix(latest + 1)
+        )
+        return [folder for folder in finished if folder not in in_use]
+
 
 def open_tables(spark: SparkSession, location: str) -> Snapshot:
     """The tables at ``location``: a published warehouse, or a folder of ``<table>.parquet``."""
@@ -222,5 +254,10 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
+def _write_prefix(version: int) -> str:
+    """Padded, so that the names of a table's folders sort by age."""
+    return f"write=v{version:010d}"
+
+
 def _version_file(root: str, version: int) -> str:
     return f"{root}/_versions/{version:010d}.json"

@@ -8,9 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators import cleaning
-from tillhouse.operators.dimensions import CUSTOMER
+from tillhouse.operators.dimensions import CUSTOMER, PRODUCT
 from tillhouse.operators.numbering import highest_key
-from tillhouse.operators.star import with_product
 from tillhouse.plans import load
 from tillhouse.schemas import LINE_KEY
 from tillhouse.scratch import materialize
@@ -67,7 +66,7 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
         last_key = highest_key(change["fact_sales"], "sale_sk")
         running_summary.reset_totals(change)
 
-    lines = load.number_lines(_unseen(change, materialize(cleaning.clean(batch))), last_key)
+    lines = load.number_lines(_unseen(change, cleaning.clean(batch)), last_key)
     loadable = lines.where(cleaning.is_loadable())
     in_parallel(
         change.spark,
@@ -85,11 +84,13 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
 def _unseen(change: Change, lines: DataFrame) -> DataFrame:
     """The lines that no earlier batch loaded or rejected.
 
-    Two columns of the fact are scanned for the batch's orders. It is not shuffled as long as these
-    are few enough to broadcast.
+    Two columns of the fact are scanned for the batch's lines. The fact is not shuffled as long as
+    these are few enough to broadcast.
     """
-    same_orders = change["fact_sales"].join(lines.select("order_id"), "order_id", "left_semi")
-    loaded = with_product(same_orders, change["dim_product"]).select(*LINE_KEY)
-    seen = loaded.union(change["rejected_lines"].select(*LINE_KEY)).toDF("order", "product")
+    fact_key = ["order_id", "product_sk"]
+    keyed = materialize(PRODUCT.with_key(lines, change["dim_product"]))
+    loaded = change["fact_sales"].join(keyed, fact_key, "left_semi")
+    rejected = change["rejected_lines"].select(*LINE_KEY).toDF("order", "product")
     same_line = [F.equal_null("order_id", "order"), F.equal_null("product_id", "product")]
-    return lines.join(seen, same_line, "left_anti")
+    unseen = keyed.join(loaded, fact_key, "left_anti").join(rejected, same_line, "left_anti")
+    return unseen.drop("product_sk")
