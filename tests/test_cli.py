@@ -5,6 +5,7 @@ import pytest
 from tests.deliveries import DIRTY, NEXT_DAY
 from tests.rows import values, write_files
 from tillhouse.cli import main
+from tillhouse.sources.jdbc import session_database
 
 LENIENT = ("--min-rows", "1", "--max-null-fraction", "0.2")
 
@@ -57,6 +58,22 @@ def test_adopted_tables_feed_a_stream(run, awkward, tmp_path):
     assert "2024-01-01" in run("sql", tmp_path, "SELECT DISTINCT week_start FROM weekly_revenue")
 
 
+def test_the_feed_commands_agree_on_what_is_corrupt(run, spark, awkward, tmp_path):
+    feed = f"{awkward}/order_feed.parquet"
+    report = json.loads(run("quarantine", tmp_path / "warehouse", feed))
+    run("stream-ingest", feed, tmp_path / "staged", tmp_path / "corrupt")
+    assert spark.read.parquet(str(tmp_path / "corrupt")).count() == report["quarantine"] > 0
+    history = run("refresh-feed", tmp_path / "warehouse", feed, "--min-rows", 10_000)
+    assert history.count("false") == 5
+
+
+def test_tables_are_keyed_and_copied_to_a_database(run, spark, awkward, tmp_path):
+    run("stream-keys", awkward, f"{awkward}/stg_sales.parquet", tmp_path / "keyed")
+    assert spark.read.parquet(str(tmp_path / "keyed")).count() == 600
+    copied = json.loads(run("to-database", awkward, session_database(spark).url))
+    assert (copied["stg_sales"], copied["fact_sales"], len(copied)) == (600, 700, 6)
+
+
 @pytest.mark.parametrize("command", ["gate", "load", "publish", "check-files"])
 def test_a_mistyped_location_fails(spark, tmp_path, caplog, command):
     assert main([command, str(tmp_path / "nowhere")]) == 1

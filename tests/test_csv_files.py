@@ -78,13 +78,13 @@ def test_headers_ignore_case_spaces_and_order_but_nothing_else(spark, tmp_path):
     files = {
         "blank": "\n\n",
         "dash": HEADER.replace("sub_category", "Sub-Category"),
-        "fine": f'\n\N{BOM}{shouted},"Till, No",Note,note\n',
+        "fine": f'\n\N{BOM}{shouted},"Till, No",Note,note,ØRE Å\n',
     }
     folder = write_files(tmp_path, files)
     assert values(csv_files.check_headers(spark, folder)) == [
         ("blank", 0, ",".join(sorted(ORDER_COLUMNS)), "", False),
         ("dash", 13, "sub_category", "sub-category", False),
-        ("fine", 16, "", "till,_no,note,note", True),
+        ("fine", 17, "", "till,_no,note,note,øre_å", True),
     ]
     assert ("fine", 14, "Till, No", "till,_no") in values(csv_files.header_names(spark, folder))
     assert values(csv_files.absent_columns(spark, folder))[13:] == [("dash", "sub_category")]

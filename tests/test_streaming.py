@@ -1,6 +1,7 @@
 """Streams must end in the batch result, whatever the batches and wherever they are stopped."""
 
 from random import Random
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,11 +14,11 @@ from tests.rows import arrow_table, day, frame, staged_row, values
 from tillhouse.operators.coercion import NUMBER_COLUMNS
 from tillhouse.operators.dimensions import DIMENSION_TABLES, FOREIGN_KEYS
 from tillhouse.operators.sql import REJECTED_LINES
-from tillhouse.plans.admin import adopt_tables, compact
+from tillhouse.plans.admin import adopt_tables, compact, reset_tables
 from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.sql import LOADED_FACT, QUARANTINED_RECORDS
 from tillhouse.schemas import LINE_KEY, Table
-from tillhouse.sources.warehouse import Change, open_tables
+from tillhouse.sources.warehouse import Change, Warehouse, open_tables
 from tillhouse.streaming import monitors, sql, staging, star
 from tillhouse.streaming.runner import await_all, file_stream, supersede
 
@@ -155,6 +156,22 @@ def test_weekly_revenue_drops_nothing_for_being_late(run_with_crashes, awkward):
     assert_matches_sql(tables["weekly_revenue"], awkward, sql.WEEKLY_REVENUE)
 
 
+def test_a_stream_starts_over_after_a_reset_but_not_after_losing_its_checkpoint(
+    spark, warehouse, tmp_path
+):
+    inbox = Inbox(spark, tmp_path, "stg_sales")
+    inbox.deliver([staged_row(1)])
+    for _ in range(2):
+        reset_tables(warehouse)
+        monitors.start_weekly_revenue(inbox.stream, warehouse).awaitTermination()
+        weeks = warehouse.snapshot()["weekly_revenue"]
+        assert values(weeks, "on_time_rows", "late_rows") == [(0, 1)]
+
+    copy = copytree(warehouse.root, tmp_path / "copy", ignore=ignore_patterns("_checkpoints"))
+    with pytest.raises(FileNotFoundError, match="_checkpoints"):
+        monitors.start_weekly_revenue(inbox.stream, Warehouse(spark, copy))
+
+
 def test_spells_do_not_depend_on_the_order_of_arrival(run_with_crashes, awkward):
     _, tables = run_with_crashes(monitors.start_buying_spells, "stg_sales")
     shown = tables["buying_spells"].withColumn("revenue", F.col("revenue").cast("double"))

@@ -7,7 +7,7 @@ from tests.rows import fact_rows, frame, values, write_tables
 from tillhouse import scratch
 from tillhouse.plans import admin
 from tillhouse.reports.queries import monthly_trend
-from tillhouse.schemas import WAREHOUSE_TABLES
+from tillhouse.schemas import WAREHOUSE_TABLES, Table
 from tillhouse.session import in_parallel
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import open_tables
@@ -95,6 +95,17 @@ def test_compaction_keeps_the_rows_and_lets_old_folders_expire(spark, warehouse)
     assert warehouse.expired_folders(keep_versions=1) == scattered
 
 
+def test_compaction_keeps_the_partitions_that_later_appends_expect(spark, warehouse):
+    layout = Table({"id": "bigint", "month": "int"}, partition_by=("month",))
+    for month in (1, 2):
+        change = warehouse.begin()
+        change.append("ledger", spark.range(1).selectExpr("id", f"{month} month"), layout)
+        change.publish()
+        compacted = admin.compact(warehouse, "ledger")
+    assert compacted == 2
+    assert values(warehouse.snapshot()["ledger"]) == [(0, 1), (0, 2)]
+
+
 def test_the_fact_is_pruned_by_year_across_appends(spark, warehouse, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     change = warehouse.begin()

@@ -1,6 +1,6 @@
 """Single steps of the load, run by themselves on the tables at a location.
 
-They write nothing. Use them to see what one step would do to the present feed or staging table.
+They publish nothing. Use them to see what one step would do to the present feed or staging table.
 """
 
 from pyspark.sql import DataFrame, SparkSession

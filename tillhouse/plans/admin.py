@@ -12,9 +12,13 @@ from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables
 
 
 def reset_tables(warehouse: Warehouse) -> Snapshot:
-    """Publish seven empty, typed tables and nothing else, and make them available to SQL."""
+    """Publish seven empty, typed tables and nothing else, and make them available to SQL.
+
+    Streaming jobs start from their first file again.
+    """
     change = warehouse.begin()
     change.tables.clear()
+    change.streams.clear()
     for name in WAREHOUSE_TABLES:
         change.clear(name)
     published = change.publish()
@@ -59,8 +63,8 @@ def describe_tables(tables: Snapshot) -> DataFrame:
 def compact(warehouse: Warehouse, name: str) -> int:
     """Rewrite a table that many appends have scattered as one folder of well-sized files."""
     change = warehouse.begin()
-    notes = change.notes(name)
-    rows = change.replace(name, change[name].hint("rebalance"))
+    layout, notes = change.layout(name), change.notes(name)
+    rows = change.replace(name, change[name].hint("rebalance", *layout.partition_by), layout)
     change.note(name, **notes)
     change.publish()
     return rows

@@ -9,6 +9,8 @@ plain text. Empty lines are skipped, and a file's first other line is its header
 Spark, files of no bytes and names that start with ``_`` or ``.`` are not part of the folder.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -123,7 +125,7 @@ class Delivery:
         firsts = lines.groupBy("file_uri").agg(F.min_by("text", place).alias("text"))
         fields = _split_fields(F.regexp_replace("text", f"^{_BYTE_ORDER_MARK}", ""))
         delivered = F.coalesce(F.transform(fields, _unquote), F.array())
-        names = F.transform("delivered", lambda name: F.translate(F.lower(name), " ", "_"))
+        names = F.transform("delivered", _normalize)
         return firsts.select(
             "file_uri", self._file_path.alias("file_path"), delivered.alias("delivered")
         ).withColumn("names", names)
@@ -190,6 +192,16 @@ def _split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def _normalize(name: Column) -> Column:
+    """Lower case, and underscores for spaces.
+
+    The first use of ``lower`` in a JVM spends seconds on Unicode tables, so plain names avoid it.
+    """
+    plain = F.translate(name, ascii_uppercase + " ", ascii_lowercase + "_")
+    general = F.translate(F.lower(name), " ", "_")
+    return F.when(F.octet_length(name) == F.length(name), plain).otherwise(general)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     quoted = field.startswith('"') & field.endswith('"')

@@ -34,18 +34,34 @@ class Stored:
     columns: Mapping[str, str]
     writes: Sequence[str] = ()
     adopted: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
+    @classmethod
+    def empty(cls, layout: Table) -> "Stored":
+        return cls(layout.columns, partition_by=layout.partition_by, newest_by=layout.newest_by)
+
 
 class Snapshot(Mapping[str, DataFrame]):
-    """The tables as of one version. ``snapshot["fact_sales"]`` is a DataFrame."""
+    """The tables as of one version. ``snapshot["fact_sales"]`` is a DataFrame.
+
+    ``streams`` says how far each streaming job had come when the version was published.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, version: int, tables: Mapping[str, Stored]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        version: int,
+        tables: Mapping[str, Stored],
+        streams: Mapping[str, Any] | None = None,
+    ):
         self.spark = spark
         self.root = root
         self.version = version
         self.tables = dict(tables)
+        self.streams = dict(streams or {})
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -63,6 +79,15 @@ class Snapshot(Mapping[str, DataFrame]):
         """What jobs have noted about a table's present rows."""
         return self.tables[name].notes if name in self else {}
 
+    def layout(self, name: str) -> Table:
+        """A table's declared layout, or else the one that it was written with."""
+        stored = self._stored(name)
+        return TABLES.get(name) or Table(
+            stored.columns,
+            partition_by=tuple(stored.partition_by),
+            newest_by=tuple(stored.newest_by),
+        )
+
     def paths(self, name: str) -> list[str]:
         """The Parquet files and folders of a table, for tools that read them directly."""
         stored = self._stored(name)
@@ -106,7 +131,7 @@ class Change(Snapshot):
     """
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.root, base.version + 1, base.tables)
+        super().__init__(base.spark, base.root, base.version + 1, base.tables, base.streams)
         self._own_writes: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, layout: Table | None = None) -> int:
@@ -119,7 +144,7 @@ class Change(Snapshot):
 
     def clear(self, name: str, layout: Table | None = None) -> None:
         """Make a table empty."""
-        self.tables[name] = Stored((layout or TABLES[name]).columns)
+        self.tables[name] = Stored.empty(layout or TABLES[name])
 
     def adopt(self, name: str, *paths: str) -> None:
         """Make existing Parquet data a declared table, without copying or ever changing it.
@@ -147,11 +172,10 @@ class Change(Snapshot):
 
     def publish(self) -> Snapshot:
         """Show all writes to readers at once."""
-        listing = {name: asdict(stored) for name, stored in self.tables.items()}
-        files.create_text(
-            self.spark, _version_file(self.root, self.version), json.dumps(listing, indent=1)
-        )
-        return Snapshot(self.spark, self.root, self.version, self.tables)
+        tables = {name: asdict(stored) for name, stored in self.tables.items()}
+        listing = json.dumps({"tables": tables, "streams": self.streams}, indent=1)
+        files.create_text(self.spark, _version_file(self.root, self.version), listing)
+        return Snapshot(self.spark, self.root, self.version, self.tables, self.streams)
 
     def _write(self, name: str, rows: DataFrame, layout: Table | None, onto: Stored | None) -> int:
         layout = layout or TABLES.get(name) or Table(dict(rows.dtypes))
@@ -160,7 +184,7 @@ class Change(Snapshot):
         )
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        stored = replace(onto or Stored(layout.columns), newest_by=layout.newest_by)
+        stored = onto or Stored.empty(layout)
         write = f"{_write_prefix(self.version)}-{len(stored.writes):06d}-{uuid4().hex[:12]}"
         folder = self._folder(name, write)
         count = files.write_parquet(rows, folder, layout.partition_by, rows=F.count("*"))["rows"]
@@ -180,11 +204,11 @@ class Warehouse:
         """The newest version, or an earlier one. Later changes do not affect it."""
         version = self.latest_version() if version is None else version
         if version == 0:
-            tables = {name: Stored(table.columns) for name, table in WAREHOUSE_TABLES.items()}
-        else:
-            listing = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
-            tables = {name: Stored(**stored) for name, stored in listing.items()}
-        return Snapshot(self.spark, self.root, version, tables)
+            tables = {name: Stored.empty(table) for name, table in WAREHOUSE_TABLES.items()}
+            return Snapshot(self.spark, self.root, version, tables)
+        listing = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
+        tables = {name: Stored(**stored) for name, stored in listing["tables"].items()}
+        return Snapshot(self.spark, self.root, version, tables, listing["streams"])
 
     def begin(self) -> Change:
         """Start a change on top of the newest version."""

@@ -8,6 +8,7 @@ tables that they belong to.
 import re
 from collections.abc import Callable, Sequence
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,32 +53,37 @@ def append_to_folder(rows: DataFrame, folder: str, interval: str | None = None)
 def publish_batches(
     stream: DataFrame,
     warehouse: Warehouse,
-    table: str,
+    job: str,
     apply: Callable[[Change, DataFrame], object],
     output_mode: str = "append",
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Let ``apply`` turn each micro-batch into a change of ``table``, and maybe of other tables.
+    """Let ``apply`` turn each micro-batch into a change. ``job`` names the stream for restarts.
 
     The batch's number is published with the change. If the job dies after publishing but before
-    Spark has logged the batch as done, the batch comes again, is recognised, and is left out.
+    Spark has logged the batch as done, the batch comes again, is recognised, and is left out. The
+    checkpoint's name is published too, so a warehouse that was reset gets a new checkpoint.
     """
+    so_far = warehouse.snapshot().streams.get(job)
+    checkpoint = so_far["checkpoint"] if so_far else f"{job}-{uuid4().hex}"
+    folder = f"{warehouse.root}/_checkpoints/{checkpoint}"
+    if so_far:
+        # Without its checkpoint the job would read everything again and count it twice.
+        files.require(warehouse.spark, folder)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A new checkpoint numbers its batches from 0 again, and has a new id.
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        change = warehouse.begin()
-        if change.notes(table).get("last_batch") == [stream_id, batch_id]:
+        change, progress = warehouse.begin(), {"checkpoint": checkpoint, "batch": batch_id}
+        if change.streams.get(job) == progress:
             # The state store saves its part of a batch only if the batch is run.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(warehouse.spark):
             apply(change, batch)
-        change.note(table, last_batch=[stream_id, batch_id])
+        change.streams[job] = progress
         change.publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    return _start(writer, f"{warehouse.root}/_checkpoints/{table}", interval)
+    return _start(writer, folder, interval)
 
 
 def supersede(
