@@ -12,7 +12,9 @@ from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.session import in_parallel
 
 _TASTE_WEIGHT = 0.3
-_COMPANIONS = 10
+# A product accompanies another if it is in this many of the other's orders, and in this share.
+_MIN_ORDERS = 2
+_MIN_CONFIDENCE = 0.02
 # Added to a product's orders and to a customer's lines, so that thin evidence counts for less.
 _DOUBT = 3
 # Tastes are summed as whole billionths, so that they do not depend on the order of the rows.
@@ -56,7 +58,7 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         [
             lambda: number_rows(orders, [F.desc("orders"), "product_sk"], "place"),
             lambda: materialize(habits),
-            lambda: shared_orders(items, at_least=2),
+            lambda: shared_orders(items, _MIN_ORDERS),
         ],
     )
 
@@ -84,17 +86,12 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
 
 
 def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
-    """Each product's nearest neighbours, their ``orders``, and the share of its own they are in."""
-    closest_first = Window.partitionBy("node").orderBy(F.desc("shared_orders"), "other")
-    closest = (
-        both_ways(pairs)
-        .withColumn("closeness", F.row_number().over(closest_first))
-        .where(F.col("closeness") <= _COMPANIONS)
-        .withColumnsRenamed({"node": "product_sk", "other": "companion"})
-    )
+    """Every ``companion`` of each product, with its ``orders`` and the rule's ``confidence``."""
+    rules = both_ways(pairs).withColumnsRenamed({"node": "product_sk", "other": "companion"})
     confidence = F.col("shared_orders") / (F.col("orders") + _DOUBT)
     return (
-        closest.join(charts, "product_sk")
+        rules.join(charts, "product_sk")
+        .where(confidence >= _MIN_CONFIDENCE)
         .select("product_sk", "companion", confidence.alias("confidence"))
         .join(charts.select(F.col("product_sk").alias("companion"), "orders"), "companion")
     )

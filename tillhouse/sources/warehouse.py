@@ -89,7 +89,7 @@ class Snapshot(Mapping[str, DataFrame]):
         )
 
     def paths(self, name: str) -> list[str]:
-        """The Parquet files and folders of a table, for tools that read them directly."""
+        """A table's Parquet paths. With ``newest_by``, they hold superseded rows too."""
         stored = self._stored(name)
         return [*stored.adopted, *(self._folder(name, write) for write in stored.writes)]
 
