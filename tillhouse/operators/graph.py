@@ -16,16 +16,22 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Each ``node`` that has an edge, with a ``component`` shared by just the nodes it reaches.
+    """Each ``node`` that has an edge, with a ``component`` shared by just the nodes it reaches."""
+    merges, none_left = contract(edges)
+    return expand(merges.pop() if merges else none_left, merges)
+
+
+def contract(edges: DataFrame, down_to: int = 0) -> tuple[list[DataFrame], DataFrame]:
+    """Merge neighbours until at most ``down_to`` edges are left. Returns the merges and the edges.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into the one
-    of lowest hash among itself and its neighbours, until no edge is left. With a new hash at each
-    step, the graph shrinks by a constant factor whatever its shape, so even a long chain takes only
-    logarithmically many steps.
+    of lowest hash among itself and its neighbours. With a new hash at each step, the graph shrinks
+    by a constant factor whatever its shape, so even a long chain takes only logarithmically many
+    steps.
     """
     edges, remaining = materialize_counted(edges.select("a", "b"))
     merges = []
-    while remaining:
+    while remaining > down_to:
         choices = both_ways(edges).select("node", F.explode(F.array("node", "other")).alias("into"))
         choice = F.min_by("into", F.xxhash64("into", F.lit(len(merges)))).alias("into")
         merge = materialize(choices.groupBy("node").agg(choice))
@@ -33,8 +39,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         between = moved.where("x <> y").select(F.least("x", "y"), F.greatest("x", "y"))
         edges, remaining = materialize_counted(between.toDF("a", "b").distinct())
         merges.append(merge)
+    return merges, edges
+
 
-    labels = (merges.pop() if merges else edges).toDF("node", "component")
+def expand(labels: DataFrame, merges: list[DataFrame]) -> DataFrame:
+    """Hand the ``component`` of each contracted ``node`` down to the nodes merged into it."""
+    labels = labels.toDF("node", "component")
     for merge in reversed(merges):
         followed = merge.join(labels.toDF("into", "component"), "into", "left")
         labels = followed.select("node", F.coalesce("component", "into").alias("component"))

@@ -10,7 +10,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 from typing import Any
 from uuid import uuid4
 
@@ -66,6 +66,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return materialize_with(frame)[0]
 
 
+def materialize_result(frame: DataFrame) -> DataFrame:
+    """Like ``materialize``, but the table outlasts the enclosing ``scratch_scope``."""
+    return Context().run(materialize, frame)
+
+
 def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
     """Like ``materialize``, with the number of rows."""
     stored, observed = materialize_with(frame, rows=F.count("*"))
