@@ -5,10 +5,12 @@ result. Rows that only share an id, or have none, are separate documents. Operat
 columns they name, so other columns can have any names.
 """
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class. Workers keep it between tasks."""
+
+    class ByValue:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(ByValue())
+
+
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not among the ``doc`` keys of ``rejected``."""
     key = unused_name()

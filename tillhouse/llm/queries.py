@@ -1,14 +1,75 @@
 """The operators with their production settings, bound to a folder of ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, line_dedup, quality_rules
+from tillhouse.llm import (
+    decontamination,
+    html_extraction,
+    jaccard_join,
+    kneser_ney,
+    line_dedup,
+    packing,
+    perplexity,
+    quality_rules,
+    resharding,
+    substring_dedup,
+    tokens,
+    warc,
+)
+from tillhouse.llm.corpus import text_or_empty
+from tillhouse.llm.shingle_sets import Similarity
+from tillhouse.scratch import new_folder
+
+SHARDS = 40
+TOKENIZER = "word_bpe_49k.json"
+END_ID = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats earlier text, and a digest of what is left."""
+    result = substring_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return result.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def even_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Reshard the files of ``documents`` into shards of equal bytes, and list what those hold."""
+    old = resharding.Layout.of_table(spark, f"{folder}/documents.parquet")
+    new, _ = resharding.reshard(spark, old, [1] * SHARDS, f"{new_folder(spark, 'shards')}/moved")
+    return new.read(spark).select(
+        "row.doc_id",
+        "size",
+        F.crc32(text_or_empty("row.text").cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group, linked by a Jaccard similarity of 0.9 on three-word shingles."""
+    docs = read_table(spark, folder, "documents")
+    result = jaccard_join.similarity_components(docs, Similarity(width=3, threshold=0.9))
+    return result.select("doc.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_extraction.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the benchmark items that it contains."""
     docs = read_table(spark, folder, "documents")
@@ -21,6 +82,36 @@ def boilerplate_free_texts(spark: SparkSession, folder: str) -> DataFrame:
     return line_dedup.strip_boilerplate(read_table(spark, folder, "documents"))
 
 
+def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's perplexity under a model of the approved ones, and the verdict on it."""
+    docs = read_table(spark, folder, "documents")
+    trusted = perplexity.trusted_documents(docs, read_table(spark, folder, "labels"))
+    verdicts = perplexity.judge(perplexity.score(docs, kneser_ney.train(trusted)))
+    return verdicts.select("doc.doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
+    encoder = tokens.Encoder(TOKENIZER, wordwise=True)
+    pieces = tokens.cut_pieces(docs, encoder, packing.SEQUENCE_TOKENS, END_ID)
+    placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return placed.select(
+        "doc.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The packing of all documents."""
+    return packing_plan(read_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, and index what is read back from them."""
+    archives = new_folder(spark, "archives")
+    warc.archive_pages(read_table(spark, folder, "pages"), archives)
+    return warc.page_index(warc.read_chunks(spark, archives))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failed rules and verdict under the current policy."""
     ledger = quality_rules.build_ledger(read_table(spark, folder, "documents"))
