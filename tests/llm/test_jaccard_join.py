@@ -54,9 +54,11 @@ def corpus():
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity()])
 def test_components_match_brute_force(spark, as_if_large, similarity):
-    rows = corpus() + odd_rows() + [(None, prose(906, 80)), (999, edited(prose(905, 30_000), 1, 99))]
+    rows = corpus() + odd_rows()
+    rows += [(None, prose(906, 80)), (999, edited(prose(905, 30_000), 1, 99))]
     result = similarity_components(documents(spark, rows), similarity, tile_nodes=3)
-    assert tally(result, "doc.doc_id", "n_shingles", "first.doc_id") == brute_force(rows, similarity)
+    found = tally(result, "doc.doc_id", "n_shingles", "first.doc_id")
+    assert found == brute_force(rows, similarity)
 
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(2, 0.5)])

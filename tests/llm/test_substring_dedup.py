@@ -54,7 +54,8 @@ def test_a_repeat_needs_the_whole_window_and_one_document(spark):
         (5, passage[50:]),
         (6, "a" * 150),
     ]
-    kept = {row.doc_id: row.kept.decode() for row in remove_repeats(documents(spark, rows)).collect()}
+    result = remove_repeats(documents(spark, rows))
+    kept = {row.doc_id: row.kept.decode() for row in result.collect()}
     assert kept == dict(rows) | {2: "[]", 6: "a"}
 
 

@@ -23,6 +23,8 @@ _STEP_SETTINGS = {
     # Once a step's table is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    # This version stores ascending numbers as their differences.
+    "parquet.writer.version": "v2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
@@ -61,7 +63,7 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of this package together with its class. Workers keep it between tasks."""
+    """Broadcast an object of this package with its class. Workers keep it between tasks."""
 
     class ByValue:
         def __reduce__(self) -> tuple:

@@ -137,9 +137,9 @@ def _index(sets: DataFrame, share: Fraction) -> DataFrame:
 def _sketches(texts: DataFrame, index: DataFrame, width: int) -> DataFrame:
     """A row per ``doc`` and ``min_hash`` low enough for a partition that the document may hold."""
     # Partitions are powers of two, so there are at most 32.
-    partitions = index.groupBy("partition").agg(F.min("least_shingles"), F.max("min_hash")).collect()
+    partitions = index.groupBy("partition").agg(F.min("least_shingles"), F.max("min_hash"))
     count = F.size("words") - width + 1
-    cuts = [F.when(count >= least, F.lit(highest)) for _, least, highest in partitions]
+    cuts = [F.when(count >= least, F.lit(highest)) for _, least, highest in partitions.collect()]
     # Exploding a list of one keeps Spark from splitting the text again for every shingle.
     split = texts.select("doc", F.explode(F.array(_words(F.col("text")))).alias("words"))
     starts = split.select("*", F.explode(F.array(F.array_max(F.array(*cuts)))).alias("cut"))

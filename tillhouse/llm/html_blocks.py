@@ -1,4 +1,4 @@
-"""Split one page into its blocks of text, leaving out what the markup declares not to be content."""
+"""Split one page into its blocks of text, without what the markup declares to be furniture."""
 
 import re
 from collections import Counter
@@ -34,7 +34,7 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_MAIN_NAMES = re.compile(r"main|(?:article|entry|main|post|story)[-_]?(?:body|content|text)|article")
+_MAIN_NAMES = re.compile("main|article|(article|entry|main|post|story)[-_]*(body|content|text)")
 # Names such as "has-sidebar" or "tag-social" describe a page's layout or topic, not the element.
 _MODIFIERS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category|layout)[-_]")
 
@@ -49,6 +49,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -79,7 +81,7 @@ def split_blocks(html: str) -> list[Block]:
         if closing:
             page.end(tag.lower())
         elif tag:
-            page.start(tag.lower(), attributes.lower())
+            page.start(tag.lower(), attributes)
         if text:
             page.add_text(text)
     page.end_block()
@@ -116,10 +118,10 @@ class _Page:
                 self.end(self.scopes[-1].block)
         if tag == "br":
             self.add_text(" ")
-        if tag in _VOID or (tag not in _BLOCKS and attributes.endswith(('"/', "'/", " /"))):
+        if tag in _VOID or (tag not in _BLOCKS and _SELF_CLOSING.search(attributes[-2:])):
             return
         outer = self.scopes[-1]
-        hidden, named_furniture, named_main = _hints(attributes)
+        hidden, named_furniture, named_main = _hints(tag, attributes)
         is_header = tag == "header" or "header" in named_furniture
         suspect = bool(named_furniture - {"header"}) or (is_header and not outer.rank)
         # Some sites wrap everything in a form or a misleading name, which <main> overrules.
@@ -147,13 +149,16 @@ class _Page:
                 break
 
 
-def _hints(attributes: str) -> tuple[bool, frozenset[str], bool]:
+def _hints(tag: str, attributes: str) -> tuple[bool, frozenset[str], bool]:
     """Whether an element is hidden, which furniture its names suggest, and if they say "main"."""
     if not attributes:
         return False, frozenset(), False
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+    # The id of a heading is usually made from its words.
+    sources = ("class", "role") if tag[1:].isdigit() else ("class", "role", "id")
+    names = [name for source in sources for name in values.get(source, "").split()]
+    names = [_CAMEL_HUMP.sub("-", name).lower() for name in names]
     names = [name for name in names if not _MODIFIERS.search(name)]
     words = re.findall("[a-z]+", " ".join(names))
     furniture = frozenset(word for word in words if word in _FURNITURE_WORDS or word == "header")

@@ -13,7 +13,7 @@ import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, compress, islice
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -91,7 +91,7 @@ def main_texts(pages: Sequence[Sequence[Block]], template: Template = Template()
     """The main text of each of one host's pages."""
     distinct = list(dict.fromkeys(tuple(page) for page in pages if page))
     unique = iter(~_covered_blocks(distinct, template) if distinct else ())
-    texts = {page: _main_text(list(compress(page, list(islice(unique, len(page)))))) for page in distinct}
+    texts = {page: _main_text([block for block in page if next(unique)]) for page in distinct}
     return [texts.get(tuple(page), "") for page in pages]
 
 

@@ -131,7 +131,7 @@ class _Join:
         Linked nodes share more signatures than they can spare, so each leaves its longest lists.
         That rids the join of the signatures that a common passage gives to unrelated documents.
         """
-        offered = sets.select(F.col("row").alias("node"), F.explode("signatures").alias("signature"))
+        offered = sets.select("row", F.explode("signatures")).toDF("node", "signature")
         shared = materialize(offered.groupBy("signature").count().where("count > 1"))
         level = F.pmod("signature", F.lit(LEVELS)).cast("int")
         entries = (
@@ -146,14 +146,15 @@ class _Join:
         )
         spare = F.lit([self.similarity.spare(level) for level in range(LEVELS)])[F.col("level")]
         weight = F.col("reach") * 4096 + F.pmod(F.hash("node"), F.lit(4096))
-        return ranked.where(F.col("rank") > spare).select("signature", "node", weight.alias("weight"))
+        needed = ranked.where(F.col("rank") > spare)
+        return needed.select("signature", "node", weight.alias("weight"))
 
     def hub_pairs(self) -> DataFrame:
         """Each node with the hubs that head most of its lists."""
         hubs = self.lists.groupBy("signature").agg(F.max_by("node", "weight").alias("hub"))
-        votes = self.lists.join(hubs, "signature").where("node <> hub").groupBy("node", "hub").count()
+        votes = self.lists.join(hubs, "signature").where("node <> hub").groupBy("node", "hub")
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
-        best = votes.withColumn("rank", rank).where(F.col("rank") <= _HUBS_PER_NODE)
+        best = votes.count().withColumn("rank", rank).where(F.col("rank") <= _HUBS_PER_NODE)
         return best.select("node", "hub")
 
     def open_pairs(self, labels: DataFrame, tile_nodes: int) -> DataFrame:
@@ -177,14 +178,11 @@ class _Join:
         lot = F.xxhash64("node")
         block = F.when(inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
         partners = F.when(inside, outer).otherwise(outer + inner)
-        dealt = entries.join(mixed, "signature").join(self.nodes, "node")
-        dealt = dealt.withColumn("block", block)
-        tiled = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1))).select(
-            "signature",
-            (F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")).alias(
-                "tile"
-            ),
-            *("block", "partner", "node", "component", "size", "parity"),
+        dealt = entries.join(mixed, "signature").join(self.nodes, "node").withColumn("block", block)
+        tile = F.shiftleft(F.least("block", "partner"), 32) + F.greatest("block", "partner")
+        tiled = dealt.withColumn("partner", F.explode(F.sequence(F.lit(0), partners - 1)))
+        tiled = tiled.withColumn("tile", tile).select(
+            "signature", "tile", "block", "partner", "node", "component", "size", "parity"
         )
         return (
             tiled.repartition("signature", "tile")

@@ -49,7 +49,7 @@ class Vocabulary:
     def mark(language: int | np.ndarray, kind: int) -> int | np.ndarray:
         return 1 + _MARKS * language + kind
 
-    def encode(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def encode(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, ...]:
         """The n-gram that ends at each word and end mark, and each text's language and count.
 
         Start marks fill the first n-grams. A text in an unknown language has none.
@@ -77,15 +77,16 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per ``gram`` with its ``weight`` and its ``occurrences`` in training."""
+    """``weights`` has a row per ``gram`` with its ``weight`` and training ``occurrences``."""
 
     order: int
     vocabulary: Broadcast
     weights: DataFrame
 
 
-def language_texts(docs: DataFrame) -> DataFrame:
-    return keyed_texts(docs, F.xxhash64("lang").alias("language"))
+def language_texts(docs: DataFrame, *more: str) -> DataFrame:
+    """``keyed_texts`` with the hash of each row's ``language``."""
+    return keyed_texts(docs, F.xxhash64("lang").alias("language"), *more)
 
 
 def train(
@@ -136,7 +137,8 @@ def _learn_vocabulary(texts: DataFrame, size: int, min_count: int) -> tuple[Voca
         raise ValueError(f"The trusted documents have over {MAX_LANGUAGES} languages")
     languages = [row.language for row in languages]
     counts = texts.mapInArrow(_word_counts, "language bigint, word bigint, occurrences bigint")
-    counts = materialize(counts.groupBy("language", "word").sum("occurrences").toDF(*counts.columns))
+    summed = counts.groupBy("language", "word").sum("occurrences")
+    counts = materialize(summed.toDF(*counts.columns))
     known = most_frequent(counts, size) & (F.col("occurrences") >= min_count)
     words = np.sort(counts.where(known).select("word").toArrow()["word"].to_numpy())
     left_out = dict(counts.where(~known).groupBy("language").count().collect())
@@ -149,8 +151,8 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, counts = word_hashes(batch["text"])
         languages = np.repeat(batch["language"].to_numpy(), counts)
         keys = _word_keys(words, languages)
-        keys, firsts, occurrences = np.unique(keys, return_index=True, return_counts=True)
-        yield pa.record_batch({"language": languages[firsts], "word": keys, "occurrences": occurrences})
+        keys, firsts, seen = np.unique(keys, return_index=True, return_counts=True)
+        yield pa.record_batch({"language": languages[firsts], "word": keys, "occurrences": seen})
 
 
 def _count_grams(texts: DataFrame, vocabulary: Broadcast, order: int) -> list[DataFrame]:
@@ -163,11 +165,12 @@ def _count_grams(texts: DataFrame, vocabulary: Broadcast, order: int) -> list[Da
         "language bigint, gram bigint, occurrences bigint",
     )
     occurrences = F.sum("occurrences").alias("occurrences")
-    highest = materialize(seen.groupBy("language", "gram").agg(occurrences))
-    tables = [highest.withColumn("count", F.col("occurrences"))]
+    highest = seen.groupBy("language", "gram").agg(occurrences).sortWithinPartitions("gram")
+    tables = [materialize(highest).withColumn("count", F.col("occurrences"))]
     for lower in range(order - 1, 0, -1):
         suffixes = tables[0].groupBy("language", _suffix(lower, vocabulary.value).alias("gram"))
-        tables.insert(0, materialize(suffixes.agg(occurrences, F.count("*").alias("count"))))
+        counted = suffixes.agg(occurrences, F.count("*").alias("count"))
+        tables.insert(0, materialize(counted.sortWithinPartitions("gram")))
     return tables
 
 
@@ -229,7 +232,8 @@ def _weights(
     frequent = F.col("occurrences") >= min_count
     for known, table in enumerate(counts[1:], 1):
         lost = F.when(frequent, _discount(table, languages)).otherwise(F.col("count"))
-        table = table.withColumns({"context": F.shiftright("gram", vocabulary.id_bits), "lost": lost})
+        context = F.shiftright("gram", vocabulary.id_bits)
+        table = table.withColumns({"context": context, "lost": lost})
         contexts = table.groupBy("context").agg(
             F.sum("count").alias("total"), F.sum(F.col("count") - F.col("lost")).alias("held")
         )

@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pandas import Index
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of, small_batches
-from tillhouse.llm.corpus import broadcast_if_small, doc_key, workspace
+from tillhouse.llm.corpus import broadcast_if_small, workspace
 from tillhouse.llm.kneser_ney import START, LanguageModel, language_texts, most_frequent
 from tillhouse.scratch import materialize, materialize_result
 
@@ -55,11 +55,12 @@ def score(
         )
         tail = model.weights.where(~in_head).select("gram", "weight")
         look_up = partial(_head_lookups, vocabulary=model.vocabulary, head=head, order=model.order)
+        texts = language_texts(docs).withColumn("doc", _scored_key())
         part = F.pmod(F.xxhash64("doc"), F.lit(passes))
-        texts = language_texts(docs)
         sums = [materialize(_sums(texts.where(part == n), look_up, tail)) for n in range(passes)]
 
-        rows = docs.select(doc_key().alias("doc"), "lang").join(reduce(DataFrame.union, sums), "doc")
+        rows = language_texts(docs, "lang").withColumn("scored", _scored_key())
+        rows = rows.join(reduce(DataFrame.union, sums), "scored")
         perplexity = F.exp(F.try_divide(-F.col("log_probability"), "n_tokens")).alias("perplexity")
         return materialize_result(rows.select("doc", "lang", "n_tokens", perplexity))
 
@@ -85,8 +86,13 @@ def judge(scores: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
     )
 
 
+def _scored_key() -> Column:
+    """Like the ``doc`` key, but one text under two languages has two scores."""
+    return F.col("doc").withField("digest", F.xxhash64("doc.digest", "language"))
+
+
 def _sums(texts: DataFrame, look_up: partial, tail: DataFrame) -> DataFrame:
-    """Each distinct ``doc`` with its ``n_tokens`` and ``log_probability``."""
+    """Each distinct key, as ``scored``, with its ``n_tokens`` and ``log_probability``."""
     begun = texts.mapInArrow(
         look_up,
         "doc struct<doc_id: bigint, digest: bigint>, n_tokens bigint, head_sum double, "
@@ -99,7 +105,7 @@ def _sums(texts: DataFrame, look_up: partial, tail: DataFrame) -> DataFrame:
     return (
         joined.groupBy("doc_id", "digest")
         .agg(F.max("once.n_tokens").alias("n_tokens"), (total / F.count("once")).alias("mean"))
-        .selectExpr("struct(doc_id, digest) AS doc", "n_tokens", "mean AS log_probability")
+        .selectExpr("struct(doc_id, digest) AS scored", "n_tokens", "mean AS log_probability")
     )
 
 

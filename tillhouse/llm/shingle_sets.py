@@ -4,11 +4,11 @@ Shingles are 64-bit hashes, and their global order is that of the hashes. Equal
 *fragments*, and the part of one document's set in one fragment is a *segment*.
 """
 
-import hashlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +61,7 @@ def describe_sets(
             {
                 "doc": batch["doc"],
                 "size": [len(shingles) for shingles in sets],
-                "content": [hashlib.blake2b(shingles, digest_size=16).digest() for shingles in sets],
+                "content": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
                 "parity": [_parity(shingles) for shingles in sets],
                 "signatures": _list_array(signatures),
             }

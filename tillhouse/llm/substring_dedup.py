@@ -90,7 +90,8 @@ def _cuts_in_shared_buckets(texts: DataFrame, window: int) -> DataFrame:
         partial(_find_anchors, window=window), f"{_DOC}, cut bigint, route bigint, again boolean"
     )
     counted = anchors.withColumn("pieces", F.count("*").over(Window.partitionBy("route")))
-    return counted.where("again OR pieces > 1").groupBy("doc").agg(F.collect_set("cut").alias("cuts"))
+    shared = counted.where("again OR pieces > 1")
+    return shared.groupBy("doc").agg(F.collect_set("cut").alias("cuts"))
 
 
 def _find_anchors(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -191,7 +192,8 @@ def _divide_crowded_buckets(
         sizes = pieces.groupBy("bucket").agg(F.count_distinct(F.xxhash64("piece")).alias("size"))
         crowded, count = materialize_counted(sizes.where(F.col("size") > limit))
         if not count or windows == 1:
-            return reduce(DataFrame.union, settled), reduce(DataFrame.unionByName, undecided, pieces)
+            pieces = reduce(DataFrame.unionByName, undecided, pieces)
+            return reduce(DataFrame.union, settled), pieces
         undecided.append(pieces.join(crowded, "bucket", "left_anti"))
         windows = max(1, windows // _FAN_OUT)
         shorter = _shorten(pieces.join(crowded, "bucket", "left_semi"), window, windows)

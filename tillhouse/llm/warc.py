@@ -18,6 +18,7 @@ from datetime import UTC, datetime
 from functools import partial
 from io import BufferedReader, BytesIO
 from itertools import groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 from uuid import UUID, uuid4
@@ -61,7 +62,9 @@ CHUNKS = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _LONGEST_HEAD = 1 << 24
 _GZIP = {"level": 3, "wbits": 31}
 
@@ -89,8 +92,8 @@ def archive_pages(
     url = F.coalesce("url", F.lit("about:blank"))
     origin = F.struct(F.isnull("page_id"), "page_id", F.unhex(F.md5(url)).alias("url_hash"))
     # Payloads are matched by SHA-256, since different ones with equal SHA-1 are known.
-    content = F.unhex(F.sha2(payload, 256))
-    records = pages.select(origin, content, url, payload).toDF("origin", "content", "url", "payload")
+    records = pages.select(origin, F.unhex(F.sha2(payload, 256)), url, payload)
+    records = records.toDF("origin", "content", "url", "payload")
     with workspace(pages.sparkSession):
         groups = records.where(F.length("payload") >= min_revisit_bytes).groupBy("content")
         originals = groups.agg(F.min("origin").alias("original"), F.count("*").alias("copies"))
@@ -126,15 +129,12 @@ def page_index(chunks: DataFrame) -> DataFrame:
     ``refers_to`` is the page id of a revisit's response. Length and digest are those of the bytes
     read, and null for a revisit whose response is not among the chunks.
     """
-    records = materialize(
-        chunks.where("bytes_so_far = payload_bytes AND record_type IN ('response', 'revisit')")
-        .withColumn("page_id", F.col("page_id").try_cast("long"))
-        .select("record_id", "record_type", "page_id", "payload_bytes", "digest_so_far", "refers_to")
-    )
+    lasts = chunks.where("bytes_so_far = payload_bytes")
+    page_id = F.col("page_id").try_cast("long")
+    read = ("payload_bytes", "digest_so_far")
+    records = materialize(lasts.select("record_id", "record_type", page_id, "refers_to", *read))
     responses = records.where("record_type = 'response'").drop("refers_to")
-    originals = responses.select(
-        "record_id", F.col("page_id").alias("refers_to"), "payload_bytes", "digest_so_far"
-    )
+    originals = responses.select("record_id", F.col("page_id").alias("refers_to"), *read)
     revisits = records.where("record_type = 'revisit'").select(
         F.col("refers_to").alias("record_id"), "record_type", "page_id"
     )
@@ -189,7 +189,7 @@ def _page_chunks(batches: Iterable[pa.RecordBatch], date: str, chunk_bytes: int)
 
 def _table_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     rows = (row for batch in small_batches(batches, "data") for row in batch.to_pylist())
-    return (next(same) for _, same in groupby(rows, lambda row: (row["record_id"], row["chunk_no"])))
+    return (next(same) for _, same in groupby(rows, itemgetter("record_id", "chunk_no")))
 
 
 def _write(rows: DataFrame, to_chunks: Callable[..., Iterator[dict]], folder: str) -> int:
@@ -253,8 +253,8 @@ def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     while line := stream.readline(100):
         if line.isspace():
             continue
-        text = re.sub(r"\r?\n[ \t]+", " ", _read_head(stream, _LONGEST_HEAD).decode(errors="replace"))
-        pairs = (field.partition(":") for field in text.split("\n"))
+        folded = _read_head(stream, _LONGEST_HEAD).decode(errors="replace")
+        pairs = (field.partition(":") for field in re.sub(r"\r?\n[ \t]+", " ", folded).split("\n"))
         fields = {name.lower(): value.strip(" \t\r") for name, _, value in pairs}
         if not line.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise DamagedArchive(f"No record header at {line!r}")
