@@ -56,7 +56,7 @@ def similarity_components(
         labelled = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
         first = F.min(F.struct(F.isnull("doc.doc_id"), "doc"))["doc"]
         firsts = labelled.groupBy("component").agg(first.alias("first"))
-        result = labelled.join(firsts, "component")
+        result = labelled.join(materialize(firsts), "component")
         return materialize_result(result.select("doc", F.col("size").alias("n_shingles"), "first"))
 
 
@@ -93,7 +93,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 
 class _Join:
-    """The stored tables of one join, and the steps that read them."""
+    """The stored tables of one join, and the steps that read them.
+
+    An aggregate is stored before it is joined back to its rows, since Spark can split a hot key of
+    a join only if neither side ends in an aggregation.
+    """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, fragments: int) -> None:
         self.similarity = similarity
@@ -106,7 +110,7 @@ class _Join:
         sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
         classes = sets.where("size > 0").groupBy("content").agg(F.min("row").alias("node"))
         self.members = materialize(
-            sets.join(classes, "content", "left").select(
+            sets.join(materialize(classes), "content", "left").select(
                 "doc", "size", "row", F.coalesce("node", "row").alias("node")
             )
         )
@@ -152,7 +156,8 @@ class _Join:
     def hub_pairs(self) -> DataFrame:
         """Each node with the hubs that head most of its lists."""
         hubs = self.lists.groupBy("signature").agg(F.max_by("node", "weight").alias("hub"))
-        votes = self.lists.join(hubs, "signature").where("node <> hub").groupBy("node", "hub")
+        headed = self.lists.join(materialize(hubs), "signature")
+        votes = headed.where("node <> hub").groupBy("node", "hub")
         rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "hub"))
         best = votes.count().withColumn("rank", rank).where(F.col("rank") <= _HUBS_PER_NODE)
         return best.select("node", "hub")
@@ -165,7 +170,7 @@ class _Join:
         """
         entries = self.lists.join(broadcast_if_small(labels), "node", "left")
         entries = entries.withColumn("component", F.coalesce("component", "node"))
-        mixed = (
+        mixed = materialize(
             entries.groupBy("signature", "component")
             .count()
             .groupBy("signature")
