@@ -67,7 +67,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     assert stripped.where("n_chars <> length(text)").isEmpty()
 
 
-@pytest.mark.parametrize(("place", "rows_left"), enumerate([7, 12, 11, 12]))
+@pytest.mark.parametrize(("place", "rows_left"), [(0, 7), (1, 12), (2, 11), (3, 12)])
 def test_every_filter_takes_odd_rows_and_keeps_the_columns(spark, folder, place, rows_left):
     rows = [(*row, None, None) for row in odd_rows()]
     docs = documents(spark, rows, "source string, n_chars int")

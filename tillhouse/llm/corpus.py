@@ -23,8 +23,6 @@ _STEP_SETTINGS = {
     # Once a step's table is written, nothing reads its shuffle files again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
-    # This version stores ascending numbers as their differences.
-    "parquet.writer.version": "v2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.batches import mix, offsets_of, ranges, run_starts, small_batches, word_hashes
 from tillhouse.llm.corpus import keyed_texts, share, workspace
 from tillhouse.scratch import materialize, materialize_result
+from tillhouse.session import configured
 
 ORDER = 3
 VOCABULARY_WORDS = 250_000
@@ -32,6 +33,8 @@ START, END, UNKNOWN = range(3)
 _MARKS = 3
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+# This version of Parquet stores sorted n-grams as their differences.
+_DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -104,7 +107,7 @@ def train(
     """
     spark = trusted.sparkSession
     texts = language_texts(trusted).drop("doc")
-    with workspace(spark):
+    with workspace(spark), configured(spark, _DELTA_ENCODING):
         vocabulary, unknown_words = _learn_vocabulary(texts, vocabulary_words, min_count)
         if not 0 < order * max(1, vocabulary.id_bits) < 64:
             raise ValueError(f"{order} ids of {vocabulary.id_bits} bits do not fit one integer")
@@ -224,7 +227,9 @@ def _weights(
     words = counts[0].union(unknown.drop("weight")).groupBy("language", "gram")
     words = words.sum("occurrences", "count").toDF(*counts[0].columns)
     words = words.withColumn("lost", _discount(counts[0], languages))
-    totals = words.groupBy("language").agg(F.sum("count").alias("total"), F.avg("lost").alias("even"))
+    totals = words.groupBy("language").agg(
+        F.sum("count").alias("total"), F.avg("lost").alias("even")
+    )
     probability = F.expr("(count - lost + even) / total").alias("probability")
     lower = materialize(words.join(F.broadcast(totals), "language").select("*", probability))
     yield lower.select("gram", F.ln("probability"), "occurrences")
