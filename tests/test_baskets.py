@@ -85,3 +85,11 @@ def test_pagerank_is_the_same_when_a_hub_is_dealt_into_lanes(spark, monkeypatch)
     found = values(graph.pagerank(table(spark, edges, "a", "b", "w"), "w", iterations=7))
     assert [score for _, _, score in found] == pytest.approx(scores, rel=1e-12)
     assert found[0][:2] == (0, 11)
+
+
+def test_no_task_makes_much_of_the_pairs_of_large_orders(spark):
+    items = spark.range(6000).selectExpr("id % 2 AS order_id", "id div 2 AS product_sk")
+    made = pairs.pairs_by_tiles(items).groupBy(F.spark_partition_id()).count()
+    per_task = [count for _, count in made.collect()]
+    assert sum(per_task) == 3000 * 2999
+    assert max(per_task) < sum(per_task) / 4

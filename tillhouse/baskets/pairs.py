@@ -46,7 +46,7 @@ def shared_orders(items: DataFrame, at_least: int, small_order: int = SMALL_ORDE
     placed = in_large.withColumn("place", F.row_number().over(largest_first))
     set_aside = materialize(placed.where(F.col("place") < at_least).select(*_ITEM))
     still_paired = in_large.join(set_aside, _ITEM, "left_anti")
-    candidates = materialize(_counted(meetings.union(_pairs_by_tiles(still_paired))))
+    candidates = materialize(_counted(meetings.union(pairs_by_tiles(still_paired))))
 
     looked_up = _counted(_meetings_set_aside(candidates, set_aside, in_large))
     totals = candidates.union(looked_up).groupBy("a", "b")
@@ -93,18 +93,23 @@ def _pairs_in_small_orders(items: DataFrame) -> DataFrame:
     return firsts.select("a", F.explode(later).alias("b"))
 
 
-def _pairs_by_tiles(items: DataFrame) -> DataFrame:
+def pairs_by_tiles(items: DataFrame) -> DataFrame:
     """Pairs among what is left of large orders, spread over tasks as pairs of small chunks."""
     sizes = materialize(items.groupBy("order_id").count())
     chunked = items.join(sizes, "order_id").withColumn("chunks", F.ceil(F.col("count") / _CHUNK))
     chunks = chunked.groupBy(
         "order_id", "chunks", F.pmod(F.xxhash64("product_sk"), "chunks").alias("chunk")
     ).agg(F.collect_list("product_sk").alias("products"))
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    visitors = chunks.select("order_id", every_chunk, F.col("products").alias("visitors"))
-    tiles = chunks.join(visitors, ["order_id", "chunk"])
-    firsts = tiles.select(F.explode("products").alias("a"), "visitors")
-    return firsts.select("a", F.explode("visitors").alias("b")).where("a < b")
+    up_to_own = F.explode(F.sequence(F.lit(0), F.col("chunk"))).alias("chunk")
+    visitors = chunks.select(
+        "order_id", F.col("chunk").alias("home"), F.col("products").alias("visitors"), up_to_own
+    )
+    # A tile is few bytes and much work, so Spark, which goes by bytes, would put all in one task.
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = chunks.join(visitors, ["order_id", "chunk"]).repartition(tasks)
+    firsts = tiles.select("chunk", "home", "visitors", F.explode("products").alias("x"))
+    pairs = firsts.withColumn("y", F.explode("visitors")).where("chunk < home OR x < y")
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
 
 
 def _meetings_set_aside(
