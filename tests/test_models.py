@@ -232,3 +232,26 @@ def test_every_customer_is_offered_ten_new_products_or_all_there_are(spark, awkw
 )
 def test_an_empty_fact_gives_no_rows(spark, empty, query):
     assert query(spark, empty).collect() == []
+
+
+def test_pruning_changes_no_recommendation(spark):
+    random = Random(11)
+    lines = [
+        (order, order % 45, int(60 ** random.random()))
+        for order in range(400)
+        for _ in range(random.randint(1, 4))
+    ]
+    orders = {p: {order for order, _, product in lines if product == p} for _, _, p in lines}
+    purchases = sum(map(len, orders.values()))
+    expected = []
+    for customer in range(45):
+        own = Counter(product for _, buyer, product in lines if buyer == customer)
+        scores = {}
+        for p in orders.keys() - own.keys():
+            confidence = {q: len(orders[p] & orders[q]) / (len(orders[q]) + 3) for q in own}
+            pull = sum(int(own[q] * confidence[q] / (own.total() + 3) * 10**9) for q in own)
+            scores[p] = len(orders[p]) / purchases + 0.3 * pull / 10**9
+        best = sorted((-score, p) for p, score in scores.items())[:3]
+        expected += [(customer, rank, p) for rank, (_, p) in enumerate(best, 1)]
+    bought = spark.createDataFrame(lines, "order_id long, customer_sk long, product_sk long")
+    assert values(recommend.recommend(bought, count=3)) == expected

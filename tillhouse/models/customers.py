@@ -13,38 +13,32 @@ from tillhouse.operators.star import dated, with_customer
 from tillhouse.reports.customers import customer_profiles
 from tillhouse.scratch import materialize, materialize_counted
 
-# Grid widths in standard deviations. A finer one is tried if too few cells are occupied.
-_GRID_STEPS = (1e-2, 1e-5, 1e-10)
-_CELLS_PER_TASK = 200_000
+_POINTS_PER_TASK = 200_000
 
 
 def segments(fact: DataFrame, customers: DataFrame, count: int = 5, seed: int = 1) -> DataFrame:
     """Each customer's recency, orders and spend, with a k-means ``segment`` from 0.
 
-    The three are taken as logarithms and standardised. K-means runs on the occupied cells of a fine
-    grid, weighted by their customers, so its many passes do not grow with the customer base.
+    The three are taken as logarithms and standardised. Customers at exactly the same point count as
+    one weighted point.
     """
     profiles = materialize(
         customer_profiles(fact, customers).withColumn("spend", F.col("spend").cast("double"))
     )
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in ("recency_days", "orders", "spend")]
-    point = _standardized(profiles, logs)
-    for step in _GRID_STEPS:
-        cell = F.array(*(F.rint(axis / step) * step for axis in point))
-        cells, occupied = materialize_counted(profiles.groupBy(cell.alias("cell")).count())
-        if occupied >= 10 * count:
-            break
-    if occupied < 2:
+    point = F.array(*_standardized(profiles, logs))
+    points, different = materialize_counted(profiles.groupBy(point.alias("point")).count())
+    if different < 2:
         return profiles.withColumn("segment", F.lit(0))
 
-    # The starting centres are drawn per partition, so the layout is fixed by the cells alone.
-    laid_out = cells.repartition(math.ceil(occupied / _CELLS_PER_TASK) + 1, "cell")
-    training = laid_out.sortWithinPartitions("cell").withColumn("features", array_to_vector("cell"))
+    # The starting centres are drawn per partition, so the layout is fixed by the points alone.
+    laid_out = points.repartition(math.ceil(different / _POINTS_PER_TASK) + 1, "point")
+    training = laid_out.sortWithinPartitions("point")
     means = KMeans(
         k=count, seed=seed, weightCol="count", predictionCol="segment", maxIter=100, tol=0.005
     )
-    located = profiles.withColumn("features", array_to_vector(cell))
-    return means.fit(training).transform(located).drop("features")
+    model = means.fit(training.withColumn("features", array_to_vector("point")))
+    return model.transform(profiles.withColumn("features", array_to_vector(point))).drop("features")
 
 
 def repurchase_chances(fact: DataFrame, customers: DataFrame, horizon: int = 180) -> DataFrame:

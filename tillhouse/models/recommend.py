@@ -12,9 +12,6 @@ from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.session import in_parallel
 
 _TASTE_WEIGHT = 0.3
-# A product accompanies another if it is in this many of the other's orders, and in this share.
-_MIN_ORDERS = 2
-_MIN_CONFIDENCE = 0.02
 # Added to a product's orders and to a customer's lines, so that thin evidence counts for less.
 _DOUBT = 3
 # Tastes are summed as whole billionths, so that they do not depend on the order of the rows.
@@ -35,12 +32,13 @@ def backtest_recommendations(
     )
 
 
-def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
+def recommend(lines: DataFrame, count: int = 10, min_shared_orders: int = 1) -> DataFrame:
     """For each ``customer_sk`` in ``lines``, the best ``count`` products they have not bought.
 
     A product's score is its share of all purchases, plus the customer's taste for it: how often it
-    accompanies the products on their own lines. Only companions of those products and the most
-    popular products are scored, since no other product can outscore them.
+    accompanies the products on their own lines. Only products that provably cannot be among the
+    best go unscored. All orders are evidence, so each costs the square of its size; raising
+    ``min_shared_orders`` spares that for an order that holds much of the assortment.
     """
     bought, (items, purchases) = in_parallel(
         lines.sparkSession,
@@ -58,19 +56,20 @@ def recommend(lines: DataFrame, count: int = 10) -> DataFrame:
         [
             lambda: number_rows(orders, [F.desc("orders"), "product_sk"], "place"),
             lambda: materialize(habits),
-            lambda: shared_orders(items, _MIN_ORDERS),
+            lambda: shared_orders(items, min_shared_orders),
         ],
     )
 
-    by_taste = bought.join(habits, "customer_sk").join(
-        materialize(_companions(pairs, charts)), "product_sk"
-    )
+    rules = materialize(_companions(pairs, charts))
+    tastes = materialize(bought.join(habits, "customer_sk"))
+    popular = materialize(_chart_places(habits, count).join(charts, "place"))
+    candidates = materialize(_candidates(tastes, rules, popular, max(purchases, 1)))
     pull = F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + _DOUBT) * _WHOLE)
-    by_popularity = _chart_places(habits, count).join(charts, "place")
     # What a customer owns goes through the same grouping, as a veto, in place of an anti join.
     evidence = (
-        by_taste.select("customer_sk", "companion", "orders", pull, F.lit(False))
-        .union(by_popularity.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
+        _rules_in_play(tastes, rules, candidates)
+        .select("customer_sk", "companion", "orders", pull, F.lit(False))
+        .union(popular.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
         .union(bought.select(*_PURCHASE, F.lit(0), F.lit(0), F.lit(True)))
         .toDF(*_PURCHASE, "orders", "pull", "owned")
     )
@@ -91,12 +90,42 @@ def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
     confidence = F.col("shared_orders") / (F.col("orders") + _DOUBT)
     return (
         rules.join(charts, "product_sk")
-        .where(confidence >= _MIN_CONFIDENCE)
         .select("product_sk", "companion", confidence.alias("confidence"))
         .join(charts.select(F.col("product_sk").alias("companion"), "orders"), "companion")
     )
 
 
+def _candidates(
+    tastes: DataFrame, rules: DataFrame, popular: DataFrame, purchases: int
+) -> DataFrame:
+    """Per customer, every ``companion`` that can be among the best.
+
+    The least of a customer's ``popular`` products sets the score to beat. Taste is a weighted mean
+    of confidences, so a product can beat it only if one rule alone, at full weight, would. Scores
+    are classed by their power of two, which makes that test an equi-join.
+    """
+    share = F.col("orders") / purchases
+    floors = popular.groupBy("customer_sk").agg(F.floor(F.log2(F.min(share))).alias("floor"))
+    levels = F.explode(F.sequence("floor", F.lit(0))).alias("level")
+    ceiling = F.floor(F.log2(share + _TASTE_WEIGHT * F.col("confidence")))
+    wanted = tastes.join(floors, "customer_sk").select(*_PURCHASE, levels)
+    strong = wanted.join(rules.withColumn("level", ceiling), ["product_sk", "level"])
+    return strong.select("customer_sk", "companion").union(popular.select(*_PURCHASE)).distinct()
+
+
+def _rules_in_play(tastes: DataFrame, rules: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each purchase with at least those of its product's rules that lead to a candidate.
+
+    The shorter list is gone through, so the buyers of a staple do not meet all its companions.
+    """
+    per_product = rules.groupBy("product_sk").agg(F.count("*").alias("rules"))
+    per_customer = candidates.groupBy("customer_sk").agg(F.count("*").alias("options"))
+    sized = materialize(tastes.join(per_product, "product_sk").join(per_customer, "customer_sk"))
+    by_rule = sized.where("rules <= options").join(rules, "product_sk")
+    by_candidate = sized.where("rules > options").join(candidates, "customer_sk")
+    return by_rule.unionByName(by_candidate.join(rules, ["product_sk", "companion"]))
+
+
 def _chart_places(habits: DataFrame, count: int) -> DataFrame:
     """For each customer, enough top places of the charts to hold ``count`` products they lack.
 
