@@ -1,6 +1,6 @@
 import pytest
 
-from tests.rows import frame, staged_row, values
+from tests.rows import day, frame, staged_row, values, write_tables
 from tillhouse.errors import ConstraintError, QualityGateError
 from tillhouse.quality import constraints, gate, queries
 from tillhouse.schemas import Constraints, Unique
@@ -80,3 +80,11 @@ def test_new_rows_answer_for_clashes_with_stored_ones_but_not_for_old_faults(spa
     new = {"t": spark.sql("VALUES (2), (3) t(id)")}
     broken = constraints.broken_rules(new, {"t": Constraints(primary_key=("id",))}, stored)
     assert values(broken) == [("t", "primary_key", 1)]
+
+
+def test_a_wholly_unreadable_delivery_fails_the_gate(spark, tmp_path):
+    # The unreadable date is made up for the test.
+    feed = [{"record_id": 1, "delivery_date": day(1), "order_date": "2.1.2024", "sales": "-1"}]
+    verdicts = queries.gate_by_delivery(spark, write_tables(tmp_path, order_feed=feed))
+    shown = ("delivery_date", "total_rows", "negative_sales", "overall_pass")
+    assert values(verdicts, *shown) == [(day(1), 0, 0, False)]

@@ -57,10 +57,16 @@ def with_verdict(tallied: DataFrame, rules: GateRules = DEFAULT_GATE) -> DataFra
 
 
 def measure(
-    staged: DataFrame, rules: GateRules = DEFAULT_GATE, by: Sequence[str] = ()
+    staged: DataFrame,
+    rules: GateRules = DEFAULT_GATE,
+    by: Sequence[str] = (),
+    among: Column | None = None,
 ) -> DataFrame:
-    """All metrics and the verdict from one scan: one row, or one per value of ``by``."""
-    counts = tallies(rules)
+    """All metrics and the verdict from one scan: one row, or one per value of ``by``.
+
+    Only rows where ``among`` holds are counted, but a group without any still gets its verdict.
+    """
+    counts = tallies(rules, among)
     per_line = staged.groupBy(*by, *LINE_KEY).agg(*(counts[name].alias(name) for name in counts))
     tallied = per_line.groupBy(*by).agg(
         *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.coercion import readable_lines
+from tillhouse.operators.coercion import bad_columns, coerce
 from tillhouse.operators.dimensions import DIMENSIONS
 from tillhouse.quality import constraints, deliveries, gate, integrity, staging
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES
@@ -16,8 +16,8 @@ def quality_gate_job(spark: SparkSession, location: str) -> DataFrame:
 
 def gate_by_delivery(spark: SparkSession, location: str) -> DataFrame:
     """The metrics and verdict that each delivery of the feed would get once staged."""
-    staged = readable_lines(read_table(spark, location, "order_feed"))
-    return gate.measure(staged, by=["delivery_date"])
+    typed = coerce(read_table(spark, location, "order_feed"))
+    return gate.measure(typed, by=["delivery_date"], among=bad_columns() == "")
 
 
 def dq_row_count(spark: SparkSession, location: str) -> DataFrame:
@@ -48,8 +48,8 @@ def dq_results_table(spark: SparkSession, location: str) -> DataFrame:
     tables = open_tables(spark, location)
     staged, paths = tables["stg_sales"], tables.paths("stg_sales")
     # The declared schema would fill absent columns with nulls, so the files are asked.
-    stored_columns = spark.read.parquet(paths[0]).columns if paths else staged.columns
-    return gate.results_table(gate.measure(staged), stored_columns)
+    stored = (spark.read.parquet(path, mergeSchema=True).columns for path in paths)
+    return gate.results_table(gate.measure(staged), set(staged.columns).intersection(*stored))
 
 
 def key_constraints(spark: SparkSession, location: str) -> DataFrame:

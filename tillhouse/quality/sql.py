@@ -29,7 +29,11 @@ def _gate_metrics(staged: str, by: str = "") -> str:
 
 GATE_METRICS = _gate_metrics("stg_sales")
 
-GATE_BY_DELIVERY = _gate_metrics(f"{TYPED_FEED} WHERE {IS_SOUND}", "delivery_date,")
+GATE_BY_DELIVERY = f"""
+WITH measured AS ({_gate_metrics(f"{TYPED_FEED} WHERE {IS_SOUND}", "delivery_date,")})
+FROM measured
+UNION ALL SELECT DISTINCT delivery_date, 0, false, 0, 0, 0, 0, 0, true, 0, true, false
+FROM order_feed ANTI JOIN measured USING (delivery_date)"""
 
 ROW_COUNT_CHECK = f"SELECT total_rows, row_count_ok FROM ({GATE_METRICS})"
 
