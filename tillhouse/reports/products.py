@@ -9,6 +9,7 @@ from tillhouse.functions.dates import month_index, month_label
 from tillhouse.functions.money import money_sum, money_total, ratio
 from tillhouse.operators.numbering import running_totals
 from tillhouse.operators.star import dated, with_product, with_region
+from tillhouse.scratch import materialize_with
 
 # The highest discount of each band. Anything above the last is "high".
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.1, "medium": 0.3}
@@ -80,3 +81,40 @@ def abc_classes(fact: DataFrame, products: DataFrame) -> DataFrame:
         ratio("through", F.lit(total)).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
+
+
+def revenue_bridge(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Why each category's revenue in a month differs from that of a year earlier.
+
+    A product sold in both months has a ``volume_effect``, its extra units at the old price, and a
+    ``price_effect``, which includes discounts. Other products were gained or lost. The four effects
+    add up to the change. Only lines with a positive quantity count.
+    """
+    lines = dated(fact).where("quantity > 0").withColumn("month", month_index("order_date"))
+    sold = lines.groupBy("product_sk", "month").agg(
+        money_sum("sales").alias("r"), F.sum("quantity").alias("q")
+    )
+    sold, span = materialize_with(
+        with_product(sold, products), first=F.min("month") + 12, last=F.max("month")
+    )
+    later = sold.withColumnsRenamed({"r": "r1", "q": "q1"})
+    earlier = sold.withColumnsRenamed({"r": "r0", "q": "q0"}).withColumn("month", sold.month + 12)
+    compared = (
+        later.unionByName(earlier, allowMissingColumns=True)
+        .where(F.col("month").between(span["first"], span["last"]))
+        .groupBy("month", "category", "product_sk")
+        .agg(*(F.max(name).alias(name) for name in ("r0", "q0", "r1", "q1")))
+    )
+    # Sums of decimals do not depend on the order of the rows.
+    volume, price = (
+        (F.expr(exact).cast("double") / F.col("q0")).cast("decimal(38, 18)")
+        for exact in ("(q1 - q0) * r0", "r1 * q0 - q1 * r0")
+    )
+    return compared.groupBy(month_label("month").alias("order_month"), "category").agg(
+        money_total("r0").alias("previous_revenue"),
+        money_total("r1").alias("revenue"),
+        F.zeroifnull(F.sum(volume).cast("double")).alias("volume_effect"),
+        F.zeroifnull(F.sum(price).cast("double")).alias("price_effect"),
+        money_total(F.when(F.isnull("q0"), F.col("r1"))).alias("gained_effect"),
+        money_total(F.when(F.isnull("q1"), -F.col("r0"))).alias("lost_effect"),
+    )

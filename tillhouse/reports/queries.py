@@ -118,6 +118,11 @@ def top_products_by_region(spark: SparkSession, location: str) -> DataFrame:
     return products.regional_best_sellers(*star)
 
 
+def price_volume_bridge(spark: SparkSession, location: str) -> DataFrame:
+    """Each category's change in revenue over a year, split into volume, price and assortment."""
+    return products.revenue_bridge(*read_tables(spark, location, *_WITH_PRODUCTS))
+
+
 def product_abc(spark: SparkSession, location: str) -> DataFrame:
     """The assortment split into the classes that make 80%, 15% and 5% of revenue."""
     return products.abc_classes(*read_tables(spark, location, *_WITH_PRODUCTS))

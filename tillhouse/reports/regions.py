@@ -67,10 +67,12 @@ def backlog(fact: DataFrame, regions: DataFrame) -> DataFrame:
     """Per region and day with an order or shipment, what is still unshipped at the end of it.
 
     A line adds itself on its order date and takes itself off on its ship date, so the work does not
-    grow with how long it waits. Lines that lack a date or ship before their order are left out.
+    grow with how long it waits. A line without a ship date stays open. Lines that lack an order
+    date or ship before it are left out.
     """
-    lines = with_region(fact.where("ship_date >= order_date"), regions)
+    lines = with_region(fact.where("coalesce(ship_date, order_date) >= order_date"), regions)
     moves = lines.unpivot(["region", "sales"], ["order_date", "ship_date"], "event", "backlog_date")
+    moves = moves.dropna(subset="backlog_date")
     ordered = F.col("event") == "order_date"
     days = moves.groupBy("region", "backlog_date").agg(
         F.count_if(ordered).alias("ordered_lines"),

@@ -119,13 +119,31 @@ FROM (SELECT *, (ship_date - order_date)::INTEGER AS delay FROM {_REGION_LINES})
 WHERE delay IS NOT NULL GROUP BY region, order_month"""
 
 SHIPPING_BACKLOG = f"""
-WITH lines AS (FROM {_REGION_LINES} WHERE ship_date >= order_date)
+WITH lines AS (
+    SELECT region, sales, order_date, coalesce(ship_date, 'infinity') AS ship_date
+    FROM {_REGION_LINES} WHERE coalesce(ship_date, 'infinity') >= order_date
+)
 SELECT days.region, backlog_date, count(*) FILTER (order_date = backlog_date) AS ordered_lines,
     count(*) FILTER (ship_date = backlog_date) AS shipped_lines,
     count(*) FILTER (ship_date > backlog_date) AS open_lines,
     {total("sales", "ship_date > backlog_date")} AS open_revenue
 FROM (SELECT DISTINCT region, unnest([order_date, ship_date]) AS backlog_date FROM lines) days
 JOIN lines ON lines.region = days.region AND backlog_date BETWEEN order_date AND ship_date
+WHERE isfinite(backlog_date) GROUP BY ALL"""
+
+PRICE_VOLUME_BRIDGE = f"""
+WITH sold AS (
+    SELECT date_trunc('month', order_date) AS month, category, product_sk,
+        sum({exact("sales")}) AS r, sum(quantity) AS q
+    FROM {_PRODUCT_LINES} WHERE quantity > 0 AND order_date IS NOT NULL GROUP BY ALL
+), before AS (SELECT * REPLACE (month + INTERVAL 1 YEAR AS month) FROM sold)
+SELECT {month_of("month")} AS order_month, coalesce(a.category, b.category) AS category,
+    {total("a.r")} AS previous_revenue, {total("b.r")} AS revenue,
+    coalesce(fsum((b.q - a.q) * a.r / a.q), 0) AS volume_effect,
+    coalesce(fsum((b.r * a.q - b.q * a.r) / a.q), 0) AS price_effect,
+    {total("b.r", "a.q IS NULL")} AS gained_effect, {total("-a.r", "b.q IS NULL")} AS lost_effect
+FROM before a FULL JOIN sold b USING (month, product_sk)
+WHERE month BETWEEN (SELECT min(month) FROM before) AND (SELECT max(month) FROM sold)
 GROUP BY ALL"""
 
 SALES_CUBE = f"""

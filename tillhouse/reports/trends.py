@@ -99,10 +99,13 @@ def monthly_growth(fact: DataFrame, regions: DataFrame) -> DataFrame:
 def revenue_by_weekday(fact: DataFrame, days: DataFrame) -> DataFrame:
     """Revenue, orders and trading days per quarter and weekday, as the date dimension has them."""
     weekday = ("year", "quarter", "day_name", "is_weekend")
-    lines = fact.join(days.select("date_sk", *weekday), "date_sk")
-    totals = lines.groupBy(*weekday).agg(
+    days = days.select("date_sk", *weekday)
+    daily = fact.groupBy("date_sk").agg(money_sum("sales").alias("sales")).join(days, "date_sk")
+    lines = fact.join(days, "date_sk")
+    orders = lines.groupBy(*weekday).agg(F.count_distinct("order_id").alias("orders"))
+    totals = daily.unionByName(orders, allowMissingColumns=True).groupBy(*weekday).agg(
         money_total("sales").alias("revenue"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("date_sk").alias("trading_days"),
+        F.sum("orders").alias("orders"),
+        F.count("date_sk").alias("trading_days"),
     )
     return totals.withColumn("revenue_per_day", ratio("revenue", "trading_days"))
