@@ -3,12 +3,13 @@
 import csv
 import gzip
 import io
+import zlib
 from random import Random
 
 import pytest
 
 from tests.rows import values, write_files
-from tillhouse.errors import MissingColumnsError
+from tillhouse.errors import MissingColumnsError, UnreadFilesError
 from tillhouse.functions.parsing import MISSING_TOKENS
 from tillhouse.schemas import ORDER_COLUMNS
 from tillhouse.sources import csv_files
@@ -93,6 +94,35 @@ def test_headers_ignore_case_spaces_and_order_but_nothing_else(spark, tmp_path):
     csv_files.require_headers(spark, f"{folder}/fine")
 
 
+def test_the_header_error_counts_all_files_and_names_all_columns(spark, tmp_path):
+    files = {f"{n:02}": HEADER.replace("sales" if n < 24 else "profit", "x") for n in range(25)}
+    with pytest.raises(MissingColumnsError, match="profit, sales are missing from 25 .* 5 more"):
+        csv_files.require_headers(spark, write_files(tmp_path, files))
+
+
+def test_a_header_is_found_without_reading_the_rest_of_its_file(spark, tmp_path):
+    records = Random(1).randbytes(2**21).hex("\n", 9)
+    packed = gzip.compress(f"{HEADER}\n{records}".encode())
+    (tmp_path / "cut short.gz").write_bytes(packed[:-1000])
+    assert values(csv_files.check_headers(spark, str(tmp_path)), "schema_ok") == [(True,)]
+
+
+def test_files_that_only_spark_can_open_have_headers_too(spark, tmp_path):
+    for name, text in {"a.deflate": f"\n{HEADER}\nx", "b.deflate": "sales\n1"}.items():
+        (tmp_path / name).write_bytes(zlib.compress(text.encode()))
+    assert values(csv_files.check_headers(spark, str(tmp_path)), "column_count") == [(1,), (13,)]
+
+
+def test_no_file_goes_unnoticed(spark, tmp_path):
+    names = ("a.csv", "_b.csv", "_late/c.csv", ".d.csv", "out 10:30.csv")
+    files = dict.fromkeys(names, f"{HEADER}\nO1") | {"e": "", "_SUCCESS": ""}
+    folder = write_files(tmp_path, files)
+    assert values(csv_files.list_files(spark, folder), "file_path") == sorted(zip([*names, "e"]))
+    assert values(csv_files.scan_csv(spark, folder), "file_path") == [("a.csv",), (names[-1],)]
+    with pytest.raises(UnreadFilesError, match=r"4 file.*_late/c.csv \(its name.*e \(the file is"):
+        csv_files.require_headers(spark, folder)
+
+
 def test_files_are_listed_by_relative_path_with_their_size_in_bytes(spark, tmp_path):
     files = {"day=1/a +%20.csv": "é\n", "eighth": "x" * 2**17, "three_eighths": "x" * 3 * 2**17}
     assert values(csv_files.list_files(spark, write_files(tmp_path / "in box", files))) == [

@@ -72,3 +72,13 @@ def test_a_missing_folder_fails_before_any_write(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError, match="nowhere"):
         ingest(warehouse, str(tmp_path / "nowhere"))
     assert not Path(warehouse.root).exists()
+
+
+def test_files_that_are_not_read_are_rejected(warehouse, tmp_path):
+    files = {"out 10:30.csv": NEXT_DAY, "_b.csv": NEXT_DAY, "_late/c.csv": NEXT_DAY, "e.csv": ""}
+    assert ingest(warehouse, write_files(tmp_path / "in", files)) == IngestReport(2, 0, 3)
+    assert values(warehouse.snapshot()["rejected_files"]) == [
+        ("_b.csv", "its name is hidden"),
+        ("_late/c.csv", "its name is hidden"),
+        ("e.csv", "the file is empty"),
+    ]

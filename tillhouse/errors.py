@@ -20,6 +20,14 @@ class ConstraintError(DataError):
     """Rows break a not-null, unique or foreign-key rule."""
 
 
+class OutOfOrderError(DataError):
+    """Rows arrived after later ones had been loaded."""
+
+
+class UnreadFilesError(DataError):
+    """A delivery holds files that no load would read."""
+
+
 class QualityGateError(DataError):
     """Staging failed the quality gate. ``metrics`` holds everything that was measured."""
 

@@ -21,6 +21,7 @@ from tillhouse.operators.numbering import running_totals
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.csv_files import SPLIT, Delivery, index_splits, number_records
+from tillhouse.sources.listing import unread_files
 from tillhouse.sources.warehouse import Change, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,24 +64,27 @@ def stage_files(
     """Replace staging with the sound records of ``folder``, numbered by file name and line.
 
     A file is rejected whole if it lacks an order column or has a record longer than its header,
-    since its values may then stand under the wrong names. In the other files a record is dropped
-    if it is corrupt. A missing folder raises ``FileNotFoundError`` before anything is written.
+    since its values may then stand under the wrong names. So is an empty file or one with a hidden
+    name. In the other files a record is dropped if it is corrupt. A missing folder raises
+    ``FileNotFoundError`` before anything is written.
 
     The records are parsed once and never shuffled: they are numbered where they lie.
     """
     spark = change.spark
-    delivery = Delivery(spark, folder, multi_line)
     with scratch_scope(spark):
+        delivery = Delivery(spark, folder, multi_line)
         headers = materialize(delivery.headers())
         lines = materialize(_typed_lines(delivery.fields(headers.where("schema_ok")), rules))
         splits = _index_staged(lines)
         accepted = lines.join(splits.where(F.isnull("over_long_record")), list(SPLIT))
         sound = accepted.where(_SOUND).withColumn("row_id", F.col("place") + F.col("row_shift"))
         corrupt = number_records(accepted.where(f"NOT {_SOUND}"))
+        unread = unread_files(spark, folder).drop("size_bytes")
+        rejected = _rejected_files(headers, splits).union(unread)
         writes = [
             partial(stage_lines, change, load_time, sound),
             partial(change.replace, "corrupt_records", corrupt),
-            partial(change.replace, "rejected_files", _rejected_files(headers, splits)),
+            partial(change.replace, "rejected_files", rejected),
         ]
         report = IngestReport(*in_parallel(spark, writes))
     if report.rejected_files:

@@ -5,8 +5,7 @@ So files are read as lines, which lets Spark split a large file among many tasks
 each line are matched to its own file's header by a join.
 
 Commas separate fields. Double quotes may enclose a field and are doubled inside it; a backslash is
-plain text. Empty lines are skipped, and a file's first other line is its header. As everywhere in
-Spark, files of no bytes and names that start with ``_`` or ``.`` are not part of the folder.
+plain text. Empty lines are skipped, and a file's first other line is its header.
 """
 
 from string import ascii_lowercase, ascii_uppercase
@@ -14,35 +13,40 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.errors import MissingColumnsError
+from tillhouse.errors import MissingColumnsError, UnreadFilesError
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules, blank_missing
 from tillhouse.schemas import ORDER_COLUMNS
 from tillhouse.scratch import materialize
-from tillhouse.sources import files
+from tillhouse.session import configured
+from tillhouse.sources import files, listing
 
 # The part of a file that one task reads.
-SPLIT = ("file_path", "split_start")
+SPLIT = ("file_path", "file_uri", "split_start")
 
 _FIELD_AND_COMMA = r'((?:"[^"]*+")*+[^,]*+),'
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _BYTES_IN_MB = 1024 * 1024
 _FILES_NAMED_IN_ERROR = 20
+# Hadoop's usual local file system looks for a checksum file, and fails if the name has a colon.
+_PLAIN_LOCAL_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Relative ``file_path``, ``size_bytes`` and ``size_mb`` of each file, without opening any."""
     files.require(spark, folder)
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    return listing.select(
-        _relative_path(spark, folder, F.col("_metadata.file_path")).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        (F.rint(F.col("length") * 100 / _BYTES_IN_MB) / 100).alias("size_mb"),
+    stored = listing.readable_parts(spark, folder).unionByName(
+        listing.unread_files(spark, folder), allowMissingColumns=True
     )
+    sizes = stored.groupBy("file_path").agg(F.sum("size_bytes").alias("size_bytes"))
+    return sizes.withColumn("size_mb", F.rint(F.col("size_bytes") * 100 / _BYTES_IN_MB) / 100)
 
 
 def check_headers(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
-    """Per file, how many columns its header has and which are missing or extra."""
-    return Delivery(spark, folder, multi_line).headers().drop("file_uri", "field_indexes")
+    """Per readable file, how many columns its header has and which are missing or extra."""
+    return Delivery(spark, folder, multi_line).headers().drop("field_indexes")
 
 
 def header_names(spark: SparkSession, folder: str, multi_line: bool = False) -> DataFrame:
@@ -62,13 +66,19 @@ def absent_columns(spark: SparkSession, folder: str, multi_line: bool = False) -
 
 
 def require_headers(spark: SparkSession, folder: str, multi_line: bool = False) -> None:
-    """Raise ``MissingColumnsError``, naming files and columns, unless all headers are complete."""
-    incomplete = check_headers(spark, folder, multi_line).where(~F.col("schema_ok"))
-    examples = incomplete.orderBy("file_path").take(_FILES_NAMED_IN_ERROR)
-    if examples:
-        raise MissingColumnsError(
-            "; ".join(f"{file.file_path} lacks {file.missing_columns}" for file in examples)
-        )
+    """Raise ``MissingColumnsError`` or ``UnreadFilesError`` unless every file has all columns.
+
+    The error gives the number of such files and all missing columns, with the first few files.
+    """
+    incomplete = materialize(check_headers(spark, folder, multi_line).where(~F.col("schema_ok")))
+    fault = F.format_string("%s lacks %s", "file_path", "missing_columns")
+    if faults := _describe(incomplete, fault):
+        absent = incomplete.select(F.explode(F.split("missing_columns", ","))).distinct().collect()
+        columns = ", ".join(sorted(name for (name,) in absent))
+        raise MissingColumnsError(f"The columns {columns} are missing from {faults}")
+    unread = listing.unread_files(spark, folder)
+    if faults := _describe(unread, F.format_string("%s (%s)", "file_path", "reason")):
+        raise UnreadFilesError(f"No load would read {faults}")
 
 
 def scan_csv(
@@ -80,7 +90,7 @@ def scan_csv(
     ``over_long`` marks records with more fields than their header.
     """
     delivery = Delivery(spark, folder, multi_line)
-    lines = materialize(delivery.fields(materialize(delivery.headers())))
+    lines = materialize(delivery.fields(delivery.headers()))
     records = number_records(lines.join(materialize(index_splits(lines)), list(SPLIT)))
     return blank_missing(records, ORDER_COLUMNS, rules).select(
         "file_path", "record_no", *ORDER_COLUMNS, "over_long"
@@ -96,7 +106,7 @@ def index_splits(lines: DataFrame, *aggregates: Column) -> DataFrame:
     splits = lines.groupBy(*SPLIT).agg(
         F.count("*").alias("lines"), F.min("position").alias("first_position"), *aggregates
     )
-    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    through = F.sum("lines").over(Window.partitionBy("file_path").orderBy(*SPLIT))
     return splits.withColumn("record_shift", through - F.col("lines") - F.col("first_position"))
 
 
@@ -115,20 +125,19 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, folder: str, multi_line: bool = False):
         files.require(spark, folder)
-        self._file_path = _relative_path(spark, folder, F.col("file_uri"))
+        self._folder, self._multi_line = str(folder), multi_line
+        self._parts = materialize(listing.readable_parts(spark, folder).drop("size_bytes"))
         self._lines = _read_lines(spark, str(folder), multi_line)
 
     def names(self) -> DataFrame:
         """Per file, its header as ``delivered`` and as ``names`` in lower case without spaces."""
-        lines = self._lines.withColumn("position", F.monotonically_increasing_id())
-        place = F.when(F.col("text") != "", F.struct("split_start", "position"))
-        firsts = lines.groupBy("file_uri").agg(F.min_by("text", place).alias("text"))
+        openings = self._parts.join(self._first_lines(), "file_uri", "left")
+        first = F.min_by("text", F.when(F.col("text") != "", F.col("file_uri")))
+        firsts = openings.groupBy("file_path").agg(first.alias("text"))
         fields = _split_fields(F.regexp_replace("text", f"^{_BYTE_ORDER_MARK}", ""))
         delivered = F.coalesce(F.transform(fields, _unquote), F.array())
         names = F.transform("delivered", _normalize)
-        return firsts.select(
-            "file_uri", self._file_path.alias("file_path"), delivered.alias("delivered")
-        ).withColumn("names", names)
+        return firsts.select("file_path", delivered.alias("delivered")).withColumn("names", names)
 
     def headers(self) -> DataFrame:
         """Per file, the verdict on its header and the field in which each order column is."""
@@ -137,7 +146,6 @@ class Delivery:
         extra = F.filter(names, lambda name: ~F.array_contains(wanted, name))
         indexes = F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
         return self.names().select(
-            "file_uri",
             "file_path",
             F.size(names).alias("column_count"),
             F.array_join(missing, ",").alias("missing_columns"),
@@ -160,13 +168,27 @@ class Delivery:
             for index, column in enumerate(ORDER_COLUMNS)
         ]
         over_long = F.size("fields") > F.col("column_count")
-        return lines.join(headers, "file_uri").select(
+        return lines.join(materialize(self._parts.join(headers, "file_path")), "file_uri").select(
             *SPLIT, "position", "text", *values, over_long.alias("over_long")
         )
 
+    def _first_lines(self) -> DataFrame:
+        """The first non-empty ``text`` of each ``file_uri``.
+
+        Files that only Spark can open or take apart are scanned, keeping one line of each split.
+        """
+        if not self._multi_line and listing.can_peek(self._parts, self._folder):
+            return listing.first_lines(self._parts)
+        lines = self._lines.where(F.col("text") != "")
+        opens_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+        # With this cost for opening a file, no task gets a second split.
+        with configured(lines.sparkSession, {"spark.sql.files.openCostInBytes": "1t"}):
+            openings = materialize(lines.withColumn("opens", opens_task).where("opens"))
+        return openings.groupBy("file_uri").agg(F.min_by("text", "split_start").alias("text"))
+
 
 def _read_lines(spark: SparkSession, folder: str, multi_line: bool) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", True)
+    reader = spark.read.options(recursiveFileLookup=True, **_PLAIN_LOCAL_FILES)
     if multi_line:
         # Against a schema of one field, the CSV reader hands over any longer record unparsed.
         scan = reader.schema("only string, unparsed string").csv(
@@ -208,10 +230,9 @@ def _unquote(field: Column) -> Column:
     return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _relative_path(spark: SparkSession, folder: str, file_uri: Column) -> Column:
-    file_system, root = files.locate(spark, folder)
-    if file_system.getFileStatus(root).isFile():
-        root = root.getParent()
-    # In a path, unlike in a web form, a plus sign stands for itself.
-    decoded = F.url_decode(F.replace(file_uri, F.lit("+"), F.lit("%2B")))
-    return F.substr(decoded, F.lit(len(root.toString().rstrip("/")) + 2))
+def _describe(faulty: DataFrame, fault: Column) -> str:
+    """How many files there are and the ``fault`` of the first ones; empty if there are none."""
+    count = faulty.count()
+    examples = faulty.orderBy("file_path").select(fault).take(_FILES_NAMED_IN_ERROR)
+    more = f"; and {count - len(examples)} more" if count > len(examples) else ""
+    return f"{count} file(s): {'; '.join(text for (text,) in examples)}{more}" if count else ""
