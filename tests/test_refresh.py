@@ -82,3 +82,9 @@ def test_a_growing_feed_is_picked_up_where_the_history_ends(spark, warehouse):
         (day(1), True, 5.0),
         (day(2), False, 5.0),
     ]
+
+    records.append(record(0, 9))
+    again = load_deliveries(warehouse, frame(spark, "order_feed", records), OPTIONS)
+    assert values(again) == values(history)
+    assert star_files(warehouse) == loaded
+    assert values(warehouse.snapshot()["late_deliveries"]) == [(day(0), 1)]

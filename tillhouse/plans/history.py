@@ -40,14 +40,15 @@ def load_deliveries(
 ) -> DataFrame:
     """Refresh the warehouse from each delivery in date order, and return ``load_history``.
 
-    A delivery that fails the gate is logged as such and does not hold up later ones. Deliveries up
-    to the last logged one are skipped, so the job can be run again as the feed grows.
+    A delivery that fails the gate is logged as such and does not hold up later ones. Logged
+    deliveries are skipped, so the job can be run again as the feed grows. One that turns up after a
+    newer one would overwrite newer amounts, so it is not loaded but listed in ``late_deliveries``.
     """
     if "load_history" not in warehouse.snapshot():
         change = warehouse.begin()
         change.clear("load_history", LOAD_HISTORY)
         change.publish()
-    for day in _pending_days(feed, warehouse.snapshot()["load_history"]):
+    for day in _pending_days(warehouse, feed):
         records = feed.where(F.col("delivery_date") == day)
         stage = partial(stage_records, records=records, rules=options.text_rules)
         try:
@@ -66,10 +67,19 @@ def load_deliveries(
     return warehouse.snapshot()["load_history"]
 
 
-def _pending_days(feed: DataFrame, history: DataFrame) -> list[date]:
-    last_logged = history.agg(F.max("delivery_date")).first()[0]
-    pending = feed if last_logged is None else feed.where(F.col("delivery_date") > last_logged)
-    return sorted(row.delivery_date for row in pending.select("delivery_date").distinct().collect())
+def _pending_days(warehouse: Warehouse, feed: DataFrame) -> list[date]:
+    """The unlogged days after the newest logged one. Unlogged days before it are reported."""
+    change = warehouse.begin()
+    history = change["load_history"]
+    newest = history.agg(F.max("delivery_date")).first()[0] or date.min
+    deliveries = feed.groupBy("delivery_date").agg(F.count("*").alias("records"))
+    unlogged = deliveries.join(history, "delivery_date", "left_anti")
+    days = sorted(row.delivery_date for row in unlogged.collect())
+    if late := [day for day in days if day < newest]:
+        log.warning("Deliveries came too late to be loaded: %s", ", ".join(map(str, late)))
+        change.replace("late_deliveries", unlogged.where(F.col("delivery_date") < newest))
+        change.publish()
+    return days[len(late) :]
 
 
 def _sizes(tables: Snapshot) -> DataFrame:
