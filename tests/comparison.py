@@ -6,7 +6,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "BIGINT[]": "array<bigint>",
+}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:

@@ -71,7 +71,8 @@ def test_tables_are_keyed_and_copied_to_a_database(run, spark, awkward, tmp_path
     run("stream-keys", awkward, f"{awkward}/stg_sales.parquet", tmp_path / "keyed")
     assert spark.read.parquet(str(tmp_path / "keyed")).count() == 600
     copied = json.loads(run("to-database", awkward, session_database(spark).url))
-    assert (copied["stg_sales"], copied["fact_sales"], len(copied)) == (600, 700, 6)
+    rows = copied["database_rows"]
+    assert (copied["staged_rows"], rows["fact_sales"], len(rows)) == (600, 700, 6)
 
 
 @pytest.mark.parametrize("command", ["gate", "load", "publish", "check-files"])

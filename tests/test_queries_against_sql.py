@@ -39,6 +39,9 @@ EXPECTED = {
     jobs.report_datasets: jobs_sql.REPORT_DATASETS,
     jobs.database_roundtrip: jobs_sql.STAGING_FROM_DATABASE,
     jobs.fact_roundtrip: jobs_sql.FACT_FROM_DATABASE,
+    jobs.database_export_job: jobs_sql.KEYED_FACT_FROM_DATABASE,
+    jobs.dimension_consolidation_job: jobs_sql.CONSOLIDATED_FACT,
+    jobs.sql_serving_job: jobs_sql.SERVED_DASHBOARD,
     steps.coerce_dates: steps_sql.COERCED_DATES,
     steps.coerce_numerics: steps_sql.COERCED_NUMBERS,
     steps.drop_corrupt_rows: steps_sql.SOUND_RECORDS,
@@ -109,6 +112,7 @@ EXPECTED = {
     reports.discount_profitability: reports_sql.DISCOUNT_PROFITABILITY,
     reports.top_products_by_region: reports_sql.TOP_PRODUCTS_BY_REGION,
     reports.product_abc: reports_sql.PRODUCT_ABC,
+    reports.price_volume_bridge: reports_sql.PRICE_VOLUME_BRIDGE,
     reports.customer_rfm: reports_sql.CUSTOMER_RFM,
     reports.cohort_retention: reports_sql.COHORT_RETENTION,
     reports.new_and_returning_revenue: reports_sql.NEW_AND_RETURNING_REVENUE,
@@ -148,6 +152,7 @@ ON_SAMPLE = [
     reports.revenue_anomalies,
     reports.customer_rfm,
     reports.product_abc,
+    reports.price_volume_bridge,
     baskets.product_pairs,
     baskets.frequent_product_sets,
     models.discount_margin_model,
@@ -170,6 +175,7 @@ ON_EMPTY = [
     reports.sales_cube,
     reports.customer_rfm,
     reports.product_abc,
+    reports.price_volume_bridge,
     baskets.product_affinity_groups,
     streams.stream_ingest,
     streams.stream_weekly_revenue,

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.errors import DataError
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules
-from tillhouse.plans import admin, exports, history, ingest, load, refresh
+from tillhouse.plans import admin, consolidate, database, exports, history, ingest, load, refresh
 from tillhouse.quality import gate
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES
 from tillhouse.session import build_session
@@ -130,10 +130,23 @@ def run_publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def run_to_database(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the warehouse tables into a relational database, replacing their rows there."""
-    tables = open_tables(spark, args.location)
-    names = [name for name in WAREHOUSE_TABLES if name in tables]
-    _report(exports.copy_to_database(tables, jdbc.session_database(spark, args.url), names))
+    """Copy the star and its summary, with their keys, and staging into a relational database."""
+    tables, target = open_tables(spark, args.location), jdbc.session_database(spark, args.url)
+    report = asdict(database.copy_star(tables, target))
+    if "stg_sales" in tables:
+        report["staged_rows"] = jdbc.write_table(tables["stg_sales"], target, "stg_sales", "row_id")
+    _report(report)
+
+
+def run_serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep views of the tables in a database of Spark's catalog, current after every job."""
+    admin.serve_tables(_existing(spark, args), args.database)
+    _report([f"{args.database}.{name}" for name in WAREHOUSE_TABLES])
+
+
+def run_consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge dimension members that differ only in case or padding, and move their sales."""
+    _report({"merged_members": consolidate.consolidate(_existing(spark, args))})
 
 
 def run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -164,8 +177,9 @@ def run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run SQL on the tables of one version of the warehouse."""
-    open_tables(spark, args.location).register_views()
-    _deliver(spark.sql(args.statement), args)
+    session = spark.newSession()
+    open_tables(session, args.location).register_views()
+    _deliver(session.sql(args.statement), args)
 
 
 def run_compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,6 +198,7 @@ _ARGUMENTS = {
     "input": {"help": "the file or folder to read"},
     "target": {"help": "the folder to append to"},
     "quarantine": {"help": "the folder for corrupt records"},
+    "database": {"help": "a database of Spark's catalog"},
     "table": {"help": "a table of the warehouse"},
     "statement": {"help": "a Spark SQL query"},
     "url": {"help": "a JDBC URL; the login is spark.tillhouse.jdbc.user and .password"},
@@ -224,6 +239,8 @@ _COMMANDS = {
     "quarantine": (run_quarantine, f"warehouse input {_TEXT}"),
     "publish": (run_publish, "warehouse"),
     "to-database": (run_to_database, "location url"),
+    "serve": (run_serve, "warehouse database"),
+    "consolidate": (run_consolidate, "warehouse"),
     "stream": (run_stream, f"job warehouse input {_TRIGGER}"),
     "stream-ingest": (run_stream_ingest, f"input target quarantine {_TEXT} {_TRIGGER}"),
     "stream-keys": (run_stream_keys, f"location input target {_TRIGGER}"),

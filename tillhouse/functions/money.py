@@ -57,14 +57,18 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
 
 
-def line_margin(profit: Column | str, sales: Column | str) -> Column:
-    """One line's profit over its sales to four places, ties to even; 0 without sales.
+def line_margin(profit: str, sales: str) -> Column:
+    """One line's profit over its sales to four places, ties to even; 0 without sales."""
+    return F.expr(line_margin_sql(profit, sales))
+
+
+def line_margin_sql(profit: str, sales: str) -> str:
+    """``line_margin`` as Spark SQL, which views need.
 
     Both sides are scaled to whole numbers first. Their floating-point quotient is then a tie
     exactly when the true one is, for any profit under 45 million a line.
     """
-    profit_units = F.rint(_column(profit) * _UNITS_IN_ONE)
-    sales_units = F.rint(_column(sales) * _UNITS_IN_ONE)
-    margin = F.rint(profit_units * _UNITS_IN_ONE / sales_units) / _UNITS_IN_ONE
+    profit_units, sales_units = (f"rint({name} * {_UNITS_IN_ONE})" for name in (profit, sales))
+    margin = f"rint({profit_units} * {_UNITS_IN_ONE} / {sales_units}) / {_UNITS_IN_ONE}"
     # Adding zero turns the negative zero of a tiny loss into a plain one.
-    return F.when(sales_units == 0, 0.0).otherwise(margin + 0.0)
+    return f"CASE WHEN {sales_units} = 0 THEN 0D ELSE {margin} + 0D END"

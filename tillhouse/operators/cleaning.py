@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_margin
 from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS
+from tillhouse.scratch import materialize
 
 # The star schema cannot hold a line that lacks one of these.
 IDENTIFYING_COLUMNS = ("order_id", "product_id", "region")
@@ -17,14 +18,28 @@ def clean(staged: DataFrame) -> DataFrame:
 
     Rows without amounts go first, so a later valid row beats an earlier invalid one.
     """
-    return (
-        staged.select("row_id", *ORDER_COLUMNS)
-        .transform(drop_null_measures)
-        .transform(keep_first)
-        .transform(default_discount)
-        .transform(with_order_period)
-        .transform(with_profit_margin)
+    return completed(keep_first(valid_rows(staged)))
+
+
+def valid_rows(staged: DataFrame) -> DataFrame:
+    """The order lines of the staged rows that have their amounts, copies included."""
+    return drop_null_measures(staged.select("row_id", *ORDER_COLUMNS))
+
+
+def completed(lines: DataFrame) -> DataFrame:
+    """The lines with a discount, their period and their margin."""
+    return with_profit_margin(with_order_period(default_discount(lines)))
+
+
+def later_copies(lines: DataFrame) -> DataFrame:
+    """The rows that ``keep_first`` drops. Pass few columns, since all of them may be shuffled."""
+    line = F.struct(*LINE_KEY)
+    groups = lines.groupBy(*LINE_KEY).agg(
+        F.min("row_id").alias("first"), F.count("*").alias("rows")
     )
+    repeated = groups.where("rows > 1").select(line.alias("line"), "first")
+    is_later = (line == F.col("line")) & (F.col("row_id") > F.col("first"))
+    return lines.join(materialize(repeated), is_later, "left_semi")
 
 
 def drop_null_measures(lines: DataFrame) -> DataFrame:

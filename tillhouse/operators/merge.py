@@ -16,12 +16,14 @@ def upsert(
     match_on: Sequence[str],
     surrogate_key: str,
     order: Sequence[str],
+    last_key: int | None = None,
 ) -> DataFrame:
     """``stored`` after merging ``incoming``, which is unique in ``match_on``, with an ``action``.
 
     - ``updated``: a matched row keeps its key and takes all incoming values, nulls included.
     - ``kept``: an unmatched stored row is unchanged. A null never matches.
-    - ``inserted``: unmatched incoming rows get keys that count on in ``order``.
+    - ``inserted``: unmatched incoming rows get keys that count on in ``order``, from ``last_key``
+      if ``stored`` is only a part of its table.
 
     A left join and an anti join stand in for one full join, because Spark can neither broadcast a
     side of a full join nor split its hot keys.
@@ -36,8 +38,12 @@ def upsert(
     merged["action"] = F.when(matched, "updated").otherwise("kept")
     existing = stored.join(updates, match_on, "left").withColumns(merged)
 
-    unseen = incoming.join(stored.select(*match_on).distinct(), match_on, "left_anti")
-    inserted = number_rows(unseen, order, surrogate_key, highest_key(stored, surrogate_key))
+    # Only the keys that match are gathered, so a small batch leaves the stored rows unshuffled.
+    known = stored.join(incoming, match_on, "left_semi").select(*match_on).distinct()
+    last_key = highest_key(stored, surrogate_key) if last_key is None else last_key
+    inserted = number_rows(
+        incoming.join(known, match_on, "left_anti"), order, surrogate_key, last_key
+    )
     return existing.select(*stored.columns, "action").union(
         inserted.select(*stored.columns, F.lit("inserted"))
     )

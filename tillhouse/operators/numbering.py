@@ -18,6 +18,7 @@ Number = int | Decimal
 
 SLICE = "_slice"
 _POSITION = "_position"
+_ALONE = "_alone"
 
 
 def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -30,10 +31,18 @@ def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], name: str, after: int = 0
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str,
+    after: int = 0,
+    without: DataFrame | None = None,
 ) -> DataFrame:
-    """Add the column ``name``, counting from ``after + 1`` without gaps in a unique ``order``."""
-    sliced, before = _slice_and_sum(rows, order, {"rows": F.lit(1)})
+    """Add the column ``name``, counting from ``after + 1`` without gaps in a unique ``order``.
+
+    ``without`` has the ``order`` columns of some of the rows, which are left out. It goes through
+    the same shuffle, where an anti join would need one more.
+    """
+    sliced, before = _store_and_sum(_sliced(rows, order, without), {"rows": F.lit(1)})
     # A monotonically increasing id has the row's place within its partition in the low 33 bits.
     in_slice = F.col(_POSITION).bitwiseAND(2**33 - 1)
     number = in_slice + _of_slice(before["rows"], "bigint") + (after + 1)
@@ -48,7 +57,7 @@ def running_totals(
     The amounts are integers or decimals without nulls. Their grand totals are returned too.
     """
     named = {name: F.col(name) for name in amounts}
-    sliced, before = _slice_and_sum(rows.withColumns(dict(amounts)), order, named)
+    sliced, before = _store_and_sum(_sliced(rows.withColumns(dict(amounts)), order), named)
     so_far = Window.partitionBy(SLICE).orderBy(_POSITION).rowsBetween(Window.unboundedPreceding, 0)
     in_slice = sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
     types = dict(in_slice.dtypes)
@@ -63,19 +72,26 @@ def highest_key(rows: DataFrame, key: str) -> int:
     return highest[key] if highest else 0
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumns(
+def _sliced(
+    rows: DataFrame, order: Sequence[Column | str], without: DataFrame | None = None
+) -> DataFrame:
+    if without is None:
+        ranges = rows.repartitionByRange(*order)
+    else:
+        both = rows.unionByName(without, allowMissingColumns=True).repartitionByRange(*order)
+        alone = F.count("*").over(Window.partitionBy(*order)) == 1
+        ranges = both.withColumn(_ALONE, alone).where(F.col(_ALONE)).drop(_ALONE)
+    return ranges.sortWithinPartitions(*order).withColumns(
         {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
     )
 
 
-def _slice_and_sum(
-    rows: DataFrame, order: Sequence[Column | str], amounts: Mapping[str, Column]
+def _store_and_sum(
+    sliced: DataFrame, amounts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, list[Number]]]:
     """The stored slices, and each amount's total before every slice and after the last."""
     sums = {name: F.zeroifnull(F.sum(amount)) for name, amount in amounts.items()}
-    sliced, whole = materialize_with(_sliced(rows, order), last_slice=F.max(SLICE), **sums)
+    sliced, whole = materialize_with(sliced, last_slice=F.max(SLICE), **sums)
     slices = range((whole["last_slice"] or 0) + 1)
     if len(slices) == 1:
         by_slice = {0: whole}

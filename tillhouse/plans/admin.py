@@ -1,49 +1,68 @@
 """Setting up and looking after a warehouse."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import utc_now
+from tillhouse.plans.load import rebuild_summary
 from tillhouse.quality.integrity import row_counts
 from tillhouse.schemas import WAREHOUSE_TABLES
-from tillhouse.scratch import new_folder
-from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables
+from tillhouse.scratch import new_folder, scratch_scope
+from tillhouse.sources.warehouse import Change, Snapshot, Warehouse, open_tables
 
 
-def reset_tables(warehouse: Warehouse) -> Snapshot:
-    """Publish seven empty, typed tables and nothing else, and make them available to SQL.
+def reset_tables(warehouse: Warehouse, database: str | None = None) -> Snapshot:
+    """Publish seven empty, typed tables and nothing else, and serve them as ``serve_tables`` does.
 
-    Streaming jobs start from their first file again.
+    ``database`` defaults to the one served so far, or else the session's current one. Streaming
+    jobs start from their first file again.
     """
     change = warehouse.begin()
     change.tables.clear()
     change.streams.clear()
     for name in WAREHOUSE_TABLES:
         change.clear(name)
-    published = change.publish()
-    published.register_views()
-    return published
+    change.database = database or change.database or warehouse.spark.catalog.currentDatabase()
+    return change.publish()
 
 
-def adopt_tables(warehouse: Warehouse, source: Snapshot, names: Iterable[str]) -> Snapshot:
-    """Take over tables from ``source``. Their files stay where they are and are only read."""
+def serve_tables(warehouse: Warehouse, database: str) -> Snapshot:
+    """From now on, keep a view of each table in ``database`` that follows every publication."""
     change = warehouse.begin()
-    for name in names:
-        change.adopt(name, *source.paths(name))
+    change.database = database
+    return change.publish()
+
+
+def adopt_tables(warehouse: Warehouse, source: Snapshot, names: Collection[str]) -> Snapshot:
+    """Take over tables from ``source``. Their files stay where they are and are only read.
+
+    A fact that comes without its summary is summarised.
+    """
+    change = _adopting(warehouse, source, names)
+    if "fact_sales" in names and "agg_sales_summary" not in names:
+        with scratch_scope(change.spark):
+            rebuild_summary(change, utc_now())
     return change.publish()
 
 
 def trial_warehouse(spark: SparkSession, location: str, *names: str) -> Warehouse:
-    """A warehouse that starts with the named tables of ``location`` and lasts for this application.
+    """A warehouse with just the named tables of ``location``, which lasts for this application.
 
     Jobs can be tried on it at full size without changing anything at ``location``.
     """
     warehouse = Warehouse(spark, new_folder(spark, "warehouse"))
-    adopt_tables(warehouse, open_tables(spark, location), names)
+    _adopting(warehouse, open_tables(spark, location), names).publish()
     return warehouse
 
 
+def trial_database() -> str:
+    """A new database name, so that a trial run replaces nobody's views."""
+    return f"trial_{uuid4().hex}"
+
+
 def describe_tables(tables: Snapshot) -> DataFrame:
     """One row per table and column, with its place, its type and the table's number of rows."""
     frames = dict(tables)
@@ -68,3 +87,10 @@ def compact(warehouse: Warehouse, name: str) -> int:
     change.note(name, **notes)
     change.publish()
     return rows
+
+
+def _adopting(warehouse: Warehouse, source: Snapshot, names: Collection[str]) -> Change:
+    change = warehouse.begin()
+    for name in names:
+        change.adopt(name, *source.paths(name))
+    return change

@@ -1,15 +1,12 @@
-"""Publishing what dashboards, the sales report and other databases read."""
-
-from collections.abc import Iterable
+"""Publishing what dashboards and the sales report read."""
 
 from tillhouse.operators.dimensions import DIMENSION_TABLES
 from tillhouse.operators.star import wide_lines
 from tillhouse.reports.dashboard import chart_datasets
 from tillhouse.reports.orders import daily_sketches
-from tillhouse.schemas import TABLES, Table
+from tillhouse.schemas import Table
 from tillhouse.scratch import scratch_scope
-from tillhouse.sources import jdbc
-from tillhouse.sources.warehouse import Snapshot, Warehouse
+from tillhouse.sources.warehouse import Warehouse
 
 
 def publish_extract(warehouse: Warehouse) -> int:
@@ -42,13 +39,3 @@ def publish_sketches(warehouse: Warehouse) -> int:
     rows = change.replace("daily_sketches", sketches)
     change.publish()
     return rows
-
-
-def copy_to_database(
-    tables: Snapshot, database: jdbc.Database, names: Iterable[str]
-) -> dict[str, int]:
-    """Replace the rows of the like-named database tables and return how many each holds."""
-    return {
-        name: jdbc.write_table(tables[name], database, name, *TABLES[name].constraints.primary_key)
-        for name in names
-    }

@@ -19,9 +19,9 @@ from tillhouse.operators.dimensions import (
     with_dimension_keys,
 )
 from tillhouse.operators.merge import upsert
-from tillhouse.operators.numbering import number_rows
+from tillhouse.operators.numbering import highest_key, number_rows
 from tillhouse.quality import constraints
-from tillhouse.schemas import TABLES
+from tillhouse.schemas import CELL_KEY, LINE_KEY, TABLES
 from tillhouse.scratch import materialize, scratch_scope
 from tillhouse.session import in_parallel
 from tillhouse.sources.warehouse import Change, Warehouse
@@ -58,8 +58,8 @@ def load_star(change: Change, load_time: datetime, merge: bool = False) -> LoadR
     """
     spark = change.spark
     with scratch_scope(spark):
-        cleaned = cleaning.clean(change["stg_sales"])
-        lines = materialize(cleaned) if merge else number_lines(cleaned)
+        staged = change["stg_sales"]
+        lines = materialize(cleaning.clean(staged)) if merge else number_lines(staged)
         loadable = lines.where(cleaning.is_loadable())
         rejected_rows, new_members = in_parallel(
             spark,
@@ -69,11 +69,15 @@ def load_star(change: Change, load_time: datetime, merge: bool = False) -> LoadR
             ],
         )
         fact = keyed_lines(change, loadable, load_time)
-        fact_rows = change.replace("fact_sales", _merged_fact(change, fact) if merge else fact)
+        if merge:
+            touched_days = _merge_fact(change, fact)
+            fact_rows = change["fact_sales"].count()
+        else:
+            touched_days, fact_rows = None, change.replace("fact_sales", by_date(fact))
         summary_rows, _, _ = in_parallel(
             spark,
             [
-                partial(rebuild_summary, change, load_time),
+                partial(rebuild_summary, change, load_time, touched_days),
                 partial(check_keys, change, ["fact_sales", *DIMENSION_TABLES]),
                 partial(check_foreign_keys, change, load_time),
             ],
@@ -84,12 +88,21 @@ def load_star(change: Change, load_time: datetime, merge: bool = False) -> LoadR
     return report
 
 
-def number_lines(cleaned: DataFrame, after: int = 0) -> DataFrame:
+def number_lines(staged: DataFrame, after: int = 0) -> DataFrame:
     """Store the cleaned lines, numbering the loadable ones as ``sale_sk`` in staging order.
 
-    The others sort last and so leave no gaps. Every later step reads this one copy.
+    The others sort last and so leave no gaps. Copies are found from the keys alone, so whole rows
+    are shuffled just once. Every later step reads this one table.
     """
-    return number_rows(cleaned, [~cleaning.is_loadable(), "row_id"], "sale_sk", after)
+    order = ["rejected", "row_id"]
+    lines = cleaning.valid_rows(staged).withColumn("rejected", ~cleaning.is_loadable())
+    copies = cleaning.later_copies(lines.select(*LINE_KEY, *order)).select(*order)
+    return number_rows(cleaning.completed(lines), order, "sale_sk", after, copies).drop("rejected")
+
+
+def by_date(fact: DataFrame) -> DataFrame:
+    """Give each task a narrow range of days, so that a date filter skips most of the files."""
+    return fact.repartitionByRange("order_date", "sale_sk")
 
 
 def extend_dimension(
@@ -111,10 +124,23 @@ def keyed_lines(change: Change, lines: DataFrame, load_time: datetime) -> DataFr
     return with_dimension_keys(lines, change).withColumn("loaded_at", audit_time(load_time))
 
 
-def rebuild_summary(change: Change, load_time: datetime) -> int:
-    """Replace the summary with that of the present fact and return its number of rows."""
-    cells = summary.summarize(change["fact_sales"], change["dim_region"], change["dim_product"])
+def rebuild_summary(change: Change, load_time: datetime, days: DataFrame | None = None) -> int:
+    """Replace the summary with that of the present fact and return its number of rows.
+
+    If the fact has changed only on these ``days`` since the last rebuild, only they are read.
+    """
+    fact, stored = change["fact_sales"], change["agg_sales_summary"]
+    stored = stored.select(*CELL_KEY, *summary.MEASURES)
+    if days is not None and change.notes("agg_sales_summary").get("made_from") == "fact_sales":
+        listed = [row.order_date for row in days.dropna().distinct().collect()]
+        in_years = F.col("order_year").isin({day.year for day in listed})
+        fact = fact.where(in_years & F.col("order_date").isin(listed))
+        unchanged = stored.where(~F.col("agg_date").isin(listed))
+    else:
+        unchanged = stored.limit(0)
+    cells = summary.summarize(fact, change["dim_region"], change["dim_product"]).union(unchanged)
     rows = change.replace("agg_sales_summary", summary.summary_rows(cells, load_time))
+    change.note("agg_sales_summary", made_from="fact_sales")
     log.info("The summary has %d rows", rows)
     return rows
 
@@ -147,13 +173,23 @@ def check_foreign_keys(change: Change, load_time: datetime) -> None:
     constraints.require_none(constraints.broken_foreign_keys(loaded, "fact_sales", parents))
 
 
-def _merged_fact(change: Change, incoming: DataFrame) -> DataFrame:
-    # A fact that was adopted from elsewhere may lack the derived columns.
-    stored = cleaning.with_profit_margin(cleaning.with_order_period(change["fact_sales"]))
-    return upsert(
-        stored,
+def _merge_fact(change: Change, incoming: DataFrame) -> DataFrame:
+    """Upsert lines into the fact and return the order dates on which it changed.
+
+    Only the years that hold a restated line are written again; new lines are appended.
+    """
+    line = ["order_id", "product_sk"]
+    stored, incoming = change["fact_sales"], materialize(incoming)
+    restated = materialize(stored.join(incoming, line, "left_semi").select("order_date").distinct())
+    years = [year for (year,) in restated.select(F.year("order_date")).distinct().collect()]
+    merged = upsert(
+        change.take_partitions("fact_sales", years),
         incoming,
-        match_on=["order_id", "product_sk"],
+        match_on=line,
         surrogate_key="sale_sk",
         order=["row_id"],
+        last_key=highest_key(stored, "sale_sk"),
     )
+    change.append("fact_sales", by_date(merged))
+    change.note("fact_sales", last_sale_sk=None, last_row_id=None)
+    return restated.union(incoming.select("order_date"))

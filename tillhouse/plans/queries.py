@@ -14,19 +14,38 @@ from tillhouse.operators.dimensions import DIMENSION_TABLES, DateDimension, Dime
 from tillhouse.operators.merge import upsert
 from tillhouse.operators.numbering import highest_key
 from tillhouse.operators.star import with_product
-from tillhouse.plans import exports, history, ingest, load
+from tillhouse.plans import admin, exports, history, ingest, load
 from tillhouse.plans.admin import trial_warehouse
+from tillhouse.plans.consolidate import NAMED_DIMENSIONS, consolidate
+from tillhouse.plans.database import copy_star
 from tillhouse.plans.refresh import RefreshOptions
 from tillhouse.reports.orders import roll_up_sketches
 from tillhouse.schemas import LINE_KEY, ORDER_COLUMNS
+from tillhouse.scratch import new_folder
 from tillhouse.sources import jdbc
-from tillhouse.sources.warehouse import read_table
+from tillhouse.sources.warehouse import open_tables, read_table
 
 # Somebody is waiting for a trial run, so a failed stage is tried again at once.
 TRIAL_OPTIONS = RefreshOptions(retry_delay_seconds=0)
 
 _SUMMARY_INPUTS = ("fact_sales", "dim_region", "dim_product")
 
+# What a dashboard asks, knowing nothing but the names of the tables.
+_DASHBOARD = """
+SELECT 'daily' AS statement, agg_date, region AS label, total_sales AS revenue,
+    total_profit AS profit, CAST(NULL AS bigint) AS orders
+FROM agg_sales_summary
+UNION ALL
+SELECT 'categories', NULL, category, CAST(sum(CAST(total_sales AS decimal(24, 4))) AS double),
+    NULL, NULL
+FROM agg_sales_summary GROUP BY category
+UNION ALL (
+    SELECT 'customers', NULL, customer_id,
+        CAST(sum(CAST(sales AS decimal(24, 4))) AS double) AS revenue, NULL, count(*)
+    FROM fact_sales JOIN dim_customer USING (customer_sk)
+    GROUP BY customer_id ORDER BY revenue DESC, customer_id LIMIT 20
+)"""
+
 
 def staging_load(spark: SparkSession, location: str) -> DataFrame:
     """Staging after its rows were replaced with the sound records of the feed."""
@@ -176,6 +195,53 @@ def fact_roundtrip(
     return jdbc.read_table(spark, database, "trial_fact_sales", "sale_sk")
 
 
+def database_export_job(
+    spark: SparkSession, location: str, database: jdbc.Database | None = None
+) -> DataFrame:
+    """The fact with its members' names, as a keyed database returns it after two copies."""
+    database = database or jdbc.session_database(spark)
+    source = trial_warehouse(spark, location, "fact_sales", *DIMENSION_TABLES).begin()
+    source.adopt("agg_sales_summary", *open_tables(spark, location).paths("prior_summary"))
+    for _ in range(2):
+        copy_star(source, database, prefix="trial_")
+    lines = jdbc.read_table(spark, database, "trial_fact_sales", "sale_sk")
+    for table, key in zip(DIMENSION_TABLES, dimensions.FOREIGN_KEYS, strict=True):
+        lines = lines.join(jdbc.read_table(spark, database, f"trial_{table}", key), key, "left")
+    return lines.select(
+        *("sale_sk", "order_id", *dimensions.FOREIGN_KEYS, "order_date", "ship_date"),
+        *("sales", "quantity", "discount", "profit"),
+        *("customer_id", "product_id", "category", "sub_category", "region", "state", "full_date"),
+    )
+
+
+def dimension_consolidation_job(spark: SparkSession, location: str) -> DataFrame:
+    """The fact after twin members were merged; ``rekeyed`` marks the lines that moved."""
+    keys = [dimension.surrogate_key for dimension in NAMED_DIMENSIONS]
+    tables = [dimension.table for dimension in NAMED_DIMENSIONS]
+    warehouse = trial_warehouse(spark, location, "fact_sales", *tables)
+    before = warehouse.snapshot()["fact_sales"].select("sale_sk", F.struct(*keys).alias("before"))
+    consolidate(warehouse)
+    lines = warehouse.snapshot()["fact_sales"].join(before, "sale_sk")
+    rekeyed = (F.struct(*keys) != F.col("before")).alias("rekeyed")
+    return lines.select("sale_sk", "order_id", *keys, "order_date", "sales", "profit", rekeyed)
+
+
+def sql_serving_job(spark: SparkSession, location: str) -> DataFrame:
+    """What another session's dashboard statements return before and after staging is loaded."""
+    warehouse, database = trial_warehouse(spark, location), admin.trial_database()
+    given = ("stg_sales", "fact_sales", *DIMENSION_TABLES)
+    admin.adopt_tables(warehouse, open_tables(spark, location), given)
+    admin.serve_tables(warehouse, database)
+    reader, answers = spark.newSession(), new_folder(spark, "answers")
+    reader.catalog.setCurrentDatabase(database)
+    reader.sql(_DASHBOARD).write.parquet(f"{answers}/phase=stored")
+    load.load_warehouse(warehouse)
+    reader.sql(_DASHBOARD).write.parquet(f"{answers}/phase=loaded")
+    spark.sql(f"DROP DATABASE {database} CASCADE")
+    both = spark.read.parquet(answers)
+    return both.select("phase", *both.drop("phase").columns)
+
+
 def _extended(
     spark: SparkSession, location: str, dimension: Dimension | DateDimension
 ) -> DataFrame:

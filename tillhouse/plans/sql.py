@@ -163,3 +163,52 @@ SELECT * EXCLUDE (ingested_at) REPLACE (CASE WHEN NOT isnan(discount) THEN disco
 FROM stg_sales"""
 
 FACT_FROM_DATABASE = "SELECT * EXCLUDE (ship_date, loaded_at) FROM fact_sales"
+
+KEYED_FACT_FROM_DATABASE = """
+SELECT sale_sk, order_id, c.customer_sk, p.product_sk, r.heir AS region_sk, d.date_sk,
+    order_date, ship_date, sales, quantity, discount, profit,
+    customer_id, product_id, category, sub_category, region, state, full_date
+FROM fact_sales f
+LEFT JOIN dim_customer c ON c.customer_sk = f.customer_sk
+LEFT JOIN dim_product p ON p.product_sk = f.product_sk
+LEFT JOIN dim_date d ON d.date_sk = f.date_sk
+LEFT JOIN (
+    SELECT *, if(state IS NULL, region_sk, max(region_sk) OVER (PARTITION BY region, state)) AS heir
+    FROM dim_region
+) r ON r.region_sk = f.region_sk"""
+
+
+def _survivors(table: str, key: str, *names: str) -> str:
+    spelling = ", ".join(f"lower(trim({name}, ' '))" for name in names)
+    return f"(SELECT {key}, min({key}) OVER (PARTITION BY {spelling}) AS kept FROM {table})"
+
+
+CONSOLIDATED_FACT = f"""
+SELECT sale_sk, order_id, coalesce(c.kept, f.customer_sk) AS customer_sk,
+    coalesce(p.kept, f.product_sk) AS product_sk, coalesce(r.kept, f.region_sk) AS region_sk,
+    order_date, sales, profit,
+    (c.kept < f.customer_sk OR p.kept < f.product_sk OR r.kept < f.region_sk) IS TRUE AS rekeyed
+FROM fact_sales f
+LEFT JOIN {_survivors("dim_customer", "customer_sk", "customer_id")} c USING (customer_sk)
+LEFT JOIN {_survivors("dim_product", "product_sk", "product_id")} p USING (product_sk)
+LEFT JOIN {_survivors("dim_region", "region_sk", "region", "state")} r USING (region_sk)"""
+
+
+def _dashboard(phase: str, cells: str, lines: str) -> str:
+    return f"""(
+    WITH cells AS ({cells})
+    SELECT '{phase}' AS phase, 'daily' AS statement, agg_date, region AS label,
+        total_sales AS revenue, total_profit AS profit, NULL::BIGINT AS orders
+    FROM cells
+    UNION ALL SELECT '{phase}', 'categories', NULL, category, {total("total_sales")}, NULL, NULL
+    FROM cells GROUP BY category
+    UNION ALL (
+        SELECT '{phase}', 'customers', NULL, customer_id, {total("sales")} AS spent, NULL, count(*)
+        FROM {lines} WHERE customer_id IS NOT NULL
+        GROUP BY customer_id ORDER BY spent DESC, customer_id LIMIT 20
+    ))"""
+
+
+SERVED_DASHBOARD = f"""
+{_dashboard("stored", f"FROM {FACT_CELLS}", "fact_sales JOIN dim_customer USING (customer_sk)")}
+UNION ALL {_dashboard("loaded", summary_after_load(LOADABLE_LINES), LOADABLE_LINES)}"""

@@ -5,6 +5,7 @@ tables have the same shape, so they are all counted in a single shuffle.
 """
 
 from collections.abc import Mapping
+from dataclasses import replace
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -39,18 +40,26 @@ def broken_rules(
 
     A new row may clash with a stored one, but faults among the stored rows alone do not count.
     """
-    claims = [
-        _claims(rows, name, constraints[name], F.lit(is_new).alias("is_new"))
-        for is_new, tables in ((True, new_rows), (False, stored_rows or {}))
-        for name, rows in tables.items()
-    ]
-    counted = (
-        reduce(DataFrame.union, claims)
-        .groupBy(*_CLAIM)
-        .agg(F.count("*").alias("count"), F.count_if("is_new").alias("new"))
-    )
-    overdrawn = counted.where((F.col("count") > F.col("allowed")) & (F.col("new") > 0))
-    return overdrawn.groupBy("table_name", "constraint_name").agg(F.sum("new").alias("cases"))
+    names, claims, numbers = list(new_rows), [], []
+    for is_new, tables in ((True, new_rows), (False, stored_rows or {})):
+        for name, rows in tables.items():
+            rules, tag = constraints[name], F.lit(is_new).alias("is_new")
+            key = rules.primary_key
+            # A surrogate key, which every row has, is shuffled as a bare number.
+            if [dict(rows.dtypes)[column] for column in key] == ["bigint"]:
+                numbers.append(rows.dropna(subset=key).select(F.lit(names.index(name)), *key, tag))
+                rules = replace(rules, primary_key=(), not_null=key + rules.not_null)
+            claims.append(_claims(rows, name, rules, tag))
+    tallies = [F.count("*").alias("count"), F.count_if("is_new").alias("new")]
+    counted = reduce(DataFrame.union, claims).groupBy(*_CLAIM).agg(*tallies)
+    overdrawn = counted.where("count > allowed").select("table_name", "constraint_name", "new")
+    if numbers:
+        keys = reduce(DataFrame.union, numbers).toDF("table", "key", "is_new")
+        repeated = keys.groupBy("table", "key").agg(*tallies).where("count > 1")
+        table_name = F.lit(names)[F.col("table")]
+        overdrawn = overdrawn.union(repeated.select(table_name, F.lit("primary_key"), "new"))
+    per_rule = overdrawn.where("new > 0").groupBy("table_name", "constraint_name")
+    return per_rule.agg(F.sum("new").alias("cases"))
 
 
 def unknown_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

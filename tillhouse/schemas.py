@@ -1,7 +1,9 @@
 """Columns, keys and file layout of the declared tables."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+
+from tillhouse.functions.money import line_margin_sql
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class Table:
     """A table's columns with their Spark SQL types, its rules, and how its files are laid out.
 
     With ``newest_by``, appended rows supersede all earlier rows that agree in those columns. That
-    lets a stream change a few keys of a large table without rewriting it.
+    lets a stream change a few keys of a large table without rewriting it. ``derived`` has the SQL
+    of columns that follow from the others, and that adopted files therefore need not hold.
     """
 
     columns: Mapping[str, str]
@@ -35,6 +38,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     newest_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -143,6 +147,11 @@ WAREHOUSE_TABLES = {
         Constraints(primary_key=("sale_sk",), not_null=("order_id",)),
         partition_by=("order_year",),
         sort_by=("order_date",),
+        derived={
+            "profit_margin": line_margin_sql("profit", "sales"),
+            "order_month": "month(order_date)",
+            "order_year": "year(order_date)",
+        },
     ),
     "agg_sales_summary": Table(
         {

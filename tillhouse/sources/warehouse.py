@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import MissingTableError
 from tillhouse.schemas import TABLES, WAREHOUSE_TABLES, Table, ddl
-from tillhouse.sources import files
+from tillhouse.sources import catalog, files
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class Stored:
     """Where the rows of one table lie.
 
-    ``writes`` are folders inside the warehouse and ``adopted`` are Parquet paths outside it.
-    ``notes`` are what jobs remember about these rows; they go when the rows are replaced.
+    ``writes`` are folders inside the warehouse, each a whole write or one partition of it.
+    ``adopted`` are Parquet paths outside it. ``notes`` are what jobs remember about these rows;
+    they go when the rows are replaced.
     """
 
     columns: Mapping[str, str]
@@ -47,6 +50,7 @@ class Snapshot(Mapping[str, DataFrame]):
     """The tables as of one version. ``snapshot["fact_sales"]`` is a DataFrame.
 
     ``streams`` says how far each streaming job had come when the version was published.
+    ``database`` is the one in Spark's catalog whose views follow the newest version, if any.
     """
 
     def __init__(
@@ -56,12 +60,14 @@ class Snapshot(Mapping[str, DataFrame]):
         version: int,
         tables: Mapping[str, Stored],
         streams: Mapping[str, Any] | None = None,
+        database: str | None = None,
     ):
         self.spark = spark
         self.root = root
         self.version = version
         self.tables = dict(tables)
         self.streams = dict(streams or {})
+        self.database = database
 
     def __contains__(self, name: object) -> bool:
         return name in self.tables
@@ -94,7 +100,7 @@ class Snapshot(Mapping[str, DataFrame]):
         return [*stored.adopted, *(self._folder(name, write) for write in stored.writes)]
 
     def register_views(self) -> None:
-        """Make every table available to ``spark.sql`` under its name."""
+        """Make every table of this one version available to this session's ``spark.sql``."""
         for name, rows in self.items():
             rows.createOrReplaceTempView(name)
 
@@ -109,6 +115,9 @@ class Snapshot(Mapping[str, DataFrame]):
     def _read(self, name: str, stored: Stored) -> DataFrame:
         schema = ddl(stored.columns)
         parts = [self.spark.read.schema(schema).parquet(path) for path in stored.adopted]
+        if parts and TABLES[name].derived:
+            derived = {column: F.expr(sql) for column, sql in TABLES[name].derived.items()}
+            parts = [part.withColumns(derived) for part in parts]
         if stored.writes:
             reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
             rows = reader.parquet(*(self._folder(name, write) for write in stored.writes))
@@ -131,7 +140,9 @@ class Change(Snapshot):
     """
 
     def __init__(self, base: Snapshot):
-        super().__init__(base.spark, base.root, base.version + 1, base.tables, base.streams)
+        super().__init__(
+            base.spark, base.root, base.version + 1, base.tables, base.streams, base.database
+        )
         self._own_writes: set[str] = set()
 
     def replace(self, name: str, rows: DataFrame, layout: Table | None = None) -> int:
@@ -149,11 +160,41 @@ class Change(Snapshot):
     def adopt(self, name: str, *paths: str) -> None:
         """Make existing Parquet data a declared table, without copying or ever changing it.
 
-        Declared columns that the files lack are read as null.
+        Derived columns are computed on reading, and others that the files lack are null.
         """
         qualified = [files.locate(self.spark, path)[1].toString() for path in paths]
         self.tables[name] = Stored(TABLES[name].columns, adopted=qualified)
 
+    def take_partitions(self, name: str, values: Sequence[int | None]) -> DataFrame:
+        """Take the partitions of these values out of a table, and return their rows for rewriting.
+
+        Adopted data has no partitions, so a path that holds one of the values is taken whole.
+        """
+        stored, (column,) = self._stored(name), TABLES[name].partition_by
+        wanted = {f"{column}={_NULL_PARTITION if value is None else value}" for value in values}
+        partitions = [write for write in stored.writes if "/" in write] + [
+            f"{write}/{partition}"
+            for write in stored.writes
+            for partition in files.list_names(self.spark, self._folder(name, write))
+            if partition.startswith(f"{column}=")
+        ]
+        is_wanted = F.coalesce(F.col(column).isin(values), F.isnull(column) & (None in values))
+        adopted = {
+            path: self._read(name, Stored(stored.columns, adopted=[path]))
+            for path in stored.adopted
+        }
+        taken = replace(
+            stored,
+            writes=[folder for folder in partitions if folder.split("/")[1] in wanted],
+            adopted=[path for path, rows in adopted.items() if not rows.where(is_wanted).isEmpty()],
+        )
+        self.tables[name] = replace(
+            stored,
+            writes=[folder for folder in partitions if folder not in taken.writes],
+            adopted=[path for path in adopted if path not in taken.adopted],
+        )
+        return self._read(name, taken)
+
     def note(self, name: str, **notes: Any) -> None:
         """Remember JSON values about a table's present rows."""
         self.tables[name] = replace(self._stored(name), notes={**self.notes(name), **notes})
@@ -173,9 +214,15 @@ class Change(Snapshot):
     def publish(self) -> Snapshot:
         """Show all writes to readers at once."""
         tables = {name: asdict(stored) for name, stored in self.tables.items()}
-        listing = json.dumps({"tables": tables, "streams": self.streams}, indent=1)
-        files.create_text(self.spark, _version_file(self.root, self.version), listing)
-        return Snapshot(self.spark, self.root, self.version, self.tables, self.streams)
+        listing = {"tables": tables, "streams": self.streams, "database": self.database}
+        version_file = _version_file(self.root, self.version)
+        files.create_text(self.spark, version_file, json.dumps(listing, indent=1))
+        if self.database:
+            paths = {name: self.paths(name) for name in WAREHOUSE_TABLES}
+            catalog.point_views(self.spark, self.database, f"{self.root}/_catalog", paths)
+        return Snapshot(
+            self.spark, self.root, self.version, self.tables, self.streams, self.database
+        )
 
     def _write(self, name: str, rows: DataFrame, layout: Table | None, onto: Stored | None) -> int:
         layout = layout or TABLES.get(name) or Table(dict(rows.dtypes))
@@ -208,7 +255,8 @@ class Warehouse:
             return Snapshot(self.spark, self.root, version, tables)
         listing = json.loads(files.read_text(self.spark, _version_file(self.root, version)))
         tables = {name: Stored(**stored) for name, stored in listing["tables"].items()}
-        return Snapshot(self.spark, self.root, version, tables, listing["streams"])
+        streams, database = listing["streams"], listing.get("database")
+        return Snapshot(self.spark, self.root, version, tables, streams, database)
 
     def begin(self) -> Change:
         """Start a change on top of the newest version."""
@@ -236,6 +284,7 @@ class Warehouse:
         latest = self.latest_version()
         kept = (self.snapshot(version) for version in range(1, latest + 1)[-keep_versions:])
         in_use = {path for tables in kept for name in tables for path in tables.paths(name)}
+        in_use |= {path.rpartition("/")[0] for path in in_use}
         finished = (
             f"{self.root}/{table}/{write}"
             for table in files.list_names(self.spark, self.root)
