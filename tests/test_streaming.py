@@ -1,5 +1,6 @@
 """Streams must end in the batch result, whatever the batches and wherever they are stopped."""
 
+import os
 from random import Random
 from shutil import copytree, ignore_patterns
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward_tables
 from tests.comparison import assert_matches_sql
-from tests.rows import arrow_table, day, frame, staged_row, values
+from tests.rows import arrow_table, day, fact_rows, frame, staged_row, values, write_tables
 from tillhouse.operators.coercion import NUMBER_COLUMNS
 from tillhouse.operators.dimensions import DIMENSION_TABLES, FOREIGN_KEYS
 from tillhouse.operators.sql import REJECTED_LINES
@@ -19,7 +20,7 @@ from tillhouse.plans.load import load_warehouse
 from tillhouse.plans.sql import LOADED_FACT, QUARANTINED_RECORDS
 from tillhouse.schemas import LINE_KEY, Table
 from tillhouse.sources.warehouse import Change, Warehouse, open_tables
-from tillhouse.streaming import monitors, sql, staging, star
+from tillhouse.streaming import monitors, queries, sql, staging, star
 from tillhouse.streaming.runner import await_all, file_stream, supersede
 
 
@@ -106,6 +107,51 @@ def test_the_stream_takes_over_from_a_daily_load(spark, warehouse, tmp_path):
     assert values(tables["agg_sales_summary"], "total_sales", "total_orders") == [(20.0, 1)]
 
 
+@pytest.mark.parametrize("batch_bytes", [1, 2**30])
+def test_the_first_row_wins_at_any_batch_size(spark, tmp_path, configure, batch_bytes):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    location = write_tables(tmp_path, **dict.fromkeys(DIMENSION_TABLES, []))
+    (folder := tmp_path / "stg_sales.parquet").mkdir()
+    for row_id, sales, modified in [(1, 10.0, 2_000_000), (2, 99.0, 1_999_000)]:
+        rows = [staged_row(row_id, order_id="O1", sales=sales)]
+        pq.write_table(arrow_table("stg_sales", rows), file := folder / f"{row_id}.parquet")
+        os.utime(file, (modified, modified))
+    summary = queries.stream_warehouse_load(spark, location, batch_bytes)
+    assert values(summary, "total_sales") == [(10.0,)]
+
+
+def test_a_batch_that_reaches_back_stops_the_load(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "stg_sales")
+    inbox.deliver([staged_row(2)])
+    star.start_warehouse_load(inbox.stream, warehouse).awaitTermination()
+    inbox.deliver([staged_row(1), staged_row(3)])
+    with pytest.raises(StreamingQueryException, match="Row 1 arrived after row 2"):
+        star.start_warehouse_load(inbox.stream, warehouse).awaitTermination()
+    assert values(warehouse.snapshot()["fact_sales"], "order_id") == [("O2",)]
+
+
+def test_the_streamed_summary_builds_on_each_daily_load(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "fact_sales")
+    for loaded in (100.0, 700.0):
+        change = warehouse.begin()
+        change.replace("stg_sales", frame(spark, "stg_sales", [staged_row(1, sales=loaded)]))
+        change.publish()
+        load_warehouse(warehouse)
+        inbox.deliver(fact_rows([{"order_date": day(1), "sales": 5.0}]))
+        star.start_summary(inbox.stream, warehouse).awaitTermination()
+        summary = warehouse.snapshot()["agg_sales_summary"]
+        assert values(summary, "agg_date", "total_sales") == [(day(0), loaded), (day(1), 5.0)]
+
+
+def test_state_is_kept_off_the_heap_in_any_session(spark, warehouse, tmp_path):
+    inbox = Inbox(spark, tmp_path, "stg_sales")
+    inbox.deliver([staged_row(1)])
+    job = staging.start_dedup(inbox.stream, warehouse)
+    job.awaitTermination()
+    assert "rocksdbPutCount" in job.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_summary_cells_are_updated_in_place(run_with_crashes, awkward):
     first, last = run_with_crashes(star.start_summary, "fact_sales")
     assert_matches_sql(cells(last), awkward, sql.SUMMARY_OF_FACT)

@@ -16,11 +16,6 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot key of a join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams keep state per order line, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The JVM only interprets longer methods, and parsing with many date formats would make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One load generates more classes than the default cache holds, so each would compile anew.

@@ -19,7 +19,7 @@ from tillhouse.schemas import CELL_KEY, LINE_KEY, ddl
 from tillhouse.scratch import new_folder
 from tillhouse.sources.warehouse import Snapshot, Warehouse, open_tables, read_table
 from tillhouse.streaming import monitors, staging, star
-from tillhouse.streaming.runner import await_all, table_stream
+from tillhouse.streaming.runner import BATCH_BYTES, await_all, ordered_stream, table_stream
 
 
 def stream_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -77,11 +77,12 @@ def stream_summary_upsert(spark: SparkSession, location: str) -> DataFrame:
     return tables["agg_sales_summary"].select(*CELL_KEY, *MEASURES)
 
 
-def stream_warehouse_load(spark: SparkSession, location: str) -> DataFrame:
-    """The summary after all staged rows were loaded on top of the stored dimensions."""
+def stream_warehouse_load(
+    spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The summary after all staged rows were loaded, in order, on top of the stored dimensions."""
     warehouse = trial_warehouse(spark, location, *DIMENSION_TABLES)
-    # The ages of a stored table's files say nothing about row_id order, so they form one batch.
-    staged = table_stream(open_tables(spark, location), "stg_sales", batch_bytes=None)
+    staged = ordered_stream(open_tables(spark, location), "stg_sales", "row_id", batch_bytes)
     star.start_warehouse_load(staged, warehouse).awaitTermination()
     return warehouse.snapshot()["agg_sales_summary"].select(*CELL_KEY, *MEASURES)
 

@@ -6,6 +6,7 @@ tables that they belong to.
 """
 
 import re
+import time
 from collections.abc import Callable, Sequence
 from functools import reduce
 from uuid import uuid4
@@ -15,35 +16,62 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.schemas import TABLES, Table
 from tillhouse.scratch import new_folder, scratch_scope
+from tillhouse.session import configured
 from tillhouse.sources import files
 from tillhouse.sources.warehouse import Change, Snapshot, Warehouse
 
 BATCH_BYTES = 64 * 2**30
 
+# Streams keep state per order line, which outgrows the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def file_stream(
-    spark: SparkSession, path: str, table: str, batch_bytes: int | None = BATCH_BYTES
+    spark: SparkSession, path: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Parquet files as they appear at ``path``, with the declared schema of ``table``.
 
-    Files are taken oldest first, up to ``batch_bytes`` a batch; with None, all that are there.
+    Files are taken oldest first, up to ``batch_bytes`` a batch.
     """
     files.require(spark, path)
     file_system, located = files.locate(spark, path)
     if file_system.isFile(located):
         # The file source refuses the name of a single file, but takes a pattern that matches it.
         path = re.sub(r"[^/]+$", r"{\g<0>}", str(path))
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(TABLES[table].ddl).options(**limit).parquet(str(path))
+    reader = spark.readStream.schema(TABLES[table].ddl).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(str(path))
 
 
-def table_stream(tables: Snapshot, name: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
-    """All rows of a stored table as a stream."""
+def table_stream(tables: Snapshot, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """All rows of a stored table as a stream, in no particular order."""
     paths = tables.paths(name) or [new_folder(tables.spark, "empty")]
     parts = (file_stream(tables.spark, path, name, batch_bytes) for path in paths)
     return reduce(DataFrame.union, (part.select(*TABLES[name].columns) for part in parts))
 
 
+def ordered_stream(
+    tables: Snapshot, name: str, order: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """All rows of a stored table as a stream whose batches ascend in the unique column ``order``.
+
+    The table's own files may hold any rows, so it is copied into files of consecutive ranges, and
+    these are dated in that order.
+    """
+    folder = f"{new_folder(tables.spark, 'ordered')}/{name}"
+    files.write_parquet(tables[name].repartitionByRange(order), folder)
+    file_system, path = files.locate(tables.spark, folder)
+    parts = [part for part in files.list_names(tables.spark, folder) if part.startswith("part-")]
+    now = time.time_ns() // 10**6
+    for age, part in enumerate(sorted(parts, key=lambda part: -int(part.split("-")[1]))):
+        file_system.setTimes(path.suffix(f"/{part}"), now - 10 * age, -1)
+    return file_stream(tables.spark, folder, name, batch_bytes)
+
+
 def append_to_folder(rows: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder, whose own log hides files of unfinished batches."""
     writer = rows.writeStream.format("parquet").option("path", folder)
@@ -83,7 +111,10 @@ def publish_batches(
         change.publish()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
-    return _start(writer, folder, interval)
+    spark = stream.sparkSession
+    unset = {key: value for key, value in _STATE_ON_DISK.items() if not spark.conf.get(key, None)}
+    with configured(spark, unset):
+        return _start(writer, folder, interval)
 
 
 def supersede(

@@ -23,6 +23,11 @@ SUMMARY_TOTALS = Table({**_CELL, **_SUMS, "version": "bigint"})
 SUMMARY_ORDERS = Table({**_CELL, "order_id": "string", "month": "int"}, partition_by=("month",))
 
 
+def has_totals(change: Change) -> bool:
+    """Whether the summary still follows from the totals. Any other job's write of it ends that."""
+    return change.notes("agg_sales_summary").get("made_from") == "summary_totals"
+
+
 def reset_totals(change: Change) -> None:
     """Start from a summary that has counted no line."""
     change.clear("summary_totals", SUMMARY_TOTALS)
@@ -56,6 +61,7 @@ def add_lines(change: Change, fact: DataFrame, load_time: datetime) -> None:
     change.replace(
         "agg_sales_summary", summary.upsert_cells(change["agg_sales_summary"], cells, load_time)
     )
+    change.note("agg_sales_summary", made_from="summary_totals")
 
 
 def _uncounted(orders: DataFrame, counted: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.errors import OutOfOrderError
 from tillhouse.functions.dates import utc_now
 from tillhouse.operators import cleaning
 from tillhouse.operators.dimensions import CUSTOMER, PRODUCT
@@ -34,11 +35,12 @@ def start_customer_dimension(
 def start_summary(
     fact: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``agg_sales_summary`` equal to the summary of all ``fact`` lines that have arrived."""
+    """Keep ``agg_sales_summary`` equal to the summary of the stored fact and all arrived lines."""
 
     def add_lines(change: Change, batch: DataFrame) -> None:
-        if "summary_totals" not in change:
+        if not running_summary.has_totals(change):
             running_summary.reset_totals(change)
+            batch = batch.unionByName(change["fact_sales"])
         running_summary.add_lines(change, batch, utc_now())
 
     return publish_batches(fact, warehouse, "agg_sales_summary", add_lines, "append", interval)
@@ -49,8 +51,10 @@ def start_warehouse_load(
 ) -> StreamingQuery:
     """Load staged rows into the dimensions, the fact and the summary as they arrive.
 
-    An order line is loaded or rejected once, and later copies are discarded. If batches come in
-    ``row_id`` order, the warehouse is the same as after one load of all the rows.
+    An order line is loaded or rejected once, and later copies are discarded. Batches must ascend
+    in ``row_id``; the warehouse is then the same as after one load of all the rows. A batch that
+    reaches back could hold the true first copy of a loaded line, so it stops the job with
+    ``OutOfOrderError`` and is not published.
     """
     return publish_batches(staged, warehouse, "fact_sales", _load_batch, "append", interval)
 
@@ -59,14 +63,15 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
     load_time = utc_now()
     if "rejected_lines" not in change:
         change.clear("rejected_lines")
-    # The note is absent at the first batch, and after a daily load has replaced the fact.
+    # The notes are absent at the first batch, and after a daily load has replaced the fact.
     last_key = change.notes("fact_sales").get("last_sale_sk")
-    takes_over = last_key is None
+    last_row = _last_row_id(batch, change.notes("fact_sales").get("last_row_id"))
+    takes_over = last_key is None or not running_summary.has_totals(change)
     if takes_over:
         last_key = highest_key(change["fact_sales"], "sale_sk")
         running_summary.reset_totals(change)
 
-    lines = load.number_lines(_unseen(change, cleaning.clean(batch)), last_key)
+    lines = load.number_lines(_unseen(change, batch), last_key)
     loadable = lines.where(cleaning.is_loadable())
     in_parallel(
         change.spark,
@@ -75,12 +80,22 @@ def _load_batch(change: Change, batch: DataFrame) -> None:
             partial(load.extend_dimensions, change, loadable, load_time),
         ],
     )
-    added = change.append("fact_sales", load.keyed_lines(change, loadable, load_time))
-    change.note("fact_sales", last_sale_sk=last_key + added)
+    added = change.append("fact_sales", load.by_date(load.keyed_lines(change, loadable, load_time)))
+    change.note("fact_sales", last_sale_sk=last_key + added, last_row_id=last_row)
     uncounted = change["fact_sales"] if takes_over else change.added("fact_sales")
     running_summary.add_lines(change, uncounted, load_time)
 
 
+def _last_row_id(batch: DataFrame, loaded_through: int | None) -> int | None:
+    """The highest row id after this batch, which must begin above ``loaded_through``."""
+    first, last = batch.agg(F.min("row_id"), F.max("row_id")).first()
+    if first is None:
+        return loaded_through
+    if loaded_through is not None and first <= loaded_through:
+        raise OutOfOrderError(f"Row {first} arrived after row {loaded_through} had been loaded")
+    return last
+
+
 def _unseen(change: Change, lines: DataFrame) -> DataFrame:
     """The lines that no earlier batch loaded or rejected.
 
@@ -93,4 +108,4 @@ def _unseen(change: Change, lines: DataFrame) -> DataFrame:
     rejected = change["rejected_lines"].select(*LINE_KEY).toDF("order", "product")
     same_line = [F.equal_null("order_id", "order"), F.equal_null("product_id", "product")]
     unseen = keyed.join(loaded, fact_key, "left_anti").join(rejected, same_line, "left_anti")
-    return unseen.drop("product_sk")
+    return materialize(unseen.drop("product_sk"))
