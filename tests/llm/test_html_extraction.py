@@ -31,6 +31,9 @@ def unmarked_page(site, article):
         ('<p>a<div class="ad-slot">x</div><div id=comments><article>c</article></div>', "a"),
         ('<div class="cookieBanner">x</div><p hidden>y<p style="display: none">z<p>a', "a"),
         ('<body class="nav-open"><div class="has-sidebar shadow"><p title="1>0">a', "a"),
+        ('<div class="sidebar-left"><h1>t</h1><p>text<div class="ad">x</div></div>', "t\n\ntext"),
+        ('<div class="post-header"><h1><a>t</a></h1></div><div id="content">a</div>z', "t\n\na"),
+        ("<p>a<div><h3>2 Comments</h3><p>first<p>second</div><p>b", "a\n\nb"),
         ("<form><p>Sign up<input></form><p>a", "a"),
         ("<form><p>Sign in</p><main><p>a</p><form>Reply</form></main></form>", "a"),
         ('<div><a href="/">Home</a> <a>News</a></div><p>see <a>it</a> here', "see it here"),

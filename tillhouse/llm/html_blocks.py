@@ -11,6 +11,9 @@ _BLOCKS = frozenset(
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_PAGE_LEVEL = ("html", "body", "main")
+_WRAPPER_DEPTH = 4
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the main text.
@@ -34,7 +37,14 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_MAIN_NAMES = re.compile("main|article|(article|entry|main|post|story)[-_]*(body|content|text)")
+_MAIN_NAMES = re.compile(
+    "content|(article|entry|main|post|story)([-_]*(body|content|header|text|title))?"
+)
+# The heading above readers' comments, in English, German, French and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|kommentare|commentaires|comentarios)[ (\d):]*",
+    re.IGNORECASE,
+)
 # Names such as "has-sidebar" or "tag-social" describe a page's layout or topic, not the element.
 _MODIFIERS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category|layout)[-_]")
 
@@ -63,47 +73,67 @@ class Block(NamedTuple):
 
 
 class _Scope(NamedTuple):
-    """An open element. Its text is ``muted`` for certain, or ``suspect`` by a name or form."""
+    """An open element. Its text is ``muted`` for certain, or by the outermost ``suspect`` around.
+
+    Suspects are forms and elements with the name of furniture, numbered from 1 in page order.
+    """
 
     tag: str = ""
     block: str = ""
     rank: int = 0
     muted: bool = False
-    suspect: bool = False
+    suspect: int = 0
 
 
 def split_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
-    page = _Page()
     parts = _MARKUP.split(html)
-    page.add_text(parts[0])
-    for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
-        if closing:
-            page.end(tag.lower())
-        elif tag:
-            page.start(tag.lower(), attributes)
-        if text:
-            page.add_text(text)
-    page.end_block()
+    page = _Page(parts, set())
+    # Some sites wrap everything in a form or a misleading name, at times in several.
+    for _ in range(_WRAPPER_DEPTH):
+        if not (wrappers := page.wrappers()):
+            break
+        page = _Page(parts, page.cleared | wrappers)
     return page.blocks
 
 
 class _Page:
     """Follows the open elements, forgiving missing and stray end tags as browsers do."""
 
-    def __init__(self) -> None:
+    def __init__(self, parts: list[str], cleared: set[int]) -> None:
+        self.cleared = cleared
         self.blocks: list[Block] = []
         self.scopes = [_Scope()]
-        self.open = Counter()
+        self.open, self.text_sizes = Counter(), Counter()
+        self.titled: set[int] = set()
         self.texts: list[str] = []
-        self.rank = self.linked = 0
+        self.elements = self.rank = self.linked = 0
+
+        self.add_text(parts[0])
+        for closing, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
+            if closing:
+                self.end(tag.lower())
+            elif tag:
+                self.start(tag.lower(), attributes)
+            if text:
+                self.add_text(text)
+        self.end_block()
+
+    def wrappers(self) -> set[int]:
+        """The suspects that hold the page's title and most of its text, and so are no furniture."""
+        total = self.text_sizes.total()
+        return {number for number in self.titled if number and 2 * self.text_sizes[number] > total}
 
     def add_text(self, text: str) -> None:
         scope = self.scopes[-1]
-        if not scope.muted and not scope.suspect:
+        if scope.muted:
+            return
+        size = len(text.strip())
+        self.text_sizes[scope.suspect] += size
+        if not scope.suspect:
             self.texts.append(unescape(text))
             self.rank = max(self.rank, scope.rank)
-            self.linked += len(text.strip()) if self.open["a"] else 0
+            self.linked += size if self.open["a"] and not self.open["h1"] else 0
 
     def end_block(self) -> None:
         if self.texts:
@@ -120,26 +150,33 @@ class _Page:
             self.add_text(" ")
         if tag in _VOID or (tag not in _BLOCKS and _SELF_CLOSING.search(attributes[-2:])):
             return
+
         outer = self.scopes[-1]
-        hidden, named_furniture, named_main = _hints(tag, attributes)
-        is_header = tag == "header" or "header" in named_furniture
-        suspect = bool(named_furniture - {"header"}) or (is_header and not outer.rank)
-        # Some sites wrap everything in a form or a misleading name, which <main> overrules.
-        is_main = tag == "main" or (named_main and not suspect and not outer.suspect)
-        in_form_only = tag == "article" and self.open["form"] and not outer.rank
-        inherited = outer.suspect and not is_main and not in_form_only
-        self.scopes.append(
-            _Scope(
-                tag,
-                tag if tag in _BLOCKS else outer.block,
-                max(outer.rank, 2 if tag == "article" else int(is_main)),
-                outer.muted or hidden or tag in _FURNITURE,
-                inherited or tag == "form" or (suspect and tag not in ("html", "body", "main")),
-            )
+        hidden, furniture, is_main = _hints(tag, attributes)
+        if tag in ("form", "header"):
+            furniture |= {tag}
+        # A header inside the main text is that of the article, and not of the site.
+        if outer.rank or is_main:
+            furniture -= {"header"}
+        self.elements += 1
+        is_suspect = furniture and tag not in _PAGE_LEVEL and self.elements not in self.cleared
+        scope = _Scope(
+            tag,
+            tag if tag in _BLOCKS else outer.block,
+            max(outer.rank, 2 if tag == "article" else int(is_main or tag == "main")),
+            outer.muted or hidden or tag in _FURNITURE,
+            outer.suspect or (self.elements if is_suspect else 0),
         )
+        if tag == "main" or (tag == "h1" and (scope.rank or not self.open["header"])):
+            self.titled.add(scope.suspect)
+        self.scopes.append(scope)
         self.open[tag] += 1
 
     def end(self, tag: str) -> None:
+        is_heading = tag in _SUBHEADINGS and not self.open["article"]
+        opens_comments = is_heading and _COMMENTS_HEADING.fullmatch("".join(self.texts).strip())
+        if opens_comments:
+            self.texts = [""]
         if tag in _BLOCKS:
             self.end_block()
         while self.open[tag]:
@@ -147,6 +184,8 @@ class _Page:
             self.open[closed] -= 1
             if closed == tag:
                 break
+        if opens_comments:
+            self.scopes[-1] = self.scopes[-1]._replace(muted=True)
 
 
 def _hints(tag: str, attributes: str) -> tuple[bool, frozenset[str], bool]:
