@@ -37,16 +37,15 @@ _FURNITURE_WORDS = frozenset(
     "pager pagination popup promo related replies reply search share sharing sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget".split()
 )
-_MAIN_NAMES = re.compile(
-    "content|(article|entry|main|post|story)([-_]*(body|content|header|text|title))?"
-)
+_MAIN_NAMES = re.compile("content|(article|entry|main|post|story)([-_]*(body|content|text))?")
 # The heading above readers' comments, in English, German, French and Spanish.
 _COMMENTS_HEADING = re.compile(
     r"(\d+ |reader |leave a )?(comments?|repl(y|ies)|kommentare|commentaires|comentarios)[ (\d):]*",
     re.IGNORECASE,
 )
-# Names such as "has-sidebar" or "tag-social" describe a page's layout or topic, not the element.
-_MODIFIERS = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category|layout)[-_]")
+# Names such as "has-sidebar" or "tag-social" describe a page's layout or topic, and "post-header"
+# a part of the article.
+_HARMLESS = re.compile("(^|[-_])(has|with|no|tag|category)[-_]|(article|entry|post)[-_]*header")
 
 # A comment, an element whose content is not markup, a tag, or a declaration.
 _MARKUP = re.compile(
@@ -70,6 +69,7 @@ class Block(NamedTuple):
     text: str
     rank: int
     is_link: bool
+    is_title: bool
 
 
 class _Scope(NamedTuple):
@@ -138,7 +138,8 @@ class _Page:
     def end_block(self) -> None:
         if self.texts:
             if text := " ".join("".join(self.texts).split()):
-                self.blocks.append(Block(text, self.rank, 3 * self.linked > 2 * len(text)))
+                is_link = 3 * self.linked > 2 * len(text)
+                self.blocks.append(Block(text, self.rank, is_link, self.open["h1"] > 0))
             self.texts, self.rank, self.linked = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -156,7 +157,7 @@ class _Page:
         if tag in ("form", "header"):
             furniture |= {tag}
         # A header inside the main text is that of the article, and not of the site.
-        if outer.rank or is_main:
+        if outer.rank:
             furniture -= {"header"}
         self.elements += 1
         is_suspect = furniture and tag not in _PAGE_LEVEL and self.elements not in self.cleared
@@ -198,7 +199,7 @@ def _hints(tag: str, attributes: str) -> tuple[bool, frozenset[str], bool]:
     sources = ("class", "role") if tag[1:].isdigit() else ("class", "role", "id")
     names = [name for source in sources for name in values.get(source, "").split()]
     names = [_CAMEL_HUMP.sub("-", name).lower() for name in names]
-    names = [name for name in names if not _MODIFIERS.search(name)]
+    names = [name for name in names if not _HARMLESS.search(name)]
     words = re.findall("[a-z]+", " ".join(names))
     furniture = frozenset(word for word in words if word in _FURNITURE_WORDS or word == "header")
     return hidden, furniture, any(map(_MAIN_NAMES.fullmatch, names))

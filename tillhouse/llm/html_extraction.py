@@ -35,7 +35,9 @@ from tillhouse.scratch import materialize
 
 COHORT_BYTES = 1 << 20
 
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "rank": pa.int32(), "is_link": pa.bool_()}))
+_BLOCK = pa.struct(
+    {"text": pa.string(), "rank": pa.int32(), "is_link": pa.bool_(), "is_title": pa.bool_()}
+)
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # What a page counts towards its cohort at least, and at most so that cohorts hold several pages.
 _PAGE_BYTES = (2_000, 20_000)
@@ -75,7 +77,7 @@ def extract_main_text(
     large_hosts = broadcast_if_small(materialize(hosts.where("cohorts > 1")))
 
     carried = pages.select("page_id", "url").schema.toDDL()
-    blocks = "blocks array<struct<text: string, rank: int, is_link: boolean>>"
+    blocks = "blocks array<struct<text: string, rank: int, is_link: boolean, is_title: boolean>>"
     split = pages.mapInArrow(_split_pages, f"{carried}, host bigint, {blocks}")
     cohort = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("cohorts", F.lit(1)))
     return (
@@ -97,8 +99,8 @@ def main_texts(pages: Sequence[Sequence[Block]], template: Template = Template()
 
 def _split_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
-        blocks = pa.array([split_blocks(html) for html in batch["html"].to_pylist()], _BLOCKS)
-        yield batch.drop_columns("html").append_column("blocks", blocks)
+        blocks = [split_blocks(html) for html in batch["html"].to_pylist()]
+        yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
 
 
 def _extract_cohorts(
@@ -162,12 +164,14 @@ def _pages_per_run(tokens: np.ndarray, owner: np.ndarray, run: int) -> np.ndarra
 
 
 def _main_text(blocks: Sequence[Block]) -> str:
-    """The best-marked part of a page's unique blocks that is not a mere teaser beside the rest."""
+    """The best-marked part of a page's unique blocks that is no mere teaser, with its title."""
     blocks = [block for block in blocks if block.rank == 2 or not block.is_link]
     total = sum(len(block.text) for block in blocks)
-    for rank in (2, 1):
+    for rank in (2, 1, 0):
         marked = [block for block in blocks if block.rank >= rank]
-        if 10 * sum(len(block.text) for block in marked) >= total:
-            blocks = marked
+        if any(block.is_title for block in marked):
+            break
+        if 3 * sum(len(block.text) for block in marked) >= total:
+            marked = [block for block in blocks if block.rank >= rank or block.is_title]
             break
-    return "\n\n".join(block.text for block in blocks)
+    return "\n\n".join(block.text for block in marked)
