@@ -5,12 +5,15 @@ from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+IN_MAIN, IN_ARTICLE, NAMED_MAIN = 1, 2, 4
+
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
+_MARKS = {"main": IN_MAIN, "article": IN_ARTICLE}
 _SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 _PAGE_LEVEL = ("html", "body", "main")
 _WRAPPER_DEPTH = 4
@@ -64,10 +67,10 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
 class Block(NamedTuple):
-    """``rank`` is 2 inside an article, 1 elsewhere in the main part of the page, and else 0."""
+    """``marks`` has a bit for each way in which the markup calls the block main text."""
 
     text: str
-    rank: int
+    marks: int
     is_link: bool
     is_title: bool
 
@@ -80,7 +83,7 @@ class _Scope(NamedTuple):
 
     tag: str = ""
     block: str = ""
-    rank: int = 0
+    marks: int = 0
     muted: bool = False
     suspect: int = 0
 
@@ -107,7 +110,7 @@ class _Page:
         self.open, self.text_sizes = Counter(), Counter()
         self.titled: set[int] = set()
         self.texts: list[str] = []
-        self.elements = self.rank = self.linked = 0
+        self.elements = self.marks = self.linked = 0
 
         self.add_text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[group::5] for group in (2, 3, 4, 5))):
@@ -132,15 +135,15 @@ class _Page:
         self.text_sizes[scope.suspect] += size
         if not scope.suspect:
             self.texts.append(unescape(text))
-            self.rank = max(self.rank, scope.rank)
+            self.marks |= scope.marks
             self.linked += size if self.open["a"] and not self.open["h1"] else 0
 
     def end_block(self) -> None:
         if self.texts:
             if text := " ".join("".join(self.texts).split()):
                 is_link = 3 * self.linked > 2 * len(text)
-                self.blocks.append(Block(text, self.rank, is_link, self.open["h1"] > 0))
-            self.texts, self.rank, self.linked = [], 0, 0
+                self.blocks.append(Block(text, self.marks, is_link, self.open["h1"] > 0))
+            self.texts, self.marks, self.linked = [], 0, 0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -157,18 +160,18 @@ class _Page:
         if tag in ("form", "header"):
             furniture |= {tag}
         # A header inside the main text is that of the article, and not of the site.
-        if outer.rank:
+        if outer.marks:
             furniture -= {"header"}
         self.elements += 1
         is_suspect = furniture and tag not in _PAGE_LEVEL and self.elements not in self.cleared
         scope = _Scope(
             tag,
             tag if tag in _BLOCKS else outer.block,
-            max(outer.rank, 2 if tag == "article" else int(is_main or tag == "main")),
+            outer.marks | _MARKS.get(tag, 0) | NAMED_MAIN * is_main,
             outer.muted or hidden or tag in _FURNITURE,
             outer.suspect or (self.elements if is_suspect else 0),
         )
-        if tag == "main" or (tag == "h1" and (scope.rank or not self.open["header"])):
+        if tag == "main" or (tag == "h1" and (scope.marks or not self.open["header"])):
             self.titled.add(scope.suspect)
         self.scopes.append(scope)
         self.open[tag] += 1

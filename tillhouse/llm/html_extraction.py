@@ -29,14 +29,14 @@ from tillhouse.llm.batches import (
     word_hashes,
 )
 from tillhouse.llm.corpus import broadcast_if_small, text_or_empty
-from tillhouse.llm.html_blocks import Block, split_blocks
+from tillhouse.llm.html_blocks import IN_ARTICLE, IN_MAIN, NAMED_MAIN, Block, split_blocks
 from tillhouse.llm.suffixes import sort_suffixes
 from tillhouse.scratch import materialize
 
 COHORT_BYTES = 1 << 20
 
 _BLOCK = pa.struct(
-    {"text": pa.string(), "rank": pa.int32(), "is_link": pa.bool_(), "is_title": pa.bool_()}
+    {"text": pa.string(), "marks": pa.int32(), "is_link": pa.bool_(), "is_title": pa.bool_()}
 )
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
 # What a page counts towards its cohort at least, and at most so that cohorts hold several pages.
@@ -77,7 +77,7 @@ def extract_main_text(
     large_hosts = broadcast_if_small(materialize(hosts.where("cohorts > 1")))
 
     carried = pages.select("page_id", "url").schema.toDDL()
-    blocks = "blocks array<struct<text: string, rank: int, is_link: boolean, is_title: boolean>>"
+    blocks = "blocks array<struct<text: string, marks: int, is_link: boolean, is_title: boolean>>"
     split = pages.mapInArrow(_split_pages, f"{carried}, host bigint, {blocks}")
     cohort = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("cohorts", F.lit(1)))
     return (
@@ -121,7 +121,7 @@ def _covered_blocks(pages: Sequence[Sequence[Block]], template: Template) -> np.
     """For every block of the pages, whether it is template."""
     run = template.run_tokens
     blocks = list(chain.from_iterable(pages))
-    in_main = np.array([block.rank > 0 for block in blocks])
+    in_main = np.array([block.marks > 0 for block in blocks])
     words, counts = word_hashes(pa.array([block.text for block in blocks], pa.large_string()))
 
     # A block is a start mark, its words and end marks. Outside the main text there are enough of
@@ -138,7 +138,7 @@ def _covered_blocks(pages: Sequence[Sequence[Block]], template: Template) -> np.
 
     # Pages that differ only outside their main text are one page.
     numbers: dict[tuple, int] = {}
-    mains = (tuple(block for block in page if block.rank) or page for page in pages)
+    mains = (tuple(block for block in page if block.marks) or page for page in pages)
     owners = [numbers.setdefault(main, len(numbers)) for main in mains]
     owner = np.repeat(owners, np.diff(bounds[last_blocks + 1], prepend=0))
     spread = _pages_per_run(tokens, owner, run)
@@ -164,14 +164,19 @@ def _pages_per_run(tokens: np.ndarray, owner: np.ndarray, run: int) -> np.ndarra
 
 
 def _main_text(blocks: Sequence[Block]) -> str:
-    """The best-marked part of a page's unique blocks that is no mere teaser, with its title."""
-    blocks = [block for block in blocks if block.rank == 2 or not block.is_link]
-    total = sum(len(block.text) for block in blocks)
-    for rank in (2, 1, 0):
-        marked = [block for block in blocks if block.rank >= rank]
-        if any(block.is_title for block in marked):
-            break
-        if 3 * sum(len(block.text) for block in marked) >= total:
-            marked = [block for block in blocks if block.rank >= rank or block.is_title]
-            break
-    return "\n\n".join(block.text for block in marked)
+    """The marked part of a page's unique blocks, unless that is a mere teaser, with its title."""
+    blocks = [block for block in blocks if block.marks & IN_ARTICLE or not block.is_link]
+    wanted = 0
+    for mark in (IN_MAIN, IN_ARTICLE, NAMED_MAIN):
+        around = [block for block in blocks if block.marks & wanted == wanted]
+        inside = [block for block in around if block.marks & mark]
+        is_sure = mark == IN_MAIN or (mark == IN_ARTICLE and any(b.is_title for b in inside))
+        if inside and not wanted & IN_ARTICLE and (is_sure or 3 * _size(inside) >= _size(around)):
+            wanted |= mark
+    untitled = not any(block.is_title and block.marks & wanted == wanted for block in blocks)
+    chosen = (b for b in blocks if b.marks & wanted == wanted or (b.is_title and untitled))
+    return "\n\n".join(block.text for block in chosen)
+
+
+def _size(blocks: Sequence[Block]) -> int:
+    return sum(len(block.text) for block in blocks)
