@@ -1,16 +1,21 @@
 """The production settings on the sample tables."""
 
 import re
+from array import array
 from collections import Counter
+from hashlib import sha256
 from html import unescape
+from zlib import crc32
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from tests.comparison import assert_matches_sql
+from tests.llm import test_jaccard_join, test_packing, test_substring_dedup, test_warc
 from tests.llm.texts import documents, edited, odd_rows, prose, tally
 from tillhouse.llm import queries, sql
+from tillhouse.llm.shingle_sets import Similarity
 from tillhouse.scratch import materialize
 from tillhouse.sources import files
 
@@ -44,6 +49,59 @@ def test_each_sample_page_gives_just_its_article(spark, sample):
     assert tally(queries.page_texts(spark, sample), "*") == expected
 
 
+@pytest.fixture(scope="module")
+def small(data_root):
+    return str(data_root / "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def texts(small):
+    table = pq.read_table(f"{small}/documents.parquet").to_pydict()
+    return list(zip(table["doc_id"], table["text"]))
+
+
+def test_repeated_passages(spark, small, texts):
+    assert tally(queries.repeated_passages(spark, small), "*") == Counter(
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in test_substring_dedup.brute_force(texts, 100)
+    )
+
+
+def test_near_copy_components(spark, small, texts):
+    expected = test_jaccard_join.brute_force(texts, Similarity(3, 0.9))
+    assert tally(queries.near_copy_components(spark, small), "*") == expected
+
+
+def test_even_shards(spark, small, texts):
+    result = queries.even_shards(spark, small)
+    sizes = {doc_id: len(text.encode()) + 16 for doc_id, text in texts}
+    assert tally(result, "doc_id", "size", "text_crc32") == Counter(
+        (doc_id, sizes[doc_id], crc32(text.encode())) for doc_id, text in texts
+    )
+    loads = Counter(dict(result.groupBy("shard").sum("size").collect()))
+    assert set(loads) <= set(range(40))
+    assert all(abs(loads[shard] - loads.total() / 40) <= max(sizes.values()) for shard in range(40))
+
+
+def test_packed_documents(spark, small, texts):
+    expected = Counter()
+    for doc_id, text in texts:
+        ids = array("I", [*test_packing.encoders()[1].encode(text).ids, 1])
+        for start in range(0, len(ids), 4096):
+            expected[doc_id, start, crc32(ids[start : start + 4096])] += 1
+    result = queries.packed_documents(spark, small)
+    assert tally(result, "doc_id", "start", "ids_crc32") == expected
+    loads = [load for _, load in result.groupBy("sequence_id").sum("length").collect()]
+    assert max(loads) <= 4096 and len(loads) <= sum(loads) / 4096 + 2
+
+
+def test_archived_pages(spark, small):
+    pages = pq.read_table(f"{small}/pages.parquet").to_pylist()
+    assert tally(queries.archived_pages(spark, small), "page_id", "payload_digest") == Counter(
+        (page["page_id"], test_warc.digest(page["html"].encode())) for page in pages
+    )
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     items = spark.createDataFrame([(1, prose(77, 20))], "item_id long, text string")
@@ -61,8 +119,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     rows = [(doc_id, text, f"site{doc_id}", len(text)) for doc_id, text in rows]
     docs = documents(spark, rows, "source string, n_chars long")
     docs.write.parquet(f"{folder}/documents.parquet")
-    clean = documents(spark, [(n, prose(n, 90)) for n in range(10)])
-    assert tally(corpus_pipeline.run(spark, folder), "*") == tally(queries.packing_plan(clean), "*")
+    clean = queries.token_pieces(documents(spark, [(n, prose(n, 90)) for n in range(10)]))
+    packed = corpus_pipeline.run(spark, folder)
+    assert tally(packed, "doc_id", "ids") == tally(clean, "doc.doc_id", "ids")
     stripped = corpus_pipeline.remove_boilerplate(spark, docs, folder)
     assert stripped.where("n_chars <> length(text)").isEmpty()
 

@@ -90,21 +90,21 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return verdicts.select("doc.doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum of its ids."""
+def token_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces of token ids that each fit a training sequence."""
     encoder = tokens.Encoder(TOKENIZER, wordwise=True)
-    pieces = tokens.cut_pieces(docs, encoder, packing.SEQUENCE_TOKENS, END_ID)
+    return tokens.cut_pieces(docs, encoder, packing.SEQUENCE_TOKENS, END_ID)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    pieces = token_pieces(read_table(spark, folder, "documents"))
     placed = packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return placed.select(
         "doc.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of all documents."""
-    return packing_plan(read_table(spark, folder, "documents"))
-
-
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as web archives, and index what is read back from them."""
     archives = new_folder(spark, "archives")
