@@ -1,18 +1,23 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the documents that the one before kept, and the folder of the input tables. All but
-the last return documents with the columns that they were given.
+the last return documents with the columns that they were given. Every stage takes null ids and
+repeated rows, and gives no rows for an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.decontamination import drop_contaminated
 from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import drop_boilerplate
+from tillhouse.llm.packing import place_pieces
 from tillhouse.llm.quality_rules import drop_low_quality
-from tillhouse.llm.queries import packing_plan, read_table
+from tillhouse.llm.queries import read_table, token_pieces
 from tillhouse.scratch import materialize, materialize_result, scratch_scope
+from tillhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +47,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a training sequence. A null text is the end id alone."""
-    return packing_plan(docs)
+    """Place every piece of every row, with its token ``ids``, in a training sequence.
+
+    A null or empty text is the end id alone. ``assemble_sequences`` joins the pieces for a trainer.
+    """
+    placed = place_pieces(token_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    return placed.select(
+        "doc.doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
@@ -63,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))
         return materialize_result(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
