@@ -76,15 +76,14 @@ def _five_word_shingles(table: str, key: str) -> str:
 
 
 BENCHMARK_CONTAMINATION = f"""
-WITH items AS (
-    SELECT *, count(*) OVER (PARTITION BY item_id) AS size
-    FROM {_five_word_shingles("benchmark", "item_id")}
+WITH items AS MATERIALIZED {_five_word_shingles("benchmark", "item_id")},
+shingles AS MATERIALIZED {_five_word_shingles("documents", "doc_id")},
+sizes AS (SELECT item_id, count(*) AS size FROM items GROUP BY item_id),
+overlaps_found AS (
+    SELECT doc_id, item_id, count(*) AS shared FROM items JOIN shingles USING (shingle) GROUP BY ALL
 ), leaks AS (
-    SELECT doc_id, item_id, count(*) / size AS share
-    FROM items JOIN {_five_word_shingles("documents", "doc_id")} USING (shingle)
-    GROUP BY doc_id, item_id, size HAVING 5 * count(*) >= 4 * size
+    SELECT doc_id, list(item_id ORDER BY item_id) AS ids, max(shared / size) AS containment
+    FROM overlaps_found JOIN sizes USING (item_id) WHERE 5 * shared >= 4 * size GROUP BY doc_id
 )
-SELECT doc_id, count(item_id) > 0 AS contaminated,
-    coalesce(list(item_id ORDER BY item_id) FILTER (item_id IS NOT NULL), []) AS item_ids,
-    max(share) AS containment
-FROM documents LEFT JOIN leaks USING (doc_id) GROUP BY doc_id"""
+SELECT doc_id, ids IS NOT NULL AS contaminated, coalesce(ids, []) AS item_ids, containment
+FROM documents LEFT JOIN leaks USING (doc_id)"""
