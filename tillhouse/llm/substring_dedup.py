@@ -32,7 +32,7 @@ from tillhouse.llm.batches import (
 )
 from tillhouse.llm.corpus import keyed_texts, workspace
 from tillhouse.llm.suffixes import sort_suffixes
-from tillhouse.scratch import materialize, materialize_counted, materialize_result
+from tillhouse.scratch import materialize, materialize_counted, materialize_result, scratch_scope
 
 WINDOW_BYTES = 100
 BUCKET_PIECES = 500
@@ -64,7 +64,8 @@ def remove_repeats(
         raise ValueError("The window must be from 8 to 32767 bytes long")
     texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with workspace(docs.sparkSession):
-        cuts = materialize(_cuts_in_shared_buckets(texts, window))
+        with scratch_scope(docs.sparkSession):
+            cuts = materialize_result(_cuts_in_shared_buckets(texts, window))
         pieces = texts.join(cuts.hint("shuffle_hash"), "doc")
         pieces = materialize(pieces.mapInArrow(partial(_cut_pieces, window=window), _PIECES))
         settled, undecided = _divide_crowded_buckets(pieces, window, bucket_pieces)
@@ -89,6 +90,8 @@ def _cuts_in_shared_buckets(texts: DataFrame, window: int) -> DataFrame:
     anchors = texts.mapInArrow(
         partial(_find_anchors, window=window), f"{_DOC}, cut bigint, route bigint, again boolean"
     )
+    # Routes depend on how rows are batched, which may differ when a lost task is run again.
+    anchors = materialize(anchors)
     counted = anchors.withColumn("pieces", F.count("*").over(Window.partitionBy("route")))
     shared = counted.where("again OR pieces > 1")
     return shared.groupBy("doc").agg(F.collect_set("cut").alias("cuts"))
