@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import MissingColumnsError, UnreadFilesError
 from tillhouse.operators.coercion import DEFAULT_RULES, TextRules, blank_missing
 from tillhouse.schemas import ORDER_COLUMNS
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_with
 from tillhouse.session import configured
 from tillhouse.sources import files, listing
 
@@ -90,7 +90,7 @@ def scan_csv(
     ``over_long`` marks records with more fields than their header.
     """
     delivery = Delivery(spark, folder, multi_line)
-    lines = materialize(delivery.fields(delivery.headers()))
+    lines = materialize(delivery.fields(materialize(delivery.headers())))
     records = number_records(lines.join(materialize(index_splits(lines)), list(SPLIT)))
     return blank_missing(records, ORDER_COLUMNS, rules).select(
         "file_path", "record_no", *ORDER_COLUMNS, "over_long"
@@ -125,8 +125,9 @@ class Delivery:
 
     def __init__(self, spark: SparkSession, folder: str, multi_line: bool = False):
         files.require(spark, folder)
-        self._folder, self._multi_line = str(folder), multi_line
-        self._parts = materialize(listing.readable_parts(spark, folder).drop("size_bytes"))
+        parts = listing.readable_parts(spark, folder).drop("size_bytes")
+        self._parts, found = materialize_with(parts, packed=F.count_if(listing.needs_hadoop()))
+        self._can_peek = not multi_line and not found["packed"] and listing.can_peek(spark, folder)
         self._lines = _read_lines(spark, str(folder), multi_line)
 
     def names(self) -> DataFrame:
@@ -168,7 +169,7 @@ class Delivery:
             for index, column in enumerate(ORDER_COLUMNS)
         ]
         over_long = F.size("fields") > F.col("column_count")
-        return lines.join(materialize(self._parts.join(headers, "file_path")), "file_uri").select(
+        return lines.join(self._parts, "file_uri").join(headers, "file_path").select(
             *SPLIT, "position", "text", *values, over_long.alias("over_long")
         )
 
@@ -177,7 +178,7 @@ class Delivery:
 
         Files that only Spark can open or take apart are scanned, keeping one line of each split.
         """
-        if not self._multi_line and listing.can_peek(self._parts, self._folder):
+        if self._can_peek:
             return listing.first_lines(self._parts)
         lines = self._lines.where(F.col("text") != "")
         opens_task = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0

@@ -23,8 +23,6 @@ MANIFEST = "_manifest"
 
 # What the tools that write files leave beside them.
 _MARKERS = rf"^{MANIFEST}/|(^|/)(_SUCCESS|\.[^/]*\.crc)$"
-# Compressed files that only Hadoop can open.
-_HADOOP_CODECS = r"\.(deflate|snappy|lz4)$"
 
 
 def readable_parts(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,8 +30,8 @@ def readable_parts(spark: SparkSession, folder: str) -> DataFrame:
     parts = _visible_files(spark, folder)
     if not files.exists(spark, f"{folder}/{MANIFEST}"):
         return parts
-    manifest = spark.read.parquet(f"{folder}/{MANIFEST}/*.parquet")
-    names = manifest.select("stored_name", F.col("file_path").alias("name"))
+    reader = spark.read.schema("stored_name string, file_path string")
+    names = reader.parquet(f"{folder}/{MANIFEST}/*.parquet").toDF("stored_name", "name")
     is_entry = F.substring_index("file_path", "/", 1) == F.col("stored_name")
     named = parts.join(names, is_entry, "left")
     return named.withColumn("file_path", F.coalesce("name", "file_path")).select(*parts.columns)
@@ -59,13 +57,18 @@ def unread_files(spark: SparkSession, folder: str) -> DataFrame:
     return unread.withColumn("reason", reason)
 
 
-def can_peek(parts: DataFrame, folder: str) -> bool:
-    """Whether ``first_lines`` can open these files."""
+def needs_hadoop() -> Column:
+    """Whether a ``file_uri`` is compressed in a way that ``first_lines`` cannot undo."""
+    return F.col("file_uri").rlike(r"\.(deflate|snappy|lz4)$")
+
+
+def can_peek(spark: SparkSession, folder: str) -> bool:
+    """Whether ``first_lines`` reaches the file system of ``folder``."""
     try:
-        FileSystem.from_uri(files.locate(parts.sparkSession, folder)[1].toUri().toASCIIString())
+        FileSystem.from_uri(files.locate(spark, folder)[1].toUri().toASCIIString())
     except (ValueError, OSError):
         return False
-    return parts.where(F.col("file_uri").rlike(_HADOOP_CODECS)).isEmpty()
+    return True
 
 
 def first_lines(parts: DataFrame) -> DataFrame:
