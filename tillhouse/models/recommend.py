@@ -1,6 +1,8 @@
 """Recommending products from what is bought together."""
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.pairs import shared_orders
@@ -60,25 +62,29 @@ def recommend(lines: DataFrame, count: int = 10, min_shared_orders: int = 1) ->
         ],
     )
 
-    rules = materialize(_companions(pairs, charts))
-    tastes = materialize(bought.join(habits, "customer_sk"))
-    popular = materialize(_chart_places(habits, count).join(charts, "place"))
-    candidates = materialize(_candidates(tastes, rules, popular, max(purchases, 1)))
-    pull = F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + _DOUBT) * _WHOLE)
-    # What a customer owns goes through the same grouping, as a veto, in place of an anti join.
-    evidence = (
-        _rules_in_play(tastes, rules, candidates)
-        .select("customer_sk", "companion", "orders", pull, F.lit(False))
-        .union(popular.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
-        .union(bought.select(*_PURCHASE, F.lit(0), F.lit(0), F.lit(True)))
-        .toDF(*_PURCHASE, "orders", "pull", "owned")
+    popular = _chart_places(habits, count).join(charts, "place")
+    tables = (_companions(pairs, charts), bought.join(habits, "customer_sk"), popular)
+    rules, tastes, popular = in_parallel(
+        lines.sparkSession, [partial(materialize, table) for table in tables]
     )
-    score = F.max("orders") / max(purchases, 1) + _TASTE_WEIGHT * F.sum("pull") / _WHOLE
-    scored = evidence.groupBy(*_PURCHASE).agg(score.alias("score"), F.max("owned").alias("owned"))
+    share = F.col("orders") / max(purchases, 1)
+    scores = partial(_scores, popular=popular, bought=bought, share=share)
     best_first = Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_sk")
-    ranked = scored.where("NOT owned").withColumn(
-        "recommendation_rank", F.row_number().over(best_first)
-    )
+
+    # A customer's popular products alone score 2 ** floor or more. Taste is a weighted mean of
+    # confidences, so rules too weak to lift a product that far by themselves cannot do so together.
+    # The strong rules thus give a lower bound on each score that matters, and the floor an upper.
+    floor = F.floor(F.log2(F.min(share))).alias("floor")
+    floors = materialize(popular.groupBy("customer_sk").agg(floor))
+    bounded = scores(_strong_matches(tastes.join(floors, "customer_sk"), rules, share))
+    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    bounded = bounded.withColumn("to_beat", F.zeroifnull(F.nth_value("score", count).over(whole)))
+    at_most = F.col("score") + F.greatest(F.pow(2, "floor") - share, F.lit(0))
+    contenders = bounded.join(floors, "customer_sk").where(at_most >= F.col("to_beat"))
+    contenders = materialize(contenders.select(*_PURCHASE).toDF("customer_sk", "companion"))
+
+    matches = tastes.join(contenders, "customer_sk").join(rules, ["product_sk", "companion"])
+    ranked = scores(matches).withColumn("recommendation_rank", F.row_number().over(best_first))
     return ranked.where(F.col("recommendation_rank") <= count).select(
         "customer_sk", "recommendation_rank", "product_sk"
     )
@@ -95,35 +101,30 @@ def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(
-    tastes: DataFrame, rules: DataFrame, popular: DataFrame, purchases: int
-) -> DataFrame:
-    """Per customer, every ``companion`` that can be among the best.
+def _strong_matches(tastes: DataFrame, rules: DataFrame, share: Column) -> DataFrame:
+    """Each purchase with the rules that, at full weight, would score ``2 ** floor`` or more.
 
-    The least of a customer's ``popular`` products sets the score to beat. Taste is a weighted mean
-    of confidences, so a product can beat it only if one rule alone, at full weight, would. Scores
-    are classed by their power of two, which makes that test an equi-join.
+    Classing rules by that power of two makes this an equi-join, so the buyers of a staple never
+    meet all its companions.
     """
-    share = F.col("orders") / purchases
-    floors = popular.groupBy("customer_sk").agg(F.floor(F.log2(F.min(share))).alias("floor"))
-    levels = F.explode(F.sequence("floor", F.lit(0))).alias("level")
-    ceiling = F.floor(F.log2(share + _TASTE_WEIGHT * F.col("confidence")))
-    wanted = tastes.join(floors, "customer_sk").select(*_PURCHASE, levels)
-    strong = wanted.join(rules.withColumn("level", ceiling), ["product_sk", "level"])
-    return strong.select("customer_sk", "companion").union(popular.select(*_PURCHASE)).distinct()
+    level = F.floor(F.log2(share + _TASTE_WEIGHT * F.col("confidence")))
+    wanted = tastes.withColumn("level", F.explode(F.sequence("floor", F.lit(0))))
+    return wanted.join(rules.withColumn("level", level), ["product_sk", "level"])
 
 
-def _rules_in_play(tastes: DataFrame, rules: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Each purchase with at least those of its product's rules that lead to a candidate.
-
-    The shorter list is gone through, so the buyers of a staple do not meet all its companions.
-    """
-    per_product = rules.groupBy("product_sk").agg(F.count("*").alias("rules"))
-    per_customer = candidates.groupBy("customer_sk").agg(F.count("*").alias("options"))
-    sized = materialize(tastes.join(per_product, "product_sk").join(per_customer, "customer_sk"))
-    by_rule = sized.where("rules <= options").join(rules, "product_sk")
-    by_candidate = sized.where("rules > options").join(candidates, "customer_sk")
-    return by_rule.unionByName(by_candidate.join(rules, ["product_sk", "companion"]))
+def _scores(matches: DataFrame, popular: DataFrame, bought: DataFrame, share: Column) -> DataFrame:
+    """The ``score`` of each unowned product that is popular or that a matched rule leads to."""
+    pull = F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + _DOUBT) * _WHOLE)
+    # What a customer owns goes through the same grouping, as a veto, in place of an anti join.
+    evidence = (
+        matches.select("customer_sk", "companion", "orders", pull, F.lit(False))
+        .union(popular.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
+        .union(bought.select(*_PURCHASE, F.lit(0), F.lit(0), F.lit(True)))
+        .toDF(*_PURCHASE, "orders", "pull", "owned")
+    )
+    summed = evidence.groupBy(*_PURCHASE).agg(F.max("orders"), F.sum("pull"), F.max("owned"))
+    unowned = summed.toDF(*evidence.columns).where("NOT owned")
+    return unowned.withColumn("score", share + _TASTE_WEIGHT * F.col("pull") / _WHOLE)
 
 
 def _chart_places(habits: DataFrame, count: int) -> DataFrame:
