@@ -52,6 +52,10 @@ def test_any_text_is_a_page(parts):
     assert text == text.strip()
 
 
+def test_overlong_character_references_are_decoded():
+    assert extracted(f"&#{'0' * 9000}65;&#{'9' * 9000};") == ["A\N{REPLACEMENT CHARACTER}"]
+
+
 def test_repeats_reveal_a_template_that_markup_hides():
     articles = [prose(n, 60) for n in range(10, 14)]
     assert extracted(*(unmarked_page(1, article) for article in articles)) == articles

@@ -90,7 +90,7 @@ def test_perplexities_equal_the_textbook_model(spark, order, min_count, head_gra
 
 def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     rows = [("en", 10.0 * n) for n in range(1, 11)] + [(None, 9000.0)] * 4 + [("fi", None)]
-    judged = perplexity.judge(spark.createDataFrame(rows, "lang string, perplexity double"), 0.8)
+    judged = perplexity.cut_off(spark.createDataFrame(rows, "lang string, perplexity double"), 0.8)
     assert tally(judged.where("NOT kept"), "perplexity") == {(90.0,): 1, (100.0,): 1}
     assert judged.count() == len(rows)
 
@@ -104,7 +104,7 @@ def test_a_bounded_vocabulary_keeps_or_drops_ties_together(spark):
 def test_held_out_junk_is_rejected_far_more_often_than_held_out_prose(spark, sample):
     docs, labels = (read_table(spark, sample, name) for name in ("documents", "labels"))
     model = kneser_ney.train(perplexity.trusted_documents(docs, labels.where("doc_id % 2 = 0")))
-    verdicts = perplexity.judge(perplexity.score(docs, model, passes=1))
+    verdicts = perplexity.cut_off(perplexity.score(docs, model, passes=1))
     held_out = labels.where("doc_id % 2 = 1").join(verdicts, F.expr("doc_id = doc.doc_id"))
     kept = dict(held_out.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept[1] > 0.95 and kept[0] < 0.5
@@ -114,5 +114,5 @@ def test_without_trusted_text_everything_is_kept(spark):
     nothing = documents(spark, [], "lang string")
     model = kneser_ney.train(nothing)
     scores = perplexity.score(documents(spark, [(1, "a b", "en")], "lang string"), model, passes=1)
-    assert tally(perplexity.judge(scores), "perplexity", "kept") == {(None, True): 1}
+    assert tally(perplexity.cut_off(scores), "perplexity", "kept") == {(None, True): 1}
     assert perplexity.score(nothing, model, passes=1).count() == 0

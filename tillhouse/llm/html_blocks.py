@@ -7,16 +7,17 @@ from typing import NamedTuple
 
 IN_MAIN, IN_ARTICLE, NAMED_MAIN = 1, 2, 4
 
+_MARKS = {"main": IN_MAIN, "article": IN_ARTICLE}
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+_PAGE_LEVEL = ("html", "body", "main")
+_WRAPPER_DEPTH = 4
+
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
     "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-_MARKS = {"main": IN_MAIN, "article": IN_ARTICLE}
-_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
-_PAGE_LEVEL = ("html", "body", "main")
-_WRAPPER_DEPTH = 4
 # Elements without content or end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that never hold the main text.
@@ -61,6 +62,8 @@ _MARKUP = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Eight digits already exceed Unicode, and thousands would be refused as a number.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _SELF_CLOSING = re.compile(r"""(?:^|["'\s])/$""")
 _CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
@@ -134,7 +137,7 @@ class _Page:
         size = len(text.strip())
         self.text_sizes[scope.suspect] += size
         if not scope.suspect:
-            self.texts.append(unescape(text))
+            self.texts.append(unescape(_LONG_NUMBER.sub(r"&#\1", text)))
             self.marks |= scope.marks
             self.linked += size if self.open["a"] and not self.open["h1"] else 0
 
@@ -180,7 +183,7 @@ class _Page:
         is_heading = tag in _SUBHEADINGS and not self.open["article"]
         opens_comments = is_heading and _COMMENTS_HEADING.fullmatch("".join(self.texts).strip())
         if opens_comments:
-            self.texts = [""]
+            self.texts, self.marks, self.linked = [], 0, 0
         if tag in _BLOCKS:
             self.end_block()
         while self.open[tag]:

@@ -55,8 +55,8 @@ class Template:
     run_tokens: int = 8
     pages: int = 2
     share: float = 0.25
-    main_pages: int = 6
-    main_share: float = 0.7
+    main_pages: int = 4
+    main_share: float = 0.85
     coverage: float = 0.75
 
 

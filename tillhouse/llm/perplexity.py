@@ -1,4 +1,4 @@
-"""Judge documents by their perplexity under a model of trusted text.
+"""Filter documents by their perplexity under a model of trusted text.
 
 The model grows with the trusted text, so it is not sent to the tasks. Documents' n-grams are joined
 to it, shard by shard. Only a bounded head of its most frequent n-grams is broadcast, which takes
@@ -65,7 +65,7 @@ def score(
         return materialize_result(rows.select("doc", "lang", "n_tokens", perplexity))
 
 
-def judge(scores: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
+def cut_off(scores: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
     """Add each language's ``threshold``, its ``keep_share`` quantile, and the verdict ``kept``.
 
     Ties with the threshold are kept, and so are documents that have no perplexity.

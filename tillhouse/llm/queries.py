@@ -86,7 +86,7 @@ def perplexity_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's perplexity under a model of the approved ones, and the verdict on it."""
     docs = read_table(spark, folder, "documents")
     trusted = perplexity.trusted_documents(docs, read_table(spark, folder, "labels"))
-    verdicts = perplexity.judge(perplexity.score(docs, kneser_ney.train(trusted)))
+    verdicts = perplexity.cut_off(perplexity.score(docs, kneser_ney.train(trusted)))
     return verdicts.select("doc.doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")
 
 

@@ -71,7 +71,7 @@ class Layout:
             origin["file_path"].alias("uri"),
             origin["row_index"].alias("index"),
         )
-        # One row per file, which the driver holds anyway to plan the scan.
+        # One row per file, no more than Spark itself holds to plan the scan.
         return rows.join(F.broadcast(files), "uri").select(
             "row",
             _size().alias("size"),
