@@ -1,8 +1,11 @@
 """Serving, adopting, merging into and repairing a warehouse that already holds sales."""
 
 from datetime import date
+from itertools import pairwise
 
-from tests.rows import fact_rows, frame, staged_row, values, write_tables
+from pyspark.sql import functions as F
+
+from tests.rows import day, fact_rows, frame, staged_row, values, write_tables
 from tillhouse.plans import admin
 from tillhouse.plans.consolidate import consolidate
 from tillhouse.plans.load import load_warehouse
@@ -45,9 +48,17 @@ def test_an_adopted_fact_has_its_derived_columns_and_a_summary(spark, warehouse,
     assert values(top_categories(spark, warehouse.root)) == [("Toys", 20.0)]
 
 
+def test_fact_files_cover_separate_days_even_if_the_joins_shuffle(warehouse, as_if_large):
+    rows = [staged_row(n, order_date=day(n * 37 % 200), customer_id=f"C{n}") for n in range(200)]
+    fact = load(warehouse, *rows)["fact_sales"].withColumn("file", F.input_file_name())
+    spans = values(fact.groupBy("file").agg(F.min("order_date"), F.max("order_date")).drop("file"))
+    assert len(spans) == 4
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(spans))
+
+
 def test_a_merge_leaves_the_files_of_untouched_years_alone(warehouse):
     days = [date(2022, 6, 1), date(2023, 6, 1), date(2023, 7, 1), None]
-    before = load(warehouse, *(staged_row(n, order_date=day) for n, day in enumerate(days, 1)))
+    before = load(warehouse, *(staged_row(n, order_date=on) for n, on in enumerate(days, 1)))
     restated = staged_row(1, order_id="O2", order_date=date(2024, 6, 1), sales=70.0)
     after = load(warehouse, restated, staged_row(9, order_date=days[0], sales=5.0), merge=True)
 

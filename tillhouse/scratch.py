@@ -1,7 +1,7 @@
 """Intermediate tables in the cluster's shared folder.
 
 Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. A written table survives the loss
-of any executor, is read column by column, and has a true size. The last point is why the library
+of any executor, is read column by column, and has a true size. The last point is why the warehouse
 needs no broadcast hints: Spark broadcasts a side only when that size is under its threshold, and
 shuffles otherwise.
 """
