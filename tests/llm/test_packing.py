@@ -66,10 +66,10 @@ def encoders():
 
 
 @settings(deadline=None)
-@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0'sΣJ\u030c\u0301.1"), min_size=1, max_size=4))
+@given(st.lists(st.text() | st.text(" \t\n\x1c\x85\xa0'sΣJ\u030c\u0301.,1"), max_size=4))
 def test_remembering_words_changes_no_id(texts):
     encoder, plain = encoders()
-    texts = [*texts, "a<|endoftext|> it's"]
+    texts = [*texts, "a<|endoftext|> <|Endoftext|> It's. A.'s Ok.,"]
     ids, bounds = encoder.encode(pa.array(["sliced off", *texts])[1:])
     expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
     assert [ids[begin:end].tolist() for begin, end in zip(bounds, bounds[1:])] == expected

@@ -26,8 +26,9 @@ _WORDS_PER_CALL = 2000
 class Encoder:
     """A ``tokenizers`` JSON file, by default in the folder that ``TOKENIZER_DIR`` names.
 
-    Set ``wordwise`` for a tokenizer that drops white space and never looks across it. The ids of
-    each word are then remembered, which is several times faster and gives the same result.
+    Set ``wordwise`` for a tokenizer that ignores case, drops white space, and never looks across
+    that or from a letter to a punctuation mark. The ids of each word are then remembered, which is
+    several times faster and gives the same result.
     """
 
     def __init__(self, name: str, folder: str | None = None, wordwise: bool = False) -> None:
@@ -44,7 +45,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where each text's ids begin and the last one's end."""
         if self.wordwise:
-            split = pc.ascii_split_whitespace(texts)
+            split = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
             words = split.flatten().cast(pa.binary()).dictionary_encode()
             encoded = self._encode_words(words.dictionary).take(words.indices)
             data, offsets = raw_bytes(encoded)
@@ -85,6 +86,20 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, capacity: int, end_id: int) ->
     )
 
 
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Turn "Word," into "word ," wherever only ASCII is involved, so that more words recur."""
+    data, offsets = raw_bytes(texts)
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_mark = (data == ord(".")) | (data == ord(","))
+    is_initial = np.zeros(len(data), bool)
+    is_initial[1:-1] = (data[:-2] <= ord(" ")) & is_letter[1:-1] & is_letter[2:]
+    gaps = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
+    spaced = np.insert(np.where(is_initial, lowered, data), gaps, ord(" "))
+    buffers = map(pa.py_buffer, (offsets + np.searchsorted(gaps, offsets), spaced))
+    return pa.LargeStringArray.from_buffers(len(texts), *buffers)
+
+
 def _cut(
     batches: Iterable[pa.RecordBatch], encoder: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
