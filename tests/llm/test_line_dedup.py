@@ -1,6 +1,6 @@
 from collections import Counter
 
-from tests.llm.texts import documents, odd_rows, tally
+from tests.llm.texts import documents, odd_rows, prose, tally
 from tillhouse.llm.line_dedup import boilerplate_lines, drop_boilerplate, strip_boilerplate
 
 
@@ -21,6 +21,23 @@ def test_spread_decides_and_not_frequency(spark, as_if_large):
     assert tally(drop_boilerplate(docs, min_sites=3), "doc_id") == {(1,): 1, (2,): 1, (4,): 5}
 
 
+def test_a_syndicated_article_stays_whole_but_a_long_notice_goes(spark, as_if_large):
+    article, notice = f"{prose(1, 60)}\n{prose(2, 60)}", prose(3, 60)
+    rows, expected = [], Counter()
+    for n, site in enumerate("abc"):
+        own = prose(10 + n, 30)
+        kept_as = {
+            article: article,
+            f"From {site}\n{article}": f"From {site}\n{article}",
+            f"{own}\n{notice}": own,
+            "Accept all cookies": None,
+        }
+        rows += [(n, text, site) for text in kept_as]
+        expected.update((n, text) for text in kept_as.values() if text)
+    docs = documents(spark, rows, "source string")
+    assert tally(drop_boilerplate(docs, min_sites=3), "doc_id", "text") == expected
+
+
 def test_lines_near_the_threshold_are_counted_exactly(spark):
     spreads = (20, 299, 300, 301, 900)
     rows = [(n, "\n".join(f"on {s}" for s in spreads if n < s), f"site{n}") for n in range(900)]

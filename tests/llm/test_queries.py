@@ -126,6 +126,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder):
     assert stripped.where("n_chars <> length(text)").isEmpty()
 
 
+def test_the_pipeline_keeps_one_copy_of_an_article_that_every_site_carries(spark, folder):
+    rows = [(n, f"{prose(1, 60)}\n{prose(2, 60)}", f"site{n}") for n in range(5, 20)]
+    documents(spark, rows, "source string").write.parquet(f"{folder}/documents.parquet")
+    assert tally(corpus_pipeline.run(spark, folder), "doc_id") == {(5,): 1}
+
+
 @pytest.mark.parametrize(("place", "rows_left"), [(0, 7), (1, 12), (2, 11), (3, 12)])
 def test_every_filter_takes_odd_rows_and_keeps_the_columns(spark, folder, place, rows_left):
     rows = [(*row, None, None) for row in odd_rows()]

@@ -23,6 +23,9 @@ from tillhouse.llm.corpus import (
 from tillhouse.scratch import materialize, materialize_result
 
 MIN_SITES = 10
+# Two texts that each owe nine tenths of their length to the same lines are near copies at 0.8.
+ARTICLE_SHARE = 0.9
+ARTICLE_WORDS = 50
 
 # An estimate is trusted if it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
@@ -69,17 +72,37 @@ def strip_boilerplate(
     n_lines = F.when(F.col("text") != "", F.size(F.split("text", "\n")))
     counts = {"n_lines": n_lines, "n_removed": F.array_size("removed")}
     counted = marked.withColumns({name: F.zeroifnull(n).cast("long") for name, n in counts.items()})
-    return _cut(counted, "removed").drop("doc", "removed")
+    return counted.withColumn("text", _text_without("removed")).drop("doc", "removed")
 
 
 def drop_boilerplate(
-    docs: DataFrame, min_sites: int = MIN_SITES, site: str = "source"
+    docs: DataFrame,
+    min_sites: int = MIN_SITES,
+    site: str = "source",
+    article_share: float = ARTICLE_SHARE,
+    article_words: int = ARTICLE_WORDS,
 ) -> DataFrame:
-    """``docs`` with its texts stripped, less the documents that were nothing but boilerplate."""
-    key, removed = unused_name(), unused_name()
+    """``docs`` with its texts stripped, less the documents that were nothing but boilerplate.
+
+    An article that many sites carry would lose its lines in every copy and vanish from the corpus.
+    So a text of at least ``article_words`` words that would lose ``article_share`` of its
+    characters stays whole, and near-copy removal can choose the copy to keep. Odd rows count as in
+    ``strip_boilerplate``, and all other columns are carried along.
+    """
+    key, removed, rest = unused_name(), unused_name(), unused_name()
     removals = _removals(docs, min_sites, site).toDF(key, removed)
-    stripped = _cut(docs.join(removals, doc_key() == F.col(key), "left"), removed)
-    return stripped.where(F.col(removed).isNull() | F.col("text").rlike(r"\S")).drop(key, removed)
+    marked = docs.join(removals, doc_key() == F.col(key), "left")
+
+    def unless_syndicated(stripped: Column) -> Column:
+        lost = F.length("text") - F.length(stripped)
+        is_long = F.regexp_count("text", F.lit(r"\S+")) >= article_words
+        is_article = (lost >= article_share * F.length("text")) & is_long
+        return F.when(is_article, F.col("text")).otherwise(stripped)
+
+    # Exploding a list of one keeps Spark from stripping the text again for the filter.
+    chosen = F.explode(F.transform(F.array(_text_without(removed)), unless_syndicated))
+    left = marked.withColumn(rest, chosen).where(F.isnull(removed) | F.col(rest).rlike(r"\S"))
+    return left.withColumn("text", F.col(rest)).drop(key, removed, rest)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
@@ -97,12 +120,12 @@ def _removals(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
     return found.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
 
 
-def _cut(marked: DataFrame, removed: str) -> DataFrame:
-    """Take the lines whose numbers the column ``removed`` lists out of ``text``."""
+def _text_without(removed: str) -> Column:
+    """``text`` less the lines whose numbers the column ``removed`` lists."""
 
     def others(lines: Column) -> Column:
         kept = F.array_except(positions(F.size(lines)), removed)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
     stripped = let(F.split("text", "\n"), others)
-    return marked.withColumn("text", F.when(F.isnull(removed), F.col("text")).otherwise(stripped))
+    return F.when(F.isnull(removed), F.col("text")).otherwise(stripped)
