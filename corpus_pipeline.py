@@ -26,7 +26,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that many sources share, drop what this leaves blank, and recount the rest."""
+    """Remove lines that many sources share, drop what this leaves blank, and recount the rest.
+
+    An article that many sources carry stays whole, so that the next stage keeps one copy of it.
+    Null and empty texts stay as they are.
+    """
     stripped = drop_boilerplate(docs)
     if "n_chars" not in docs.columns:
         return stripped
