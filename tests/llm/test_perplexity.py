@@ -14,9 +14,6 @@ class TextbookModel:
 
     def __init__(self, texts, order, min_count):
         self.order, self.min_count = order, min_count
-        words = Counter(word for text in texts for word in (text or "").encode().split())
-        self.known = {word for word, count in words.items() if count >= min_count}
-        self.unknown_words = len(words) - len(self.known) + 1
         grams = [gram for text in texts for gram in self.grams(text)]
         self.seen = Counter(gram[cut:] for gram in grams for cut in range(order))
         counts = Counter(grams) + Counter(gram[1:] for gram in self.seen if len(gram) > 1)
@@ -37,37 +34,38 @@ class TextbookModel:
         return [0, 0.5, 1, 1.5]
 
     def grams(self, text):
-        words = [word if word in self.known else "?" for word in (text or "").encode().split()]
+        words = (text or "").encode().split()
         padded = ["<"] * (self.order - 1) + words + [">"]
         return [tuple(padded[at : at + self.order]) for at in range(len(words) + 1)]
 
     def probability(self, gram):
         context = gram[:-1]
-        lower = self.probability(gram[1:]) if context else 1 / (len(self.known) + 2)
+        lower = self.probability(gram[1:]) if context else 1 / (len(self.after[()]) + 1)
         if context not in self.cache:
             total = sum(self.after[context].values())
             own = {
                 word: (count - self.discounts[len(context)][min(count, 3)]) / total
                 for word, count in self.after[context].items()
-                if not context or self.seen[*context, word] >= self.min_count
+                if self.seen[*context, word] >= self.min_count
             }
             self.cache[context] = own, 1 - sum(own.values())
         own, rest = self.cache[context]
         return own.get(gram[-1], 0) + rest * lower
 
     def perplexity(self, text):
-        grams = self.grams(text)
-        shares = [self.probability(g) / self.unknown_words ** (g[-1] == "?") for g in grams]
+        shares = [self.probability(gram) for gram in self.grams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
 
-@pytest.mark.parametrize(("order", "min_count", "head_grams"), [(3, 2, 50), (4, 1, 0)])
-def test_perplexities_equal_the_textbook_model(spark, order, min_count, head_grams):
+@pytest.mark.parametrize(
+    ("order", "min_count", "head_grams", "short_ids"), [(3, 2, 50, 20), (4, 1, 0, 1000)]
+)
+def test_perplexities_equal_the_textbook_model(spark, order, min_count, head_grams, short_ids):
     trusted = [(n, prose(n, 150, 400), "en") for n in range(30)]
     trusted += [(40, "a b a b a c", None), (41, None, None)]
     rows = [*trusted[-4:], (50, "a b z", None), (51, "no model", "fi")]
     rows += [(*row, "en") for row in odd_rows()] + [(904, "x", None)]
-    model = kneser_ney.train(documents(spark, trusted, "lang string"), order, min_count=min_count)
+    model = kneser_ney.train(documents(spark, trusted, "lang string"), order, short_ids, min_count)
     scores = perplexity.score(documents(spark, rows, "lang string"), model, head_grams, passes=2)
 
     books = {
@@ -75,7 +73,7 @@ def test_perplexities_equal_the_textbook_model(spark, order, min_count, head_gra
         for lang in ("en", None)
     }
     context = books["en"].grams(trusted[0][1])[5][:-1]
-    everything = [*books["en"].known, "?", ">"]
+    everything = [*books["en"].after[()], "unseen"]
     assert sum(books["en"].probability((*context, word)) for word in everything) == pytest.approx(1)
 
     def shown(value):
@@ -95,7 +93,7 @@ def test_each_language_has_its_own_threshold_and_ties_are_kept(spark):
     assert judged.count() == len(rows)
 
 
-def test_a_bounded_vocabulary_keeps_or_drops_ties_together(spark):
+def test_a_bounded_head_keeps_or_drops_ties_together(spark):
     table = spark.createDataFrame([(9,), (5,), (5,), (1,)], "occurrences long")
     kept = [table.where(kneser_ney.most_frequent(table, rows)).count() for rows in range(5)]
     assert kept == [0, 1, 1, 3, 4]

@@ -4,10 +4,13 @@ Counts, discounts and probabilities are all aggregations and joins. The model is
 ``weight`` per n-gram, chosen so that a text's log probability is the plain sum of the weights of
 its n-grams of every order: an n-gram adds what it gains over backing off, and as a context it adds
 the log of its back-off factor. Scoring thus needs independent lookups only, and no back-off logic.
+
+The model tells all words apart, however many there are. To keep its tables small, the most frequent
+words have short ids, which an n-gram packs into one integer. Any other word is a *rare* mark there,
+with its hash in a column beside it.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -24,12 +27,13 @@ from tillhouse.scratch import materialize, materialize_result
 from tillhouse.session import configured
 
 ORDER = 3
-VOCABULARY_WORDS = 250_000
+SHORT_IDS = 250_000
 MIN_COUNT = 2
+COUNTING_PASSES = 2
 MAX_LANGUAGES = 4000
 
-# Each language has an id for these three marks. An n-gram is its ids packed into one integer.
-START, END, UNKNOWN = range(3)
+# Each language has an id for these three marks.
+START, END, RARE = range(3)
 _MARKS = 3
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
@@ -39,7 +43,7 @@ _DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The hashes of the ``languages`` and of their known ``words``. Ids count from 1."""
+    """The hashes of the ``languages`` and of the ``words`` with short ids, which count from 1."""
 
     languages: Index
     words: Index
@@ -53,38 +57,54 @@ class Vocabulary:
         return 1 + _MARKS * language + kind
 
     def encode(self, batch: pa.RecordBatch, order: int) -> tuple[np.ndarray, ...]:
-        """The n-gram that ends at each word and end mark, and each text's language and count.
+        """The n-grams that end at each word and end mark, and each text's language and count.
 
-        Start marks fill the first n-grams. A text in an unknown language has none.
+        They come as packed ids and as the hashes of their rare words, a row per place from the last
+        word back, with 0 for other words. Start marks fill the first n-grams. A text in an unknown
+        language has none.
         """
         hashes = batch["language"].to_numpy()
         languages = self.languages.get_indexer(hashes)
         words, counts = word_hashes(batch["text"])
         words = words[np.repeat(languages >= 0, counts)]
         counts[languages < 0] = 0
-        places = self.words.get_indexer(_word_keys(words, np.repeat(hashes, counts)))
+        words = _word_keys(words, np.repeat(hashes, counts))
+        places = self.words.get_indexer(words)
 
         lengths = np.where(languages < 0, 0, counts + order)
         bounds = offsets_of(lengths)
         ids = np.repeat(self.mark(languages, START), lengths)
         spots = ranges(bounds[:-1] + order - 1, counts)
         first_word = self.mark(len(self.languages), START)
-        ids[spots] = np.where(places < 0, ids[spots] + UNKNOWN, first_word + places)
+        ids[spots] = np.where(places < 0, ids[spots] + RARE, first_word + places)
         ids[bounds[1:][languages >= 0] - 1] += END
         grams = ids.copy()
         for back in range(1, order):
             grams[back:] |= ids[:-back] << (back * self.id_bits)
+        rare = np.zeros_like(ids)
+        rare[spots] = np.where(places < 0, words, 0)
         counts = np.where(languages < 0, 0, counts + 1)
-        return grams[ranges(bounds[:-1] + order - 1, counts)], languages, counts
+        ends = ranges(bounds[:-1] + order - 1, counts)
+        return grams[ends], rare[ends - np.arange(order)[:, None]], languages, counts
+
+    def suffix_keys(self, grams: np.ndarray, rare: np.ndarray) -> np.ndarray:
+        """A row per n-gram with the model's keys for its last word, its last two, and so on."""
+        backs = np.arange(len(rare))[:, None]
+        masks = ~(-1 << (backs + 1) * self.id_bits)
+        return (grams & masks ^ np.bitwise_xor.accumulate(rare << backs)).T
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``weights`` has a row per ``gram`` with its ``weight`` and training ``occurrences``."""
+    """``weights`` has a row per ``gram`` key with its ``weight`` and training ``occurrences``.
+
+    ``floors`` has each language's log probability of an unseen word, from which every word starts.
+    """
 
     order: int
     vocabulary: Broadcast
     weights: DataFrame
+    floors: tuple[float, ...]
 
 
 def language_texts(docs: DataFrame, *more: str) -> DataFrame:
@@ -95,27 +115,36 @@ def language_texts(docs: DataFrame, *more: str) -> DataFrame:
 def train(
     trusted: DataFrame,
     order: int = ORDER,
-    vocabulary_words: int = VOCABULARY_WORDS,
+    short_ids: int = SHORT_IDS,
     min_count: int = MIN_COUNT,
+    passes: int = COUNTING_PASSES,
 ) -> LanguageModel:
     """Fit a model to all of ``trusted``, separately for each ``lang``; null is one too.
 
-    Words are separated by ASCII white space and keep their case. The ``vocabulary_words`` most
-    frequent ones are told apart, and a language's other words share the probability of its unknown
-    mark equally. Words and longer n-grams seen fewer than ``min_count`` times still count, but hand
-    their probability to the lower order, so a trusted text cannot vouch for itself.
+    Words are separated by ASCII white space and keep their case. A null or empty text is an end
+    mark alone, repeated rows count again, and an empty table gives a model of no language. Words
+    and longer n-grams seen fewer than ``min_count`` times still count, but hand their probability
+    to the lower order, so a trusted text cannot vouch for itself.
+
+    Counts are summed in ``passes`` parts, so that only one part's shuffle is on disk at a time.
+    Neither that nor the number of ``short_ids`` changes any probability.
     """
     spark = trusted.sparkSession
     texts = language_texts(trusted).drop("doc")
     with workspace(spark), configured(spark, _DELTA_ENCODING):
-        vocabulary, unknown_words = _learn_vocabulary(texts, vocabulary_words, min_count)
+        vocabulary = _learn_vocabulary(texts, short_ids)
         if not 0 < order * max(1, vocabulary.id_bits) < 64:
             raise ValueError(f"{order} ids of {vocabulary.id_bits} bits do not fit one integer")
         shared = share(spark, vocabulary)
-        counts = _count_grams(texts, shared, order)
-        weights = reduce(DataFrame.union, _weights(counts, vocabulary, unknown_words, min_count))
+        words, *longer = (
+            _discounted(counts, len(vocabulary.languages), min_count)
+            for counts in _count_grams(texts, shared, order, passes)
+        )
+        words, floors = _word_probabilities(words, vocabulary)
+        weights = reduce(DataFrame.union, _weights(words, longer, vocabulary, passes))
         summed = weights.groupBy("gram").agg(F.sum("weight"), F.max("occurrences"))
-        return LanguageModel(order, shared, materialize_result(summed.toDF(*weights.columns)))
+        stored = materialize_result(summed.toDF(*weights.columns))
+        return LanguageModel(order, shared, stored, floors)
 
 
 def most_frequent(table: DataFrame, rows: int) -> Column:
@@ -133,8 +162,7 @@ def _word_keys(words: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return mix(words + languages.view(np.uint64)).view(np.int64)
 
 
-def _learn_vocabulary(texts: DataFrame, size: int, min_count: int) -> tuple[Vocabulary, list[int]]:
-    """The vocabulary, and how many different words of each language it leaves out."""
+def _learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     languages = texts.select("language").distinct().orderBy("language").take(MAX_LANGUAGES + 1)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The trusted documents have over {MAX_LANGUAGES} languages")
@@ -142,11 +170,8 @@ def _learn_vocabulary(texts: DataFrame, size: int, min_count: int) -> tuple[Voca
     counts = texts.mapInArrow(_word_counts, "language bigint, word bigint, occurrences bigint")
     summed = counts.groupBy("language", "word").sum("occurrences")
     counts = materialize(summed.toDF(*counts.columns))
-    known = most_frequent(counts, size) & (F.col("occurrences") >= min_count)
-    words = np.sort(counts.where(known).select("word").toArrow()["word"].to_numpy())
-    left_out = dict(counts.where(~known).groupBy("language").count().collect())
-    vocabulary = Vocabulary(Index(languages, dtype=np.int64), Index(words))
-    return vocabulary, [left_out.get(language, 0) for language in languages]
+    words = counts.where(most_frequent(counts, size)).select("word").toArrow()["word"]
+    return Vocabulary(Index(languages, dtype=np.int64), Index(np.sort(words.to_numpy())))
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,46 +183,79 @@ def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"language": languages[firsts], "word": keys, "occurrences": seen})
 
 
-def _count_grams(texts: DataFrame, vocabulary: Broadcast, order: int) -> list[DataFrame]:
-    """A table per order from 1, with each ``gram``'s ``language``, ``occurrences`` and ``count``.
+def _rare_columns(words: int) -> list[str]:
+    """The columns for the hashes of an n-gram's rare words, from the last word back."""
+    return [f"rare{back}" for back in range(words)]
+
+
+def _in_passes(
+    rows: DataFrame, keys: list[str], passes: int, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store ``step`` of each of ``passes`` parts of ``rows``. Equal ``keys`` lie in one part."""
+    part = F.pmod(F.xxhash64(*keys), F.lit(passes))
+    stored = [materialize(step(rows.where(part == n))) for n in range(passes)]
+    return reduce(DataFrame.union, stored)
+
+
+def _count_grams(
+    texts: DataFrame, vocabulary: Broadcast, order: int, passes: int
+) -> list[DataFrame]:
+    """A table per order from 1, with each n-gram's ``language``, ``occurrences`` and ``count``.
 
     Below the highest order, the count is the number of different words that precede the n-gram.
     """
+
+    def summed(rows: DataFrame, words: int, *more: Column) -> DataFrame:
+        keys = ["language", "gram", *_rare_columns(words)]
+        sums = [F.sum("occurrences").alias("occurrences"), *more]
+        return _in_passes(
+            rows.withColumn("gram", _ids(vocabulary.value, words)),
+            keys,
+            passes,
+            lambda part: part.groupBy(*keys).agg(*sums).sortWithinPartitions("gram"),
+        )
+
+    columns = ["language", "gram", *_rare_columns(order), "occurrences"]
     seen = texts.mapInArrow(
         partial(_gram_counts, vocabulary=vocabulary, order=order),
-        "language bigint, gram bigint, occurrences bigint",
+        ", ".join(f"{name} bigint" for name in columns),
     )
-    occurrences = F.sum("occurrences").alias("occurrences")
-    highest = seen.groupBy("language", "gram").agg(occurrences).sortWithinPartitions("gram")
-    tables = [materialize(highest).withColumn("count", F.col("occurrences"))]
+    tables = [summed(seen, order).withColumn("count", F.col("occurrences"))]
     for lower in range(order - 1, 0, -1):
-        suffixes = tables[0].groupBy("language", _suffix(lower, vocabulary.value).alias("gram"))
-        counted = suffixes.agg(occurrences, F.count("*").alias("count"))
-        tables.insert(0, materialize(counted.sortWithinPartitions("gram")))
+        tables.insert(0, summed(tables[0], lower, F.count("*").alias("count")))
     return tables
 
 
 def _gram_counts(
     batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, order: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches, limit=4 << 20):
-        grams, languages, counts = vocabulary.value.encode(batch, order)
-        spoken = np.repeat(languages, counts)
-        for language in set(languages):
-            own = np.sort(grams[spoken == language])
-            starts = run_starts(own)
-            yield pa.record_batch(
-                [np.full(len(starts), language), own[starts], np.diff(starts, append=len(own))],
-                ["language", "gram", "occurrences"],
-            )
+    for batch in small_batches(batches):
+        grams, rare, languages, counts = vocabulary.value.encode(batch, order)
+        hashes = (pa.array(place, mask=place == 0) for place in rare)
+        yield pa.record_batch(
+            [np.repeat(languages, counts), grams, *hashes, np.ones_like(grams)],
+            ["language", "gram", *_rare_columns(order), "occurrences"],
+        )
 
 
-def _suffix(words: int, vocabulary: Vocabulary) -> Column:
-    return F.col("gram").bitwiseAND((1 << words * vocabulary.id_bits) - 1)
+def _ids(vocabulary: Vocabulary, words: int, skip: int = 0) -> Column:
+    """The packed ids of the ``words`` words that precede an n-gram's last ``skip``."""
+    bits = vocabulary.id_bits
+    return F.shiftright("gram", skip * bits).bitwiseAND((1 << words * bits) - 1)
 
 
-def _discount(counts: DataFrame, languages: int) -> Column:
-    """What a row's count loses, estimated per language from how many n-grams count 1 to 4."""
+def _key(vocabulary: Vocabulary, words: int, skip: int = 0) -> Column:
+    """One integer for the same words, as in ``Vocabulary.suffix_keys``."""
+    rare = enumerate(_rare_columns(skip + words)[skip:])
+    hashes = (F.shiftleft(F.zeroifnull(name), back) for back, name in rare)
+    return reduce(lambda key, more: key.bitwiseXOR(more), hashes, _ids(vocabulary, words, skip))
+
+
+def _discounted(counts: DataFrame, languages: int, min_count: int) -> DataFrame:
+    """Add whether each n-gram is ``frequent``, and how much of its count is ``lost``.
+
+    The discounts are estimated per language from how many n-grams count 1 to 4.
+    """
     discounts = [_FALLBACK_DISCOUNTS] * max(1, languages)
     tallies = [F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]
     for language, *n in counts.groupBy("language").agg(*tallies).collect():
@@ -207,49 +265,60 @@ def _discount(counts: DataFrame, languages: int) -> Column:
             if min(estimated) > 0:
                 discounts[language] = estimated
     table = F.lit([discount for own in discounts for discount in (0.0, *own)])
-    return table[(4 * F.col("language") + F.least("count", F.lit(3))).cast("int")]
+    discount = table[(4 * F.col("language") + F.least("count", F.lit(3))).cast("int")]
+    frequent = F.col("occurrences") >= min_count
+    lost = F.when(frequent, discount).otherwise(F.col("count"))
+    return counts.withColumns({"frequent": frequent, "lost": lost})
 
 
-def _weights(
-    counts: list[DataFrame], vocabulary: Vocabulary, unknown_words: list[int], min_count: int
-) -> Iterator[DataFrame]:
-    """The terms of each n-gram's weight, as tables of ``gram``, ``weight`` and ``occurrences``."""
-    languages = len(unknown_words)
-    unknown = counts[0].sparkSession.createDataFrame(
-        [
-            (language, vocabulary.mark(language, UNKNOWN), 0, 0, -math.log(words + 1))
-            for language, words in enumerate(unknown_words)
-        ],
-        "language bigint, gram bigint, occurrences bigint, count bigint, weight double",
+def _word_probabilities(
+    words: DataFrame, vocabulary: Vocabulary
+) -> tuple[DataFrame, tuple[float, ...]]:
+    """The frequent words with their ``probability`` and ``gain``, and each language's floor.
+
+    What a language's words lose is shared evenly among them and one more, for any unseen word.
+    """
+    even = (F.sum("lost") / (F.count("*") + 1)).alias("even")
+    totals = materialize(words.groupBy("language").agg(F.sum("count").alias("total"), even))
+    floors = sorted(totals.selectExpr("language", "ln(even / total)").collect())
+    frequent = words.where("frequent").withColumn("gram", _key(vocabulary, 1))
+    probabilities = frequent.join(F.broadcast(totals), "language").selectExpr(
+        "gram",
+        "occurrences",
+        "(count - lost + even) / total AS probability",
+        "ln(1 + (count - lost) / even) AS gain",
     )
-    yield unknown.select("gram", "weight", "occurrences")
+    return materialize(probabilities), tuple(floor for _, floor in floors)
 
-    words = counts[0].union(unknown.drop("weight")).groupBy("language", "gram")
-    words = words.sum("occurrences", "count").toDF(*counts[0].columns)
-    words = words.withColumn("lost", _discount(counts[0], languages))
-    totals = words.groupBy("language").agg(
-        F.sum("count").alias("total"), F.avg("lost").alias("even")
+
+def _backoffs(grams: DataFrame) -> DataFrame:
+    """Each ``context`` of a frequent n-gram, with its ``total`` count and ``backoff`` factor."""
+    sums = grams.groupBy("context").agg(
+        F.sum("count").alias("total"), F.sum(F.col("count") - F.col("lost")).alias("held")
     )
-    probability = F.expr("(count - lost + even) / total").alias("probability")
-    lower = materialize(words.join(F.broadcast(totals), "language").select("*", probability))
-    yield lower.select("gram", F.ln("probability"), "occurrences")
+    return sums.where("held > 0").selectExpr("context", "total", "1 - held / total AS backoff")
 
-    frequent = F.col("occurrences") >= min_count
-    for known, table in enumerate(counts[1:], 1):
-        lost = F.when(frequent, _discount(table, languages)).otherwise(F.col("count"))
-        context = F.shiftright("gram", vocabulary.id_bits)
-        table = table.withColumns({"context": context, "lost": lost})
-        contexts = table.groupBy("context").agg(
-            F.sum("count").alias("total"), F.sum(F.col("count") - F.col("lost")).alias("held")
+
+def _weights(
+    lower: DataFrame, longer: list[DataFrame], vocabulary: Vocabulary, passes: int
+) -> Iterator[DataFrame]:
+    """The terms of each n-gram's weight, as tables of ``gram``, ``weight`` and ``occurrences``."""
+    yield lower.selectExpr("gram", "gain AS weight", "occurrences")
+    for known, table in enumerate(longer, 1):
+        table = table.withColumns(
+            {
+                "context": _key(vocabulary, known, skip=1),
+                "suffix": _key(vocabulary, known),
+                "gram": _key(vocabulary, known + 1),
+            }
         )
-        contexts = materialize(contexts.where("held > 0"))
-        contexts = contexts.select("context", "total", F.expr("1 - held / total").alias("backoff"))
+        contexts = _in_passes(table, ["context"], passes, _backoffs)
         yield contexts.select("context", F.ln("backoff"), "total")
 
         shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("shorter"))
-        grams = table.where(frequent).withColumn("suffix", _suffix(known, vocabulary))
         lower = materialize(
-            grams.join(contexts, "context")
+            table.where("frequent")
+            .join(contexts, "context")
             .join(shorter, "suffix")
             .selectExpr(
                 "gram",

@@ -54,7 +54,13 @@ def score(
             (Index(head["gram"].to_numpy()), np.append(head["weight"].to_numpy(), 0.0))
         )
         tail = model.weights.where(~in_head).select("gram", "weight")
-        look_up = partial(_head_lookups, vocabulary=model.vocabulary, head=head, order=model.order)
+        look_up = partial(
+            _head_lookups,
+            vocabulary=model.vocabulary,
+            head=head,
+            order=model.order,
+            floors=np.array([*model.floors, 0.0]),
+        )
         texts = language_texts(docs).withColumn("doc", _scored_key())
         part = F.pmod(F.xxhash64("doc"), F.lit(passes))
         sums = [materialize(_sums(texts.where(part == n), look_up, tail)) for n in range(passes)]
@@ -110,30 +116,35 @@ def _sums(texts: DataFrame, look_up: partial, tail: DataFrame) -> DataFrame:
 
 
 def _head_lookups(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, head: Broadcast, order: int
+    batches: Iterable[pa.RecordBatch],
+    vocabulary: Broadcast,
+    head: Broadcast,
+    order: int,
+    floors: np.ndarray,
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, the sum of the weights found in the head, and the n-grams that are still open."""
+    """Per text, the sum of its floors and its weights in the head, and the n-grams still open."""
     index, weights = head.value
     bits = vocabulary.value.id_bits
-    masks = np.array([(1 << bits * words) - 1 for words in range(1, order + 1)])
     for batch in small_batches(batches):
-        grams, languages, counts = vocabulary.value.encode(batch, order)
+        grams, rare, languages, counts = vocabulary.value.encode(batch, order)
         # Start marks alone are never predicted, but they are the first word's context.
         spoken = languages >= 0
         starts = vocabulary.value.mark(languages[spoken], START)
         openings = sum(starts << (bits * back) for back in range(order))
-        grams = np.insert(grams, offsets_of(counts)[:-1][spoken], openings)
+        firsts = offsets_of(counts)[:-1][spoken]
+        grams, rare = np.insert(grams, firsts, openings), np.insert(rare, firsts, 0, axis=1)
 
-        every_order = (grams[:, None] & masks).ravel()
+        every_order = vocabulary.value.suffix_keys(grams, rare).ravel()
         rows = np.repeat(np.arange(len(batch)), (counts + spoken) * order)
         places = index.get_indexer(every_order)
         missed = places < 0
         bounds = offsets_of(np.bincount(rows[missed], minlength=len(batch))).astype(np.int32)
+        found = np.bincount(rows, weights[places], len(batch))
         yield pa.record_batch(
             {
                 "doc": batch["doc"],
                 "n_tokens": counts,
-                "head_sum": np.bincount(rows, weights[places], len(batch)).astype(float),
+                "head_sum": counts * floors[languages] + found,
                 "open": pa.ListArray.from_arrays(bounds, every_order[missed]),
             }
         )
