@@ -11,6 +11,7 @@ with its hash in a column beside it.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context, copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import mix, offsets_of, ranges, run_starts, small_batches, word_hashes
 from tillhouse.llm.corpus import keyed_texts, share, workspace
-from tillhouse.scratch import materialize, materialize_result
+from tillhouse.scratch import materialize, materialize_result, scratch_scope
 from tillhouse.session import configured
 
 ORDER = 3
@@ -132,16 +133,17 @@ def train(
     spark = trusted.sparkSession
     texts = language_texts(trusted).drop("doc")
     with workspace(spark), configured(spark, _DELTA_ENCODING):
-        vocabulary = _learn_vocabulary(texts, short_ids)
+        with scratch_scope(spark):
+            vocabulary = _learn_vocabulary(texts, short_ids)
         if not 0 < order * max(1, vocabulary.id_bits) < 64:
             raise ValueError(f"{order} ids of {vocabulary.id_bits} bits do not fit one integer")
         shared = share(spark, vocabulary)
-        words, *longer = (
-            _discounted(counts, len(vocabulary.languages), min_count)
-            for counts in _count_grams(texts, shared, order, passes)
+        columns = ["language", "gram", *_rare_columns(order), "occurrences"]
+        seen = texts.mapInArrow(
+            partial(_sightings, vocabulary=shared, order=order),
+            ", ".join(f"{name} bigint" for name in columns),
         )
-        words, floors = _word_probabilities(words, vocabulary)
-        weights = reduce(DataFrame.union, _weights(words, longer, vocabulary, passes))
+        _, weights, floors = _estimate(seen, order, vocabulary, min_count, passes, copy_context())
         summed = weights.groupBy("gram").agg(F.sum("weight"), F.max("occurrences"))
         stored = materialize_result(summed.toDF(*weights.columns))
         return LanguageModel(order, shared, stored, floors)
@@ -197,36 +199,49 @@ def _in_passes(
     return reduce(DataFrame.union, stored)
 
 
-def _count_grams(
-    texts: DataFrame, vocabulary: Broadcast, order: int, passes: int
-) -> list[DataFrame]:
-    """A table per order from 1, with each n-gram's ``language``, ``occurrences`` and ``count``.
+def _estimate(
+    rows: DataFrame, words: int, vocabulary: Vocabulary, min_count: int, passes: int, outer: Context
+) -> tuple[DataFrame, DataFrame, tuple[float, ...]]:
+    """The probabilities of the last ``words`` words of ``rows``, all weight terms, and the floors.
 
-    Below the highest order, the count is the number of different words that precede the n-gram.
+    An n-gram's ``count`` is its number of rows: of sightings at the highest order, and below that
+    of the different words that precede it. The counts outweigh the model, so each order's are
+    removed once they are used. What lasts is stored in the scratch scope of ``outer``.
     """
-
-    def summed(rows: DataFrame, words: int, *more: Column) -> DataFrame:
-        keys = ["language", "gram", *_rare_columns(words)]
-        sums = [F.sum("occurrences").alias("occurrences"), *more]
-        return _in_passes(
-            rows.withColumn("gram", _ids(vocabulary.value, words)),
-            keys,
-            passes,
-            lambda part: part.groupBy(*keys).agg(*sums).sortWithinPartitions("gram"),
+    keys = ["language", "gram", *_rare_columns(words)]
+
+    def counted(part: DataFrame) -> DataFrame:
+        sums = F.sum("occurrences").alias("occurrences"), F.count("*").alias("count")
+        return part.groupBy(*keys).agg(*sums).sortWithinPartitions("gram")
+
+    with scratch_scope(rows.sparkSession):
+        rows = rows.withColumn("gram", _ids(vocabulary, words))
+        if "count" in rows.columns:
+            counts = _in_passes(rows, keys, passes, counted)
+        else:
+            # For sightings both sums are equal, so the largest table stores only one.
+            counts = _in_passes(rows, keys, passes, lambda part: counted(part).drop("count"))
+            counts = counts.withColumn("count", F.col("occurrences"))
+        grams = _discounted(counts, len(vocabulary.languages), min_count)
+        if words == 1:
+            own, floors = outer.run(_word_probabilities, grams, vocabulary)
+            return own, own.selectExpr("gram", "gain AS weight", "occurrences"), floors
+
+        lower, terms, floors = _estimate(counts, words - 1, vocabulary, min_count, passes, outer)
+        grams = grams.withColumns(
+            {
+                "context": _key(vocabulary, words - 1, skip=1),
+                "suffix": _key(vocabulary, words - 1),
+                "gram": _key(vocabulary, words),
+            }
         )
-
-    columns = ["language", "gram", *_rare_columns(order), "occurrences"]
-    seen = texts.mapInArrow(
-        partial(_gram_counts, vocabulary=vocabulary, order=order),
-        ", ".join(f"{name} bigint" for name in columns),
-    )
-    tables = [summed(seen, order).withColumn("count", F.col("occurrences"))]
-    for lower in range(order - 1, 0, -1):
-        tables.insert(0, summed(tables[0], lower, F.count("*").alias("count")))
-    return tables
+        contexts = outer.run(_in_passes, grams, ["context"], passes, _backoffs)
+        own = outer.run(materialize, _interpolated(grams, contexts, lower))
+        terms = terms.union(contexts.select("context", F.ln("backoff"), "total"))
+        return own, terms.union(own.select("gram", "gain", "occurrences")), floors
 
 
-def _gram_counts(
+def _sightings(
     batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, order: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
@@ -299,32 +314,17 @@ def _backoffs(grams: DataFrame) -> DataFrame:
     return sums.where("held > 0").selectExpr("context", "total", "1 - held / total AS backoff")
 
 
-def _weights(
-    lower: DataFrame, longer: list[DataFrame], vocabulary: Vocabulary, passes: int
-) -> Iterator[DataFrame]:
-    """The terms of each n-gram's weight, as tables of ``gram``, ``weight`` and ``occurrences``."""
-    yield lower.selectExpr("gram", "gain AS weight", "occurrences")
-    for known, table in enumerate(longer, 1):
-        table = table.withColumns(
-            {
-                "context": _key(vocabulary, known, skip=1),
-                "suffix": _key(vocabulary, known),
-                "gram": _key(vocabulary, known + 1),
-            }
+def _interpolated(grams: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
+    """The frequent n-grams with their ``probability``, and their ``gain`` over backing off."""
+    shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("shorter"))
+    return (
+        grams.where("frequent")
+        .join(contexts, "context")
+        .join(shorter, "suffix")
+        .selectExpr(
+            "gram",
+            "occurrences",
+            "(count - lost) / total + backoff * shorter AS probability",
+            "ln(1 + (count - lost) / total / (backoff * shorter)) AS gain",
         )
-        contexts = _in_passes(table, ["context"], passes, _backoffs)
-        yield contexts.select("context", F.ln("backoff"), "total")
-
-        shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("shorter"))
-        lower = materialize(
-            table.where("frequent")
-            .join(contexts, "context")
-            .join(shorter, "suffix")
-            .selectExpr(
-                "gram",
-                "occurrences",
-                "(count - lost) / total + backoff * shorter AS probability",
-                "ln(1 + (count - lost) / total / (backoff * shorter)) AS gain",
-            )
-        )
-        yield lower.select("gram", "gain", "occurrences")
+    )
