@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.texts import documents, prose, tally
 from tillhouse.llm.html_blocks import split_blocks
-from tillhouse.llm.html_extraction import extract_main_text, main_texts
+from tillhouse.llm.html_extraction import Template, extract_main_text, main_texts
 
 
 def extracted(*pages):
@@ -91,3 +91,38 @@ def test_hosts_are_learnt_apart_and_a_large_one_in_cohorts(spark, as_if_large):
     result = extract_main_text(pages, cohort_bytes=60_000)
     assert tally(result, "*") == Counter((n, url, texts[n]) for n, _, url in rows)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+def one_host(spark, htmls):
+    rows = [(n, f"https://big.example/{n}", html) for n, html in enumerate(htmls)]
+    return spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(3)
+
+
+@pytest.mark.parametrize("cohort_bytes", [1, 8_000, 1 << 20])
+def test_runs_are_counted_over_the_host_whatever_the_cohorts(spark, as_if_large, cohort_bytes):
+    common, rare, notice, quote = (prose(-n, 20) for n in range(1, 5))
+    htmls, texts = [], []
+    for n in range(100):
+        own, kept = prose(100 + n, 40), [rare] * (n >= 76)
+        htmls.append("<p>".join([*[common] * (n < 30), own, *kept]))
+        texts.append("\n\n".join([own, *kept]))
+    pages = one_host(spark, [*htmls, *[htmls[-1]] * 5])
+    result = extract_main_text(pages, cohort_bytes=cohort_bytes)
+    assert tally(result, "page_id", "text") == Counter(enumerate([*texts, *[texts[-1]] * 5]))
+
+    articles = [[prose(100 + n, 40), *[quote] * (n < 16)] for n in range(20)]
+    htmls = ["<p>".join(["<main>", *[notice] * (n < 17), *own]) for n, own in enumerate(articles)]
+    htmls += [f"<div>Visitor {n}</div>{htmls[0]}" for n in range(5)]
+    texts = ["\n\n".join(own) for own in [*articles, *[articles[0]] * 5]]
+    result = extract_main_text(one_host(spark, htmls), cohort_bytes=cohort_bytes)
+    assert tally(result, "page_id", "text") == Counter(enumerate(texts))
+
+
+def test_a_template_on_many_pages_goes_though_its_share_is_small(spark):
+    many = Template().many_pages
+    texts = [prose(100 + n, 30) for n in range(5 * many)]
+    htmls = [unmarked_page(1, text) if n < many else text for n, text in enumerate(texts)]
+    htmls, texts = [*htmls, "<main>brief"], [*texts, "brief"]
+    assert extracted(*htmls) == texts
+    result = extract_main_text(one_host(spark, htmls), cohort_bytes=1)
+    assert tally(result, "page_id", "text") == Counter(enumerate(texts))

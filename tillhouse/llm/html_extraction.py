@@ -1,37 +1,40 @@
 """Extract the main text of web pages, learning each host's template from its pages.
 
 Markup gives away some furniture, such as scripts and ``<nav>``. The rest shows only by turning up
-on page after page. So the token streams of a host's pages are concatenated into one suffix array,
+on page after page. So the token streams of a host's pages are concatenated into a suffix array,
 which yields the long runs that many distinct pages share. Blocks covered by such runs are removed,
 and the unique runs that remain are the main text.
 
-A large host is dealt at random into cohorts of bounded size. Every page is in one, and a template
-covers the same share of each.
+Cohorts of bounded size only divide the work. The page counts of all their runs, even of those seen
+once, are summed over the host in hashed counters. A sum can only be too high, so it misses no
+template. The runs whose sums suffice are then counted exactly, again over the whole host.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, islice
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
+    mix,
     offsets_of,
+    portions,
     ranges,
     run_starts,
     small_batches,
     whole_groups,
     word_hashes,
 )
-from tillhouse.llm.corpus import broadcast_if_small, text_or_empty
+from tillhouse.llm.corpus import broadcast_if_small, text_or_empty, workspace
 from tillhouse.llm.html_blocks import IN_ARTICLE, IN_MAIN, NAMED_MAIN, Block, split_blocks
 from tillhouse.llm.suffixes import sort_suffixes
-from tillhouse.scratch import materialize
+from tillhouse.scratch import materialize, materialize_result
 
 COHORT_BYTES = 1 << 20
 
@@ -39,17 +42,17 @@ _BLOCK = pa.struct(
     {"text": pa.string(), "marks": pa.int32(), "is_link": pa.bool_(), "is_title": pa.bool_()}
 )
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)"
-# What a page counts towards its cohort at least, and at most so that cohorts hold several pages.
-_PAGE_BYTES = (2_000, 20_000)
+# A host's counters come in banks, so that two bytes name a counter within its bank.
+_BANK_COUNTERS = 1 << 16
 
 
 @dataclass(frozen=True)
 class Template:
     """What counts as a host's template.
 
-    A run of ``run_tokens`` must be on ``pages`` distinct pages and on ``share`` of them all. Where
-    the markup says that text is the main text, the stricter ``main_pages`` and ``main_share``
-    apply. A block goes if runs cover ``coverage`` of its words.
+    A run of ``run_tokens`` must be on ``pages`` distinct pages, and either on ``share`` of them all
+    or on ``many_pages``. Where the markup says that text is the main text, the stricter limits
+    named ``main_`` apply. A block goes if runs cover ``coverage`` of its words.
     """
 
     run_tokens: int = 8
@@ -58,6 +61,16 @@ class Template:
     main_pages: int = 4
     main_share: float = 0.85
     coverage: float = 0.75
+    many_pages: int = 100
+    main_many_pages: int = 1000
+
+    @property
+    def limits(self) -> list[tuple[int, float, int]]:
+        """The fewest pages, the share and the pages that suffice: outside main text, then in it."""
+        return [
+            (self.pages, self.share, self.many_pages),
+            (self.main_pages, self.main_share, self.main_many_pages),
+        ]
 
 
 def extract_main_text(
@@ -67,100 +80,270 @@ def extract_main_text(
 
     Null or empty html gives an empty text, and html of any length is read whole. Pages without a
     host are compared with each other. Pages with the same main text count once, so copies and
-    repeated rows keep it. Ids are only carried along, and an empty table gives no rows.
+    repeated rows keep it. Ids are only carried along, and an empty table gives no rows. No text
+    depends on ``cohort_bytes``.
     """
     host = F.xxhash64(F.lower(F.regexp_extract(text_or_empty("url"), _HOST, 1))).alias("host")
     pages = pages.select("page_id", "url", host, text_or_empty("html").alias("html"))
-    lightest, heaviest = map(F.lit, _PAGE_BYTES)
-    weight = F.least(F.greatest(F.octet_length("html"), lightest), heaviest)
-    hosts = pages.groupBy("host").agg(F.ceil(F.sum(weight) / cohort_bytes).alias("cohorts"))
-    large_hosts = broadcast_if_small(materialize(hosts.where("cohorts > 1")))
-
     carried = pages.select("page_id", "url").schema.toDDL()
     blocks = "blocks array<struct<text: string, marks: int, is_link: boolean, is_title: boolean>>"
-    split = pages.mapInArrow(_split_pages, f"{carried}, host bigint, {blocks}")
-    cohort = F.pmod(F.xxhash64("page_id", "url", "blocks"), F.coalesce("cohorts", F.lit(1)))
+    main = F.filter("blocks", lambda block: block["marks"] > 0)
+    keys = {
+        "page": F.xxhash64("host", "blocks"),
+        # Pages that differ only outside their main text have one owner.
+        "owner": F.xxhash64(F.when(F.size(main) > 0, main).otherwise(F.col("blocks"))),
+        "bytes": F.octet_length(F.array_join("blocks.text", " ")),
+    }
+    with workspace(pages.sparkSession):
+        split = pages.mapInArrow(_split_pages, f"{carried}, host bigint, {blocks}")
+        split = materialize_result(split.withColumns(keys))
+        found = materialize_result(_template_runs(split, template, cohort_bytes))
+
+    affected = broadcast_if_small(found.select("page"))
+    marked = split.join(affected, "page", "left_semi").join(found, "page", "left")
     return (
-        split.join(large_hosts, "host", "left")
-        .withColumn("cohort", cohort)
-        .repartition("host", "cohort")
-        .sortWithinPartitions("host", "cohort")
-        .mapInArrow(partial(_extract_cohorts, template=template), f"{carried}, text string")
+        marked.unionByName(split.join(affected, "page", "left_anti"), allowMissingColumns=True)
+        .select("page_id", "url", "blocks", "loose", "strict")
+        .mapInArrow(partial(_extract_pages, template=template), f"{carried}, text string")
     )
 
 
 def main_texts(pages: Sequence[Sequence[Block]], template: Template = Template()) -> list[str]:
-    """The main text of each of one host's pages."""
+    """The main text of each of one host's pages, all held in memory."""
     distinct = list(dict.fromkeys(tuple(page) for page in pages if page))
     unique = iter(~_covered_blocks(distinct, template) if distinct else ())
     texts = {page: _main_text([block for block in page if next(unique)]) for page in distinct}
     return [texts.get(tuple(page), "") for page in pages]
 
 
+class _Stream:
+    """The tokens of pages, end to end. No page is empty, and different hosts share no token."""
+
+    def __init__(self, pages: pa.ListArray, run: int, hosts: np.ndarray | None = None) -> None:
+        blocks = pages.flatten()
+        self.run = run
+        self.in_main = blocks.field("marks").to_numpy() > 0
+        words, self.counts = word_hashes(blocks.field("text"))
+
+        # A block is a start mark, its words and end marks. Outside the main text there are enough
+        # of these for even a short block to be a whole run. A page's last token is unique.
+        lengths = np.where(self.in_main, self.counts + 2, np.maximum(self.counts + 2, run))
+        first_blocks = offsets_of(pages.value_lengths().to_numpy())
+        lengths[first_blocks[1:] - 1] += 1
+        bounds = offsets_of(lengths)
+        self.word_places = ranges(bounds[:-1] + 1, self.counts)
+        self.page_bounds = bounds[first_blocks]
+        self.page = np.repeat(np.arange(len(pages)), np.diff(self.page_bounds))
+        self.tokens = np.ones(bounds[-1], np.uint64)
+        self.tokens[bounds[:-1]] = 0
+        self.tokens[self.word_places] = words
+        self.tokens[self.page_bounds[1:] - 1] = np.arange(2, len(pages) + 2)
+        if hosts is not None:
+            self.tokens += hosts.view(np.uint64)[self.page]
+
+    def fits(self) -> np.ndarray:
+        """For every position, whether the run from it ends within its page."""
+        return np.arange(len(self.tokens)) + self.run < self.page_bounds[self.page + 1]
+
+    def run_hashes(self) -> np.ndarray:
+        """The hash of the run from every position."""
+        hashes, known = mix(np.concatenate([self.tokens, np.zeros(self.run - 1, np.uint64)])), 1
+        while known < self.run:
+            step = min(known, self.run - known)
+            hashes, known = mix(hashes[:-step] * np.uint64(3) + hashes[step:]), known + step
+        return hashes.view(np.int64)
+
+    def leaves_main(self) -> np.ndarray:
+        """For every position, whether the run from it has a word outside the main text."""
+        outside = np.zeros(len(self.tokens) + self.run - 1, bool)
+        outside[self.word_places] = np.repeat(~self.in_main, self.counts)
+        before = offsets_of(outside)
+        return before[self.run :] > before[: -self.run]
+
+    def buckets(self, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The suffix array, where each distinct run begins in it, and how many owners have it."""
+        owner = np.unique(owners, return_inverse=True)[1][self.page]
+        suffixes, starts = sort_suffixes(self.tokens, 1, self.run)
+        bucket = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(suffixes)))
+        sightings = np.sort(bucket << 32 | owner[suffixes])
+        return suffixes, starts, np.bincount(sightings[run_starts(sightings)] >> 32)
+
+    def covered(self, loose: np.ndarray, strict: np.ndarray, coverage: float) -> np.ndarray:
+        """For every block, whether it is template, given where runs reach either limit."""
+
+        def covered_words(starts: np.ndarray) -> np.ndarray:
+            begun = np.cumsum(np.bincount(starts, minlength=len(self.tokens)))
+            covered = begun > np.concatenate([np.zeros(self.run, np.int64), begun])[: len(begun)]
+            firsts = offsets_of(self.counts)[:-1]
+            return np.add.reduceat(covered[self.word_places], firsts, dtype=np.int64)
+
+        words = np.where(self.in_main, covered_words(strict), covered_words(loose))
+        return words >= coverage * self.counts
+
+
 def _split_pages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "html"):
         blocks = [split_blocks(html) for html in batch["html"].to_pylist()]
         yield batch.drop_columns("html").append_column("blocks", pa.array(blocks, pa.list_(_BLOCK)))
 
 
-def _extract_cohorts(
-    batches: Iterable[pa.RecordBatch], template: Template
+def _template_runs(split: DataFrame, template: Template, cohort_bytes: int) -> DataFrame:
+    """Each ``page`` with template, and where runs reach the ``loose`` and the ``strict`` limit."""
+    pages = split.where("bytes > 0").select("host", "page", "owner", "bytes", "blocks")
+    hosts = materialize(_host_limits(pages, template))
+    large_hosts = broadcast_if_small(hosts.where("banks > 1").select("host", "banks"))
+    pages = pages.join(large_hosts, "host", "left").fillna({"banks": 1})
+    hosts = broadcast_if_small(hosts)
+    sizes = {"run": template.run_tokens, "cohort_bytes": cohort_bytes}
+
+    tallies = "host bigint, bank bigint, slots array<smallint>, pages array<int>"
+    candidates = materialize(
+        pages.mapInArrow(partial(_tally_runs, **sizes), tallies)
+        .join(hosts.select("host", "least"), "host")
+        .repartition("host", "bank")
+        .sortWithinPartitions("host", "bank")
+        .mapInArrow(_full_counters, "host bigint, counter bigint")
+    )
+    runs = "host bigint, page bigint, owner bigint, at int, run bigint, counter bigint"
+    sightings = materialize(
+        pages.mapInArrow(partial(_list_runs, **sizes), f"{runs}, leaves_main boolean")
+        .join(broadcast_if_small(candidates), ["host", "counter"], "left_semi")
+        .drop("counter")
+    )
+    frequent = materialize(
+        sightings.groupBy("host", "run")
+        .agg(F.count_distinct("owner").alias("spread"))
+        .join(hosts, "host")
+        .where("spread >= least")
+        .selectExpr("host", "run", "spread >= loose AS is_loose", "spread >= strict AS is_strict")
+    )
+    return (
+        sightings.join(broadcast_if_small(frequent), ["host", "run"])
+        .where("is_strict OR leaves_main")
+        .groupBy("page")
+        .agg(
+            F.collect_set(F.when(F.col("is_loose"), F.col("at"))).alias("loose"),
+            F.collect_set(F.when(F.col("is_strict"), F.col("at"))).alias("strict"),
+        )
+    )
+
+
+def _host_limits(pages: DataFrame, template: Template) -> DataFrame:
+    """Per ``host``: its ``loose`` and ``strict`` limit, the ``least`` of them, its ``banks``."""
+
+    def needed(fewest: int, share: float, many: int) -> Column:
+        return F.greatest(F.lit(fewest), F.least(F.ceil(share * F.col("owners")), F.lit(many)))
+
+    loose, strict = (needed(*limit) for limit in template.limits)
+    least = F.least(loose, strict)
+    # A token has several bytes, so an average counter stays several times below the limit.
+    banks = F.ceil(F.col("bytes") / least / _BANK_COUNTERS)
+    return (
+        pages.groupBy("host")
+        .agg(F.count_distinct("owner").alias("owners"), F.sum("bytes").alias("bytes"))
+        .withColumns({"loose": loose, "strict": strict, "least": least, "banks": banks})
+        .drop("owners", "bytes")
+    )
+
+
+def _cohorts(
+    batches: Iterable[pa.RecordBatch], run: int, cohort_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, _Stream, np.ndarray, np.ndarray]]:
+    """Each cohort with its tokens, and the hash and the counter of the run from every position."""
+    for batch in batches:
+        for part in portions(batch["bytes"].to_numpy(), cohort_bytes):
+            cohort = batch[part]
+            stream = _Stream(cohort["blocks"], run, cohort["host"].to_numpy())
+            hashes = stream.run_hashes()
+            counters = cohort["banks"].to_numpy() * _BANK_COUNTERS
+            yield cohort, stream, hashes, hashes % counters[stream.page]
+
+
+def _tally_runs(
+    batches: Iterable[pa.RecordBatch], run: int, cohort_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    for rows in whole_groups(batches, ["host", "cohort"]):
-        starts = run_starts(rows["host"].to_numpy(), rows["cohort"].to_numpy())
+    """Per cohort, host and bank: the counter of every distinct run, and its number of pages."""
+    for cohort, stream, _, counters in _cohorts(batches, run, cohort_bytes):
+        suffixes, starts, spread = stream.buckets(cohort["owner"].to_numpy())
+        places = suffixes[starts]
+        fits = stream.fits()[places]
+        places, spread = places[fits], spread[fits]
+        hosts = cohort["host"].to_numpy()[stream.page[places]]
+        banks, slots = np.divmod(counters[places], _BANK_COUNTERS)
+        order = np.lexsort((banks, hosts))
+        firsts = run_starts(hosts[order], banks[order])
+        offsets = np.append(firsts, len(order)).astype(np.int32)
+        yield pa.record_batch(
+            {
+                "host": hosts[order[firsts]],
+                "bank": banks[order[firsts]],
+                "slots": pa.ListArray.from_arrays(offsets, slots[order].astype(np.int16)),
+                "pages": pa.ListArray.from_arrays(offsets, spread[order].astype(np.int32)),
+            }
+        )
+
+
+def _full_counters(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters whose sum over all cohorts reaches their host's limit."""
+    for rows in whole_groups(batches, ["host", "bank"]):
+        hosts, banks, least = (rows[name].to_numpy() for name in ("host", "bank", "least"))
+        starts = run_starts(hosts, banks)
         for start, stop in zip(starts, [*starts[1:], len(rows)]):
-            cohort = rows[start:stop]
-            fields = (field.to_pylist() for field in cohort["blocks"].flatten().flatten())
-            blocks = map(Block, *fields)
-            pages = [tuple(islice(blocks, n)) for n in cohort["blocks"].value_lengths().to_pylist()]
-            texts = pa.array(main_texts(pages, template), pa.string())
-            yield cohort.select(["page_id", "url"]).append_column("text", texts)
+            slots, pages = (rows[c][start:stop].flatten().to_numpy() for c in ("slots", "pages"))
+            full = np.flatnonzero(np.bincount(slots.view(np.uint16), pages) >= least[start])
+            if len(full):
+                full += banks[start] * _BANK_COUNTERS
+                yield pa.record_batch({"host": np.full(len(full), hosts[start]), "counter": full})
 
 
-def _covered_blocks(pages: Sequence[Sequence[Block]], template: Template) -> np.ndarray:
-    """For every block of the pages, whether it is template."""
-    run = template.run_tokens
-    blocks = list(chain.from_iterable(pages))
-    in_main = np.array([block.marks > 0 for block in blocks])
-    words, counts = word_hashes(pa.array([block.text for block in blocks], pa.large_string()))
-
-    # A block is a start mark, its words and end marks. Outside the main text there are enough of
-    # these for even a short block to be a whole run. The last token of a page occurs nowhere else.
-    lengths = np.where(in_main, counts + 2, np.maximum(counts + 2, run))
-    last_blocks = np.cumsum([len(page) for page in pages]) - 1
-    lengths[last_blocks] += 1
-    bounds = offsets_of(lengths)
-    word_places = ranges(bounds[:-1] + 1, counts)
-    tokens = np.ones(bounds[-1], np.uint64)
-    tokens[bounds[:-1]] = 0
-    tokens[word_places] = words
-    tokens[bounds[last_blocks + 1] - 1] = np.arange(2, len(pages) + 2)
+def _list_runs(
+    batches: Iterable[pa.RecordBatch], run: int, cohort_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    for cohort, stream, hashes, counters in _cohorts(batches, run, cohort_bytes):
+        places = np.flatnonzero(stream.fits())
+        page = stream.page[places]
+        yield pa.record_batch(
+            {
+                **{name: cohort[name].to_numpy()[page] for name in ("host", "page", "owner")},
+                "at": (places - stream.page_bounds[page]).astype(np.int32),
+                "run": hashes[places],
+                "counter": counters[places],
+                "leaves_main": stream.leaves_main()[places],
+            }
+        )
+
+
+def _extract_pages(
+    batches: Iterable[pa.RecordBatch], template: Template
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        blocks = map(Block, *(field.to_pylist() for field in batch["blocks"].flatten().flatten()))
+        sizes = batch["blocks"].value_lengths().to_pylist()
+        texts = []
+        for row, (size, loose, strict) in enumerate(zip(sizes, batch["loose"], batch["strict"])):
+            page = list(islice(blocks, size))
+            if loose.is_valid:
+                stream = _Stream(batch["blocks"][row : row + 1], template.run_tokens)
+                starts = loose.values.to_numpy(), strict.values.to_numpy()
+                page = list(compress(page, ~stream.covered(*starts, template.coverage)))
+            texts.append(_main_text(page))
+        yield batch.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
+
+def _covered_blocks(pages: Sequence[Sequence[Block]], template: Template) -> np.ndarray:
+    """For every block of one host's pages, whether it is template."""
+    stream = _Stream(pa.array(pages, pa.list_(_BLOCK)), template.run_tokens)
     # Pages that differ only outside their main text are one page.
     numbers: dict[tuple, int] = {}
     mains = (tuple(block for block in page if block.marks) or page for page in pages)
-    owners = [numbers.setdefault(main, len(numbers)) for main in mains]
-    owner = np.repeat(owners, np.diff(bounds[last_blocks + 1], prepend=0))
-    spread = _pages_per_run(tokens, owner, run)
-
-    def covered_words(pages: int, share: float) -> np.ndarray:
-        begun = np.cumsum(spread >= max(pages, math.ceil(share * len(numbers))))
-        covered = begun > np.concatenate([np.zeros(run, np.int64), begun])[: len(begun)]
-        return np.add.reduceat(covered[word_places], offsets_of(counts)[:-1], dtype=np.int64)
-
-    strictly = covered_words(template.main_pages, template.main_share)
-    loosely = covered_words(template.pages, template.share)
-    return np.where(in_main, strictly, loosely) >= template.coverage * counts
-
-
-def _pages_per_run(tokens: np.ndarray, owner: np.ndarray, run: int) -> np.ndarray:
-    """For the ``run`` tokens from each position, on how many pages they occur."""
-    suffixes, starts = sort_suffixes(tokens, 1, run)
-    bucket = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(tokens)))
-    sightings = np.sort(bucket << 32 | owner[suffixes])
-    spread = np.empty(len(tokens), np.int64)
-    spread[suffixes] = np.bincount(sightings[run_starts(sightings)] >> 32)[bucket]
-    return spread
+    owners = np.array([numbers.setdefault(main, len(numbers)) for main in mains])
+    suffixes, starts, spread = stream.buckets(owners)
+    spread = np.repeat(spread, np.diff(starts, append=len(suffixes)))
+    loose, strict = (
+        suffixes[spread >= max(fewest, min(math.ceil(share * len(numbers)), many))]
+        for fewest, share, many in template.limits
+    )
+    return stream.covered(loose, strict, template.coverage)
 
 
 def _main_text(blocks: Sequence[Block]) -> str:
