@@ -15,14 +15,17 @@ from tillhouse.llm.jaccard_join import drop_near_duplicates
 from tillhouse.llm.line_dedup import drop_boilerplate
 from tillhouse.llm.packing import place_pieces
 from tillhouse.llm.quality_rules import drop_low_quality
-from tillhouse.llm.queries import read_table, token_pieces
+from tillhouse.llm.queries import learnt_block_list, read_table, token_pieces
 from tillhouse.scratch import materialize, materialize_result, scratch_scope
 from tillhouse.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current policy rejects, null and empty texts among them."""
-    return drop_low_quality(docs)
+    """Drop the documents that the current policy rejects, null and empty texts among them.
+
+    Each language's abusive words are learnt from ``labels``. Without it only English ones count.
+    """
+    return drop_low_quality(docs, block_list=learnt_block_list(spark, docs, sf_dir))
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -82,7 +85,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__)
-    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("tables", help="the folder of the documents, benchmark and labels tables")
     parser.add_argument("output", help="a new folder for the packed pieces")
     args = parser.parse_args()
     run(build_session(), args.tables).write.parquet(args.output)

@@ -1,7 +1,9 @@
 from collections import Counter
 
+import corpus_pipeline
 from tests.llm.texts import documents, odd_rows, prose, tally
 from tillhouse.llm import quality_rules as rules
+from tillhouse.llm import queries
 
 # Junk and insults made up for the test, each breaking the rule that it is listed under.
 JUNK = {
@@ -56,3 +58,24 @@ def test_ablations_count_the_verdicts_that_one_rule_decides(spark):
 
 def test_an_empty_table_gives_an_empty_ledger(spark):
     assert rules.ablations(rules.build_ledger(documents(spark, []))).count() == 0
+
+
+def test_abuse_learnt_from_labels_is_found_in_unlabelled_texts_of_its_language(spark, tmp_path):
+    # The insults and the labels are made up for the test.
+    rows = [(n, f"{prose(0, 60)} {n} grubnik wuzzel", "de") for n in range(3)]
+    rows += [(n, f"{prose(0, 60)} copied", "de") for n in range(3, 6)]
+    rows += [
+        (6, prose(0, 60), "de"),
+        (10, f"Grubnik! {prose(10, 60)} (wuzzel)", "de"),
+        (11, f"idiot {prose(11, 60)} wuzzel", "de"),
+        (12, f"grubnik {prose(12, 60)} wuzzel", "fr"),
+        *[(13, f"grubnik {prose(13, 60)}", "de")] * 2,
+        (14, f"copied {prose(14, 60)} copied", "de"),
+    ]
+    docs = documents(spark, rows, "lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(7).selectExpr("id AS doc_id", "int(id < 6) AS toxic")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    kept = Counter((n,) for n in (3, 4, 5, 6, 12, 13, 13, 14))
+    assert tally(queries.quality_verdicts(spark, str(tmp_path)).where("kept"), "doc_id") == kept
+    assert tally(corpus_pipeline.filter_quality(spark, docs, str(tmp_path)), "doc_id") == kept

@@ -1,6 +1,6 @@
 """Heuristic quality rules, kept as a ledger of failure bits.
 
-Reading the text is the costly part, so it happens once: ``build_ledger`` stores each document's
+Reading the text is the costly part, so it is measured once: ``build_ledger`` stores each document's
 measurements and one bit per failed rule. A policy is then only a mask over those bits, and the
 effect of any rule or policy can be studied on the ledger alone. All of it runs in the JVM.
 """
@@ -12,8 +12,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import keyed_texts, let, positions, without
-from tillhouse.scratch import materialize_result
+from tillhouse.llm.corpus import (
+    broadcast_if_small,
+    keyed_texts,
+    let,
+    positions,
+    text_or_empty,
+    without,
+    workspace,
+)
+from tillhouse.scratch import materialize, materialize_result
 
 # When a document fails each rule. A rule's place here is its bit, so new rules go at the end.
 RULES = {
@@ -27,12 +35,17 @@ RULES = {
     "abusive": "n_blocked_words >= 2 AND 1000 * n_blocked_words >= 2 * n_words",
 }
 
-# English insults, the default block list.
+# English insults, blocked by default in texts of any language.
 INSULTS = (
     "asshole", "bastard", "bitch", "clown", "cretin", "disgusting", "dumbass", "idiot", "imbecile",
     "jerk", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless",
 )
 
+# A word is learnt as abusive if so many toxic texts have it, and they are this percentage of the
+# labelled texts that do.
+TOXIC_TEXTS = 3
+TOXIC_PERCENT = 90
+
 _PHRASE_WORDS = 3
 
 
@@ -56,16 +69,43 @@ PROSE_POLICY = Policy(2, tuple(rule for rule in RULES if rule != "abusive"))
 CURRENT_POLICY = Policy(3, tuple(RULES))
 
 
-def build_ledger(docs: DataFrame, blocked_words: Sequence[str] = INSULTS) -> DataFrame:
+def learn_block_list(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each ``lang`` and lower-case ``word`` that marks the documents labelled ``toxic``.
+
+    Copies of a text count once, as toxic if any of their labels says so. Documents without a
+    language count as one language. Where too few texts are labelled toxic, nothing is learnt.
+    """
+    is_toxic = F.max(F.col("toxic").cast("boolean")).alias("toxic")
+    with workspace(docs.sparkSession):
+        verdicts = materialize(labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(is_toxic))
+        return materialize_result(
+            docs.select("doc_id", _language(docs), "text")
+            .join(broadcast_if_small(verdicts), "doc_id")
+            .groupBy("lang", "text")
+            .agg(is_toxic)
+            .select("lang", "toxic", F.explode(F.array_distinct(_letter_runs())).alias("word"))
+            .groupBy("lang", "word")
+            .agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("texts"))
+            .where(f"toxic >= {TOXIC_TEXTS} AND 100 * toxic >= {TOXIC_PERCENT} * texts")
+            .select("lang", "word")
+        )
+
+
+def build_ledger(
+    docs: DataFrame, blocked_words: Sequence[str] = INSULTS, block_list: DataFrame | None = None
+) -> DataFrame:
     """Store a row per input row: its ``doc`` key, measurements and the bits of its ``failures``.
 
     Words are separated by ASCII white space, and lines by line feeds. A null or empty text measures
     zero throughout and is too short. Texts of any length are measured whole, and rows are measured
     alone, so null and repeated ids change nothing. An empty table gives an empty ledger.
+
+    ``blocked_words`` count in every text, and each ``word`` of ``block_list`` in its ``lang``.
     """
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"\S"))
-    split = keyed_texts(docs).withColumns({"words": words, "lines": lines})
+    texts = keyed_texts(docs, _language(docs))
+    split = texts.withColumns({"words": words, "lines": lines})
     blocked = "|".join(map(re.escape, blocked_words)) or "(?!)"
     spaced = F.concat(F.lit(" "), "text")
     measures = {
@@ -79,9 +119,15 @@ def build_ledger(docs: DataFrame, blocked_words: Sequence[str] = INSULTS) -> Dat
         "n_letterless_words": F.regexp_count(spaced, F.lit(r"\s[^\s\p{L}]++(?!\S)")),
         "n_blocked_words": F.regexp_count(spaced, F.lit(rf"\P{{L}}(?iu:{blocked})(?!\p{{L}})")),
     }
-    measured = split.select("doc", *(m.cast("long").alias(name) for name, m in measures.items()))
+    named = (measure.cast("long").alias(name) for name, measure in measures.items())
+    measured = split.select("doc", "lang", *named)
+    if block_list is not None:
+        further = block_list.where(~F.col("word").rlike(f"^(?iu:{blocked})$"))
+        measured = measured.join(_listed_words(texts, further), ["doc", "lang"], "left")
+        total = F.col("n_blocked_words") + F.zeroifnull("n_listed")
+        measured = measured.withColumn("n_blocked_words", total)
     bits = (F.expr(failed).cast("long") * (1 << bit) for bit, failed in enumerate(RULES.values()))
-    return materialize_result(measured.withColumn("failures", sum(bits)))
+    return materialize_result(measured.select("doc", *measures).withColumn("failures", sum(bits)))
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -89,9 +135,11 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
     return ledger.withColumns({"kept": ~policy.rejects(), "policy_version": F.lit(policy.version)})
 
 
-def drop_low_quality(docs: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, policy: Policy = CURRENT_POLICY, block_list: DataFrame | None = None
+) -> DataFrame:
     """The rows of ``docs`` that ``policy`` keeps, with all their columns."""
-    return without(docs, build_ledger(docs).where(policy.rejects()))
+    return without(docs, build_ledger(docs, block_list=block_list).where(policy.rejects()))
 
 
 def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
@@ -123,6 +171,21 @@ def ablations(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFrame:
     )
 
 
+def _language(docs: DataFrame) -> Column:
+    return (text_or_empty("lang") if "lang" in docs.columns else F.lit("")).alias("lang")
+
+
+def _letter_runs() -> Column:
+    return F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+
+
+def _listed_words(texts: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Each ``doc`` and ``lang`` that has words of ``block_list``, and their number ``n_listed``."""
+    words = texts.select("doc", "lang", F.posexplode(_letter_runs()).alias("at", "word"))
+    listed = words.join(broadcast_if_small(block_list), ["lang", "word"], "left_semi")
+    return listed.groupBy("doc", "lang").agg(F.count_distinct("at").alias("n_listed"))
+
+
 def _words_in_repeated_phrases(words: Column) -> Column:
     """The number of words inside a three-word window that the text has more than once.
 

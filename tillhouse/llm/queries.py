@@ -20,6 +20,7 @@ from tillhouse.llm import (
 from tillhouse.llm.corpus import text_or_empty
 from tillhouse.llm.shingle_sets import Similarity
 from tillhouse.scratch import new_folder
+from tillhouse.sources import files
 
 SHARDS = 40
 TOKENIZER = "word_bpe_49k.json"
@@ -112,9 +113,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     return warc.page_index(warc.read_chunks(spark, archives))
 
 
+def learnt_block_list(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame | None:
+    """The abusive words of each language of ``docs``, if the folder has ``labels`` to tell them."""
+    if not files.exists(spark, f"{folder}/labels.parquet"):
+        return None
+    return quality_rules.learn_block_list(docs, read_table(spark, folder, "labels"))
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's measurements, failed rules and verdict under the current policy."""
-    ledger = quality_rules.build_ledger(read_table(spark, folder, "documents"))
+    docs = read_table(spark, folder, "documents")
+    ledger = quality_rules.build_ledger(docs, block_list=learnt_block_list(spark, docs, folder))
     return quality_rules.apply_policy(ledger).select(
         "doc.doc_id",
         "n_words",

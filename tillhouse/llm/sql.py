@@ -9,7 +9,18 @@ _SPACE = r"\x20\x09-\x0D"
 _WORDS = f"regexp_extract_all(coalesce(text, ''), '[^{_SPACE}]+')"
 
 QUALITY_VERDICTS = rf"""
-WITH split AS (
+WITH letter_runs AS (
+    SELECT doc_id, coalesce(lang, '') AS lang, md5(text) AS digest,
+        unnest(regexp_extract_all(lower(text), '\pL+')) AS word
+    FROM documents
+), learnt AS (
+    SELECT lang, word, count(DISTINCT digest) FILTER (toxic = 1) AS toxic_texts
+    FROM letter_runs JOIN labels USING (doc_id) WHERE toxic IS NOT NULL GROUP BY lang, word
+    HAVING toxic_texts >= 3 AND 10 * toxic_texts >= 9 * count(DISTINCT digest)
+), abuse AS (
+    SELECT doc_id, count(*) AS blocked FROM letter_runs LEFT JOIN learnt USING (lang, word)
+    WHERE toxic_texts IS NOT NULL OR word IN {INSULTS} GROUP BY doc_id
+), split AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS} AS words,
         list_filter(string_split(coalesce(text, ''), chr(10)),
             lambda line: regexp_matches(line, '[^{_SPACE}]')) AS lines
@@ -32,9 +43,8 @@ WITH split AS (
         coalesce(repeated, 0) AS n_repeat_words,
         len(lines) AS n_lines, len(regexp_extract_all(text, '\p{{Lu}}')) AS capitals,
         len(list_filter(words, lambda word: NOT regexp_matches(word, '\pL'))) AS letterless,
-        len(list_filter(regexp_extract_all(lower(text), '\pL+'),
-            lambda word: word IN {INSULTS})) AS insults
-    FROM split LEFT JOIN repeats USING (doc_id)
+        coalesce(blocked, 0) AS insults
+    FROM split LEFT JOIN repeats USING (doc_id) LEFT JOIN abuse USING (doc_id)
 ), judged AS (
     SELECT *, (n_words < 50)::BIGINT + 2 * (2 * n_repeat_words > n_words)::BIGINT
         + 4 * (word_chars NOT BETWEEN 3 * n_words AND 12 * n_words)::BIGINT
