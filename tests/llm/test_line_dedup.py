@@ -50,3 +50,12 @@ def test_odd_rows_and_empty_tables_pass_unchanged(spark):
     for rows in (odd_rows(), []):
         docs = documents(spark, [(*row, None) for row in rows], "source string")
         assert tally(strip_boilerplate(docs, min_sites=2), "doc_id", "text") == Counter(rows)
+
+
+def test_a_long_line_goes_on_five_sites_but_short_ones_and_copies_stay(spark):
+    kept = [[prose(n, 20), "It is.", *["Found on four sites only."] * (n > 0)] for n in range(5)]
+    rows = [(n, "\n".join([*own, "All rights reserved."]), str(n)) for n, own in enumerate(kept)]
+    rows += [(9, prose(9, 30), str(n)) for n in range(5)]
+    expected = [*enumerate(map("\n".join, kept)), *[(9, prose(9, 30))] * 5]
+    docs = documents(spark, rows, "source string")
+    assert tally(strip_boilerplate(docs), "doc_id", "text") == Counter(expected)

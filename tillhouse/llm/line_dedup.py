@@ -2,8 +2,8 @@
 
 How often a line occurs says little, since one site may repeat its own content. How many sites have
 it does. That spread is estimated for every line by HyperLogLog sketches, which merge in a partial
-aggregation, so even a line in every document costs one small sketch per task. Only lines whose
-estimate is too close to the threshold to trust are counted exactly.
+aggregation, so even a line in every document costs one small sketch per task. Only lines that
+their estimate cannot settle are counted exactly.
 """
 
 import math
@@ -23,6 +23,9 @@ from tillhouse.llm.corpus import (
 from tillhouse.scratch import materialize, materialize_result
 
 MIN_SITES = 10
+# Short sentences recur by chance. A longer line gives itself away on fewer sites.
+LONG_LINE_CHARS = 20
+LONG_LINE_SITES = 5
 # Two texts that each owe nine tenths of their length to the same lines are near copies at 0.8.
 ARTICLE_SHARE = 0.9
 ARTICLE_WORDS = 50
@@ -36,25 +39,33 @@ def boilerplate_lines(
 ) -> DataFrame:
     """Each ``line_hash`` found on at least ``min_sites`` sites, with its number of ``sites``.
 
+    For a line of ``LONG_LINE_CHARS`` or more, ``LONG_LINE_SITES`` suffice if it is in as many
+    different texts, and so not just in copies of one.
+
     ``exact`` tells whether that number was counted or estimated by a sketch of ``2 ** precision``
     registers. Lines are compared without the white space around them; blank ones never count. Rows
     without a site together count as one site.
     """
-    margin = _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision) * min_sites + 1
+    error = _STANDARD_ERRORS * 1.04 / math.sqrt(2**precision)
+    fewest = F.when(F.col("is_long"), min(min_sites, LONG_LINE_SITES)).otherwise(min_sites)
     sightings = _lines(keyed_texts(docs, F.xxhash64(site).alias("site")))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", precision))
     with workspace(docs.sparkSession):
-        spread = sightings.groupBy("line_hash").agg(estimate.alias("sites"))
-        spread = materialize(spread.where(F.col("sites") >= min_sites - margin))
-        certain = F.col("sites") > min_sites + margin
+        spread = sightings.groupBy("line_hash", "is_long").agg(estimate.alias("sites"))
+        spread = materialize(spread.where(F.col("sites") >= fewest * (1 - error) - 1))
+        certain = F.col("sites") > min_sites * (1 + error) + 1
         doubtful = broadcast_if_small(spread.where(~certain).select("line_hash"))
         counted = (
             sightings.join(doubtful, "line_hash", "left_semi")
-            .groupBy("line_hash")
-            .agg(F.count_distinct("site").alias("sites"), F.lit(True).alias("exact"))
-            .where(F.col("sites") >= min_sites)
+            .groupBy("line_hash", "is_long")
+            .agg(
+                F.count_distinct("site").alias("sites"),
+                F.count_distinct("doc.digest").alias("texts"),
+            )
+            .where((F.col("sites") >= min_sites) | (F.least("sites", "texts") >= fewest))
+            .select("line_hash", "sites", F.lit(True).alias("exact"))
         )
-        estimated = spread.where(certain).withColumn("exact", F.lit(False))
+        estimated = spread.where(certain).select("line_hash", "sites", F.lit(False).alias("exact"))
         return materialize_result(counted.unionByName(estimated))
 
 
@@ -106,11 +117,11 @@ def drop_boilerplate(
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``line_no`` and ``line_hash`` of each line that is not blank."""
+    """Replace ``text`` by the ``line_no``, ``line_hash`` and ``is_long`` of each non-blank line."""
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = F.btrim("line", F.lit(" \t\v\f\r"))
     hashed = lines.where(trimmed != "").withColumn("line_hash", F.xxhash64(trimmed))
-    return hashed.drop("text", "line")
+    return hashed.withColumn("is_long", F.length(trimmed) >= LONG_LINE_CHARS).drop("text", "line")
 
 
 def _removals(docs: DataFrame, min_sites: int, site: str) -> DataFrame:

@@ -61,10 +61,13 @@ FROM judged"""
 BOILERPLATE_FREE_TEXTS = rf"""
 WITH lines AS (
     SELECT *, regexp_replace(line, '^[{_SPACE}]+|[{_SPACE}]+$', '', 'g') AS trimmed
-    FROM (SELECT doc_id, source, unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
+    FROM (SELECT doc_id, source, md5(text) AS digest,
+              unnest(parts) AS line, generate_subscripts(parts, 1) AS line_no
           FROM (SELECT *, string_split(text, chr(10)) AS parts FROM documents WHERE text <> ''))
 ), spread AS (
-    SELECT trimmed, trimmed <> '' AND count(DISTINCT [source]) >= 10 AS is_boilerplate
+    SELECT trimmed, count(DISTINCT [source]) AS sites, count(DISTINCT digest) AS texts,
+        trimmed <> '' AND (sites >= 10 OR length(trimmed) >= 20 AND sites >= 5 AND texts >= 5)
+            AS is_boilerplate
     FROM lines GROUP BY trimmed
 ), stripped AS (
     SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_boilerplate) AS n_removed,
