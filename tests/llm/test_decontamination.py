@@ -40,10 +40,23 @@ def test_odd_documents_and_odd_items(spark):
     report = contamination_report(docs, find_leaks(docs, benchmark(spark, items))).collect()
     assert Counter(row.doc_id for row in report) == Counter(doc_id for doc_id, _ in odd_rows())
     flagged = Counter((row.doc_id, *row.item_ids) for row in report if row.contaminated)
-    assert flagged == {(905, 1): 1, (906, None): 2, (None, 3): 1}
+    assert flagged == {(904, 6): 1, (905, 1): 1, (906, None): 2, (None, 3): 1}
 
 
 def test_either_table_may_be_empty(spark):
     rows = [(1, prose(1, 20))]
     assert find_leaks(documents(spark, rows), benchmark(spark, [])).count() == 0
     assert find_leaks(documents(spark, []), benchmark(spark, rows)).count() == 0
+
+
+def test_an_item_shorter_than_a_shingle_is_found_where_it_is_quoted_whole(spark, as_if_large):
+    items = [(1, "Zebra"), (2, "red fox"), (3, "one two three"), (4, "Who wrote this, then?")]
+    rows = [
+        (1, "zebra"),
+        (2, f"{prose(2, 40)} RED, fox"),
+        (3, f"One two three {prose(3, 40)} who wrote this then {prose(4, 40)}"),
+        (4, "zebras, fox red, one two and three: who wrote this?"),
+    ]
+    leaks = find_leaks(documents(spark, rows), benchmark(spark, [*items, (5, "?!")]))
+    found = tally(leaks, "doc.doc_id", "item_id", "containment")
+    assert found == Counter([(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0), (3, 4, 1.0)])

@@ -12,6 +12,7 @@ JVM.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,19 +37,22 @@ def find_leaks(
 ) -> DataFrame:
     """Every ``doc`` key and ``item_id`` whose ``containment`` reaches ``threshold``, once.
 
-    Shingles are runs of ``width`` words, ignoring case and punctuation. A text that is null, empty
-    or shorter than that has none and matches nothing, be it a document or an item. Documents of any
-    length are searched whole. Ids may be null or repeated, and an empty table gives no rows.
+    Shingles are runs of ``width`` words, ignoring case and punctuation. A shorter item is one
+    shingle of its own width, so a document must have all its words in a row. A text without words
+    matches nothing, be it a document or an item. Documents of any length are searched whole. Ids
+    may be null or repeated, and an empty table gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     share = Fraction(str(threshold))
     texts = keyed_texts(docs)
     with workspace(docs.sparkSession):
-        sets = items.select("item_id", _shingles(text_or_empty(), width).alias("wanted")).distinct()
+        sets = _item_sets(items, width).distinct()
         sets = materialize(sets.withColumn("item", F.monotonically_increasing_id()))
         index = materialize(_index(sets, share))
-        hits = _sketches(texts, index, width).join(broadcast_if_small(index), "min_hash")
+        widths = sorted({width, *(row.width for row in sets.select("width").distinct().collect())})
+        sketches = (_sketches(texts, index.where(F.col("width") == n), n) for n in widths)
+        hits = reduce(DataFrame.union, sketches).join(broadcast_if_small(index), "min_hash")
         candidates = materialize(
             hits.groupBy("doc", "item", "least_hits")
             .agg(F.count_distinct("min_hash").alias("hits"))
@@ -57,7 +61,8 @@ def find_leaks(
         )
 
         suspects = texts.join(broadcast_if_small(candidates.select("doc")), "doc", "left_semi")
-        present = suspects.select("doc", F.explode(_shingles(F.col("text"), width)).alias("words"))
+        shingles = F.concat(*(_shingles(F.col("text"), n) for n in widths))
+        present = suspects.select("doc", F.explode(shingles).alias("words"))
         needed = sets.select(
             "item", "item_id", F.size("wanted").alias("size"), F.explode("wanted").alias("words")
         )
@@ -110,6 +115,16 @@ def _shingles(text: Column, width: int) -> Column:
     return F.array_distinct(let(_words(text), of))
 
 
+def _item_sets(items: DataFrame, width: int) -> DataFrame:
+    """Each ``item_id`` that has words, with its ``wanted`` shingles and their ``width``."""
+    words = _words(text_or_empty())
+    whole = F.array(F.array_join(words, " "))
+    wanted = F.when(F.size(words) < width, whole).otherwise(_shingles(text_or_empty(), width))
+    return items.where(F.size(words) > 0).select(
+        "item_id", wanted.alias("wanted"), F.least(F.size(words), F.lit(width)).alias("width")
+    )
+
+
 def _required(size: Column, share: Fraction) -> Column:
     """How many shingles of an item of ``size`` a document needs to contain it."""
     return F.ceil(size.cast("long") * share.numerator / share.denominator)
@@ -125,8 +140,9 @@ def _index(sets: DataFrame, share: Fraction) -> DataFrame:
     partition = F.pow(2, F.ceil(F.log2(size))).cast("long")
     length = F.least(size, partition - _required(partition, share) + 1).cast("int")
     hashes = F.sort_array(F.transform("wanted", lambda shingle: F.xxhash64(shingle)))
-    return sets.where(size > 0).select(
+    return sets.select(
         "item",
+        "width",
         partition.alias("partition"),
         _required(size, share).alias("least_shingles"),
         (length - size + _required(size, share)).alias("least_hits"),

@@ -88,15 +88,28 @@ def _five_word_shingles(table: str, key: str) -> str:
     WINDOW own AS (PARTITION BY {key} ORDER BY place) QUALIFY shingle IS NOT NULL)"""
 
 
+def _spaced_words(table: str, key: str) -> str:
+    return rf"""(
+    SELECT {key}, len(words) AS n_words, ' ' || array_to_string(words, ' ') || ' ' AS spaced
+    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words FROM {table}))"""
+
+
 BENCHMARK_CONTAMINATION = f"""
 WITH items AS MATERIALIZED {_five_word_shingles("benchmark", "item_id")},
 shingles AS MATERIALIZED {_five_word_shingles("documents", "doc_id")},
 sizes AS (SELECT item_id, count(*) AS size FROM items GROUP BY item_id),
 overlaps_found AS (
     SELECT doc_id, item_id, count(*) AS shared FROM items JOIN shingles USING (shingle) GROUP BY ALL
+), matches AS (
+    SELECT doc_id, item_id, shared / size AS share
+    FROM overlaps_found JOIN sizes USING (item_id) WHERE 5 * shared >= 4 * size
+    UNION ALL
+    SELECT doc_id, item_id, 1
+    FROM {_spaced_words("benchmark", "item_id")} item, {_spaced_words("documents", "doc_id")} doc
+    WHERE item.n_words BETWEEN 1 AND 4 AND contains(doc.spaced, item.spaced)
 ), leaks AS (
-    SELECT doc_id, list(item_id ORDER BY item_id) AS ids, max(shared / size) AS containment
-    FROM overlaps_found JOIN sizes USING (item_id) WHERE 5 * shared >= 4 * size GROUP BY doc_id
+    SELECT doc_id, list(item_id ORDER BY item_id) AS ids, max(share) AS containment
+    FROM matches GROUP BY doc_id
 )
 SELECT doc_id, ids IS NOT NULL AS contaminated, coalesce(ids, []) AS item_ids, containment
 FROM documents LEFT JOIN leaks USING (doc_id)"""
