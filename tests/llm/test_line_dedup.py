@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import combinations
 
 from tests.llm.texts import documents, odd_rows, prose, tally
 from tillhouse.llm.line_dedup import boilerplate_lines, drop_boilerplate, strip_boilerplate
@@ -59,3 +60,14 @@ def test_a_long_line_goes_on_five_sites_but_short_ones_and_copies_stay(spark):
     expected = [*enumerate(map("\n".join, kept)), *[(9, prose(9, 30))] * 5]
     docs = documents(spark, rows, "source string")
     assert tally(strip_boilerplate(docs), "doc_id", "text") == Counter(expected)
+
+
+def test_mixes_of_frequent_lines_go_unless_several_sites_have_near_copies(spark):
+    notices = [prose(-n, 30) for n in range(1, 6)]
+    mixes = ["\n".join(pair) for pair in combinations(notices, 2)]
+    rows = [(n, mix, f"site{n}") for n, mix in enumerate(mixes)]
+    rows += [(20, mixes[0], "site0"), (21, f"Own words\n{mixes[0]}", "site0")]
+    copies = [(30 + n, f"{prose(50, 400)}\n{notices[n]}", f"site{n}") for n in range(3)]
+    docs = documents(spark, rows + copies, "source string")
+    expected = Counter([(21, "Own words"), *(row[:2] for row in copies)])
+    assert tally(drop_boilerplate(docs, min_sites=3), "doc_id", "text") == expected

@@ -20,6 +20,7 @@ from tillhouse.llm.corpus import (
     unused_name,
     workspace,
 )
+from tillhouse.llm.jaccard_join import similarity_components
 from tillhouse.scratch import materialize, materialize_result
 
 MIN_SITES = 10
@@ -29,6 +30,7 @@ LONG_LINE_SITES = 5
 # Two texts that each owe nine tenths of their length to the same lines are near copies at 0.8.
 ARTICLE_SHARE = 0.9
 ARTICLE_WORDS = 50
+ARTICLE_SITES = 3
 
 # An estimate is trusted if it lies this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
@@ -97,25 +99,44 @@ def drop_boilerplate(
 
     An article that many sites carry would lose its lines in every copy and vanish from the corpus.
     So a text of at least ``article_words`` words that would lose ``article_share`` of its
-    characters stays whole, and near-copy removal can choose the copy to keep. Odd rows count as in
-    ``strip_boilerplate``, and all other columns are carried along.
+    characters stays whole if such texts on ``ARTICLE_SITES`` sites would lose nearly the same, and
+    near-copy removal can choose the copy to keep. A mix of frequent lines without such copies is
+    stripped like any other text. Odd rows count as in ``strip_boilerplate``, and all other columns
+    are carried along.
     """
     key, removed, rest = unused_name(), unused_name(), unused_name()
-    removals = _removals(docs, min_sites, site).toDF(key, removed)
-    marked = docs.join(removals, doc_key() == F.col(key), "left")
-
-    def unless_syndicated(stripped: Column) -> Column:
-        lost = F.length("text") - F.length(stripped)
-        is_long = F.regexp_count("text", F.lit(r"\S+")) >= article_words
-        is_article = (lost >= article_share * F.length("text")) & is_long
-        return F.when(is_article, F.col("text")).otherwise(stripped)
+    lost = F.length("text") - F.length(_text_without("removed"))
+    is_long = F.regexp_count("text", F.lit(r"\S+")) >= article_words
+    with workspace(docs.sparkSession):
+        removals = materialize(_removals(docs, min_sites, site))
+        texts = keyed_texts(docs, F.xxhash64(site).alias("site")).join(removals, "doc")
+        emptied = texts.where((lost >= article_share * F.length("text")) & is_long)
+        articles = _syndicated(emptied, min(min_sites, ARTICLE_SITES))
+        removals = materialize_result(removals.join(articles, "doc", "left_anti"))
 
+    marked = docs.join(removals.toDF(key, removed), doc_key() == F.col(key), "left")
     # Exploding a list of one keeps Spark from stripping the text again for the filter.
-    chosen = F.explode(F.transform(F.array(_text_without(removed)), unless_syndicated))
-    left = marked.withColumn(rest, chosen).where(F.isnull(removed) | F.col(rest).rlike(r"\S"))
+    stripped = F.explode(F.array(_text_without(removed)))
+    left = marked.withColumn(rest, stripped).where(F.isnull(removed) | F.col(rest).rlike(r"\S"))
     return left.withColumn("text", F.col(rest)).drop(key, removed, rest)
 
 
+def _syndicated(texts: DataFrame, sites: int) -> DataFrame:
+    """Each ``doc`` whose ``removed`` lines are in a group of near copies that spans ``sites``."""
+    lost = let(
+        F.split("text", "\n"),
+        lambda lines: F.array_join(F.transform(F.sort_array("removed"), lambda n: lines[n]), "\n"),
+    )
+    losses = materialize(texts.select("doc", "site", "doc.doc_id", lost.alias("text")))
+    if losses.isEmpty():
+        return losses.select("doc")
+    groups = similarity_components(losses).select(F.col("doc").alias("loss"), "first").distinct()
+    members = losses.select("doc", "site", doc_key().alias("loss")).join(groups, "loss")
+    spread = members.groupBy("first").agg(F.count_distinct("site").alias("sites"))
+    carried = materialize(spread.where(F.col("sites") >= sites).select("first"))
+    return members.join(broadcast_if_small(carried), "first", "left_semi").select("doc")
+
+
 def _lines(texts: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``line_no``, ``line_hash`` and ``is_long`` of each non-blank line."""
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
