@@ -255,3 +255,26 @@ def test_pruning_changes_no_recommendation(spark):
         expected += [(customer, rank, p) for rank, (_, p) in enumerate(best, 1)]
     bought = spark.createDataFrame(lines, "order_id long, customer_sk long, product_sk long")
     assert values(recommend.recommend(bought, count=3)) == expected
+
+
+def test_only_unsettled_customers_are_matched_rule_by_rule(spark, monkeypatch):
+    random = Random(5)
+    lines = [
+        (order, int(80 ** random.random()), int(300 ** random.random()))
+        for order in range(500)
+        for _ in range(random.randint(1, 5))
+    ]
+    lines += [(500, None, 1), (500, 7, None), (501, 99, 999)]
+    bought = spark.createDataFrame(lines, "order_id long, customer_sk long, product_sk long")
+    match, matched = recommend._strong_matches, []
+
+    def counting(tastes, *rest):
+        matched.append(tastes.select("customer_sk").distinct().count())
+        return match(tastes, *rest)
+
+    monkeypatch.setattr(recommend, "_strong_matches", counting)
+    offers = values(recommend.recommend(bought, count=2))
+    assert matched == [0]
+    assert values(recommend.recommend(bought, count=2, head_rules=3, block_purchases=40)) == offers
+    assert values(recommend.recommend(bought, count=2, block_purchases=1)) == offers
+    assert 0 < matched[1] < matched[2]

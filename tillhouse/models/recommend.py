@@ -2,22 +2,24 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.pairs import shared_orders
 from tillhouse.models.holdout import with_age
+from tillhouse.models.shortlist import DOUBT, TASTE_WEIGHT, WHOLE, Charts, shortlists
 from tillhouse.operators.graph import both_ways
 from tillhouse.operators.numbering import number_rows
 from tillhouse.operators.star import dated, with_customer, with_product
 from tillhouse.scratch import materialize, materialize_counted
 from tillhouse.session import in_parallel
 
-_TASTE_WEIGHT = 0.3
-# Added to a product's orders and to a customer's lines, so that thin evidence counts for less.
-_DOUBT = 3
-# Tastes are summed as whole billionths, so that they do not depend on the order of the rows.
-_WHOLE = 10**9
+HEAD_RULES = 256
+BLOCK_PURCHASES = 4096
+
+_BLOCKS_PER_TASK = 8
 _PLACES_PER_ROW = 10_000
 _PURCHASE = ["customer_sk", "product_sk"]
 
@@ -34,13 +36,24 @@ def backtest_recommendations(
     )
 
 
-def recommend(lines: DataFrame, count: int = 10, min_shared_orders: int = 1) -> DataFrame:
+def recommend(
+    lines: DataFrame,
+    count: int = 10,
+    min_shared_orders: int = 1,
+    head_rules: int = HEAD_RULES,
+    block_purchases: int = BLOCK_PURCHASES,
+) -> DataFrame:
     """For each ``customer_sk`` in ``lines``, the best ``count`` products they have not bought.
 
     A product's score is its share of all purchases, plus the customer's taste for it: how often it
     accompanies the products on their own lines. Only products that provably cannot be among the
     best go unscored. All orders are evidence, so each costs the square of its size; raising
     ``min_shared_orders`` spares that for an order that holds much of the assortment.
+
+    Each purchase travels to its customer with the product's ``head_rules`` strongest rules in one
+    row, and tasks sum these for blocks of about ``block_purchases``. Weaker rules are looked up for
+    the contenders only. A customer who owns more than a block, or whom the strongest rules do not
+    settle, is matched rule by rule across the cluster. Neither setting changes the result.
     """
     bought, (items, purchases) = in_parallel(
         lines.sparkSession,
@@ -62,14 +75,119 @@ def recommend(lines: DataFrame, count: int = 10, min_shared_orders: int = 1) ->
         ],
     )
 
-    popular = _chart_places(habits, count).join(charts, "place")
-    tables = (_companions(pairs, charts), bought.join(habits, "customer_sk"), popular)
-    rules, tastes, popular = in_parallel(
+    tables = (_companions(pairs, charts), bought.join(habits, "customer_sk"))
+    rules, tastes = in_parallel(
         lines.sparkSession, [partial(materialize, table) for table in tables]
     )
     share = F.col("orders") / max(purchases, 1)
+    heads = materialize(charts.join(_heads(rules, head_rules), "product_sk", "left"))
+    ordinary = tastes.where(F.col("owned") <= block_purchases)
+    blocks = ordinary.count() // block_purchases + 1
+    listed = materialize(_shortlists(ordinary, heads, share, count, blocks))
+    listed = listed.where(F.isnotnull("place"))
+
+    settled = materialize(listed.select("customer_sk").distinct())
+    habits = materialize(habits.join(settled, "customer_sk", "left_anti"))
+    is_left = F.equal_null("customer_sk", "left")
+    bought = materialize(bought.join(habits.select("customer_sk").toDF("left"), is_left, "semi"))
+    scored = _completed_scores(listed, ordinary, heads, rules, share).union(
+        _matched_scores(bought, habits, charts, rules, share, count)
+    )
+    ranked = scored.withColumn("recommendation_rank", F.row_number().over(_best_first()))
+    return ranked.where(F.col("recommendation_rank") <= count).select(
+        "customer_sk", "recommendation_rank", "product_sk"
+    )
+
+
+def _best_first() -> WindowSpec:
+    return Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_sk")
+
+
+def _pull() -> Column:
+    return F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + DOUBT) * WHOLE)
+
+
+def _score(share: Column) -> Column:
+    return (share + TASTE_WEIGHT * F.col("pull") / WHOLE).alias("score")
+
+
+def _standing() -> Column:
+    """Orders the rules of a product, strongest first."""
+    return F.struct((-F.col("shared_orders")).alias("weakness"), "place")
+
+
+def _heads(rules: DataFrame, size: int) -> DataFrame:
+    """Each product's ``size`` strongest rules as arrays, and the standing of the ``next`` one."""
+    rank = F.row_number().over(
+        Window.partitionBy("product_sk").orderBy(F.desc("shared_orders"), "place")
+    )
+    leading = rules.withColumn("rank", rank).where(F.col("rank") <= size + 1)
+    in_order = F.sort_array(F.collect_list(_standing()))
+    lists = leading.groupBy("product_sk").agg(in_order.alias("all"))
+    head = F.slice("all", 1, size)
+    return lists.select(
+        "product_sk",
+        head["place"].cast("array<int>").alias("companions"),
+        F.transform(head, lambda rule: -rule["weakness"]).alias("shared"),
+        F.get("all", size).alias("next"),
+    )
+
+
+def _shortlists(
+    tastes: DataFrame, heads: DataFrame, share: Column, count: int, blocks: int
+) -> DataFrame:
+    """``shortlists`` for the customers of ``tastes``, who are dealt into ``blocks``."""
+    # Among n purchases there are fewer than sqrt(2n) different shares.
+    steps = sorted(heads.groupBy(share).agg(F.max("place")).collect(), reverse=True)
+    charts = Charts(np.array([step[0] for step in steps]), np.array([step[1] for step in steps]))
+
+    def of_block(purchases: pa.Table) -> pa.Table:
+        return shortlists(purchases, charts, count)
+
+    heads = heads.withColumnRenamed("product_sk", "product")
+    purchases = tastes.join(heads, F.equal_null("product_sk", "product")).select(
+        *("customer_sk", "place", "count", "lines", "orders", "companions", "shared"),
+        F.zeroifnull(-F.col("next.weakness")).alias("left_out"),
+        F.pmod(F.xxhash64("customer_sk"), F.lit(blocks)).alias("block"),
+    )
+    # Each task sorts its blocks, so their number per task must not grow with the table.
+    tasks = max(tastes.sparkSession.sparkContext.defaultParallelism, blocks // _BLOCKS_PER_TASK)
+    schema = f"customer_sk {dict(tastes.dtypes)['customer_sk']}, place bigint, pull bigint"
+    return purchases.repartition(tasks, "block").groupBy("block").applyInArrow(of_block, schema)
+
+
+def _completed_scores(
+    listed: DataFrame, tastes: DataFrame, heads: DataFrame, rules: DataFrame, share: Column
+) -> DataFrame:
+    """The ``score`` of each shortlisted product, with the pull of the rules beyond the heads."""
+    longer = materialize(heads.where(F.isnotnull("next")).select("product_sk", "next"))
+    weak = rules.join(longer, "product_sk").where(_standing() >= F.col("next"))
+    matches = (
+        tastes.join(longer, "product_sk", "left_semi")
+        .join(listed.drop("pull"), "customer_sk")
+        .join(weak, ["product_sk", "place"])
+    )
+    pulls = listed.union(matches.select("customer_sk", "place", _pull()))
+    summed = materialize(pulls.groupBy("customer_sk", "place").agg(F.sum("pull").alias("pull")))
+    return summed.join(heads, "place").select(*_PURCHASE, _score(share))
+
+
+def _matched_scores(
+    bought: DataFrame,
+    habits: DataFrame,
+    charts: DataFrame,
+    rules: DataFrame,
+    share: Column,
+    count: int,
+) -> DataFrame:
+    """Scores that are exact for each customer's best, from a row per purchase and strong rule."""
+    rules = rules.drop("shared_orders", "place")
+    popular = _chart_places(habits, count).join(charts, "place")
+    tables = (bought.join(habits, "customer_sk"), popular)
+    tastes, popular = in_parallel(
+        bought.sparkSession, [partial(materialize, table) for table in tables]
+    )
     scores = partial(_scores, popular=popular, bought=bought, share=share)
-    best_first = Window.partitionBy("customer_sk").orderBy(F.desc("score"), "product_sk")
 
     # A customer's popular products alone score 2 ** floor or more. Taste is a weighted mean of
     # confidences, so rules too weak to lift a product that far by themselves cannot do so together.
@@ -77,27 +195,24 @@ def recommend(lines: DataFrame, count: int = 10, min_shared_orders: int = 1) ->
     floor = F.floor(F.log2(F.min(share))).alias("floor")
     floors = materialize(popular.groupBy("customer_sk").agg(floor))
     bounded = scores(_strong_matches(tastes.join(floors, "customer_sk"), rules, share))
-    whole = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole = _best_first().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bounded = bounded.withColumn("to_beat", F.zeroifnull(F.nth_value("score", count).over(whole)))
     at_most = F.col("score") + F.greatest(F.pow(2, "floor") - share, F.lit(0))
     contenders = bounded.join(floors, "customer_sk").where(at_most >= F.col("to_beat"))
     contenders = materialize(contenders.select(*_PURCHASE).toDF("customer_sk", "companion"))
 
     matches = tastes.join(contenders, "customer_sk").join(rules, ["product_sk", "companion"])
-    ranked = scores(matches).withColumn("recommendation_rank", F.row_number().over(best_first))
-    return ranked.where(F.col("recommendation_rank") <= count).select(
-        "customer_sk", "recommendation_rank", "product_sk"
-    )
+    return scores(matches).select(*_PURCHASE, "score")
 
 
 def _companions(pairs: DataFrame, charts: DataFrame) -> DataFrame:
-    """Every ``companion`` of each product, with its ``orders`` and the rule's ``confidence``."""
+    """Every ``companion`` of each product, as it is in the charts, with the rule's strength."""
     rules = both_ways(pairs).withColumnsRenamed({"node": "product_sk", "other": "companion"})
-    confidence = F.col("shared_orders") / (F.col("orders") + _DOUBT)
+    confidence = F.col("shared_orders") / (F.col("orders") + DOUBT)
     return (
         rules.join(charts, "product_sk")
-        .select("product_sk", "companion", confidence.alias("confidence"))
-        .join(charts.select(F.col("product_sk").alias("companion"), "orders"), "companion")
+        .select("product_sk", "companion", "shared_orders", confidence.alias("confidence"))
+        .join(charts.withColumnRenamed("product_sk", "companion"), "companion")
     )
 
 
@@ -107,24 +222,23 @@ def _strong_matches(tastes: DataFrame, rules: DataFrame, share: Column) -> DataF
     Classing rules by that power of two makes this an equi-join, so the buyers of a staple never
     meet all its companions.
     """
-    level = F.floor(F.log2(share + _TASTE_WEIGHT * F.col("confidence")))
+    level = F.floor(F.log2(share + TASTE_WEIGHT * F.col("confidence")))
     wanted = tastes.withColumn("level", F.explode(F.sequence("floor", F.lit(0))))
     return wanted.join(rules.withColumn("level", level), ["product_sk", "level"])
 
 
 def _scores(matches: DataFrame, popular: DataFrame, bought: DataFrame, share: Column) -> DataFrame:
     """The ``score`` of each unowned product that is popular or that a matched rule leads to."""
-    pull = F.floor(F.col("count") * F.col("confidence") / (F.col("lines") + _DOUBT) * _WHOLE)
     # What a customer owns goes through the same grouping, as a veto, in place of an anti join.
     evidence = (
-        matches.select("customer_sk", "companion", "orders", pull, F.lit(False))
+        matches.select("customer_sk", "companion", "orders", _pull(), F.lit(False))
         .union(popular.select(*_PURCHASE, "orders", F.lit(0), F.lit(False)))
         .union(bought.select(*_PURCHASE, F.lit(0), F.lit(0), F.lit(True)))
         .toDF(*_PURCHASE, "orders", "pull", "owned")
     )
     summed = evidence.groupBy(*_PURCHASE).agg(F.max("orders"), F.sum("pull"), F.max("owned"))
     unowned = summed.toDF(*evidence.columns).where("NOT owned")
-    return unowned.withColumn("score", share + _TASTE_WEIGHT * F.col("pull") / _WHOLE)
+    return unowned.select("*", _score(share))
 
 
 def _chart_places(habits: DataFrame, count: int) -> DataFrame:
