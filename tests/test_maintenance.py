@@ -6,10 +6,12 @@ from itertools import pairwise
 from pyspark.sql import functions as F
 
 from tests.rows import day, fact_rows, frame, staged_row, values, write_tables
+from tillhouse.operators import cleaning
 from tillhouse.plans import admin
 from tillhouse.plans.consolidate import consolidate
 from tillhouse.plans.load import load_warehouse
 from tillhouse.reports.queries import top_categories
+from tillhouse.sources import files
 from tillhouse.sources.warehouse import open_tables
 
 
@@ -83,6 +85,32 @@ def test_a_merge_leaves_the_files_of_untouched_years_alone(warehouse):
     assert values(dated["agg_sales_summary"], "total_sales") == [(11.0,), (15.0,), (70.0,)]
 
 
+def test_a_merge_groups_only_repeated_lines_and_stores_their_names_once(warehouse, monkeypatch):
+    load(warehouse, staged_row(1))
+    write, keep_first, named, grouped = files.write_parquet, cleaning.keep_first, [], []
+
+    def noting_columns(rows, /, *args, **kwargs):
+        named.append({"sales", "sub_category"} <= set(rows.columns) and not rows.isEmpty())
+        return write(rows, *args, **kwargs)
+
+    def noting_rows(rows):
+        grouped.extend(values(rows, "row_id"))
+        return keep_first(rows)
+
+    monkeypatch.setattr(files, "write_parquet", noting_columns)
+    monkeypatch.setattr(cleaning, "keep_first", noting_rows)
+    rows = [staged_row(n, sales=float(n)) for n in (1, 2, 3)] + [staged_row(4, order_id="O3")]
+    merged = load(warehouse, *rows, merge=True)
+    assert values(merged["fact_sales"], "sale_sk", "sales", "profit_margin", "order_month") == [
+        (1, 1.0, 1.0, 1),
+        (2, 2.0, 0.5, 1),
+        (3, 3.0, 0.3333, 1),
+    ]
+    assert grouped == [(3,), (4,)]
+    # Staging itself, and the cleaned lines.
+    assert sum(named) == 2
+
+
 def test_twins_merge_into_their_lowest_key(warehouse):
     spellings = [("Ölm", "West"), (" öLM ", "WEST"), ("Olm", "West"), (None, "west ")]
     rows = [

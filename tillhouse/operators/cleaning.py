@@ -21,6 +21,19 @@ def clean(staged: DataFrame) -> DataFrame:
     return completed(keep_first(valid_rows(staged)))
 
 
+def clean_sparingly(staged: DataFrame) -> DataFrame:
+    """The rows of ``clean``, for a large table in which most lines come once.
+
+    The repeated lines are found first, from a hash of the key, and only their rows are sorted and
+    grouped. A line that merely shares its hash goes the same way and stays.
+    """
+    rows, line = valid_rows(staged), F.xxhash64(*LINE_KEY)
+    repeated = rows.groupBy(line.alias("line")).count().where("count > 1")
+    repeated, is_listed = materialize(repeated.select("line")), line == F.col("line")
+    single, contested = (rows.join(repeated, is_listed, how) for how in ("left_anti", "left_semi"))
+    return completed(single.union(keep_first(contested)))
+
+
 def valid_rows(staged: DataFrame) -> DataFrame:
     """The order lines of the staged rows that have their amounts, copies included."""
     return drop_null_measures(staged.select("row_id", *ORDER_COLUMNS))

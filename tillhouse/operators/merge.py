@@ -17,6 +17,7 @@ def upsert(
     surrogate_key: str,
     order: Sequence[str],
     last_key: int | None = None,
+    matches: DataFrame | None = None,
 ) -> DataFrame:
     """``stored`` after merging ``incoming``, which is unique in ``match_on``, with an ``action``.
 
@@ -25,21 +26,27 @@ def upsert(
     - ``inserted``: unmatched incoming rows get keys that count on in ``order``, from ``last_key``
       if ``stored`` is only a part of its table.
 
+    A caller that has stored ``incoming`` and found the stored rows that it ``matches`` passes
+    those, so that neither is done again.
+
     A left join and an anti join stand in for one full join, because Spark can neither broadcast a
     side of a full join nor split its hot keys.
     """
     match_on = list(match_on)
     values = [name for name in stored.columns if name not in (*match_on, surrogate_key)]
-    incoming = materialize(incoming)
-
-    updates = incoming.select(*match_on, F.struct(*values).alias("update"))
+    if matches is None:
+        incoming = materialize(incoming)
+        matches = stored.join(incoming, match_on, "left_semi")
+
+    # Only what matches is gathered, so a mostly new batch leaves the stored rows unshuffled.
+    known = materialize(matches.select(*match_on).distinct())
+    updates = materialize(incoming.join(known, match_on, "left_semi").select(*match_on, *values))
+    updates = updates.select(*match_on, F.struct(*values).alias("update"))
     update, matched = F.col("update"), F.isnotnull("update")
     merged = {name: F.when(matched, update[name]).otherwise(F.col(name)) for name in values}
     merged["action"] = F.when(matched, "updated").otherwise("kept")
     existing = stored.join(updates, match_on, "left").withColumns(merged)
 
-    # Only the keys that match are gathered, so a small batch leaves the stored rows unshuffled.
-    known = stored.join(incoming, match_on, "left_semi").select(*match_on).distinct()
     last_key = highest_key(stored, surrogate_key) if last_key is None else last_key
     inserted = number_rows(
         incoming.join(known, match_on, "left_anti"), order, surrogate_key, last_key

@@ -59,7 +59,7 @@ def load_star(change: Change, load_time: datetime, merge: bool = False) -> LoadR
     spark = change.spark
     with scratch_scope(spark):
         staged = change["stg_sales"]
-        lines = materialize(cleaning.clean(staged)) if merge else number_lines(staged)
+        lines = materialize(cleaning.clean_sparingly(staged)) if merge else number_lines(staged)
         loadable = lines.where(cleaning.is_loadable())
         rejected_rows, new_members = in_parallel(
             spark,
@@ -176,20 +176,24 @@ def check_foreign_keys(change: Change, load_time: datetime) -> None:
 def _merge_fact(change: Change, incoming: DataFrame) -> DataFrame:
     """Upsert lines into the fact and return the order dates on which it changed.
 
-    Only the years that hold a restated line are written again; new lines are appended.
+    Only the years that hold a restated line are written again; new lines are appended. Rows travel
+    without the names of their members, and get their derived columns after the last shuffle.
     """
-    line = ["order_id", "product_sk"]
-    stored, incoming = change["fact_sales"], materialize(incoming)
-    restated = materialize(stored.join(incoming, line, "left_semi").select("order_date").distinct())
+    line, derived = ["order_id", "product_sk"], TABLES["fact_sales"].derived
+    stored = change["fact_sales"].drop(*derived)
+    incoming = materialize(incoming.select("row_id", *stored.drop("sale_sk").columns))
+    restated = materialize(stored.join(incoming, line, "left_semi").select(*line, "order_date"))
     years = [year for (year,) in restated.select(F.year("order_date")).distinct().collect()]
     merged = upsert(
-        change.take_partitions("fact_sales", years),
+        change.take_partitions("fact_sales", years).drop(*derived),
         incoming,
         match_on=line,
         surrogate_key="sale_sk",
         order=["row_id"],
         last_key=highest_key(stored, "sale_sk"),
+        matches=restated,
     )
-    change.append("fact_sales", by_date(merged))
+    completed = by_date(merged).withColumns({name: F.expr(sql) for name, sql in derived.items()})
+    change.append("fact_sales", completed)
     change.note("fact_sales", last_sale_sk=None, last_row_id=None)
-    return restated.union(incoming.select("order_date"))
+    return restated.select("order_date").union(incoming.select("order_date"))
