@@ -2,6 +2,7 @@ from collections import Counter
 from itertools import combinations
 
 from tests.llm.texts import documents, odd_rows, prose, tally
+from tillhouse.llm import corpus
 from tillhouse.llm.line_dedup import boilerplate_lines, drop_boilerplate, strip_boilerplate
 
 
@@ -71,3 +72,14 @@ def test_mixes_of_frequent_lines_go_unless_several_sites_have_near_copies(spark)
     docs = documents(spark, rows + copies, "source string")
     expected = Counter([(21, "Own words"), *(row[:2] for row in copies)])
     assert tally(drop_boilerplate(docs, min_sites=3), "doc_id", "text") == expected
+
+
+def test_texts_are_shuffled_only_if_too_many_lines_go_to_broadcast(spark, as_if_large, monkeypatch):
+    rows = [(n, f"Home\n{prose(n, 20)}\nImprint", f"site{n}") for n in range(4)]
+    docs = documents(spark, rows, "source string")
+    for limit, is_shuffled in ((8, False), (7, True)):
+        monkeypatch.setattr(corpus, "BROADCAST_ROWS", limit)
+        left = drop_boilerplate(docs, min_sites=3)
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert ("Exchange hashpartitioning" in plan) == is_shuffled
+        assert tally(left, "doc_id", "text") == Counter((n, prose(n, 20)) for n in range(4))

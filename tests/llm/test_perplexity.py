@@ -114,3 +114,21 @@ def test_without_trusted_text_everything_is_kept(spark):
     scores = perplexity.score(documents(spark, [(1, "a b", "en")], "lang string"), model, passes=1)
     assert tally(perplexity.cut_off(scores), "perplexity", "kept") == {(None, True): 1}
     assert perplexity.score(nothing, model, passes=1).count() == 0
+
+
+def test_n_grams_do_not_cost_a_row_each(spark, monkeypatch):
+    text = prose(1, 20_000, vocabulary=9)
+    docs = documents(spark, [(0, text, "en"), (None, text, "en")], "lang string")
+    map_in_arrow, rows = type(docs).mapInArrow, []
+
+    def counting(frame, *arguments):
+        mapped = map_in_arrow(frame, *arguments)
+        rows.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    scores = perplexity.score(docs, kneser_ney.train(docs, order=2), head_grams=0, passes=1)
+    assert max(rows) < 1000
+    expected = TextbookModel([text, text], 2, kneser_ney.MIN_COUNT).perplexity(text)
+    found = {row.doc.doc_id: row.perplexity for row in scores.collect()}
+    assert found == pytest.approx({0: expected, None: expected})

@@ -138,9 +138,10 @@ class _Join:
         offered = sets.select("row", F.explode("signatures")).toDF("node", "signature")
         shared = materialize(offered.groupBy("signature").count().where("count > 1"))
         level = F.pmod("signature", F.lit(LEVELS)).cast("int")
+        copies = broadcast_if_small(self.members.where("row <> node").select("row").toDF("node"))
         entries = (
-            offered.join(shared.hint("shuffle_hash"), "signature")
-            .join(self.members.where("row = node").select("node"), "node", "left_semi")
+            offered.join(copies, "node", "left_anti")
+            .join(shared.hint("shuffle_hash"), "signature")
             .withColumn("level", level)
         )
         longest_first = Window.partitionBy("node", "level").orderBy(F.desc("count"), "signature")

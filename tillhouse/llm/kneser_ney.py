@@ -1,16 +1,17 @@
 """Train an interpolated modified Kneser-Ney word model per language (Chen and Goodman, 1998).
 
-Counts, discounts and probabilities are all aggregations and joins. The model is stored as one
-``weight`` per n-gram, chosen so that a text's log probability is the plain sum of the weights of
-its n-grams of every order: an n-gram adds what it gains over backing off, and as a context it adds
-the log of its back-off factor. Scoring thus needs independent lookups only, and no back-off logic.
+N-grams are counted batch by batch, shuffled in parcels and summed shard by shard. Discounts and
+probabilities are aggregations and joins of those counts. The model is stored as one ``weight`` per
+n-gram, chosen so that a text's log probability is the plain sum of the weights of its n-grams of
+every order: an n-gram adds what it gains over backing off, and as a context it adds the log of its
+back-off factor. Scoring thus needs independent lookups only, and no back-off logic.
 
 The model tells all words apart, however many there are. To keep its tables small, the most frequent
 words have short ids, which an n-gram packs into one integer. Any other word is a *rare* mark there,
 with its hash in a column beside it.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextvars import Context, copy_context
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import mix, offsets_of, ranges, run_starts, small_batches, word_hashes
 from tillhouse.llm.corpus import keyed_texts, share, workspace
-from tillhouse.scratch import materialize, materialize_result, scratch_scope
+from tillhouse.llm.parcels import FULL_BATCHES, PARCELS, by_shard, shards_for, tagged, unwrap, wrap
+from tillhouse.scratch import materialize, materialize_result, materialize_with, scratch_scope
 from tillhouse.session import configured
 
 ORDER = 3
@@ -38,6 +40,9 @@ START, END, RARE = range(3)
 _MARKS = 3
 # The discounts for counts of 1, 2 and more where there is too little text to estimate them.
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
+_SHARD_GRAMS = 500_000
+# The place of the packed ids among the fields of a counted n-gram. The rare words follow them.
+_GRAM = 3
 # This version of Parquet stores sorted n-grams as their differences.
 _DELTA_ENCODING = {"parquet.writer.version": "v2"}
 
@@ -90,9 +95,11 @@ class Vocabulary:
 
     def suffix_keys(self, grams: np.ndarray, rare: np.ndarray) -> np.ndarray:
         """A row per n-gram with the model's keys for its last word, its last two, and so on."""
-        backs = np.arange(len(rare))[:, None]
-        masks = ~(-1 << (backs + 1) * self.id_bits)
-        return (grams & masks ^ np.bitwise_xor.accumulate(rare << backs)).T
+        keys, hashes = np.empty((len(grams), len(rare)), np.int64), 0
+        for back, place in enumerate(rare):
+            hashes = hashes ^ place << back
+            keys[:, back] = grams & ~(-1 << (back + 1) * self.id_bits) ^ hashes
+        return keys
 
 
 @dataclass(frozen=True)
@@ -132,18 +139,16 @@ def train(
     """
     spark = trusted.sparkSession
     texts = language_texts(trusted).drop("doc")
-    with workspace(spark), configured(spark, _DELTA_ENCODING):
+    with workspace(spark), configured(spark, _DELTA_ENCODING | FULL_BATCHES):
         with scratch_scope(spark):
-            vocabulary = _learn_vocabulary(texts, short_ids)
+            vocabulary, tokens = _learn_vocabulary(texts, short_ids)
         if not 0 < order * max(1, vocabulary.id_bits) < 64:
             raise ValueError(f"{order} ids of {vocabulary.id_bits} bits do not fit one integer")
         shared = share(spark, vocabulary)
-        columns = ["language", "gram", *_rare_columns(order), "occurrences"]
-        seen = texts.mapInArrow(
-            partial(_sightings, vocabulary=shared, order=order),
-            ", ".join(f"{name} bigint" for name in columns),
-        )
-        _, weights, floors = _estimate(seen, order, vocabulary, min_count, passes, copy_context())
+        shards = shards_for(spark, tokens // passes, _SHARD_GRAMS)
+        sight = partial(_sightings, vocabulary=shared, order=order, passes=passes, shards=shards)
+        seen = [texts.mapInArrow(partial(sight, part=n), PARCELS) for n in range(passes)]
+        weights, floors = _estimate(seen, order, vocabulary, min_count, shards, copy_context())
         summed = weights.groupBy("gram").agg(F.sum("weight"), F.max("occurrences"))
         stored = materialize_result(summed.toDF(*weights.columns))
         return LanguageModel(order, shared, stored, floors)
@@ -164,16 +169,18 @@ def _word_keys(words: np.ndarray, languages: np.ndarray) -> np.ndarray:
     return mix(words + languages.view(np.uint64)).view(np.int64)
 
 
-def _learn_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    languages = texts.select("language").distinct().orderBy("language").take(MAX_LANGUAGES + 1)
-    if len(languages) > MAX_LANGUAGES:
+def _learn_vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
+    """The vocabulary of ``texts``, and their number of words and end marks."""
+    spoken = texts.groupBy("language").count().orderBy("language").take(MAX_LANGUAGES + 1)
+    if len(spoken) > MAX_LANGUAGES:
         raise ValueError(f"The trusted documents have over {MAX_LANGUAGES} languages")
-    languages = [row.language for row in languages]
+    languages = [row.language for row in spoken]
     counts = texts.mapInArrow(_word_counts, "language bigint, word bigint, occurrences bigint")
     summed = counts.groupBy("language", "word").sum("occurrences")
-    counts = materialize(summed.toDF(*counts.columns))
+    counts, seen = materialize_with(summed.toDF(*counts.columns), words=F.sum("occurrences"))
+    tokens = (seen["words"] or 0) + sum(row["count"] for row in spoken)
     words = counts.where(most_frequent(counts, size)).select("word").toArrow()["word"]
-    return Vocabulary(Index(languages, dtype=np.int64), Index(np.sort(words.to_numpy())))
+    return Vocabulary(Index(languages, dtype=np.int64), Index(np.sort(words.to_numpy()))), tokens
 
 
 def _word_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,67 +197,200 @@ def _rare_columns(words: int) -> list[str]:
     return [f"rare{back}" for back in range(words)]
 
 
-def _in_passes(
-    rows: DataFrame, keys: list[str], passes: int, step: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Store ``step`` of each of ``passes`` parts of ``rows``. Equal ``keys`` lie in one part."""
-    part = F.pmod(F.xxhash64(*keys), F.lit(passes))
-    stored = [materialize(step(rows.where(part == n))) for n in range(passes)]
-    return reduce(DataFrame.union, stored)
+def _fields(words: int) -> list[str]:
+    """The fields of a counted n-gram, as columns and in parcels."""
+    return ["occurrences", "count", "language", "gram", *_rare_columns(words)]
+
+
+def _schema(fields: list[str]) -> str:
+    return ", ".join(f"{name} bigint" for name in fields)
+
+
+def _parts(rows: DataFrame, key: Column | str, passes: int) -> list[DataFrame]:
+    """``rows`` in ``passes`` parts. Rows of equal ``key`` lie in one part."""
+    return [rows.where(F.pmod(F.xxhash64(key), F.lit(passes)) == n) for n in range(passes)]
+
+
+def _one_by_one(parts: Iterable[DataFrame]) -> DataFrame:
+    """Store ``parts`` as one table, with only one part's shuffle on disk at a time."""
+    return reduce(DataFrame.union, map(materialize, parts))
 
 
 def _estimate(
-    rows: DataFrame, words: int, vocabulary: Vocabulary, min_count: int, passes: int, outer: Context
-) -> tuple[DataFrame, DataFrame, tuple[float, ...]]:
-    """The probabilities of the last ``words`` words of ``rows``, all weight terms, and the floors.
+    seen: list[DataFrame],
+    order: int,
+    vocabulary: Vocabulary,
+    min_count: int,
+    shards: int,
+    outer: Context,
+) -> tuple[DataFrame, tuple[float, ...]]:
+    """All weight terms of the n-grams in the parcels ``seen``, and the floors.
 
-    An n-gram's ``count`` is its number of rows: of sightings at the highest order, and below that
-    of the different words that precede it. The counts outweigh the model, so each order's are
-    removed once they are used. What lasts is stored in the scratch scope of ``outer``.
+    The counts outweigh the model, so they are removed once they are used. What lasts is stored in
+    the scratch scope of ``outer``.
+    """
+    with scratch_scope(seen[0].sparkSession):
+        counts = _count(seen, order, vocabulary, min_count, shards, copy_context())
+        single, *longer = (_discounted(c, len(vocabulary.languages), min_count) for c in counts)
+        own, floors = outer.run(_word_probabilities, single, vocabulary)
+        terms = own.selectExpr("gram", "gain AS weight", "occurrences")
+        for words, grams in enumerate(longer, 2):
+            start = vocabulary.mark(F.col("language"), START)
+            grams = grams.withColumns(
+                {
+                    "opens": _ids(vocabulary, 1, skip=1) == start,
+                    "context": _key(vocabulary, words - 1, skip=1),
+                    "suffix": _key(vocabulary, words - 1),
+                    "gram": _key(vocabulary, words),
+                }
+            )
+            if words < order:
+                parts = map(_backoffs, _parts(grams, "context", len(seen)))
+            else:
+                parts = [_highest_backoffs(grams, own)]
+            contexts = outer.run(_one_by_one, parts)
+            own = outer.run(materialize, _interpolated(grams, contexts, own))
+            terms = terms.union(contexts.select("context", F.ln("backoff"), "total"))
+            terms = terms.union(own.select("gram", "gain", "occurrences"))
+        return terms, floors
+
+
+def _count(
+    seen: list[DataFrame],
+    order: int,
+    vocabulary: Vocabulary,
+    min_count: int,
+    shards: int,
+    outer: Context,
+) -> list[DataFrame]:
+    """The counts of every order from 1 up, stored in the scratch scope of ``outer``.
+
+    An n-gram's ``count`` is that of its sightings at the highest order, and below that of the
+    different words that precede it. A row stands for ``alike`` n-grams: one, except that the
+    infrequent ones of the highest order, which are most of all, are only tallied.
     """
-    keys = ["language", "gram", *_rare_columns(words)]
-
-    def counted(part: DataFrame) -> DataFrame:
-        sums = F.sum("occurrences").alias("occurrences"), F.count("*").alias("count")
-        return part.groupBy(*keys).agg(*sums).sortWithinPartitions("gram")
-
-    with scratch_scope(rows.sparkSession):
-        rows = rows.withColumn("gram", _ids(vocabulary, words))
-        if "count" in rows.columns:
-            counts = _in_passes(rows, keys, passes, counted)
-        else:
-            # For sightings both sums are equal, so the largest table stores only one.
-            counts = _in_passes(rows, keys, passes, lambda part: counted(part).drop("count"))
-            counts = counts.withColumn("count", F.col("occurrences"))
-        grams = _discounted(counts, len(vocabulary.languages), min_count)
-        if words == 1:
-            own, floors = outer.run(_word_probabilities, grams, vocabulary)
-            return own, own.selectExpr("gram", "gain AS weight", "occurrences"), floors
-
-        lower, terms, floors = _estimate(counts, words - 1, vocabulary, min_count, passes, outer)
-        grams = grams.withColumns(
-            {
-                "context": _key(vocabulary, words - 1, skip=1),
-                "suffix": _key(vocabulary, words - 1),
-                "gram": _key(vocabulary, words),
-            }
+
+    def stored(parts: list[DataFrame], words: int) -> DataFrame:
+        sum_shard, schema = partial(_sum_shard, words), _schema(_fields(words))
+        summed = (by_shard(part, shards).mapInArrow(sum_shard, schema) for part in parts)
+        return outer.run(_one_by_one, summed).withColumn("alike", F.lit(1))
+
+    if order == 1:
+        return [stored(seen, 1)]
+    passes, fields = len(seen), ["occurrences", "alike", *_fields(order)[2:]]
+    split = partial(_split_shard, order, vocabulary.id_bits, min_count, passes, shards)
+    with scratch_scope(seen[0].sparkSession):
+        parcels = _one_by_one(
+            by_shard(part, shards).mapInArrow(split, f"{PARCELS}, part int") for part in seen
         )
-        contexts = outer.run(_in_passes, grams, ["context"], passes, _backoffs)
-        own = outer.run(materialize, _interpolated(grams, contexts, lower))
-        terms = terms.union(contexts.select("context", F.ln("backoff"), "total"))
-        return own, terms.union(own.select("gram", "gain", "occurrences")), floors
+        own = parcels.where("part IS NULL").mapInArrow(partial(_rows, fields), _schema(fields))
+        counts = [
+            stored([parcels.where(F.col("part") == n) for n in range(passes)], order - 1),
+            outer.run(materialize, own).withColumn("count", F.col("occurrences")),
+        ]
+    for words in range(order - 2, 0, -1):
+        shorter = outer.run(_one_by_one, _suffix_counts(counts[0], words, vocabulary, passes))
+        counts.insert(0, shorter.withColumn("alike", F.lit(1)))
+    return counts
 
 
 def _sightings(
-    batches: Iterable[pa.RecordBatch], vocabulary: Broadcast, order: int
+    batches: Iterable[pa.RecordBatch],
+    vocabulary: Broadcast,
+    order: int,
+    part: int,
+    passes: int,
+    shards: int,
 ) -> Iterator[pa.RecordBatch]:
+    """Parcels of the n-grams in ``part``, each once per batch however often it occurs there."""
     for batch in small_batches(batches):
         grams, rare, languages, counts = vocabulary.value.encode(batch, order)
-        hashes = (pa.array(place, mask=place == 0) for place in rare)
-        yield pa.record_batch(
-            [np.repeat(languages, counts), grams, *hashes, np.ones_like(grams)],
-            ["language", "gram", *_rare_columns(order), "occurrences"],
-        )
+        own = np.flatnonzero(_part_of(_gram_keys(grams, rare), passes) == part)
+        once = np.ones((2, len(own)), np.int64)
+        records = np.vstack([once, np.repeat(languages, counts)[own], grams[own], *rare[:, own]])
+        yield wrap(*_summed(records), shards)
+
+
+def _part_of(keys: np.ndarray, passes: int) -> np.ndarray:
+    return (mix(keys.view(np.uint64)) >> np.uint64(32)) % np.uint64(passes)
+
+
+def _split_shard(
+    order: int,
+    bits: int,
+    min_count: int,
+    passes: int,
+    shards: int,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """Sum one shard of sightings into parcels of their suffixes, for each ``part``, and its own.
+
+    The latter have no part, and in place of its count each record has how many n-grams are alike.
+    Infrequent n-grams lose their words there, unless they open a text.
+    """
+    parcels = (parcel for batch in batches for parcel in batch["parcel"])
+    records, _ = _summed(unwrap(parcels, len(_fields(order))))
+    records[1] = 1
+    occurrences, _, languages, grams = records[: _GRAM + 1]
+    opens = grams >> bits & ~(-1 << bits) == Vocabulary.mark(languages, START)
+    named = opens | (occurrences >= min_count)
+    kinds, alike = np.unique((occurrences * MAX_LANGUAGES + languages)[~named], return_counts=True)
+    tallies = np.zeros((len(records), len(kinds)), np.int64)
+    tallies[:_GRAM] = kinds // MAX_LANGUAGES, alike, kinds % MAX_LANGUAGES
+    own = np.hstack([records.compress(named, axis=1), tallies])
+    yield tagged(wrap(own, own[_GRAM], 1), "part", None)
+
+    records[_GRAM] &= ~(-1 << bits * (order - 1))
+    suffixes, keys = _summed(records[:-1])
+    parts = _part_of(keys, passes)
+    for n in range(passes):
+        yield tagged(wrap(suffixes.compress(parts == n, 1), keys[parts == n], shards), "part", n)
+
+
+def _rows(fields: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _as_rows(unwrap(batch["parcel"], len(fields)), fields)
+
+
+def _as_rows(records: np.ndarray, fields: list[str]) -> pa.RecordBatch:
+    """A row per record, sorted by its ids and with nulls for the words that are not rare."""
+    records = records.take(np.argsort(records[_GRAM]), axis=1)
+    hashes = (pa.array(place, mask=place == 0) for place in records[_GRAM + 1 :])
+    return pa.record_batch([*records[: _GRAM + 1], *hashes], fields)
+
+
+def _suffix_counts(
+    counts: DataFrame, words: int, vocabulary: Vocabulary, passes: int
+) -> Iterator[DataFrame]:
+    """Part by part, the counts of the last ``words`` words of the n-grams of ``counts``."""
+    rows = counts.withColumn("gram", _ids(vocabulary, words))
+    sums = F.sum("occurrences").alias("occurrences"), F.count("*").alias("count")
+    for part in _parts(rows, _key(vocabulary, words), passes):
+        yield part.groupBy(*_fields(words)[2:]).agg(*sums).sortWithinPartitions("gram")
+
+
+def _sum_shard(words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per n-gram in the parcels of one shard."""
+    fields = _fields(words)
+    parcels = (parcel for batch in batches for parcel in batch["parcel"])
+    yield _as_rows(_summed(unwrap(parcels, len(fields)))[0], fields)
+
+
+def _summed(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One record per n-gram with the sums of its occurrences and counts, and their keys."""
+    keys = _gram_keys(records[_GRAM], records[_GRAM + 1 :])
+    order = np.argsort(keys)
+    records = records.take(order, axis=1)
+    starts = run_starts(*records[_GRAM:])
+    distinct = records.take(starts, axis=1)
+    bounds = np.append(starts, len(keys))
+    distinct[:2] = [np.diff(offsets_of(field)[bounds]) for field in records[:2]]
+    return distinct, keys[order[starts]]
+
+
+def _gram_keys(grams: np.ndarray, rare: np.ndarray) -> np.ndarray:
+    """One integer per n-gram, the last of its ``Vocabulary.suffix_keys``."""
+    return reduce(np.bitwise_xor, (place << back for back, place in enumerate(rare)), grams)
 
 
 def _ids(vocabulary: Vocabulary, words: int, skip: int = 0) -> Column:
@@ -272,7 +412,7 @@ def _discounted(counts: DataFrame, languages: int, min_count: int) -> DataFrame:
     The discounts are estimated per language from how many n-grams count 1 to 4.
     """
     discounts = [_FALLBACK_DISCOUNTS] * max(1, languages)
-    tallies = [F.count_if(F.col("count") == count) for count in (1, 2, 3, 4)]
+    tallies = [F.sum(F.when(F.col("count") == count, F.col("alike"))) for count in (1, 2, 3, 4)]
     for language, *n in counts.groupBy("language").agg(*tallies).collect():
         if all(n):
             y = n[0] / (n[0] + 2 * n[1])
@@ -308,12 +448,26 @@ def _word_probabilities(
 
 def _backoffs(grams: DataFrame) -> DataFrame:
     """Each ``context`` of a frequent n-gram, with its ``total`` count and ``backoff`` factor."""
-    sums = grams.groupBy("context").agg(
-        F.sum("count").alias("total"), F.sum(F.col("count") - F.col("lost")).alias("held")
-    )
+    sums = grams.groupBy("context").agg(F.sum("count").alias("total"), _held())
     return sums.where("held > 0").selectExpr("context", "total", "1 - held / total AS backoff")
 
 
+def _highest_backoffs(grams: DataFrame, lower: DataFrame) -> DataFrame:
+    """``_backoffs`` at the highest order, without shuffling the many n-grams that are not frequent.
+
+    Something follows every occurrence of a context, so the ``lower`` order already has its total.
+    Only the context that opens a text is no n-gram there.
+    """
+    openings = grams.where("opens").groupBy("context").agg(F.sum("count").alias("total"))
+    totals = openings.union(lower.select("gram", "occurrences"))
+    sums = grams.where("frequent").groupBy("context").agg(_held()).join(totals, "context")
+    return sums.selectExpr("context", "total", "1 - held / total AS backoff")
+
+
+def _held() -> Column:
+    return F.sum(F.col("count") - F.col("lost")).alias("held")
+
+
 def _interpolated(grams: DataFrame, contexts: DataFrame, lower: DataFrame) -> DataFrame:
     """The frequent n-grams with their ``probability``, and their ``gain`` over backing off."""
     shorter = lower.select(F.col("gram").alias("suffix"), F.col("probability").alias("shorter"))

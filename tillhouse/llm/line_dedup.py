@@ -80,7 +80,7 @@ def strip_boilerplate(
     in texts of any length. Null and empty texts stay as they are and have no lines. Repeated rows
     add no sites and get equal results, null ids are carried along, and no rows give no rows.
     """
-    removals = _removals(docs, min_sites, site)
+    removals = _removals(docs, min_sites, site).select("doc", "removed")
     marked = docs.select("doc_id", "text").join(removals, doc_key() == F.col("doc"), "left")
     n_lines = F.when(F.col("text") != "", F.size(F.split("text", "\n")))
     counts = {"n_lines": n_lines, "n_removed": F.array_size("removed")}
@@ -105,16 +105,17 @@ def drop_boilerplate(
     are carried along.
     """
     key, removed, rest = unused_name(), unused_name(), unused_name()
-    lost = F.length("text") - F.length(_text_without("removed"))
     is_long = F.regexp_count("text", F.lit(r"\S+")) >= article_words
     with workspace(docs.sparkSession):
         removals = materialize(_removals(docs, min_sites, site))
-        texts = keyed_texts(docs, F.xxhash64(site).alias("site")).join(removals, "doc")
-        emptied = texts.where((lost >= article_share * F.length("text")) & is_long)
-        articles = _syndicated(emptied, min(min_sites, ARTICLE_SITES))
-        removals = materialize_result(removals.join(articles, "doc", "left_anti"))
-
-    marked = docs.join(removals.toDF(key, removed), doc_key() == F.col(key), "left")
+        emptied = removals.where(F.col("lost_chars") >= article_share * F.col("chars"))
+        emptied = broadcast_if_small(emptied.select("doc", "removed"), "removed")
+        texts = materialize(keyed_texts(docs, F.xxhash64(site).alias("site")).join(emptied, "doc"))
+        articles = _syndicated(texts.where(is_long), min(min_sites, ARTICLE_SITES))
+        removals = removals.join(articles, "doc", "left_anti").select("doc", "removed")
+        removals = materialize_result(removals).toDF(key, removed)
+
+    marked = docs.join(broadcast_if_small(removals, removed), doc_key() == F.col(key), "left")
     # Exploding a list of one keeps Spark from stripping the text again for the filter.
     stripped = F.explode(F.array(_text_without(removed)))
     left = marked.withColumn(rest, stripped).where(F.isnull(removed) | F.col(rest).rlike(r"\S"))
@@ -138,18 +139,29 @@ def _syndicated(texts: DataFrame, sites: int) -> DataFrame:
 
 
 def _lines(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by the ``line_no``, ``line_hash`` and ``is_long`` of each non-blank line."""
+    """Replace ``text`` by a row per non-blank line, with its number, hash and length."""
     lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = F.btrim("line", F.lit(" \t\v\f\r"))
     hashed = lines.where(trimmed != "").withColumn("line_hash", F.xxhash64(trimmed))
-    return hashed.withColumn("is_long", F.length(trimmed) >= LONG_LINE_CHARS).drop("text", "line")
+    sizes = {"line_chars": F.length("line"), "is_long": F.length(trimmed) >= LONG_LINE_CHARS}
+    return hashed.withColumns(sizes).drop("text", "line")
 
 
 def _removals(docs: DataFrame, min_sites: int, site: str) -> DataFrame:
-    """Each ``doc`` that has boilerplate, with the numbers of the lines to be ``removed``."""
+    """Each ``doc`` that has boilerplate, with the numbers of the lines to be ``removed``.
+
+    With their line ends, these make up ``lost_chars`` of its ``chars``.
+    """
     boilerplate = broadcast_if_small(boilerplate_lines(docs, min_sites, site).select("line_hash"))
-    found = _lines(keyed_texts(docs)).join(boilerplate, "line_hash", "left_semi")
-    return found.groupBy("doc").agg(F.collect_set("line_no").alias("removed"))
+    lines = _lines(keyed_texts(docs, F.length("text").alias("chars")))
+    found = lines.join(boilerplate, "line_hash", "left_semi").groupBy("doc")
+    found = found.agg(
+        F.collect_set("line_no").alias("removed"),
+        F.collect_set(F.struct("line_no", "line_chars")).alias("lines"),
+        F.max("chars").alias("chars"),
+    )
+    lost = F.aggregate("lines.line_chars", F.lit(0), lambda total, chars: total + chars + 1)
+    return found.select("doc", "removed", "chars", F.least(lost, "chars").alias("lost_chars"))
 
 
 def _text_without(removed: str) -> Column:

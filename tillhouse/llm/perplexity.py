@@ -1,8 +1,8 @@
 """Filter documents by their perplexity under a model of trusted text.
 
-The model grows with the trusted text, so it is not sent to the tasks. Documents' n-grams are joined
-to it, shard by shard. Only a bounded head of its most frequent n-grams is broadcast, which takes
-the hot keys, and about half of all lookups, out of that join.
+The model grows with the trusted text, so it is not sent to the tasks. Documents' n-grams are
+shuffled to it in parcels, and joined shard by shard. Only a bounded head of its most frequent
+n-grams is broadcast, which takes the hot keys, and about half of all lookups, out of that join.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,10 +15,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import offsets_of, small_batches
+from tillhouse.llm.batches import offsets_of, run_starts, small_batches
 from tillhouse.llm.corpus import broadcast_if_small, workspace
 from tillhouse.llm.kneser_ney import START, LanguageModel, language_texts, most_frequent
+from tillhouse.llm.parcels import FULL_BATCHES, PARCELS, by_shard, shards_for, tagged, unwrap, wrap
 from tillhouse.scratch import materialize, materialize_result
+from tillhouse.session import configured
 
 KEEP_SHARE = 0.9
 HEAD_GRAMS = 1_000_000
@@ -26,6 +28,9 @@ PASSES = 8
 
 # Quantiles are exact for log perplexities rounded up to multiples of this.
 _RESOLUTION = 1e-4
+_SHARD_WEIGHTS = 250_000
+# What a parcel holds: weights of the model, n-grams to look up, or the sums found in the head.
+_WEIGHTS, _LOOKUPS, _HEAD_SUMS = range(3)
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -47,23 +52,26 @@ def score(
     disk at a time. Neither that nor ``head_grams`` changes the result.
     """
     spark = docs.sparkSession
-    with workspace(spark):
+    with workspace(spark), configured(spark, FULL_BATCHES):
         in_head = most_frequent(model.weights, head_grams)
         head = model.weights.where(in_head).select("gram", "weight").toArrow()
         head = spark.sparkContext.broadcast(
             (Index(head["gram"].to_numpy()), np.append(head["weight"].to_numpy(), 0.0))
         )
         tail = model.weights.where(~in_head).select("gram", "weight")
+        shards = shards_for(spark, tail.count(), _SHARD_WEIGHTS)
+        tail = materialize(tail.mapInArrow(partial(_wrap_weights, shards), PARCELS))
         look_up = partial(
             _head_lookups,
             vocabulary=model.vocabulary,
             head=head,
             order=model.order,
             floors=np.array([*model.floors, 0.0]),
+            shards=shards,
         )
         texts = language_texts(docs).withColumn("doc", _scored_key())
-        part = F.pmod(F.xxhash64("doc"), F.lit(passes))
-        sums = [materialize(_sums(texts.where(part == n), look_up, tail)) for n in range(passes)]
+        parts = (texts.where(F.pmod(F.xxhash64("doc"), F.lit(passes)) == n) for n in range(passes))
+        sums = [materialize(_sums(part, look_up, tail, shards)) for part in parts]
 
         rows = language_texts(docs, "lang").withColumn("scored", _scored_key())
         rows = rows.join(reduce(DataFrame.union, sums), "scored")
@@ -93,36 +101,68 @@ def cut_off(scores: DataFrame, keep_share: float = KEEP_SHARE) -> DataFrame:
 
 
 def _scored_key() -> Column:
-    """Like the ``doc`` key, but one text under two languages has two scores."""
-    return F.col("doc").withField("digest", F.xxhash64("doc.digest", "language"))
+    """Like the ``doc`` key, but without nulls, and one text under two languages has two scores."""
+    digest = F.xxhash64("doc.digest", "language").alias("digest")
+    return F.struct(F.zeroifnull("doc.doc_id").alias("doc_id"), digest)
 
 
-def _sums(texts: DataFrame, look_up: partial, tail: DataFrame) -> DataFrame:
+def _sums(texts: DataFrame, look_up: partial, tail: DataFrame, shards: int) -> DataFrame:
     """Each distinct key, as ``scored``, with its ``n_tokens`` and ``log_probability``."""
-    begun = texts.mapInArrow(
-        look_up,
-        "doc struct<doc_id: bigint, digest: bigint>, n_tokens bigint, head_sum double, "
-        "open array<bigint>",
+    parcels = texts.mapInArrow(look_up, f"{PARCELS}, kind int")
+    parcels = by_shard(parcels.union(tail.withColumn("kind", F.lit(_WEIGHTS))), shards)
+    terms = parcels.sortWithinPartitions("kind").mapInArrow(
+        _tail_lookups, "doc_id bigint, digest bigint, n_tokens bigint, term double"
     )
-    lookups = begun.select("*", F.posexplode_outer("open").alias("place", "gram"))
-    once = F.when(F.zeroifnull("place") == 0, F.struct("n_tokens", "head_sum")).alias("once")
-    joined = lookups.select("doc.*", "gram", once).join(tail.hint("shuffle_hash"), "gram", "left")
-    total = F.sum("once.head_sum") + F.zeroifnull(F.sum("weight"))
+    mean = (F.sum("term") / F.count("n_tokens")).alias("mean")
     return (
-        joined.groupBy("doc_id", "digest")
-        .agg(F.max("once.n_tokens").alias("n_tokens"), (total / F.count("once")).alias("mean"))
+        terms.groupBy("doc_id", "digest")
+        .agg(F.max("n_tokens").alias("n_tokens"), mean)
         .selectExpr("struct(doc_id, digest) AS scored", "n_tokens", "mean AS log_probability")
     )
 
 
+def _wrap_weights(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        records = np.vstack([column.to_numpy().view(np.int64) for column in batch.columns])
+        yield wrap(records, records[0], shards)
+
+
+def _tail_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms that one shard adds to each text's sum. Its weights come before all else.
+
+    ``n_tokens`` is null but for the one term of each input row that was found in the head.
+    """
+    names, model, index = ["doc_id", "digest", "n_tokens", "term"], [], None
+    for batch in batches:
+        lookups, head_sums = np.searchsorted(batch["kind"].to_numpy(), [_LOOKUPS, _HEAD_SUMS])
+        parcels = batch["parcel"]
+        model += parcels[:lookups]
+        if lookups < head_sums:
+            if index is None:
+                known, weights = unwrap(model, 2)
+                index, weights = Index(known), weights.view(np.float64)
+            doc_ids, digests, grams = unwrap(parcels[lookups:head_sums], 3)
+            places = index.get_indexer(grams)
+            hits = np.flatnonzero(places >= 0)
+            doc_ids, digests = doc_ids[hits], digests[hits]
+            starts = run_starts(doc_ids, digests)
+            terms = np.add.reduceat(weights[places[hits]], starts)
+            no_tokens = pa.nulls(len(starts), pa.int64())
+            yield pa.record_batch([doc_ids[starts], digests[starts], no_tokens, terms], names)
+        if head_sums < len(batch):
+            *fields, terms = unwrap(parcels[head_sums:], 4)
+            yield pa.record_batch([*fields, terms.view(np.float64)], names)
+
+
 def _head_lookups(
     batches: Iterable[pa.RecordBatch],
     vocabulary: Broadcast,
     head: Broadcast,
     order: int,
     floors: np.ndarray,
+    shards: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Per text, the sum of its floors and its weights in the head, and the n-grams still open."""
+    """Parcels of each text's sum of floors and weights in the head, and of its open n-grams."""
     index, weights = head.value
     bits = vocabulary.value.id_bits
     for batch in small_batches(batches):
@@ -137,14 +177,10 @@ def _head_lookups(
         every_order = vocabulary.value.suffix_keys(grams, rare).ravel()
         rows = np.repeat(np.arange(len(batch)), (counts + spoken) * order)
         places = index.get_indexer(every_order)
-        missed = places < 0
-        bounds = offsets_of(np.bincount(rows[missed], minlength=len(batch))).astype(np.int32)
-        found = np.bincount(rows, weights[places], len(batch))
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"],
-                "n_tokens": counts,
-                "head_sum": counts * floors[languages] + found,
-                "open": pa.ListArray.from_arrays(bounds, every_order[missed]),
-            }
-        )
+        missed = np.flatnonzero(places < 0)
+        found = counts * floors[languages] + np.bincount(rows, weights[places], len(batch))
+        keys = np.vstack([field.to_numpy() for field in batch["doc"].flatten()])
+        lookups = np.vstack([keys.take(rows[missed], axis=1), every_order[missed]])
+        head_sums = np.vstack([keys, counts, found.view(np.int64)])
+        yield tagged(wrap(lookups, lookups[-1], shards), "kind", _LOOKUPS)
+        yield tagged(wrap(head_sums, keys[0] ^ keys[1], shards), "kind", _HEAD_SUMS)
