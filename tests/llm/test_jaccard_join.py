@@ -9,6 +9,7 @@ from tests.llm.texts import documents, edited, odd_rows, prose, tally
 from tillhouse.llm.components import components
 from tillhouse.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from tillhouse.llm.shingle_sets import Similarity
+from tillhouse.sources import files
 
 
 def shingles(text, width):
@@ -74,6 +75,29 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
     }
 
 
+def test_a_large_join_keeps_only_part_of_its_work_on_disk(spark, monkeypatch):
+    write_parquet, signatures, left_over, overlaps = files.write_parquet, [], [], []
+
+    def watching(frame, folder, **aggregates):
+        observed = write_parquet(frame, folder, **aggregates)
+        if "signatures" in frame.columns:
+            signatures.append(folder)
+        if "shingles" in frame.columns:
+            left_over.extend(files.exists(spark, stored) for stored in signatures)
+        if "shared" in frame.columns:
+            overlaps.append(spark.read.parquet(folder).count())
+        return observed
+
+    monkeypatch.setattr(files, "write_parquet", watching)
+    monkeypatch.setattr("tillhouse.llm.corpus.PASS_ITEMS", 1)
+    rows = corpus() + odd_rows()
+    result = similarity_components(documents(spark, rows))
+    found = tally(result, "doc.doc_id", "n_shingles", "first.doc_id")
+    assert found == brute_force(rows, Similarity())
+    assert left_over == [False]
+    assert max(overlaps) < sum(overlaps) / 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     base = prose(1, 200)
     docs = documents(spark, [(3, base), (2, edited(base, 1, 2)), (None, base), *odd_rows()])

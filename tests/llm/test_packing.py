@@ -100,6 +100,21 @@ def test_the_sequences_hold_every_piece_once_and_without_gaps(spark, as_if_large
     assert len(sequences) <= sum(map(len, sequences.values())) / 4 / 128 + 4
 
 
+def test_many_tokens_are_shuffled_band_by_band_into_the_same_places(spark, monkeypatch):
+    pieces = spark.range(600).selectExpr("id AS doc", "0 AS piece", "id * 7 % 50 + 1 AS length")
+    at_once = sorted(packing.place_pieces(pieces, 50).collect())
+    number_rows, tokens = packing.number_rows, []
+
+    def weighing(rows, *arguments, **options):
+        tokens.append(sum(row.length for row in rows.collect()))
+        return number_rows(rows, *arguments, **options)
+
+    monkeypatch.setattr(packing, "number_rows", weighing)
+    monkeypatch.setattr("tillhouse.llm.corpus.PASS_ITEMS", 1)
+    assert sorted(packing.place_pieces(pieces, 50).collect()) == at_once
+    assert max(tokens) < sum(tokens) / 3
+
+
 def test_no_documents_give_no_pieces(spark):
     pieces = cut_pieces(documents(spark, []), Encoder(TOKENIZER), 128, 1)
     assert packing.place_pieces(pieces).count() == 0

@@ -14,6 +14,7 @@ segment signature can be linked. A list may be huge, so it is never expanded int
 """
 
 from collections.abc import Iterable, Iterator
+from contextvars import copy_context
 from functools import partial
 
 import numpy as np
@@ -23,9 +24,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import portions, ranges, raw_bytes, run_starts, whole_groups
 from tillhouse.llm.components import components
-from tillhouse.llm.corpus import broadcast_if_small, doc_key, keyed_texts, unused_name, workspace
+from tillhouse.llm.corpus import (
+    broadcast_if_small,
+    doc_key,
+    in_parts,
+    keyed_texts,
+    one_by_one,
+    passes_for,
+    unused_name,
+    workspace,
+)
 from tillhouse.llm.shingle_sets import LEVELS, Similarity, cut_segments, describe_sets
-from tillhouse.scratch import materialize, materialize_result
+from tillhouse.scratch import materialize, materialize_result, materialize_with, scratch_scope
 
 FRAGMENTS = 8
 TILE_NODES = 1024
@@ -97,6 +107,9 @@ class _Join:
 
     An aggregate is stored before it is joined back to its rows, since Spark can split a hot key of
     a join only if neither side ends in an aggregation.
+
+    Signatures and segments weigh about as much as the texts. So they are shuffled in ``passes``
+    parts, one part on disk at a time, and the signatures are removed before segments are cut.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, fragments: int) -> None:
@@ -107,18 +120,22 @@ class _Join:
             "doc struct<doc_id: bigint, digest: bigint>, size bigint, content binary, "
             "parity binary, signatures array<bigint>",
         )
-        sets = materialize(sets.withColumn("row", F.monotonically_increasing_id()))
-        classes = sets.where("size > 0").groupBy("content").agg(F.min("row").alias("node"))
-        self.members = materialize(
-            sets.join(materialize(classes), "content", "left").select(
-                "doc", "size", "row", F.coalesce("node", "row").alias("node")
+        sets = sets.withColumn("row", F.monotonically_increasing_id())
+        keep = partial(copy_context().run, materialize)
+        with scratch_scope(docs.sparkSession):
+            sets, seen = materialize_with(sets, shingles=F.sum("size"))
+            self.passes = min(fragments, passes_for(seen["shingles"] or 0))
+            classes = sets.where("size > 0").groupBy("content").agg(F.min("row").alias("node"))
+            self.members = keep(
+                sets.join(materialize(classes), "content", "left").select(
+                    "doc", "size", "row", F.coalesce("node", "row").alias("node")
+                )
+            )
+            self.lists = keep(self._lists(sets))
+            listed = self.lists.select(F.col("node").alias("row")).distinct()
+            self.nodes = keep(
+                sets.join(listed, "row").select(F.col("row").alias("node"), "doc", "size", "parity")
             )
-        )
-        self.lists = materialize(self._lists(sets))
-        listed = self.lists.select(F.col("node").alias("row")).distinct()
-        self.nodes = materialize(
-            sets.join(listed, "row").select(F.col("row").alias("node"), "doc", "size", "parity")
-        )
         wanted = texts.join(broadcast_if_small(self.nodes.select("doc", "node")), "doc")
         self.segments = materialize(
             wanted.select("node", "text")
@@ -136,14 +153,15 @@ class _Join:
         That rids the join of the signatures that a common passage gives to unrelated documents.
         """
         offered = sets.select("row", F.explode("signatures")).toDF("node", "signature")
-        shared = materialize(offered.groupBy("signature").count().where("count > 1"))
-        level = F.pmod("signature", F.lit(LEVELS)).cast("int")
         copies = broadcast_if_small(self.members.where("row <> node").select("row").toDF("node"))
-        entries = (
-            offered.join(copies, "node", "left_anti")
-            .join(shared.hint("shuffle_hash"), "signature")
-            .withColumn("level", level)
-        )
+
+        def shared_entries(part: DataFrame) -> DataFrame:
+            shared = materialize(part.groupBy("signature").count().where("count > 1"))
+            originals = part.join(copies, "node", "left_anti")
+            return originals.join(shared.hint("shuffle_hash"), "signature")
+
+        entries = one_by_one(map(shared_entries, in_parts(offered, "signature", self.passes)))
+        entries = entries.withColumn("level", F.pmod("signature", F.lit(LEVELS)).cast("int"))
         longest_first = Window.partitionBy("node", "level").orderBy(F.desc("count"), "signature")
         whole = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         ranked = entries.withColumns(
@@ -200,16 +218,22 @@ class _Join:
         """Count each pair's overlap fragment by fragment, sum it, and keep the links."""
         ends = pairs.columns
         pairs = pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
-        partial_overlaps = (
-            pairs.join(self.segments.toDF("a", "fragment", "ours"), "a")
-            .join(self.segments.toDF("b", "fragment", "theirs"), ["b", "fragment"])
-            .select(
-                "a",
-                "b",
-                F.size(F.array_intersect("ours", "theirs")).alias("shared"),
-                (F.size("ours") + F.size("theirs")).alias("total"),
+        pairs = materialize(pairs)
+
+        def overlaps(turn: int) -> DataFrame:
+            segments = self.segments.where(F.col("fragment") % self.passes == turn)
+            return (
+                pairs.join(segments.toDF("a", "fragment", "ours"), "a")
+                .join(segments.toDF("b", "fragment", "theirs"), ["b", "fragment"])
+                .select(
+                    "a",
+                    "b",
+                    F.size(F.array_intersect("ours", "theirs")).alias("shared"),
+                    (F.size("ours") + F.size("theirs")).alias("total"),
+                )
             )
-        )
+
+        partial_overlaps = one_by_one(map(overlaps, range(self.passes)))
         summed = partial_overlaps.groupBy("a", "b").agg(
             F.sum("shared").alias("shared"), F.sum(F.expr("total - shared")).alias("either")
         )

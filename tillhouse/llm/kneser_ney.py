@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import mix, offsets_of, ranges, run_starts, small_batches, word_hashes
-from tillhouse.llm.corpus import keyed_texts, share, workspace
+from tillhouse.llm.corpus import in_parts, keyed_texts, one_by_one, share, workspace
 from tillhouse.llm.parcels import FULL_BATCHES, PARCELS, by_shard, shards_for, tagged, unwrap, wrap
 from tillhouse.scratch import materialize, materialize_result, materialize_with, scratch_scope
 from tillhouse.session import configured
@@ -206,16 +206,6 @@ def _schema(fields: list[str]) -> str:
     return ", ".join(f"{name} bigint" for name in fields)
 
 
-def _parts(rows: DataFrame, key: Column | str, passes: int) -> list[DataFrame]:
-    """``rows`` in ``passes`` parts. Rows of equal ``key`` lie in one part."""
-    return [rows.where(F.pmod(F.xxhash64(key), F.lit(passes)) == n) for n in range(passes)]
-
-
-def _one_by_one(parts: Iterable[DataFrame]) -> DataFrame:
-    """Store ``parts`` as one table, with only one part's shuffle on disk at a time."""
-    return reduce(DataFrame.union, map(materialize, parts))
-
-
 def _estimate(
     seen: list[DataFrame],
     order: int,
@@ -245,10 +235,10 @@ def _estimate(
                 }
             )
             if words < order:
-                parts = map(_backoffs, _parts(grams, "context", len(seen)))
+                parts = map(_backoffs, in_parts(grams, "context", len(seen)))
             else:
                 parts = [_highest_backoffs(grams, own)]
-            contexts = outer.run(_one_by_one, parts)
+            contexts = outer.run(one_by_one, parts)
             own = outer.run(materialize, _interpolated(grams, contexts, own))
             terms = terms.union(contexts.select("context", F.ln("backoff"), "total"))
             terms = terms.union(own.select("gram", "gain", "occurrences"))
@@ -273,14 +263,14 @@ def _count(
     def stored(parts: list[DataFrame], words: int) -> DataFrame:
         sum_shard, schema = partial(_sum_shard, words), _schema(_fields(words))
         summed = (by_shard(part, shards).mapInArrow(sum_shard, schema) for part in parts)
-        return outer.run(_one_by_one, summed).withColumn("alike", F.lit(1))
+        return outer.run(one_by_one, summed).withColumn("alike", F.lit(1))
 
     if order == 1:
         return [stored(seen, 1)]
     passes, fields = len(seen), ["occurrences", "alike", *_fields(order)[2:]]
     split = partial(_split_shard, order, vocabulary.id_bits, min_count, passes, shards)
     with scratch_scope(seen[0].sparkSession):
-        parcels = _one_by_one(
+        parcels = one_by_one(
             by_shard(part, shards).mapInArrow(split, f"{PARCELS}, part int") for part in seen
         )
         own = parcels.where("part IS NULL").mapInArrow(partial(_rows, fields), _schema(fields))
@@ -289,7 +279,7 @@ def _count(
             outer.run(materialize, own).withColumn("count", F.col("occurrences")),
         ]
     for words in range(order - 2, 0, -1):
-        shorter = outer.run(_one_by_one, _suffix_counts(counts[0], words, vocabulary, passes))
+        shorter = outer.run(one_by_one, _suffix_counts(counts[0], words, vocabulary, passes))
         counts.insert(0, shorter.withColumn("alike", F.lit(1)))
     return counts
 
@@ -365,7 +355,7 @@ def _suffix_counts(
     """Part by part, the counts of the last ``words`` words of the n-grams of ``counts``."""
     rows = counts.withColumn("gram", _ids(vocabulary, words))
     sums = F.sum("occurrences").alias("occurrences"), F.count("*").alias("count")
-    for part in _parts(rows, _key(vocabulary, words), passes):
+    for part in in_parts(rows, _key(vocabulary, words), passes):
         yield part.groupBy(*_fields(words)[2:]).agg(*sums).sortWithinPartitions("gram")
 
 

@@ -9,16 +9,17 @@ rest. The plan is a short list of patterns, and the cluster deals the pieces int
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import accumulate, chain, islice, repeat
+from functools import reduce
+from itertools import accumulate, chain, islice, pairwise, repeat
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import unused_name, workspace
+from tillhouse.llm.corpus import passes_for, unused_name, workspace
 from tillhouse.llm.intervals import look_up
 from tillhouse.operators.numbering import number_rows
-from tillhouse.scratch import materialize, materialize_result
+from tillhouse.scratch import materialize, materialize_result, scratch_scope
 
 SEQUENCE_TOKENS = 4096
 
@@ -38,6 +39,8 @@ def place_pieces(
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are dealt in
     ``order``, nulls first, and repeated rows each get a place. Other columns are carried along. An
     empty table gives no rows. Raises ``ValueError`` unless every length is from 1 to ``capacity``.
+
+    Pieces are ranked in bands of lengths, so that only one band's shuffle is on disk at a time.
     """
     with workspace(pieces.sparkSession):
         pieces = materialize(pieces)
@@ -49,14 +52,20 @@ def place_pieces(
         slots = _slots(fixed + best_fit(rest, capacity))
 
         rank, slot = unused_name(), unused_name()
-        ranked = number_rows(pieces, ["length", *order], rank, after=-1)
-        found = ranked.withColumn(slot, look_up(F.col(rank), slots["first_rank"], slots))
         place, across = F.col(rank) - F.col(slot)["first_rank"], F.col(slot)["pieces"]
         placement = {
             "sequence_id": F.col(slot)["first_sequence"] + F.call_function("div", place, across),
             "offset": F.col(slot)["first_offset"] + place % across * F.col("length"),
         }
-        return materialize_result(found.withColumns(placement).drop(rank, slot))
+        placed = []
+        for low, high in pairwise([0, *_band_cuts(histogram), capacity + 1]):
+            band = pieces.where((F.col("length") >= low) & (F.col("length") < high))
+            shorter = sum(count for each, count in histogram.items() if each < low)
+            with scratch_scope(pieces.sparkSession):
+                ranked = number_rows(band, ["length", *order], rank, after=shorter - 1)
+                found = ranked.withColumn(slot, look_up(F.col(rank), slots["first_rank"], slots))
+                placed.append(materialize_result(found.withColumns(placement).drop(rank, slot)))
+        return reduce(DataFrame.union, placed)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -159,6 +168,15 @@ def _dominant_companions(stock: _Stock, room: int) -> tuple[int, ...] | None:
     return (longest, second) if second and (len(rivals) < 2 or sum(rivals) > room) else None
 
 
+def _band_cuts(histogram: Mapping[int, int]) -> list[int]:
+    """The lengths at which a new band begins, so that all bands hold about as many tokens."""
+    lengths = sorted(histogram)
+    before = list(accumulate((length * histogram[length] for length in lengths), initial=0))
+    passes = passes_for(before[-1])
+    places = {bisect_right(before, before[-1] * n // passes) - 1 for n in range(1, passes)}
+    return [lengths[place] for place in sorted(places - {0})]
+
+
 def _slots(patterns: Sequence[Pattern]) -> dict[str, list[int]]:
     """Every run of every pattern, ordered by length, with the first rank of the pieces it takes."""
     slots, first_sequence = [], 0
