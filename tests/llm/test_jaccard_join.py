@@ -98,6 +98,23 @@ def test_a_large_join_keeps_only_part_of_its_work_on_disk(spark, monkeypatch):
     assert max(overlaps) < sum(overlaps) / 3
 
 
+def test_more_passes_do_not_unpack_more_signatures(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(n, 200)) for n in range(5)])
+    to_df, unpacked = type(docs).toDF, []
+
+    def counting(frame, *names):
+        if names == ("node", "signature"):
+            unpacked.append(frame.count())
+        return to_df(frame, *names)
+
+    monkeypatch.setattr(type(docs), "toDF", counting)
+    similarity_components(docs)
+    monkeypatch.setattr("tillhouse.llm.corpus.PASS_ITEMS", 1)
+    similarity_components(docs)
+    at_once, *by_pass = unpacked
+    assert sum(by_pass) == at_once and max(by_pass) < at_once / 3
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     base = prose(1, 200)
     docs = documents(spark, [(3, base), (2, edited(base, 1, 2)), (None, base), *odd_rows()])

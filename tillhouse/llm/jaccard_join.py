@@ -27,14 +27,19 @@ from tillhouse.llm.components import components
 from tillhouse.llm.corpus import (
     broadcast_if_small,
     doc_key,
-    in_parts,
     keyed_texts,
     one_by_one,
     passes_for,
     unused_name,
     workspace,
 )
-from tillhouse.llm.shingle_sets import LEVELS, Similarity, cut_segments, describe_sets
+from tillhouse.llm.shingle_sets import (
+    LEVELS,
+    SIGNATURE_PARTS,
+    Similarity,
+    cut_segments,
+    describe_sets,
+)
 from tillhouse.scratch import materialize, materialize_result, materialize_with, scratch_scope
 
 FRAGMENTS = 8
@@ -42,6 +47,7 @@ TILE_NODES = 1024
 
 _HUBS_PER_NODE = 2
 _PAIRS_AT_ONCE = 1 << 15
+_SIGNATURES = ", ".join(f"{name}: array<bigint>" for name in SIGNATURE_PARTS)
 
 
 def similarity_components(
@@ -118,7 +124,7 @@ class _Join:
         sets = texts.mapInArrow(
             partial(describe_sets, similarity=similarity),
             "doc struct<doc_id: bigint, digest: bigint>, size bigint, content binary, "
-            "parity binary, signatures array<bigint>",
+            f"parity binary, signatures struct<{_SIGNATURES}>",
         )
         sets = sets.withColumn("row", F.monotonically_increasing_id())
         keep = partial(copy_context().run, materialize)
@@ -152,15 +158,17 @@ class _Join:
         Linked nodes share more signatures than they can spare, so each leaves its longest lists.
         That rids the join of the signatures that a common passage gives to unrelated documents.
         """
-        offered = sets.select("row", F.explode("signatures")).toDF("node", "signature")
+        passes = min(self.passes, len(SIGNATURE_PARTS))
         copies = broadcast_if_small(self.members.where("row <> node").select("row").toDF("node"))
 
-        def shared_entries(part: DataFrame) -> DataFrame:
+        def shared_entries(turn: int) -> DataFrame:
+            own = F.concat(*(f"signatures.{name}" for name in SIGNATURE_PARTS[turn::passes]))
+            part = sets.select("row", F.explode(own)).toDF("node", "signature")
             shared = materialize(part.groupBy("signature").count().where("count > 1"))
             originals = part.join(copies, "node", "left_anti")
             return originals.join(shared.hint("shuffle_hash"), "signature")
 
-        entries = one_by_one(map(shared_entries, in_parts(offered, "signature", self.passes)))
+        entries = one_by_one(map(shared_entries, range(passes)))
         entries = entries.withColumn("level", F.pmod("signature", F.lit(LEVELS)).cast("int"))
         longest_first = Window.partitionBy("node", "level").orderBy(F.desc("count"), "signature")
         whole = longest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

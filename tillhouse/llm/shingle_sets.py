@@ -19,6 +19,8 @@ from tillhouse.llm.batches import mix, offsets_of, ranges, run_starts, small_bat
 # A signature carries its size level in its lowest bits.
 LEVELS = 32
 PARITY_BITS = 10
+# Signatures are stored in these fields, equal ones in the same, so that a part can be read alone.
+SIGNATURE_PARTS = ("part0", "part1", "part2", "part3")
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,7 @@ def describe_sets(
                 "size": [len(shingles) for shingles in sets],
                 "content": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
                 "parity": [_parity(shingles) for shingles in sets],
-                "signatures": _list_array(signatures),
+                "signatures": _parted(signatures),
             }
         )
 
@@ -133,6 +135,17 @@ def _parity(shingles: np.ndarray) -> bytes:
     return np.packbits(np.bincount(fragments, minlength=1 << PARITY_BITS) & 1).tobytes()
 
 
+def _parted(signatures: list[np.ndarray]) -> pa.StructArray:
+    bounds = offsets_of(np.array([len(own) for own in signatures]))
+    values = np.concatenate(signatures)
+    part, lists = mix(values) % np.uint64(len(SIGNATURE_PARTS)), []
+    for n in range(len(SIGNATURE_PARTS)):
+        places = np.flatnonzero(part == n)
+        offsets = np.searchsorted(places, bounds).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(offsets, values[places].view(np.int64)))
+    return pa.StructArray.from_arrays(lists, SIGNATURE_PARTS)
+
+
 def _list_array(parts: list[np.ndarray]) -> pa.ListArray:
     bounds = offsets_of(np.array([len(part) for part in parts])).astype(np.int32)
     return pa.ListArray.from_arrays(bounds, np.concatenate(parts).view(np.int64))
