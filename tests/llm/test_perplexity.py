@@ -132,3 +132,23 @@ def test_n_grams_do_not_cost_a_row_each(spark, monkeypatch):
     expected = TextbookModel([text, text], 2, kneser_ney.MIN_COUNT).perplexity(text)
     found = {row.doc.doc_id: row.perplexity for row in scores.collect()}
     assert found == pytest.approx({0: expected, None: expected})
+
+
+def test_a_text_does_not_cost_a_row_per_shard_of_the_model(spark, monkeypatch):
+    rows = [(n, prose(n, 40, vocabulary=30), "en") for n in range(400)]
+    docs = documents(spark, rows + rows[:3], "lang string").coalesce(2)
+    model = kneser_ney.train(docs, order=2)
+    map_in_arrow, made = type(docs).mapInArrow, []
+
+    def counting(frame, *arguments):
+        mapped = map_in_arrow(frame, *arguments)
+        made.append(mapped.count())
+        return mapped
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    monkeypatch.setattr(perplexity, "shards_for", lambda *_: 10)
+    scores = perplexity.score(docs, model, head_grams=0, passes=1)
+    assert max(made) == len(rows)
+    book = TextbookModel([text for _, text, _ in rows + rows[:3]], 2, kneser_ney.MIN_COUNT)
+    found = {row.doc.doc_id: row.perplexity for row in scores.collect()}
+    assert found == pytest.approx({n: book.perplexity(text) for n, text, _ in rows})

@@ -31,6 +31,7 @@ _RESOLUTION = 1e-4
 _SHARD_WEIGHTS = 250_000
 # What a parcel holds: weights of the model, n-grams to look up, or the sums found in the head.
 _WEIGHTS, _LOOKUPS, _HEAD_SUMS = range(3)
+_NO_COUNT = -1
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -110,10 +111,11 @@ def _sums(texts: DataFrame, look_up: partial, tail: DataFrame, shards: int) -> D
     """Each distinct key, as ``scored``, with its ``n_tokens`` and ``log_probability``."""
     parcels = texts.mapInArrow(look_up, f"{PARCELS}, kind int")
     parcels = by_shard(parcels.union(tail.withColumn("kind", F.lit(_WEIGHTS))), shards)
-    terms = parcels.sortWithinPartitions("kind").mapInArrow(
-        _tail_lookups, "doc_id bigint, digest bigint, n_tokens bigint, term double"
+    found = parcels.sortWithinPartitions("kind").mapInArrow(partial(_tail_lookups, shards), PARCELS)
+    terms = by_shard(found, shards).mapInArrow(
+        _text_terms, "doc_id bigint, digest bigint, n_tokens bigint, copies bigint, term double"
     )
-    mean = (F.sum("term") / F.count("n_tokens")).alias("mean")
+    mean = (F.sum("term") / F.sum("copies")).alias("mean")
     return (
         terms.groupBy("doc_id", "digest")
         .agg(F.max("n_tokens").alias("n_tokens"), mean)
@@ -127,12 +129,13 @@ def _wrap_weights(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         yield wrap(records, records[0], shards)
 
 
-def _tail_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The terms that one shard adds to each text's sum. Its weights come before all else.
+def _tail_lookups(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of the terms that one shard adds to each text's sum. Its weights come first.
 
-    ``n_tokens`` is null but for the one term of each input row that was found in the head.
+    A text gets a term from every shard that knows one of its n-grams, so a larger model gives it
+    more, up to one per n-gram. Only the term of each input row from the head has its token count.
     """
-    names, model, index = ["doc_id", "digest", "n_tokens", "term"], [], None
+    model, index = [], None
     for batch in batches:
         lookups, head_sums = np.searchsorted(batch["kind"].to_numpy(), [_LOOKUPS, _HEAD_SUMS])
         parcels = batch["parcel"]
@@ -147,11 +150,29 @@ def _tail_lookups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             doc_ids, digests = doc_ids[hits], digests[hits]
             starts = run_starts(doc_ids, digests)
             terms = np.add.reduceat(weights[places[hits]], starts)
-            no_tokens = pa.nulls(len(starts), pa.int64())
-            yield pa.record_batch([doc_ids[starts], digests[starts], no_tokens, terms], names)
+            no_count = np.full(len(starts), _NO_COUNT)
+            found = np.vstack([doc_ids[starts], digests[starts], no_count, terms.view(np.int64)])
+            yield wrap(found, found[0] ^ found[1], shards)
         if head_sums < len(batch):
-            *fields, terms = unwrap(parcels[head_sums:], 4)
-            yield pa.record_batch([*fields, terms.view(np.float64)], names)
+            found = unwrap(parcels[head_sums:], 4)
+            yield wrap(found, found[0] ^ found[1], shards)
+
+
+def _text_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text in each batch of parcels, with the sum of its terms and its ``copies``."""
+    for batch in batches:
+        found = unwrap(batch["parcel"], 4)
+        doc_ids, digests, counts, terms = found.take(np.lexsort(found[:2]), axis=1)
+        starts = run_starts(doc_ids, digests)
+        yield pa.record_batch(
+            {
+                "doc_id": doc_ids[starts],
+                "digest": digests[starts],
+                "n_tokens": np.maximum.reduceat(counts, starts),
+                "copies": np.add.reduceat(counts != _NO_COUNT, starts, dtype=np.int64),
+                "term": np.add.reduceat(terms.view(np.float64), starts),
+            }
+        )
 
 
 def _head_lookups(
